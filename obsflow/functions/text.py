@@ -42,6 +42,12 @@ def parse_json_object(text: Column | str, fields: str) -> Column:
     return F.get(F.transform(F.array(F.from_json(envelope, schema, STRICT_JSON)), only_object), 0)
 
 
+def reading_count(document: Column) -> Column:
+    """The length of a document's ``hourly.time``; 0 if it has no such array."""
+    times = F.from_json(document, "hourly struct<time array<string>>").hourly.time
+    return F.coalesce(F.array_size(times), F.lit(0))
+
+
 def with_json_fields(text: Column, fields: Mapping[str, Column]) -> Column:
     """Set top-level ``fields`` in the JSON object ``text`` and keep all its other fields.
 

@@ -135,11 +135,13 @@ def _in_cells(rows: DataFrame, days: int, search: Search) -> DataFrame:
         size_now, size_next = (days / cells ** (done / levels) for done in (level, level + 1))
         shards = math.ceil(size_now / search.days_per_task)
         is_leader = F.col("search").isNull() & (F.pmod("own_cell", F.lit(round(size_next))) == 0)
-        leaders = rows.where(is_leader).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        # The aliases keep Spark from confusing the two sides, which come from the same rows.
+        leaders = rows.where(is_leader).select(*[F.col(name).alias(name) for name in ("cell", "own_cell", "profile")])
+        leaders = leaders.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
         members = rows.withColumn("shard", F.pmod(F.hash("date", "profile"), F.lit(shards)))
         moved = (
             members.groupBy("cell", "shard")
-            .cogroup(leaders.selectExpr("cell AS led", "shard", "own_cell", "profile").groupBy("led", "shard"))
+            .cogroup(leaders.groupBy("cell", "shard"))
             .applyInArrow(follow, rows.schema.toNullable())
         )
         rows = moved if levels == 1 else _with_best_probes(checkpoint(moved), search.probes)
@@ -158,7 +160,7 @@ def _profiles(rows: pa.Table) -> np.ndarray:
 def _nearest(rows: pa.Table, others: pa.Table, count: int, only_earlier: bool = False) -> tuple[np.ndarray, ...]:
     """Indices into ``rows`` and ``others``, and the distances, of each row's ``count`` nearest others."""
     points, candidates = _profiles(rows), _profiles(others)
-    dates, other_dates = rows["date"].to_numpy(), others["date"].to_numpy()
+    dates, other_dates = (table["date"].to_numpy() if only_earlier else None for table in (rows, others))
     count, half_norms = min(count, len(candidates)), (candidates**2).sum(axis=1) / 2
     picks = np.empty((len(points), count), dtype=np.int64)
     for start in range(0, len(points), 1024):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.clock import format_minute, parse_minute, week_of
 from obsflow.functions.columns import any_of, evaluated_once, first_label, total_of
-from obsflow.functions.text import parse_json_object
+from obsflow.functions.text import parse_json_object, reading_count
 from obsflow.operators.enrich import enrich, with_finite_measures
 from obsflow.schemas import ENRICHED_COLUMNS, MEASURES, PLACE_COLUMNS, ddl
 
@@ -108,15 +108,15 @@ def profile(documents: DataFrame) -> DataFrame:
 
 def describe(files: DataFrame) -> DataFrame:
     """A glance at each landed document, usable or not: its tags, latitude and number of readings."""
-    fields = "city string, country string, latitude variant, hourly struct<time array<string>>"
-    document = F.col("document")
-    is_number = F.schema_of_variant(document.latitude).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return files.select("path", F.from_json("body", fields, {"mode": "PERMISSIVE"}).alias("document")).select(
+    place = evaluated_once(F.from_json("body", "city string, country string, latitude variant"))
+    latitude = F.col("place.latitude")
+    is_number = F.schema_of_variant(latitude).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return files.select("path", reading_count(F.col("body")).alias("readings"), place.alias("place")).select(
         F.col("path").alias("file_name"),
-        "document.city",
-        "document.country",
-        F.when(is_number, document.latitude.try_cast("double")).alias("latitude"),
-        F.coalesce(F.array_size(document.hourly.time), F.lit(0)).alias("readings"),
+        "place.city",
+        "place.country",
+        F.when(is_number, latitude.try_cast("double")).alias("latitude"),
+        "readings",
     )
 
 

@@ -134,8 +134,8 @@ def _with_layout(rows: DataFrame, layout: Layout) -> DataFrame:
 class FileTable(Table):
     """A folder with one ``period=...`` subfolder per month, or per ``grain`` if another is given.
 
-    Choose ``grain="day"`` once a single day is large enough to fill files. A missing folder reads
-    as an empty table.
+    Choose ``grain="day"`` if a single day is large enough to fill files; a table that has been
+    written to keeps the grain that it has. A missing folder reads as an empty table.
     """
 
     def __init__(
@@ -144,7 +144,7 @@ class FileTable(Table):
         super().__init__(spark, layout)
         self.path = path
         self.file_format = file_format
-        self._period_length = GRAINS[grain]
+        self._period_length = max(map(len, self._periods(None)), default=GRAINS[grain])
 
     @classmethod
     def inside(cls, spark: SparkSession, folder: str, layout: Layout, grain: str = "month") -> FileTable:
