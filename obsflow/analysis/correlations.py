@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.functions.columns import all_of, total_of
+from obsflow.functions.columns import all_of, evaluated_once, total_of
 from obsflow.functions.numbers import is_finite, settled_sum, varies
 from obsflow.operators.enrich import with_finite_measures
 from obsflow.schemas import MEASURES
@@ -126,32 +126,37 @@ def multivariate_outliers(
         _each("avg", measures).alias("means"),
         _covariances(measures).alias("covariances"),
     )
-    size = range(len(measures))
-    factored = _with_ldl_factors(cities.where(F.col("all_vary") & (F.col("readings") >= min_readings)), len(measures))
-    determinant = F.expr(" * ".join(f"try_divide(greatest(d{i}, 0), covariances[{i}][{i}])" for i in size))
-    scored = complete.join(materialize(factored.withColumn("determinant", determinant).drop("covariances")), "city")
-
-    # Forward substitution: each residual is the part of a measure that the earlier ones do not explain.
-    for i, measure in enumerate(measures):
-        explained = "".join(f" - l{i}_{j} * residual{j}" for j in range(i))
-        scored = scored.withColumn(f"residual{i}", F.expr(f"{measure} - means[{i}]{explained}"))
-    squares = " + ".join(f"try_divide(residual{i} * residual{i}, d{i})" for i in size)
-    score = F.expr(f"({squares}) * (readings - 1) / readings")
+    eligible = cities.where(F.col("all_vary") & (F.col("readings") >= min_readings))
+    models = materialize(_with_inverse(eligible, len(measures)).select("city", "means", "weights", "determinant"))
+
+    offsets = [f"({measure} - means[{i}])" for i, measure in enumerate(measures)]
+    whitened = [" + ".join(f"weights[{i}][{j}] * {offsets[j]}" for j in range(i + 1)) for i in range(len(measures))]
+    score = F.expr(" + ".join(f"pow({term}, 2)" for term in whitened))
     return (
-        scored.where(F.col("determinant") >= min_determinant)
-        .select("id", "city", "time", score.alias("score"))
-        .where((F.col("score") > threshold) & (settled_sum("score") > threshold))
+        complete.join(models.where(F.col("determinant") >= min_determinant), "city")
+        .select("id", "city", "time", evaluated_once(score).alias("score"))
+        .where(settled_sum("score") > threshold)
     )
 
 
-def _with_ldl_factors(cities: DataFrame, size: int) -> DataFrame:
-    """Factor ``covariances`` as L D L^T, into the columns ``l<row>_<column>`` and ``d<row>``."""
+def _with_inverse(cities: DataFrame, size: int) -> DataFrame:
+    """Add the ``determinant`` of the correlation matrix, and the triangular matrix of ``weights``.
 
-    def remainder(i: int, j: int) -> str:
-        return f"covariances[{i}][{j}]" + "".join(f" - l{i}_{k} * l{j}_{k} * d{k}" for k in range(j))
+    The weights are the inverse Cholesky factor of the sample covariance: they turn a reading's
+    offsets from the mean into independent parts of variance 1.
+    """
 
-    for j in range(size):
-        cities = cities.withColumn(f"d{j}", F.expr(remainder(j, j)))
-        below = {f"l{i}_{j}": F.expr(f"try_divide({remainder(i, j)}, d{j})") for i in range(j + 1, size)}
-        cities = cities.withColumns(below)
-    return cities
+    def sample(i: int, j: int) -> str:
+        return f"(covariances[{i}][{j}] * readings / (readings - 1))"
+
+    for i in range(size):
+        # The measure's share of each earlier part, and the deviation of what those leave unexplained.
+        shares = {f"l{j}": " + ".join(f"w{j}_{k} * {sample(i, k)}" for k in range(j + 1)) for j in range(i)}
+        rest = {f"d{i}": f"sqrt(greatest({' - '.join([sample(i, i), *[f'l{j} * l{j}' for j in range(i)]])}, 0))"}
+        explained = {k: " + ".join(f"l{j} * w{j}_{k}" for j in range(k, i)) for k in range(i)}
+        weights = {f"w{i}_{k}": f"try_divide(-({explained.get(k, -1)}), d{i})" for k in range(i + 1)}
+        for step in (shares, rest, weights):
+            cities = cities.withColumns({name: F.expr(formula) for name, formula in step.items()})
+    rows = [F.array(*[f"w{i}_{k}" for k in range(i + 1)]) for i in range(size)]
+    determinant = " * ".join(f"try_divide(d{i} * d{i}, {sample(i, i)})" for i in range(size))
+    return cities.withColumns({"weights": F.array(*rows), "determinant": F.expr(determinant)})

@@ -11,22 +11,20 @@ from obsflow.functions.clock import clock_time, date_of
 from obsflow.functions.numbers import is_anomaly, is_finite, settled, two_decimals
 from obsflow.operators.daily import daily_means, daily_temperatures
 from obsflow.operators.series import spells
+from obsflow.operators.trends import with_anomaly_flag
 
 
 def trailing_anomalies(readings: DataFrame, days: int = 30, min_days: int = 7) -> DataFrame:
     """Flag each day against the ``days`` calendar dates before it, so later data never changes a flag."""
     baseline = Window.partitionBy("city").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
-    count = F.count("*").over(baseline)
-
-    def if_enough(statistic: Column) -> Column:
-        return F.when(count >= min_days, two_decimals(statistic.over(baseline)))
-
-    described = daily_means(readings, comparable=True).withColumns(
-        {
-            "baseline_days": count.cast("int"),
-            "baseline_mean": if_enough(F.avg("avg_temperature")),
-            "baseline_stddev": if_enough(F.stddev_samp("avg_temperature")),
-        }
+    statistics = {
+        "baseline_mean": F.avg("avg_temperature").over(baseline),
+        "baseline_stddev": F.stddev_samp("avg_temperature").over(baseline),
+    }
+    described = (
+        daily_means(readings, comparable=True)
+        .withColumns({"baseline_days": F.count("*").over(baseline).cast("int"), **statistics})
+        .withColumns({name: F.when(F.col("baseline_days") >= min_days, two_decimals(name)) for name in statistics})
     )
     return described.withColumn("is_anomaly", is_anomaly("avg_temperature", "baseline_mean", "baseline_stddev"))
 
@@ -42,16 +40,15 @@ def anomaly_flag_changes(readings: DataFrame, loaded_since: dt.date) -> DataFram
         .groupBy("city", date_of("time").alias("date"))
         .agg(
             settled(F.avg(F.when(is_old, F.col("temperature_2m")))).alias("before"),
-            settled(F.avg("temperature_2m")).alias("avg_temperature"),
+            settled(F.avg("temperature_2m")).alias("after"),
         )
     )
-
-    def flag(mean: str) -> Column:
-        city = Window.partitionBy("city")
-        return is_anomaly(mean, two_decimals(F.avg(mean).over(city)), two_decimals(F.stddev_samp(mean).over(city)))
-
-    flagged = days.withColumns({"was_anomaly": flag("before"), "is_anomaly": flag("avg_temperature")})
-    return flagged.where("before IS NOT NULL AND was_anomaly IS DISTINCT FROM is_anomaly").drop("before")
+    flagged = days
+    for mean, flag in (("before", "was_anomaly"), ("after", "is_anomaly")):
+        flagged = with_anomaly_flag(flagged.withColumn("avg_temperature", F.col(mean)))
+        flagged = flagged.withColumnRenamed("is_anomaly", flag)
+    changed = flagged.where("before IS NOT NULL AND was_anomaly IS DISTINCT FROM is_anomaly")
+    return changed.select("city", "date", "avg_temperature", "was_anomaly", "is_anomaly")
 
 
 def warm_spells(readings: DataFrame, percent: int = 90, min_days: int = 3) -> DataFrame:

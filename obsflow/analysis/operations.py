@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.functions.clock import date_of, hours
+from obsflow.functions.clock import MICROS_PER_HOUR, clock_micros, date_of, hours
 from obsflow.functions.columns import first_label, total_of
 from obsflow.operators.series import block_window, in_blocks
 from obsflow.operators.validation import with_rejection
@@ -39,32 +39,33 @@ def fetch_health(replies: DataFrame, duration: str = "15 minutes") -> DataFrame:
 def load_metrics(fetched: DataFrame, stored: DataFrame) -> DataFrame:
     """Account for each fetch day's rows: rejected, already stored, inserted or repeated.
 
-    A new key is inserted on the first day that brings it, so no row has to be singled out and the
-    deliveries of a key collapse to one count per day before the shuffle.
+    A new key is inserted on the first day that brings it, so no row has to be singled out. Both
+    tables shrink to a bit mask of hours per city and day before anything is shuffled.
     """
-    key = list(READING_KEY)
-    accepted = F.col("reason").isNull()
-    counts = (
+    # The 24 times of a date that lie equally far past the hour share a mask.
+    slots = {"date": date_of("time"), "past": clock_micros("time") % MICROS_PER_HOUR, "hour": F.hour("time")}
+    mask_key, mask = ["city", "date", "past"], F.bit_or(F.expr("shiftleft(1, hour)"))
+    known = stored.withColumns(slots).groupBy(*mask_key).agg(mask.alias("stored"))
+
+    copies = F.expr(f"array({', '.join(f'count_if(hour = {hour})' for hour in range(24))})")
+    arrived = (
         with_rejection(fetched)
-        .groupBy(*[F.when(accepted, F.col(name)).alias(name) for name in key], date_of("fetched_at").alias("fetch_date"))
-        .count()
+        .withColumns({name: F.when(F.col("reason").isNull(), F.col(name)) for name in READING_KEY})
+        .withColumns(slots)
+        .groupBy(*mask_key, date_of("fetched_at").alias("fetch_date"))
+        .agg(F.count("*").alias("rows"), mask.alias("hours"), copies.alias("copies"))
     )
-    known = stored.select(*key, F.lit(True).alias("is_stored")).distinct()
-    is_first = F.col("fetch_date") == F.min("fetch_date").over(Window.partitionBy(*key))
-    is_rejected = F.col("city").isNull()
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
+    earlier_days = Window.partitionBy(*mask_key).orderBy("fetch_date").rowsBetween(Window.unboundedPreceding, -1)
     days = (
-        counts.join(known, key, "left")
-        .withColumn("is_first", is_first)
+        arrived.join(known, mask_key, "left")
+        .withColumn("earlier", F.bit_or("hours").over(earlier_days))
+        .fillna(0, ["hours", "stored", "earlier"])
         .groupBy("fetch_date")
         .agg(
-            F.sum("count").alias("received"),
-            rows_where(is_rejected).alias("rejected"),
-            rows_where(F.col("is_stored")).alias("already_stored"),
-            F.count_if(F.col("is_first") & ~is_rejected & F.col("is_stored").isNull()).alias("inserted"),
+            F.sum("rows").alias("received"),
+            F.expr("sum(IF(city IS NULL, rows, 0))").alias("rejected"),
+            F.expr(f"sum({' + '.join(f'copies[{h}] * getbit(stored, {h})' for h in range(24))})").alias("already_stored"),
+            F.expr("sum(bit_count(hours & ~stored & ~earlier))").alias("inserted"),
         )
     )
     return days.withColumn("repeated", F.expr("received - rejected - already_stored - inserted"))

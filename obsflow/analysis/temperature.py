@@ -19,13 +19,14 @@ def calendar_rolling_week(readings: DataFrame) -> DataFrame:
     """Mean temperature and total precipitation over each date and the six dates before it."""
     days = with_rolling_mean(daily_figures(readings, "avg_temperature", "total_precipitation"), calendar=True)
     week = Window.partitionBy("city").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
-    return days.select(
+    totals = days.select(
         "city",
         "date",
         F.count("avg_temperature").over(week).cast("int").alias("days_used"),
         "rolling_avg_7d",
-        settled_sum(F.coalesce(F.sum("total_precipitation").over(week), F.lit(0.0))).alias("precipitation_7d"),
+        F.sum(F.zeroifnull("total_precipitation")).over(week).alias("precipitation_7d"),
     )
+    return totals.withColumn("precipitation_7d", settled_sum("precipitation_7d"))
 
 
 def hottest_cities(readings: DataFrame, ranks: int = 10) -> DataFrame:

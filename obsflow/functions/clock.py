@@ -61,8 +61,9 @@ def hour_start(number: Column | str) -> Column:
 
 def clock_micros(time: Column | str) -> Column:
     """Microseconds on the wall clock since the start of 1970."""
-    elapsed = as_column(time) - clock_time(dt.date(1970, 1, 1))
-    return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    time, date = as_column(time), date_of(time)
+    # Casting an interval keeps its whole seconds, so it is stretched a millionfold first.
+    return F.unix_date(date) * (24 * MICROS_PER_HOUR) + ((time - date) * 1_000_000).cast("bigint")
 
 
 def weekday_name(date: Column | str) -> Column:

@@ -25,19 +25,41 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def _nearest_whole(value: Column) -> Column:
+    """``rint`` takes halves to the even side; the next larger double takes them away from zero."""
+    return F.rint(value * math.nextafter(1.0, 2.0))
+
+
+def _rounded(value: Column | str, first: int, then: int) -> Column:
+    """Round to ``first`` decimals and that to ``then`` decimals, halves away from zero.
+
+    Spark's ``round`` passes every value through text, at over ten times the cost of this
+    arithmetic. It is kept for values so large that scaling them up would lose digits.
+    """
+    value = as_column(value)
+    whole = _nearest_whole(value * 10.0**first)
+    if then != first:
+        whole = _nearest_whole(whole / 10.0 ** (first - then))
+    # Adding zero turns a negative zero into a plain one.
+    return F.when(F.abs(value) < 1e4, whole / 10.0**then + 0.0).otherwise(F.round(F.round(value, first), then))
+
+
 def settled(value: Column | str) -> Column:
     """Nine decimals of a mean: enough to hide the noise that the order of summation leaves."""
-    return F.round(value, 9)
+    return _rounded(value, 9, 9)
 
 
 def settled_sum(value: Column | str) -> Column:
     """Six decimals of a sum or a difference, for the same reason as :func:`settled`."""
-    return F.round(value, 6)
+    return _rounded(value, 6, 6)
 
 
 def two_decimals(value: Column | str) -> Column:
-    """Two decimals, halves away from zero, with a result that partitioning cannot change."""
-    return F.round(settled(value), 2)
+    """Two decimals, halves away from zero, with a result that partitioning cannot change.
+
+    Give a window function a column of its own first, or Spark evaluates it several times over.
+    """
+    return _rounded(value, 9, 2)
 
 
 def fahrenheit(celsius: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.workspace import checkpoint, observed
+from obsflow.workspace import checkpoint, counted_checkpoint
 
 
 def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -38,8 +38,7 @@ def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 def _pinned(links: DataFrame) -> tuple[DataFrame, int]:
     undirected = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    counted, seen = observed(undirected.where("a != b").distinct(), links=F.count("*"))
-    return checkpoint(counted), seen.get["links"]
+    return counted_checkpoint(undirected.where("a != b").distinct())
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

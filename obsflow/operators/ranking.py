@@ -5,7 +5,8 @@ grow with the data. These operators range-partition the rows into evenly filled
 within each slice, and then add what the earlier slices hold. Only a group that lies across a slice
 boundary needs that correction, so there are at most two corrections per slice to broadcast.
 
-Group columns must not be null.
+Groups are measured first, and only those too large for one task are sliced. Group columns must
+not be null.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.columns import any_of
+from obsflow.operators.skew import GROUP_LIMIT, by_group_size
 from obsflow.workspace import checkpoint
 
 # monotonically_increasing_id keeps a row's index within its partition in this many low bits.
@@ -39,67 +41,91 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
 
 
 def with_dense_rank(
-    rows: DataFrame, group: Sequence[str], value: Column, spread_by: Sequence[str], name: str
+    rows: DataFrame, group: Sequence[str], value: Column, spread_by: Sequence[str], name: str, limit: int = GROUP_LIMIT
 ) -> DataFrame:
     """Rank each group by descending ``value``: ties share a rank, none is skipped, nulls come last.
 
     ``spread_by`` tells tied rows apart, which lets even one huge tie span many slices.
     """
-    descending = F.col("_value").desc_nulls_last()
-    sliced = checkpoint(_sliced(rows.withColumn("_value", value), [*group, descending, *spread_by]))
-    part = ["_slice", *group]
-    ranked = sliced.withColumn(name, F.dense_rank().over(Window.partitionBy(*part).orderBy(descending)))
+    ranked = by_group_size(
+        rows.withColumn("_value", value),
+        group,
+        whole=lambda ordinary: _ranked(ordinary, group),
+        split=lambda crowded: _ranked_in_slices(crowded, group, spread_by),
+        limit=limit,
+    )
+    return ranked.select(*rows.columns, F.col("_rank").alias(name))
+
 
+def _ranked(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_rank", F.dense_rank().over(Window.partitionBy(*within).orderBy(F.desc("_value"))))
+
+
+def _ranked_in_slices(rows: DataFrame, group: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    part = ["_slice", *group]
+    ranked = _ranked(checkpoint(_sliced(rows, [*group, F.desc("_value"), *spread_by])), part)
     parts = ranked.groupBy(*part).agg(
-        F.max(name).alias("ranks"),
-        F.min_by("_value", name).alias("first"),
-        F.max_by("_value", name).alias("last"),
+        F.max("_rank").alias("ranks"),
+        F.min_by("_value", "_rank").alias("first"),
+        F.max_by("_value", "_rank").alias("last"),
     )
     slices = Window.partitionBy(*group).orderBy("_slice")
     tie_goes_on = F.col("last").eqNullSafe(F.lead("first").over(slices))
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         parts.withColumn("ranks", F.col("ranks") - tie_goes_on.cast("int"))
-        .select(*part, F.sum("ranks").over(earlier).alias("_offset"))
+        .select(*part, F.sum("ranks").over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"))
         .where(F.col("_offset") > 0)
     )
-    rank = (F.col(name) + F.coalesce("_offset", F.lit(0))).cast("int")
-    return ranked.join(F.broadcast(offsets), part, "left").select(*rows.columns, rank.alias(name))
+    rank = (F.col("_rank") + F.zeroifnull("_offset")).cast("int")
+    return ranked.join(F.broadcast(offsets), part, "left").select(*rows.columns, rank.alias("_rank"))
 
 
-def order_statistics(counts: DataFrame, group: Sequence[str], positions: Mapping[str, Column]) -> DataFrame:
+def order_statistics(
+    counts: DataFrame, group: Sequence[str], positions: Mapping[str, Column], limit: int = GROUP_LIMIT
+) -> DataFrame:
     """Pick values by their exact position in each group's ascending order.
 
     Each row of ``counts`` stands for ``copies`` occurrences of ``value``. ``positions`` count
     from 0 and may refer to the column ``size``, the number of values in the group. The result has
     one row per group with its ``size`` and a column per position, null if there is no such value.
     """
-    sliced = checkpoint(_sliced(counts.select(*group, "value", "copies"), [*group, "value"]))
-    part = ["_slice", *group]
+    placed = by_group_size(
+        counts.select(*group, "value", "copies"),
+        group,
+        whole=lambda ordinary: _placed(ordinary, group),
+        split=lambda crowded: _placed_in_slices(crowded, group),
+        limit=limit,
+    )
+    covers = {
+        name: position.between(F.col("end") - F.col("copies"), F.col("end") - 1) for name, position in positions.items()
+    }
+    picks = [F.max(F.when(covered, F.col("value"))).alias(name) for name, covered in covers.items()]
+    return placed.where(any_of(covers.values())).groupBy(*group, "size").agg(*picks)
+
+
+def _placed(counts: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add ``size``, and ``end``: the position just after the row's last copy."""
+    whole = Window.partitionBy(*within)
+    so_far = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.withColumns({"end": F.sum("copies").over(so_far), "size": F.sum("copies").over(whole)})
+
 
-    whole_group = Window.partitionBy(*group)
+def _placed_in_slices(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    sliced, part = checkpoint(_sliced(counts, [*group, "value"])), ["_slice", *group]
+    whole = Window.partitionBy(*group)
     elsewhere = (
         sliced.groupBy(*part)
         .agg(F.sum("copies").alias("here"))
         .select(
             *part,
-            (F.sum("here").over(whole_group.orderBy("_slice")) - F.col("here")).alias("before"),
-            (F.sum("here").over(whole_group) - F.col("here")).alias("outside"),
+            (F.sum("here").over(whole.orderBy("_slice")) - F.col("here")).alias("before"),
+            (F.sum("here").over(whole) - F.col("here")).alias("outside"),
         )
         .where(F.col("outside") > 0)
     )
-
-    whole_part = Window.partitionBy(*part)
-    so_far = whole_part.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    placed = sliced.join(F.broadcast(elsewhere), part, "left").withColumns(
-        {
-            "end": F.sum("copies").over(so_far) + F.coalesce("before", F.lit(0)),
-            "size": F.sum("copies").over(whole_part) + F.coalesce("outside", F.lit(0)),
-        }
+    return (
+        _placed(sliced, part)
+        .join(F.broadcast(elsewhere), part, "left")
+        .withColumns({"end": F.col("end") + F.zeroifnull("before"), "size": F.col("size") + F.zeroifnull("outside")})
+        .drop("_slice", "before", "outside")
     )
-    covers = {
-        name: position.between(F.col("end") - F.col("copies"), F.col("end") - 1)
-        for name, position in positions.items()
-    }
-    picks = [F.max(F.when(covered, F.col("value"))).alias(name) for name, covered in covers.items()]
-    return placed.where(any_of(covers.values())).groupBy(*group, "size").agg(*picks)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.workspace import materialize
+from obsflow.workspace import counted_checkpoint, materialize
 
 # A group of up to about this many rows is comfortable work for one task.
 GROUP_LIMIT = 1_000_000
@@ -30,6 +30,19 @@ def split_crowded(
     return rows.join(crowded, list(key), "left_anti"), rows.join(crowded, list(key), "left_semi")
 
 
+def by_group_size(
+    rows: DataFrame,
+    key: Sequence[str],
+    whole: Callable[[DataFrame], DataFrame],
+    split: Callable[[DataFrame], DataFrame],
+    limit: int = GROUP_LIMIT,
+) -> DataFrame:
+    """Apply ``whole`` to the groups that fit in one task, and its equivalent ``split`` to the others."""
+    rows, size = counted_checkpoint(rows)
+    ordinary, crowded = split_crowded(rows, key, limit) if size > limit else (rows, None)
+    return whole(ordinary) if crowded is None else whole(ordinary).unionByName(split(crowded))
+
+
 def with_group_figures(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Give each row the aggregates of its group without gathering the group, as a window would."""
     return rows.join(materialize(rows.groupBy(key).agg(*aggregates)), key)

@@ -29,7 +29,8 @@ def with_rolling_mean(
     else:
         order = [name for name in ("date", "country") if name in days.columns]
         frame = series.orderBy(*order).rowsBetween(1 - length, 0)
-    return days.withColumn(f"rolling_avg_{length}d", two_decimals(F.avg("avg_temperature").over(frame)))
+    name = f"rolling_avg_{length}d"
+    return days.withColumn(name, F.avg("avg_temperature").over(frame)).withColumn(name, two_decimals(name))
 
 
 def with_anomaly_flag(
@@ -40,12 +41,11 @@ def with_anomaly_flag(
     The test uses the published two-decimal figures, so a reader can repeat it from the table.
     """
     series = Window.partitionBy(*entity)
-    described = days.withColumns(
-        {
-            "city_mean_temp": two_decimals(F.avg("avg_temperature").over(series)),
-            "city_stddev_temp": two_decimals(F.stddev_samp("avg_temperature").over(series)),
-        }
-    )
+    statistics = {
+        "city_mean_temp": F.avg("avg_temperature").over(series),
+        "city_stddev_temp": F.stddev_samp("avg_temperature").over(series),
+    }
+    described = days.withColumns(statistics).withColumns({name: two_decimals(name) for name in statistics})
     flag = is_anomaly("avg_temperature", "city_mean_temp", "city_stddev_temp", deviations)
     return described.withColumn("is_anomaly", flag)
 
@@ -58,11 +58,12 @@ def with_temperature_rank(days: DataFrame, entity: Sequence[str] = ("city",)) ->
 def city_analytics(readings: DataFrame, entity: Sequence[str] = ("city",)) -> DataFrame:
     """The analytics rows, each with the number of ``readings`` behind it.
 
-    The steps that work along a series come first and share one shuffle.
+    The steps that work along a series share one shuffle, and come last so that the ranking moves
+    only narrow rows.
     """
     return (
         daily_figures(readings, "readings", "avg_temperature", by=("city", "country"))
+        .transform(with_temperature_rank, entity=entity)
         .transform(with_rolling_mean, entity=entity)
         .transform(with_anomaly_flag, entity=entity)
-        .transform(with_temperature_rank, entity=entity)
     )

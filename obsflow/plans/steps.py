@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from obsflow.functions.clock import utc_now
 from obsflow.sources.files import local_rows
 from obsflow.sources.tables import AppendOnlyTable
+from obsflow.workspace import run_together
 
 logger = logging.getLogger(__name__)
 
@@ -40,9 +41,8 @@ def run_steps(log: AppendOnlyTable, run_id: str, steps: Mapping[str, Step], resu
             if step in done:
                 continue
             note(step, "started")
-            flush()
             try:
-                affected[step] = action() or 0
+                affected[step] = run_together(log.spark, action, flush)[0] or 0
             except Exception as error:
                 note(step, "failed", message=str(error))
                 raise

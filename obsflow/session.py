@@ -13,6 +13,8 @@ SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run has several hundred distinct stages, more than the default cache of compiled ones holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,6 +11,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from http.client import HTTPException
 from typing import Protocol
 from urllib.parse import urlencode
@@ -87,27 +88,28 @@ class HttpService:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         schema = f"{requests.schema.toDDL()}, status int, body string, error string, unreachable boolean"
+        call = partial(_call, self.transport, self.url, self.timeout_seconds)
         spread = requests.repartition(self.connections, "location_id", "start_date")
-        replies = spread.mapInArrow(self._call_all, schema)
+        replies = spread.mapInArrow(partial(_call_all, call), schema)
         outcome = F.when(F.col("unreachable"), "no_reply").otherwise(_reply_outcome())
         return replies.withColumn("outcome", outcome).drop("unreachable")
 
-    def _call_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        added = pa.schema({"status": pa.int32(), "body": pa.string(), "error": pa.string(), "unreachable": pa.bool_()})
-        for batch in batches:
-            # Bodies are large, so only a few are held at a time.
-            for requests in pa.Table.from_batches([batch]).to_batches(max_chunksize=64):
-                calls = [self._call(parameters) for parameters in requests.select(PARAMETERS).to_pylist()]
-                replies = pa.RecordBatch.from_pylist(calls, added)
-                yield pa.record_batch(requests.columns + replies.columns, names=requests.schema.names + added.names)
-
-    def _call(self, parameters: dict) -> dict:
-        if None in parameters.values():
-            return {"error": "the request is incomplete", "unreachable": True}
-        url = self.url + ("&" if "?" in self.url else "?") + urlencode(parameters)
-        try:
-            status, body = self.transport(url, self.timeout_seconds)
-        except (OSError, HTTPException) as error:
-            timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
-            return {"error": repr(error), "unreachable": not timed_out}
-        return {"status": status, "body": body}
+
+def _call_all(call: Callable[[dict], dict], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    added = pa.schema({"status": pa.int32(), "body": pa.string(), "error": pa.string(), "unreachable": pa.bool_()})
+    for batch in batches:
+        # Bodies are large, so only a few are held at a time.
+        for requests in pa.Table.from_batches([batch]).to_batches(max_chunksize=64):
+            replies = pa.RecordBatch.from_pylist(list(map(call, requests.select(PARAMETERS).to_pylist())), added)
+            yield pa.record_batch(requests.columns + replies.columns, names=requests.schema.names + added.names)
+
+
+def _call(transport: Transport, url: str, timeout_seconds: float, parameters: dict) -> dict:
+    if None in parameters.values():
+        return {"error": "the request is incomplete", "unreachable": True}
+    try:
+        status, body = transport(url + ("&" if "?" in url else "?") + urlencode(parameters), timeout_seconds)
+    except (OSError, HTTPException) as error:
+        timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
+        return {"error": repr(error), "unreachable": not timed_out}
+    return {"status": status, "body": body}

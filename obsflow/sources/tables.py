@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.clock import clock_time, date_of, utc_now
+from obsflow.functions.columns import all_of
 from obsflow.schemas import Layout
 from obsflow.sources import files
 from obsflow.workspace import checkpoint, observed, run_together
@@ -85,6 +86,12 @@ class AppendOnlyTable(ABC):
         key = list(self.layout.key)
         return batch.rows.join(self.read(batch.days).select(key), key, "left_anti")
 
+    def mark_unseen(self, batch: Batch, mark: str) -> Batch:
+        """Keep all rows of the batch, and tell in the column ``mark`` which ones are :meth:`unseen`."""
+        same_key = all_of(F.col(f"stored.{name}") == F.col(f"incoming.{name}").outer() for name in self.layout.key)
+        is_stored = self.read(batch.days).alias("stored").where(same_key).exists()
+        return batch.transform(lambda rows: rows.alias("incoming").withColumn(mark, ~is_stored))
+
     def insert_new(self, batch: Batch) -> int:
         """Append the rows with an unseen key, so that the first write wins and reruns add nothing.
 

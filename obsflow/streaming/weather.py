@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from obsflow.functions.clock import date_of, hours
 from obsflow.functions.numbers import is_anomaly, is_finite, two_decimals
 from obsflow.operators.daily import daily_summary
 from obsflow.operators.enrich import with_finite_measures
-from obsflow.plans.load import first_arrivals
 from obsflow.schemas import DAY_KEY, MEASURES, READING_KEY, SUMMARY_FIGURES, Layout
 from obsflow.sources.tables import AppendOnlyTable, Batch, FileTable, Table, days_of
 from obsflow.streaming.running import days_around, each_batch, upsert_changes
@@ -95,16 +94,25 @@ def _keyed(fetched: DataFrame, measures: Sequence[str]) -> DataFrame:
     return fetched.select(*READING_KEY, "reading_id", *measures).dropna(subset=READING_KEY)
 
 
+def _city_days(rows: DataFrame) -> Batch:
+    return Batch.of(rows.select("city", date_of("time").alias("date")).distinct(), "date")
+
+
+def _first_deliveries(rows: DataFrame, days: Collection[dt.date]) -> Batch:
+    """Rows with the same ``reading_id`` are copies, so each column can be picked on its own, without a sort."""
+    firsts = [F.min_by(name, "reading_id").alias(name) for name in rows.columns if name not in READING_KEY]
+    return Batch(rows.groupBy(*READING_KEY).agg(*firsts), days)
+
+
 def maintain_daily_summary(fetched: DataFrame, summary: Table, state_folder: str) -> DataStreamWriter:
     """Recompute each city-day that a micro-batch touches from the first deliveries of that day."""
     ledger = _ledger(fetched, state_folder, MEASURES)
 
     def update(rows: DataFrame) -> None:
-        arrivals = first_arrivals(rows, ["reading_id"])
-        ledger.insert_new(arrivals)
-        touched = arrivals.rows.select("city", date_of("time").alias("date")).distinct()
-        days = daily_summary(ledger.read(arrivals.days), by=["city"]).join(touched, list(DAY_KEY), "left_semi")
-        summary.upsert(Batch(days, arrivals.days))
+        touched = _city_days(rows)
+        ledger.insert_new(_first_deliveries(rows, touched.days))
+        days = daily_summary(ledger.read(touched.days), by=["city"]).join(touched.rows, list(DAY_KEY), "left_semi")
+        summary.upsert(Batch(days, touched.days))
 
     return each_batch(_keyed(fetched, MEASURES), update)
 
@@ -114,13 +122,12 @@ def maintain_sliding_rainfall(fetched: DataFrame, windows: Table, state_folder:
     ledger = _ledger(fetched, state_folder, ["precipitation"])
 
     def update(rows: DataFrame) -> None:
-        arrivals = first_arrivals(rows, ["reading_id"])
-        ledger.insert_new(arrivals)
-        day = date_of("time")
-        touched = arrivals.rows.select("city", F.explode(F.array(day, F.date_sub(day, 1))).alias("date")).distinct()
-        totals = sliding_rainfall(ledger.read(days_around(arrivals.days, before=1, after=1)))
-        changed = totals.withColumn("date", date_of("window_start")).join(touched, list(DAY_KEY), "left_semi")
-        windows.upsert(Batch(changed, days_around(arrivals.days, before=1)))
+        touched = _city_days(rows)
+        ledger.insert_new(_first_deliveries(rows, touched.days))
+        start_days = touched.rows.withColumn("date", F.explode(F.array("date", F.date_sub("date", 1))))
+        totals = sliding_rainfall(ledger.read(days_around(touched.days, before=1, after=1)))
+        changed = totals.withColumn("date", date_of("window_start")).join(start_days, list(DAY_KEY), "left_semi")
+        windows.upsert(Batch(changed, days_around(touched.days, before=1)))
 
     return each_batch(_keyed(fetched, ["precipitation"]), update)
 
@@ -130,9 +137,8 @@ def maintain_wind_episodes(fetched: DataFrame, episodes: FileTable, state_folder
     ledger = _ledger(fetched, state_folder, ["wind_speed_10m"])
 
     def update(rows: DataFrame) -> None:
-        arrivals = first_arrivals(rows, ["reading_id"])
-        ledger.insert_new(arrivals)
-        spans, days = _spans_to_rebuild(arrivals.rows.where(is_strong_wind()), episodes.read())
+        ledger.insert_new(_first_deliveries(rows, days_of(rows, "time")))
+        spans, days = _spans_to_rebuild(rows.where(is_strong_wind()), episodes.read())
         if not days:
             return
 
@@ -199,7 +205,7 @@ def raise_temperature_alerts(
     ledger = _ledger(fetched, state_folder, [])
 
     def check(rows: DataFrame) -> None:
-        new = Batch.of(ledger.unseen(first_arrivals(rows, ["reading_id"])), "time")
+        new = Batch.of(ledger.unseen(_first_deliveries(rows, days_of(rows, "time"))), "time")
         is_unusual = is_finite("temperature_2m") & is_anomaly("temperature_2m", "baseline_mean", "baseline_stddev")
         compared = new.rows.withColumn("hour", F.hour("time")).join(baselines.read(), list(BASELINES.key))
         # Alerts come first: once the ledger has a reading, a repeated micro-batch passes it by.

@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from obsflow.functions.columns import named
 
@@ -70,6 +71,12 @@ def observed(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Observat
     return rows.observe(observation, *named(figures)), observation
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A :func:`checkpoint` and its exact number of rows, from the same pass."""
+    counted, seen = observed(rows, rows=F.count("*"))
+    return checkpoint(counted), seen.get["rows"]
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -115,6 +115,7 @@ def _fetched(chance: random.Random) -> Iterator[dict]:
                 row.update(_measures(random.Random(row["time"].isoformat()), row["time"]))
             reading_id += 1
             yield from [{**row, **fetch, "reading_id": reading_id}] * chance.choice([1, 1, 1, 2])
+    yield reading(None, None, reading_id=reading_id + 1, fetch_id=-1, fetched_at=at("2026-10-01"))
 
 
 def _summaries() -> list[dict]:

@@ -24,7 +24,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone with daylight saving exposes any step that passes through the session's zone.
         "spark.sql.session.timeZone": "Europe/Belgrade",
     }
-    session = build_session("obsflow-tests", settings)
+    # Started elsewhere, Python tasks cannot import the package, just as on a bare executor.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("executor"))
+        session = build_session("obsflow-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -44,6 +44,12 @@ def test_two_decimals_take_halves_away_from_zero_despite_noise(spark):
     assert_maps(spark, "double", numbers.two_decimals("x"), expected)
 
 
+def test_rounding_by_arithmetic_equals_sparks_own(spark):
+    means = spark.range(-300_000, 300_000).select((F.col("id") / 10 / (F.abs(F.hash("id") % 48) + 1)).alias("x"))
+    agrees = (numbers.settled("x") == F.round("x", 9)) & (numbers.two_decimals("x") == F.round(F.round("x", 9), 2))
+    assert means.where(~agrees).take(3) == []
+
+
 def test_daytime_runs_from_six_until_ten(spark):
     expected = {"05:59": False, "06:00": True, "21:59": True, "22:00": False}
     assert_maps(spark, "timestamp_ntz", clock.is_daytime("x"), {at(f"2026-06-01T{t}"): v for t, v in expected.items()})

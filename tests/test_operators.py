@@ -20,6 +20,8 @@ from tests.making import frame, location
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
+GROUP_LIMITS = pytest.mark.parametrize("limit", [10, 1000, 10_000], ids=["all sliced", "one sliced", "none sliced"])
+
 
 def skewed(spark):
     """One group holds most rows, and in it one value and null each hold about a third."""
@@ -59,13 +61,15 @@ def test_positions_equal_a_single_window(spark):
     assert with_position(skewed(spark), order).collect() == expected.collect()
 
 
-def test_dense_ranks_equal_a_single_window_even_where_ties_span_slices(spark):
+@GROUP_LIMITS
+def test_dense_ranks_equal_a_single_window_even_where_ties_span_slices(spark, limit):
     expected = skewed(spark).withColumn("rank", F.dense_rank().over(Window.partitionBy("group").orderBy(F.desc("value"))))
-    ranked = with_dense_rank(skewed(spark), ["group"], F.col("value"), ["id"], "rank")
+    ranked = with_dense_rank(skewed(spark), ["group"], F.col("value"), ["id"], "rank", limit)
     assert_same_rows(ranked.collect(), expected.collect())
 
 
-def test_order_statistics_equal_a_sorted_list(spark):
+@GROUP_LIMITS
+def test_order_statistics_equal_a_sorted_list(spark, limit):
     counts = skewed(spark).dropna().withColumn("copies", F.col("id") % 3 + 1)
     size = F.col("size")
     positions = {"first": F.lit(0), "tenth": F.floor(size / 10), "last": size - 1, "beyond": size}
@@ -73,7 +77,7 @@ def test_order_statistics_equal_a_sorted_list(spark):
     for group in "abc":
         values = sorted(row.value for row in counts.collect() if row.group == group for _ in range(row.copies))
         expected.append((group, len(values), values[0], values[len(values) // 10], values[-1], None))
-    assert_same_rows(order_statistics(counts, ["group"], positions).collect(), expected)
+    assert_same_rows(order_statistics(counts, ["group"], positions, limit).collect(), expected)
 
 
 def test_crowded_keys_are_set_apart_without_losing_a_row(spark):
