@@ -57,11 +57,9 @@ def fill_short_gaps(readings: DataFrame, max_hours: int = 6) -> DataFrame:
     ``had_row`` tells a reading without a temperature from one that is absent altogether.
     """
     known = readings.where(is_finite("temperature_2m")).select("city", "time", "temperature_2m")
+    series = block_window().orderBy("micros", "temperature_2m")
     spans = in_blocks(known, hours_back=max_hours).withColumns(
-        {
-            "since": F.lag("micros").over(block_window()),
-            "earlier": F.lag("temperature_2m").over(block_window()),
-        }
+        {"since": F.lag("micros").over(series), "earlier": F.lag("temperature_2m").over(series)}
     )
     length = F.col("micros") - F.col("since")
     first_hour = F.floor(F.col("since") / MICROS_PER_HOUR) + 1

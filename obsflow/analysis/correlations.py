@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -126,12 +127,14 @@ def multivariate_outliers(
         _each("avg", measures).alias("means"),
         _covariances(measures).alias("covariances"),
     )
-    eligible = cities.where(F.col("all_vary") & (F.col("readings") >= min_readings))
-    models = materialize(_with_inverse(eligible, len(measures)).select("city", "means", "weights", "determinant"))
-
-    offsets = [f"({measure} - means[{i}])" for i, measure in enumerate(measures)]
-    whitened = [" + ".join(f"weights[{i}][{j}] * {offsets[j]}" for j in range(i + 1)) for i in range(len(measures))]
-    score = F.expr(" + ".join(f"pow({term}, 2)" for term in whitened))
+    size = len(measures)
+    inverted = _with_inverse(cities.where(F.col("all_vary") & (F.col("readings") >= min_readings)), size)
+    models = materialize(inverted.select("city", "readings", "means", "inverse", "determinant"))
+
+    offsets = [F.col(measure) - F.col("means")[i] for i, measure in enumerate(measures)]
+    terms = [F.col("inverse")[i][j] * offsets[i] * offsets[j] for i, j in product(range(size), repeat=2)]
+    # The factor turns the population covariance into the sample covariance.
+    score = total_of(terms) * (1 - 1 / F.col("readings"))
     return (
         complete.join(models.where(F.col("determinant") >= min_determinant), "city")
         .select("id", "city", "time", evaluated_once(score).alias("score"))
@@ -139,24 +142,25 @@ def multivariate_outliers(
     )
 
 
-def _with_inverse(cities: DataFrame, size: int) -> DataFrame:
-    """Add the ``determinant`` of the correlation matrix, and the triangular matrix of ``weights``.
+# One step of Gauss-Jordan elimination in place, around row and column k.
+_ELIMINATION = """
+    transform(inverse, (row, i) -> transform(row, (entry, j) ->
+        CASE WHEN i = {k} AND j = {k} THEN 1 / pivot
+             WHEN i = {k} THEN entry / pivot
+             WHEN j = {k} THEN -entry / pivot
+             ELSE entry - row[{k}] * inverse[{k}][j] / pivot END))
+"""
 
-    The weights are the inverse Cholesky factor of the sample covariance: they turn a reading's
-    offsets from the mean into independent parts of variance 1.
-    """
 
-    def sample(i: int, j: int) -> str:
-        return f"(covariances[{i}][{j}] * readings / (readings - 1))"
-
-    for i in range(size):
-        # The measure's share of each earlier part, and the deviation of what those leave unexplained.
-        shares = {f"l{j}": " + ".join(f"w{j}_{k} * {sample(i, k)}" for k in range(j + 1)) for j in range(i)}
-        rest = {f"d{i}": f"sqrt(greatest({' - '.join([sample(i, i), *[f'l{j} * l{j}' for j in range(i)]])}, 0))"}
-        explained = {k: " + ".join(f"l{j} * w{j}_{k}" for j in range(k, i)) for k in range(i)}
-        weights = {f"w{i}_{k}": f"try_divide(-({explained.get(k, -1)}), d{i})" for k in range(i + 1)}
-        for step in (shares, rest, weights):
-            cities = cities.withColumns({name: F.expr(formula) for name, formula in step.items()})
-    rows = [F.array(*[f"w{i}_{k}" for k in range(i + 1)]) for i in range(size)]
-    determinant = " * ".join(f"try_divide(d{i} * d{i}, {sample(i, i)})" for i in range(size))
-    return cities.withColumns({"weights": F.array(*rows), "determinant": F.expr(determinant)})
+def _with_inverse(cities: DataFrame, size: int) -> DataFrame:
+    """Add the ``inverse`` of the covariances and the ``determinant`` of the correlations; null if singular."""
+    cities = cities.withColumns({"inverse": F.col("covariances"), "determinant": F.lit(1.0)})
+    for k in range(size):
+        pivot = F.col("inverse")[k][k]
+        cities = cities.withColumn("pivot", F.when(pivot > 0, pivot)).withColumns(
+            {
+                "inverse": F.expr(_ELIMINATION.format(k=k)),
+                "determinant": F.col("determinant") * F.try_divide("pivot", F.col("covariances")[k][k]),
+            }
+        )
+    return cities

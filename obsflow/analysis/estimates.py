@@ -15,8 +15,8 @@ from obsflow.schemas import MEASURES, READING_KEY
 
 # With this size a quantile sketch is off by about 0.15% in rank.
 _QUANTILE_SKETCH_SIZE = 2000
-# With 2 to the power of this many entries a distinct count is off by about 0.6%.
-_DISTINCT_SKETCH_BITS = 15
+# With 2 to the power of this many entries a distinct count is off by about 0.8%.
+_DISTINCT_SKETCH_BITS = 14
 
 
 def _lane() -> Column:

@@ -43,7 +43,8 @@ def group_duplicate_locations(locations: DataFrame, radius_km: float = 2.0) -> D
     listings = with_cube_node(listings, radius_km, F.col("scope"))
     # Namesakes are all linked to one of them rather than to each other.
     by_name = with_group_figures(listings, "name", F.min("node").alias("b")).select(F.col("node").alias("a"), "b")
-    grouped = with_component(listings.select("location_id", "node"), links_between_cubes(listings, radius_km).union(by_name))
+    links = links_between_cubes(listings, radius_km).union(by_name)
+    grouped = with_component(listings.select("location_id", "node"), links)
     figures = F.min("location_id").alias("group_id"), F.count("*").alias("group_size")
     return with_group_figures(grouped, "component", *figures).select("location_id", "group_id", "group_size")
 

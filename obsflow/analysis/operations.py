@@ -55,6 +55,7 @@ def load_metrics(fetched: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy(*mask_key, date_of("fetched_at").alias("fetch_date"))
         .agg(F.count("*").alias("rows"), mask.alias("hours"), copies.alias("copies"))
     )
+    stored_copies = " + ".join(f"copies[{hour}] * getbit(stored, {hour})" for hour in range(24))
     earlier_days = Window.partitionBy(*mask_key).orderBy("fetch_date").rowsBetween(Window.unboundedPreceding, -1)
     days = (
         arrived.join(known, mask_key, "left")
@@ -64,7 +65,7 @@ def load_metrics(fetched: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(
             F.sum("rows").alias("received"),
             F.expr("sum(IF(city IS NULL, rows, 0))").alias("rejected"),
-            F.expr(f"sum({' + '.join(f'copies[{h}] * getbit(stored, {h})' for h in range(24))})").alias("already_stored"),
+            F.expr(f"sum({stored_copies})").alias("already_stored"),
             F.expr("sum(bit_count(hours & ~stored & ~earlier))").alias("inserted"),
         )
     )

@@ -37,7 +37,9 @@ Arguments = argparse.Namespace
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     database = Database.from_settings(spark)
-    return Warehouse.in_database(spark, database) if database else Warehouse.in_folder(spark, args.root.tables, args.grain)
+    if database:
+        return Warehouse.in_database(spark, database)
+    return Warehouse.in_folder(spark, args.root.tables, args.grain)
 
 
 def _locations(spark: SparkSession, args: Arguments) -> DataFrame:

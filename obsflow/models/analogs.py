@@ -47,7 +47,8 @@ def day_profiles(readings: DataFrame) -> DataFrame:
     profile = F.expr(f"array({', '.join(f'max(IF(hour = {hour}, temperature_2m, NULL))' for hour in range(24))})")
     days = (
         readings.where(is_finite("temperature_2m") & on_the_hour)
-        .withColumn("hour", F.hour("time"))
+        # Adding zero turns a negative zero into a plain one, so that equal profiles also look equal.
+        .withColumns({"hour": F.hour("time"), "temperature_2m": F.col("temperature_2m") + 0.0})
         .groupBy("city", date_of("time").alias("date"))
         .agg(profile.alias("profile"))
     )
@@ -80,7 +81,7 @@ def analog_days(readings: DataFrame, count: int = 5, search: Search = Search())
     found = (
         _in_cells(rows, sum(pool_sizes.values()), search)
         .groupBy("cell")
-        .applyInArrow(compare, "search bigint, analog_city string, analog_date date, distance double")
+        .applyInArrow(compare, "search string, analog_city string, analog_date date, distance double")
     )
     best = top_per_key(found.distinct(), ["search"], ["distance", "analog_date", "analog_city"], count, "position")
     return (
@@ -92,7 +93,7 @@ def analog_days(readings: DataFrame, count: int = 5, search: Search = Search())
 
 def _search_id() -> Column:
     """Cities whose latest days are equal share one search."""
-    return F.xxhash64("date", "profile")
+    return F.sha1(F.to_json(F.struct("date", "profile")))
 
 
 def _period_ends(pool_sizes: dict[dt.date, int], target_dates: list[dt.date]) -> list[dt.date]:

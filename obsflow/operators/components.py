@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.workspace import checkpoint, counted_checkpoint
+from obsflow.workspace import checkpoint, counted_checkpoint, materialize
 
 
 def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     merges = []
     links, remaining = _pinned(links)
     while remaining:
-        leaders = checkpoint(_leaders(links, seed=len(merges)))
+        # A checkpoint would carry over Spark's size estimate, whose digits triple with every pass.
+        leaders = materialize(_leaders(links, seed=len(merges)))
         merges.append(leaders)
         links, remaining = _pinned(_follow(_follow(links, "a", leaders), "b", leaders))
 

@@ -19,6 +19,15 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Worth adding on one machine with tables of a few megabytes, where start-up costs dominate.
+SMALL_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+}
+
 
 def build_session(name: str = "obsflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and the resources come from ``spark-submit``."""

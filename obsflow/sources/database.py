@@ -17,6 +17,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,13 @@ class Database:
     def options(self) -> dict[str, str]:
         return {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
 
+    def has_table(self, spark: SparkSession, name: str) -> bool:
+        """Asks the way that Spark's own writer does: by trying to read the table's columns."""
+        try:
+            return bool(spark.read.jdbc(self.url, name, properties=self.options()).columns)
+        except (Py4JJavaError, PySparkException):
+            return False
+
     def transact(self, spark: SparkSession, *statements: str) -> None:
         """Run the statements in one transaction."""
         properties = spark._jvm.java.util.Properties()
@@ -92,7 +101,14 @@ class DatabaseTable(Table):
         self.database = database
 
     def create(self) -> None:
-        self._create(self.layout.name)
+        layout = self.layout
+        if self.database.has_table(self.spark, layout.name):
+            return
+        self._create(layout.name)
+        rules = [f'ALTER TABLE {layout.name} ALTER COLUMN "{name}" SET NOT NULL' for name in layout.required]
+        if layout.dated_by:
+            rules.append(f'CREATE INDEX {layout.name}_by_date ON {layout.name} ("{layout.dated_by}")')
+        self.database.transact(self.spark, *rules)
 
     def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
         """Read over several connections, each taking a range of dates that the database filters."""

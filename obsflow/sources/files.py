@@ -10,27 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from obsflow.workspace import observed
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from obsflow.workspace import locate, observed
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def entry_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it is missing. Meant for short listings."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -50,11 +45,21 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> int:
     """Write a derived result in place of its earlier version and return its number of rows."""
+    _refuse_other_content(rows.sparkSession, path)
     counted, seen = observed(rows, rows_written=F.count("*"))
     counted.write.format(file_format).mode("overwrite").options(**options).save(path)
     return seen.get["rows_written"]
 
 
+def _refuse_other_content(spark: SparkSession, path: str) -> None:
+    """Spark's overwrite mode empties the whole folder, so a mistyped path must not get that far."""
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        own = file_system.globStatus(locate(spark, f"{path}/{{part-*,.*.crc,_SUCCESS,_temporary}}")[1])
+        if len(own or ()) < len(file_system.listStatus(location)):
+            raise FileExistsError(f"{path} holds something other than an earlier result")
+
+
 def published(rows: DataFrame, path: str) -> DataFrame:
     """Publish ``rows`` as Parquet and read back what was written."""
     publish(rows, path)

@@ -1,7 +1,8 @@
 """Keyed tables: the writes that the jobs need, on top of Spark's file writer.
 
 A table expects one writer at a time. Files change only when a job commits, so a lost executor or a
-failed job leaves the table as it was.
+failed job leaves the table as it was. The commit itself swaps one period after another and is not
+atomic: plain folders offer nothing stronger.
 """
 
 from __future__ import annotations
@@ -129,13 +130,10 @@ class Table(AppendOnlyTable):
 
 
 def _with_layout(rows: DataFrame, layout: Layout) -> DataFrame:
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *[
-            f"CAST({f'`{name}`' if name in present or name in layout.required else 'NULL'} AS {kind}) AS `{name}`"
-            for name, kind in layout.columns.items()
-        ]
-    )
+    """An absent column becomes null, unless it is required; then Spark reports it as missing."""
+    sources = {name: f"`{name}`" for name in (*rows.columns, *layout.required)}
+    casts = [f"CAST({sources.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in layout.columns.items()]
+    return rows.selectExpr(*casts)
 
 
 class FileTable(Table):
@@ -166,7 +164,7 @@ class FileTable(Table):
         return rows if days is None else rows.where(on_days(self.layout.dated_by, days))
 
     def append(self, rows: DataFrame) -> int:
-        return self._write(self._fitted(rows), "append")["rows"]
+        return self._write(self._fitted(rows), "append", count=F.count("*"))["count"]
 
     def start_from(self, rows: DataFrame) -> FileTable:
         """Fill the table with a copy of ``rows``, unless it has been written to before."""
@@ -182,6 +180,10 @@ class FileTable(Table):
         periods = self._periods(days)
         self._overwrite(periods, self._fitted(change(self._scan(periods))))
 
+    def compact(self, days: Collection[dt.date]) -> None:
+        """Merge the small files that many appends have left in the periods of ``days``."""
+        self.rewrite(days, lambda rows: rows)
+
     def upsert(self, batch: Batch, keep: Sequence[str] = ()) -> int:
         key = list(self.layout.key)
         new = self._with_unique_keys(self._fitted(batch.rows)).withColumn("is_new", F.lit(True))
@@ -194,7 +196,7 @@ class FileTable(Table):
             if name not in key
         ]
         merged = new.alias("new").join(old.alias("old"), key, "full").selectExpr(*key, *choices, "is_new")
-        return self._write(merged, "overwrite", counted="is_new")["rows"]
+        return self._write(merged, "overwrite", count=F.count("is_new"))["count"]
 
     def _periods(self, days: Collection[dt.date] | None) -> set[str]:
         """The existing periods, or those of them in which ``days`` lie."""
@@ -212,25 +214,27 @@ class FileTable(Table):
         folders = [self._folder(period) for period in sorted(periods)]
         return self.spark.read.load(folders, self.file_format, self.layout.schema)
 
-    def _write(self, rows: DataFrame, mode: str, counted: str = "*") -> dict:
-        dated_by = self.layout.dated_by
-        period = F.lit("all")
-        if dated_by:
-            period = F.substring(date_of(dated_by).cast("string"), 1, self._period_length)
-        # Rebalancing gathers a small period into one file and splits a large one over many tasks.
-        arranged = rows.withColumn("period", period)
-        arranged = arranged.hint("rebalance", "period") if dated_by else arranged
-        watched, seen = observed(arranged, rows=F.count(counted), periods=F.collect_set("period"))
+    def _by_period(self, rows: DataFrame) -> DataFrame:
+        """Add ``period``, and rebalance: a small write makes a file per period, a large one many tasks."""
+        if not self.layout.dated_by:
+            return rows.withColumn("period", F.lit("all"))
+        date = date_of(self.layout.dated_by)
+        spread = {"period": F.substring(date.cast("string"), 1, self._period_length), "_lane": F.unix_date(date) % 8}
+        return rows.withColumns(spread).hint("rebalance", *spread)
+
+    def _write(self, rows: DataFrame, mode: str, **figures: Column) -> dict:
+        """Append to or overwrite the periods that ``rows`` fall in, and return ``figures`` about them."""
+        watched, seen = observed(self._by_period(rows), **figures)
         writer = watched.select(*self.layout.columns, "period").write.option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, self.file_format, mode, partitionBy="period")
         return seen.get
 
     def _overwrite(self, periods: set[str], rows: DataFrame) -> int:
-        written = self._write(rows, "overwrite")
+        written = self._write(rows, "overwrite", count=F.count("*"), periods=F.collect_set("period"))
         # Spark replaces only the periods for which it has rows.
         emptied = periods - set(written["periods"])
         run_together(self.spark, *[partial(self._write_empty, period) for period in emptied])
-        return written["rows"]
+        return written["count"]
 
     def _write_empty(self, period: str) -> None:
         self._scan(()).write.save(self._folder(period), self.file_format, "overwrite")

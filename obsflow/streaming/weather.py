@@ -153,7 +153,7 @@ def maintain_wind_episodes(fetched: DataFrame, episodes: FileTable, state_folder
 
 def _spans_to_rebuild(strong: DataFrame, episodes: DataFrame) -> tuple[DataFrame, list[dt.date]]:
     """Per city, the time that its new readings and every episode within their reach cover."""
-    new = strong.groupBy(F.col("city").alias("span_city")).agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    new = strong.groupBy("city").agg(F.min("time"), F.max("time")).toDF("span_city", "first", "last")
     pause = hours(EPISODE_PAUSE_HOURS)
     in_reach = (
         (F.col("city") == F.col("span_city"))

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
     return f"{shared_folder(spark)}/obsflow/{purpose}-{uuid.uuid4().hex}"
@@ -57,11 +64,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table.
 
     Later steps read only the columns they need, and Spark knows the table's true size: a join
-    broadcasts it only if it is measurably small, and otherwise shuffles with skew handling.
+    broadcasts it only if it is measurably small, and otherwise shuffles with skew handling. The
+    table lies in a new folder of its own, which goes when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
+    file_system, location = locate(spark, path)
+    file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -144,10 +144,11 @@ def _locations(chance: random.Random) -> list[dict]:
 
 
 def _runs() -> list[dict]:
+    window = {"start_date": on("2026-10-25"), "end_date": on("2026-10-26")}
     return [
         dict(run_no=1, run_date=on("2026-10-26"), mode="scheduled", start_date=on("2020-01-01")),
         dict(run_no=2, run_date=on("2026-10-27"), mode="standalone"),
-        dict(run_no=3, run_date=on("2026-10-27"), mode="manual", start_date=on("2026-10-25"), end_date=on("2026-10-26")),
+        dict(run_no=3, run_date=on("2026-10-27"), mode="manual", **window),
         dict(run_no=4, run_date=on("2026-10-28"), mode="Scheduled"),
     ]
 
@@ -170,6 +171,7 @@ def _replies(chance: random.Random) -> Iterator[dict]:
 
 def _landed() -> list[dict]:
     times = [f"2026-03-29T0{hour}:00" for hour in (1, 2, 2, 3)]
+    bad_times = [None, "2026-02-30T00:00", "2026-02-03T24:00", "2026-02-03 10:00"]
     bodies = [
         document(),
         document(temperature_2m=[1, 2, 3, None]),
@@ -182,7 +184,7 @@ def _landed() -> list[dict]:
         *[document(time=[1, 2, 3, 4], without=["city"]), document(time="now"), document(precipitation=[True] * 4)],
         *[document(without=["hourly"]), document(country=None), document(without=["wind_speed_10m"], time=[None])],
         *[document(cloud_cover=[]), document(time=["x"])],
-        *[document(time=[*times[:3], bad]) for bad in (None, "2026-02-30T00:00", "2026-02-03T24:00", "2026-02-03 10:00")],
+        *[document(time=[*times[:3], bad]) for bad in bad_times],
     ]
     paths = [f"city {number}.json" for number in range(len(bodies))] + ["a.JSON", "a.json.tmp", "old/a.json"]
     return [
@@ -192,14 +194,15 @@ def _landed() -> list[dict]:
 
 
 def snapshot_line(**changes: str) -> str:
-    values = "2026-10-21 05:00:00,1.5,80,0.0,3.0,1013,50,Alba,Norland,44.8,20.5,,2020-01-01,7,Someday,1,1,False,9,Calm,None"
+    values = "2026-10-21 05:00:00,1.5,80,0.0,3.0,1013,50,Alba,Norland,44,20,,2020-01-01,7,Someday,1,1,False,9,Calm,None"
     return ",".join({**dict(zip(HEADER.split(","), values.split(","))), **changes}.values())
 
 
 def _lines() -> list[dict]:
+    names = [" Alba ", '"Ada, ""Old"" Town"', "a\\b", "", '""', "x" * 100, LONG_NAME]
     newest = [
         *[HEADER, "", snapshot_line(temperature_celsius="n/a"), snapshot_line(), snapshot_line(hour="8"), HEADER],
-        *[snapshot_line(city=name) for name in (" Alba ", '"Ada, ""Old"" Town"', "a\\b", "", '""', "x" * 100, LONG_NAME)],
+        *[snapshot_line(city=name) for name in names],
         *[snapshot_line(city="Short")[:-5], snapshot_line(city="Long") + ","],
         snapshot_line(city="Gaps", temperature_celsius="nan", wind_speed_kmh="inf", wind_category=""),
         snapshot_line(city="Spring", time="2026-03-29 02:00:00"),
@@ -229,5 +232,5 @@ def _log(chance: random.Random) -> Iterator[dict]:
             "created_at": chance.choice([time] * 6 + [None, time + dt.timedelta(seconds=0.6)]),
         }
     yield {"id": 600, "run_id": "other", "step": "cleanup", "status": "failed"}
-    for attempt in range(3):
-        yield dict(id=601 + attempt, run_id="doomed", step="extract", status="failed", created_at=at(f"2026-10-0{attempt + 1}"))
+    for day in (1, 2, 3):
+        yield dict(id=600 + day, run_id="doomed", step="extract", status="failed", created_at=at(f"2026-10-0{day}"))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from obsflow.session import build_session
+from obsflow.session import SMALL_DATA_SETTINGS, build_session
 from tests.awkward import awkward_tables
 from tests.making import write_dataset
 
@@ -14,13 +14,12 @@ from tests.making import write_dataset
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        **SMALL_DATA_SETTINGS,
         # Every task gets a second attempt, as it would after the loss of an executor.
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving exposes any step that passes through the session's zone.
         "spark.sql.session.timeZone": "Europe/Belgrade",
     }

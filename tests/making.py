@@ -23,6 +23,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+_PLACE = {"city": "Alba", "country": "Norland", "latitude": 44.8, "longitude": 20.5, "elevation": 132.0}
 
 at = dt.datetime.fromisoformat
 on = dt.date.fromisoformat
@@ -51,8 +52,7 @@ def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def reading(time: str | dt.datetime | None, city: str | None = "Alba", **values: object) -> dict:
-    place = {"city": city, "country": "Norland", "latitude": 44.8, "longitude": 20.5, "elevation": 132.0}
-    return {**place, "time": at(time) if isinstance(time, str) else time, **values}
+    return {**_PLACE, "city": city, "time": at(time) if isinstance(time, str) else time, **values}
 
 
 def stored(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
@@ -70,7 +70,8 @@ def fetched(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
 
 def daily_series(temperatures: Iterable[float | None], city: str = "Alba", start: str = "2026-06-01") -> list[dict]:
     """One reading per consecutive day."""
-    return [reading(at(start) + dt.timedelta(day), city, temperature_2m=value) for day, value in enumerate(temperatures)]
+    days = enumerate(temperatures)
+    return [reading(at(start) + dt.timedelta(day), city, temperature_2m=value) for day, value in days]
 
 
 def location(location_id: int, name: str, latitude: float = 44.8, longitude: float = 20.5, **values: object) -> dict:
@@ -89,7 +90,7 @@ def document(without: Iterable[str] = (), day: str = "2026-06-01", **changes: ob
         "pressure_msl": [1013.0, 1012.0, 1010.0, 1011.0],
         "cloud_cover": [90, 50, 10, 30],
     }
-    top = {"city": "Alba", "country": "Norland", "latitude": 44.8, "longitude": 20.5, "elevation": 132.0, "hourly": hourly}
+    top = {**_PLACE, "hourly": hourly}
     for name, value in changes.items():
         (hourly if name in hourly else top)[name] = value
     for name in without:

@@ -27,12 +27,14 @@ def summary(spark, rows):
 @pytest.mark.parametrize(("calendar", "expected"), [(False, [10, 15, 20]), (True, [10, 15, 30])])
 def test_the_rolling_mean_counts_rows_unless_told_to_count_dates(spark, calendar, expected):
     days = summary(spark, daily_series([10.0, 20.0]) + daily_series([30.0], start="2026-06-20"))
-    assert [row.rolling_avg_7d for row in with_rolling_mean(days, calendar=calendar).orderBy("date").collect()] == expected
+    rolled = with_rolling_mean(days, calendar=calendar).orderBy("date")
+    assert [row.rolling_avg_7d for row in rolled.collect()] == expected
 
 
 def test_ties_share_a_rank_and_missing_means_come_last(spark):
-    rows = [reading("2026-06-01", city, temperature_2m=value) for city, value in zip("abcd", [20.0, 20.0, 15.0, math.nan])]
-    assert [row.temperature_rank for row in city_analytics(stored(spark, rows)).orderBy("city").collect()] == [1, 1, 2, 3]
+    means = {"a": 20.0, "b": 20.0, "c": 15.0, "d": math.nan}
+    rows = stored(spark, [reading("2026-06-01", city, temperature_2m=mean) for city, mean in means.items()])
+    assert [row.temperature_rank for row in city_analytics(rows).orderBy("city").collect()] == [1, 1, 2, 3]
 
 
 @pytest.mark.parametrize(
@@ -52,8 +54,9 @@ def test_anomalies_are_judged_on_the_published_statistics(spark, means, statisti
 
 def test_namesakes_can_be_kept_apart(spark):
     rows = [reading("2026-06-01", temperature_2m=10.0), reading("2026-06-02", country="Sudland", temperature_2m=30.0)]
-    assert {row.city_mean_temp for row in city_analytics(stored(spark, rows)).collect()} == {20}
-    assert {row.city_mean_temp for row in city_analytics(stored(spark, rows), ("city", "country")).collect()} == {10, 30}
+    together, apart = (city_analytics(stored(spark, rows), entity) for entity in (["city"], ["city", "country"]))
+    assert {row.city_mean_temp for row in together.collect()} == {20}
+    assert {row.city_mean_temp for row in apart.collect()} == {10, 30}
 
 
 def test_reports_weigh_days_equally_and_come_in_order(spark, many_slices):
@@ -65,7 +68,8 @@ def test_reports_weigh_days_equally_and_come_in_order(spark, many_slices):
 
 def test_without_any_precipitation_a_day_has_null_and_a_city_zero(spark):
     days = summary(spark, [reading("2026-06-01")])
-    assert (days.first().total_precipitation, reports.total_precipitation(days).first().total_precipitation) == (None, 0)
+    assert days.first().total_precipitation is None
+    assert reports.total_precipitation(days).first().total_precipitation == 0
 
 
 def test_the_trend_of_chosen_cities(spark):
@@ -74,7 +78,8 @@ def test_the_trend_of_chosen_cities(spark):
 
 
 def test_wind_hours_have_five_columns_unless_empty_ones_are_dropped(spark):
-    rows = stored(spark, [reading("2026-06-01", wind_speed_10m=0.0), reading("2026-06-01", "Gale", wind_speed_10m=61.0)])
+    winds = {"Alba": 0.0, "Gale": 61.0}
+    rows = stored(spark, [reading("2026-06-01", city, wind_speed_10m=wind) for city, wind in winds.items()])
     assert sorted(rows_of(reports.wind_category_hours(rows))) == [("Alba", 0, 0, 0, 0, 0), ("Gale", 0, 0, 0, 0, 1)]
     assert reports.wind_category_hours(rows, drop_empty=True).columns == ["city", "storm"]
 
@@ -119,7 +124,12 @@ def test_outliers_equal_those_from_an_inverted_covariance_matrix(spark, request,
 def test_cities_with_constant_or_collinear_measures_have_no_outliers(spark):
     noise = np.random.default_rng(1).normal(size=(200, 4))
     noise[0, :2] = 50
-    shapes = {"Free": noise, "Constant": noise * [1, 1, 1, 0] + 0.1, "Collinear": noise[:, [0, 1, 2, 2]], "Few": noise[:99]}
+    shapes = {
+        "Free": noise,
+        "Constant": noise * [1, 1, 1, 0] + 0.1,
+        "Collinear": noise[:, [0, 1, 2, 2]],
+        "Few": noise[:99],
+    }
     rows = [
         reading("2026-06-01", city, **dict(zip(OUTLIER_MEASURES, row)))
         for city, values in shapes.items()

@@ -58,7 +58,8 @@ def test_distinct_counts_beyond_the_size_of_a_sketch(spark):
 def test_the_sample_is_complete_even_and_independent_of_layout(spark, data):
     readings = read_table(spark, data, "stored_readings")
     sample = estimates.sample_per_city(readings)
-    assert sorted(sample.select("id").collect()) == sorted(estimates.sample_per_city(readings.repartition(7)).select("id").collect())
+    reshuffled = estimates.sample_per_city(readings.repartition(7))
+    assert sorted(sample.select("id").collect()) == sorted(reshuffled.select("id").collect())
 
     everything, drawn = readings.select("id", "city", "time").toPandas(), sample.toPandas().sort_values("time")
     sizes = everything.groupby("city").size()

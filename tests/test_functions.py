@@ -1,3 +1,5 @@
+"""The broken JSON and the odd names in these tests are made up."""
+
 import json
 import math
 from dataclasses import replace
@@ -13,7 +15,8 @@ from tests.making import at, document, frame, on
 
 
 def evaluate(spark, kind, values, expression):
-    return [row[0] for row in frame(spark, {"x": kind}, [{"x": value} for value in values]).select(expression).collect()]
+    rows = frame(spark, {"x": kind}, [{"x": value} for value in values])
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 def assert_maps(spark, kind, expression, expected):
@@ -79,13 +82,15 @@ def test_names_fold_case_and_outer_spaces_only(spark):
 
 
 def test_json_must_be_exactly_one_object(spark):
-    expected = dict.fromkeys(["{}", ' {"a": 1, "b": [{}]}\n'], True)
-    expected |= dict.fromkeys(["", "null", "[{}]", "{} {}", "{},{}", "{}]}", '{"a": "1"}', "{'a': 1}", '{"a": NaN}'], False)
-    expected |= dict.fromkeys(['{"b": [1', '{"b": {"c": [1', '{"a": 1} x', None], False)
+    others = [None, "", "null", "[{}]", "{} {}", "{},{}", '{"a": "1"}']
+    broken = ["{}]}", "{'a': 1}", '{"a": NaN}', '{"b": [1', '{"b": {"c": [1', '{"a": 1} x']
+    expected = {"{}": True, ' {"a": 1, "b": [{}]}\n': True, **dict.fromkeys(others + broken, False)}
     assert_maps(spark, "string", parse_json_object("x", "a double").isNotNull(), expected)
 
 
-@pytest.mark.parametrize("text", ["{}", '{"a": {"city": 1.10}, "b": "}"} \n', '{"city": 5, "q\\"": null, "z": [1, "é"]}'])
+@pytest.mark.parametrize(
+    "text", ["{}", '{"a": {"city": 1.10}, "b": "}"} \n', '{"city": 5, "q\\"": null, "z": [1, "é"]}']
+)
 def test_setting_json_fields_keeps_all_others(spark, text):
     name = 'Ада "Old", \\ Town'
     (tagged,) = evaluate(spark, "string", [text], with_json_fields(F.col("x"), {"city": F.lit(name)}))

@@ -51,7 +51,8 @@ def test_a_daily_run_fills_every_table_and_a_rerun_inserts_nothing(spark, wareho
     assert (warehouse.raw.read().count(), warehouse.hourly.read().count()) == (4, 4)
     figures = (20.75, 15.0, 28.0, 60.0, 2.5, 12.0, 25.0, 1011.5, 45.0, 68 / 3, 15.0)
     assert_same_rows(warehouse.summary.read().select(*SUMMARY_FIGURES).collect(), [figures])
-    assert rows_of(warehouse.analytics.read()) == [("Alba", "Norland", run.run_date, 20.75, 20.75, 1, 20.75, None, None)]
+    analysed = ("Alba", "Norland", run.run_date, 20.75, 20.75, 1, 20.75, None, None)
+    assert rows_of(warehouse.analytics.read()) == [analysed]
     assert spark.read.parquet(run.folders.quarantine("documents", run.run_date)).first().reason == "too_long"
     logged = [(row.step, row.status) for row in warehouse.log.read().orderBy("created_at").collect()]
     assert logged == [(step, status) for step in RUN_STEPS for status in ("started", "success")] * 2
@@ -179,7 +180,8 @@ def test_analytics_report_their_rows_and_replace_the_table(spark, warehouse):
 
 def test_corrections_change_only_their_rows_and_only_once(spark, tmp_path):
     table = FileTable(spark, str(tmp_path), maintenance.NUMBERED_READINGS)
-    old = [reading(f"2026-06-0{day}", temperature_2m=1.0, cloud_cover=5.0, ingested_at=at("2026-06-09")) for day in (1, 2)]
+    values = {"temperature_2m": 1.0, "cloud_cover": 5.0, "ingested_at": at("2026-06-09")}
+    old = [reading("2026-06-01", **values), reading("2026-06-02", **values)]
     table.append(stored(spark, old))
     later = fetched(spark, [reading("2026-06-01", temperature_2m=2.0), reading("2026-06-01"), reading("2026-06-03")])
 
@@ -203,7 +205,7 @@ def test_archiving_that_stops_between_its_writes_loses_nothing(spark, tmp_path,
     assert {path.name for path in tmp_path.glob("archive/period=*")} == {"period=2026-04", "period=2026-05"}
 
 
-def test_the_published_reports_equal_the_single_ones_and_replace_earlier_ones(spark, sample_data, awkward_data, tmp_path):
+def test_published_reports_are_right_and_replace_earlier_ones(spark, sample_data, awkward_data, tmp_path):
     reports.publish_city_reports(spark, sample_data, str(tmp_path))
     reports.publish_city_reports(spark, awkward_data, str(tmp_path))
     stated_as = {

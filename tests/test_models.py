@@ -34,10 +34,6 @@ def readings(spark, sample_data):
     return read_table(spark, sample_data, "stored_readings")
 
 
-def changed_from(readings, day, measure):
-    return readings.withColumn(measure, F.col(measure) + F.when(F.col("time") >= clock_time(day), 7).otherwise(0))
-
-
 @pytest.mark.parametrize(
     ("model", "expected", "bounds"),
     [
@@ -72,16 +68,21 @@ def test_imputed_humidity_beats_any_constant(readings):
     assert (result.estimated - result.observed).abs().mean() <= 0.6 * constant_error
 
 
-def test_predictions_ignore_what_comes_later(readings):
-    day = on("2026-10-12")
-
-    def outcomes(model, measure, since, condition, *columns):
-        return [rows_of(model(rows, CUTOFF).where(condition).select(*columns)) for rows in (readings, changed_from(readings, since, measure))]
+@pytest.mark.parametrize(
+    ("model", "measure", "changed_from", "unaffected"),
+    [
+        (forecasts.forecast_daily_temperature, "temperature_2m", on("2026-10-12"), "date <= '2026-10-12'"),
+        (forecasts.predict_rain_next_hour, "precipitation", on("2026-10-12"), "time < '2026-10-12'"),
+        (forecasts.impute_humidity, "relative_humidity_2m", CUTOFF, "true"),
+    ],
+    ids=["temperature", "rain", "humidity"],
+)
+def test_predictions_ignore_what_comes_later(readings, model, measure, changed_from, unaffected):
+    def predictions(rows):
+        return [(*row[:2], row[-1]) for row in rows_of(model(rows, CUTOFF).where(unaffected))]
 
-    until_day, before_day = F.col("date") <= day, F.col("time") < clock_time(day)
-    assert_same_rows(*outcomes(forecasts.forecast_daily_temperature, "temperature_2m", day, until_day, "city", "date", "predicted"))
-    assert_same_rows(*outcomes(forecasts.predict_rain_next_hour, "precipitation", day, before_day, "city", "time", "probability"))
-    assert_same_rows(*outcomes(forecasts.impute_humidity, "relative_humidity_2m", CUTOFF, "true", "id", "estimated"))
+    shift = F.when(F.col("time") >= clock_time(changed_from), 7).otherwise(0)
+    assert_same_rows(predictions(readings.withColumn(measure, F.col(measure) + shift)), predictions(readings))
 
 
 def test_climate_clusters_are_compact_and_ordered_by_warmth(readings):
@@ -111,7 +112,8 @@ def test_planted_regimes_and_their_persistence_are_recovered(spark):
             is_foul ^= noise.random() < 0.05
             time = at("2026-01-01") + dt.timedelta(hours=hour)
             truth[city, time] = int(is_foul)
-            signs = {"cloud_cover": noise.normal(30 + 45 * is_foul, 20), "wind_speed_10m": noise.normal(10 + 12 * is_foul, 6)}
+            cloud, wind = noise.normal(30 + 45 * is_foul, 20), noise.normal(10 + 12 * is_foul, 6)
+            signs = {"cloud_cover": cloud, "wind_speed_10m": wind}
             rows.append(reading(time, city, **({} if hour % 10 == 0 else signs)))
     weeks = regimes.city_weeks(stored(spark, rows))
     model = regimes.learn_regimes(weeks, count=2)

@@ -63,7 +63,8 @@ def test_positions_equal_a_single_window(spark):
 
 @GROUP_LIMITS
 def test_dense_ranks_equal_a_single_window_even_where_ties_span_slices(spark, limit):
-    expected = skewed(spark).withColumn("rank", F.dense_rank().over(Window.partitionBy("group").orderBy(F.desc("value"))))
+    single_window = Window.partitionBy("group").orderBy(F.desc("value"))
+    expected = skewed(spark).withColumn("rank", F.dense_rank().over(single_window))
     ranked = with_dense_rank(skewed(spark), ["group"], F.col("value"), ["id"], "rank", limit)
     assert_same_rows(ranked.collect(), expected.collect())
 
@@ -104,7 +105,7 @@ def test_components_of_a_chain_a_star_and_random_links(spark):
 def test_nearest_locations_at_every_density(spark):
     chance = random.Random(11)
     sites = [(chance.uniform(-90, 90), chance.uniform(-180, 180)) for _ in range(60)]
-    sites += [(20 + chance.random() * spread, 30 + chance.random() * spread) for spread in (1, 1e-3, 1e-7) for _ in range(60)]
+    sites += [(20 + chance.random() * spread, 30 + chance.random() * spread) for spread in [1, 1e-3, 1e-7] * 60]
     sites += [(20.0, 30.0)] * 100 + [(90.0, longitude) for longitude in range(-180, 181, 45)]
     places = [location(number, "x", *site) for number, site in enumerate(chance.sample(sites, len(sites)))]
     expected = []

@@ -94,8 +94,8 @@ def test_a_landing_folder_is_watched_and_bad_documents_are_quarantined(spark, tm
 
 
 def test_bad_rows_are_quarantined_singly(spark, tmp_path):
-    rows = [reading("2026-06-01", country=None, reading_id=1, fetch_id=1), reading("2026-06-01", reading_id=2, fetch_id=1)]
-    add_file(tmp_path, "fetched_readings", rows)
+    good = reading("2026-06-01", reading_id=2, fetch_id=1)
+    add_file(tmp_path, "fetched_readings", [{**good, "reading_id": 1, "country": None}, good])
     add_file(tmp_path, "stored_readings", [])
     assert streams.stream_insert_readings(spark, str(tmp_path), f"{tmp_path}/out").first().reading_id == 2
     (quarantine,) = tmp_path.glob("out/**/batch=0")

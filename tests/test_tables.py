@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from obsflow.operators.enrich import enrich
 from obsflow.schemas import HOURLY, RAW, SUMMARY
 from obsflow.sources.database import Database, DatabaseTable
+from obsflow.sources.files import publish
 from obsflow.sources.tables import Batch, ContinuedTable, FileTable
 from tests.comparing import assert_same_rows, rows_of
 from tests.making import at, frame, on, reading, stored
@@ -46,8 +47,8 @@ def test_a_new_table_is_empty_and_typed_and_creating_it_again_keeps_its_rows(spa
 
 
 def test_every_type_and_null_survives(spark, new_table):
-    rows = enrich(stored(spark, [reading("2026-03-29T02:30", ' Ада "x" ', temperature_2m=0.1 + 0.2, precipitation=0.0)]))
-    table = new_table(HOURLY)
+    awkward = reading("2026-03-29T02:30", ' Ада "x" ', temperature_2m=0.1 + 0.2, precipitation=0.0)
+    rows, table = enrich(stored(spark, [awkward])), new_table(HOURLY)
     table.append(rows)
     assert rows_of(table.read().drop("loaded_at")) == rows_of(rows)
 
@@ -137,6 +138,25 @@ def test_a_file_table_keeps_the_grain_that_it_was_written_with(spark, tmp_path):
     assert FileTable(spark, str(tmp_path), SUMMARY, "month").insert_new(batch) == 0
 
 
+def test_compacting_merges_files_and_keeps_every_row(spark, tmp_path):
+    table = FileTable(spark, str(tmp_path), SUMMARY)
+    for city in "ABC":
+        table.append(summaries(spark, (city, "N", "2026-06-01", 1.0)))
+    before = table.read().collect()
+    table.compact([on("2026-06-15")])
+    assert len(table.read().inputFiles()) == 1
+    assert_same_rows(table.read().collect(), before)
+
+
+def test_publishing_replaces_an_earlier_result_but_nothing_else(spark, tmp_path):
+    assert [publish(spark.range(count), str(tmp_path)) for count in (3, 2)] == [3, 2]
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            publish(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_continued_table_knows_its_history_without_copying_it(spark, tmp_path):
     additions = FileTable(spark, str(tmp_path), RAW)
     table = ContinuedTable(stored(spark, [reading("2026-06-01")]), additions)

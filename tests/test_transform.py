@@ -132,9 +132,11 @@ def test_the_last_modified_snapshot_is_loaded_once(spark, tmp_path):
 
     assert (load(), load()) == (Inserted(1, 1), Inserted(0, 0))
     raw, hourly = warehouse.raw.read().first(), warehouse.hourly.read().first()
-    assert (raw.city, raw.temperature_2m, hourly.temperature_celsius, hourly.day_of_week) == ("Alba", 1.5, 1.5, "Someday")
+    assert (raw.city, raw.temperature_2m) == ("Alba", 1.5)
+    assert (hourly.temperature_celsius, hourly.day_of_week) == (1.5, "Someday")
     assert raw.ingested_at and hourly.loaded_at
-    assert {row.reason for row in spark.read.parquet(f"{tmp_path}/bad").collect()} == {"unreadable_field", "field_count"}
+    quarantined = spark.read.parquet(f"{tmp_path}/bad")
+    assert {row.reason for row in quarantined.collect()} == {"unreadable_field", "field_count"}
 
 
 def test_exported_documents_flatten_back_to_the_readings(spark, sample_data, tmp_path):
