@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -129,14 +129,17 @@ def multivariate_outliers(
     )
     size = len(measures)
     inverted = _with_inverse(cities.where(F.col("all_vary") & (F.col("readings") >= min_readings)), size)
-    models = materialize(inverted.select("city", "readings", "means", "inverse", "determinant"))
-
-    offsets = [F.col(measure) - F.col("means")[i] for i, measure in enumerate(measures)]
-    terms = [F.col("inverse")[i][j] * offsets[i] * offsets[j] for i, j in product(range(size), repeat=2)]
-    # The factor turns the population covariance into the sample covariance.
-    score = total_of(terms) * (1 - 1 / F.col("readings"))
+    # Plain columns keep the code that runs for every reading small enough for the JVM to compile.
+    pairs = list(combinations_with_replacement(range(size), 2))
+    means = [f"means[{i}] AS mean_{i}" for i in range(size)]
+    # An entry off the diagonal stands for its mirror image too. The last factor makes it the sample covariance.
+    weights = [f"inverse[{i}][{j}] * {len({i, j})} * (1 - 1 / readings) AS weight_{i}_{j}" for i, j in pairs]
+    models = materialize(inverted.selectExpr("city", "determinant", *means, *weights))
+
+    score = F.expr(" + ".join(f"weight_{i}_{j} * offset_{i} * offset_{j}" for i, j in pairs))
     return (
         complete.join(models.where(F.col("determinant") >= min_determinant), "city")
+        .withColumns({f"offset_{i}": F.col(measure) - F.col(f"mean_{i}") for i, measure in enumerate(measures)})
         .select("id", "city", "time", evaluated_once(score).alias("score"))
         .where(settled_sum("score") > threshold)
     )

@@ -16,7 +16,7 @@ from obsflow.operators.components import with_component
 from obsflow.operators.daily import figure
 from obsflow.operators.ranking import order_statistics
 from obsflow.operators.skew import with_group_figures
-from obsflow.operators.spatial import links_between_cubes, nearest_points, sites_within, with_cube_node
+from obsflow.operators.spatial import links_between_cubes, nearest_points, with_cube_node, within_radius
 from obsflow.workspace import checkpoint
 
 
@@ -73,7 +73,7 @@ def neighbour_temperature_check(
     neighbours = F.col("size") - 1
     lower, upper = F.floor((neighbours - 1) / 2), F.floor(neighbours / 2)
     middles = order_statistics(
-        sites_within(means, radius_km).join(values, "other_site"),
+        within_radius(means.select("site").distinct(), radius_km).join(values, "other_site"),
         ["site", "date"],
         {"lower": lower, "after_lower": lower + 1, "upper": upper, "after_upper": upper + 1},
     )
@@ -97,15 +97,15 @@ def nearby_correlations(readings: DataFrame, radius_km: float = 50.0, min_days:
 
     The result is a list of pairs, so only the pairs within the radius are ever formed.
     """
-    means = _located_days(readings, "avg_temperature").withColumns(
-        {"avg_temperature": settled("avg_temperature"), "days": F.count("*").over(Window.partitionBy("city"))}
-    )
-    means = checkpoint(means.where(F.col("days") >= min_days).select("site", "date", "city", "avg_temperature"))
+    days = checkpoint(_located_days(readings, "avg_temperature"))
+    cities = days.groupBy("city", "site").count().where(F.col("count") >= min_days).drop("count")
+    means = days.select("city", "date", settled("avg_temperature"))
     common = (
-        sites_within(means, radius_km)
-        .join(means.toDF("site", "date", "city_a", "mean_a"), "site")
-        .join(means.toDF("other_site", "date", "city_b", "mean_b"), ["other_site", "date"])
+        within_radius(cities, radius_km)
+        .selectExpr("city AS city_a", "other_city AS city_b", "distance_km")
         .where("city_a < city_b")
+        .join(means.toDF("city_a", "date", "mean_a"), "city_a")
+        .join(means.toDF("city_b", "date", "mean_b"), ["city_b", "date"])
     )
     pairs = common.groupBy("city_a", "city_b").agg(
         F.max("distance_km").alias("distance_km"),

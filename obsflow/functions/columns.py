@@ -40,9 +40,9 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None = None)
 
 
 def evaluated_once(value: Column) -> Column:
-    """Shield a costly expression, such as a parse, from being copied into the filters on it.
+    """Keep a costly expression, such as a parse, from being evaluated again wherever it is used.
 
-    Catalyst pushes a filter below a projection by inlining the projected expression. It cannot
-    push a filter below the generator that yields the column.
+    Catalyst inlines a projected expression into the filters and lambdas that refer to it. It cannot
+    do that with a column that a generator yields.
     """
     return F.explode(F.array(value))

@@ -43,6 +43,19 @@ def by_group_size(
     return whole(ordinary) if crowded is None else whole(ordinary).unionByName(split(crowded))
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_salt: int = 200) -> DataFrame:
+    """An inner join that spreads the matches of a crowded key over many tasks.
+
+    Spark's own skew handling goes by the bytes that enter a join, and so misses keys whose few rows
+    multiply. Here every key gets as many salts as its rows on the right call for.
+    """
+    key, partitions = list(key), int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = right.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salt"))
+    dealt = right.join(salts, key).withColumn("_salt", F.pmod(F.xxhash64(*right.columns), "_salt"))
+    copied = left.join(salts, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
+    return copied.repartition(partitions, *key, "_salt").join(dealt, [*key, "_salt"]).drop("_salt")
+
+
 def with_group_figures(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Give each row the aggregates of its group without gathering the group, as a window would."""
     return rows.join(materialize(rows.groupBy(key).agg(*aggregates)), key)

@@ -1,21 +1,17 @@
-"""Exact spatial joins as equi-joins on the cubes of a grid.
-
-All of them work on distinct sites, so any number of rows at the same coordinates count as one.
-"""
+"""Exact spatial joins as equi-joins on the cubes of a grid."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.functions.columns import named, total_of
+from obsflow.functions.columns import evaluated_once, named, total_of
 from obsflow.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, cube_of, distance_km
 from obsflow.functions.numbers import settled_sum
 from obsflow.operators.arrivals import top_per_key
+from obsflow.operators.skew import salted_join
 from obsflow.workspace import checkpoint, observed
 
 CUBE = [f"cube_{axis}" for axis in AXES]
@@ -37,15 +33,19 @@ def _with_cubes_in_reach(sites: DataFrame, radius_km: Column | float, edge_km: C
     return probes
 
 
-def sites_within(rows: DataFrame, radius_km: float) -> DataFrame:
-    """``site``, ``other_site`` and ``distance_km`` for sites that close, each with itself as well."""
-    sites, edge = rows.select("site").distinct(), 2.0 * radius_km
-    others = sites.select(F.col("site").alias("other_site"), *named(cube_of(cartesian("site"), edge)))
+def within_radius(points: DataFrame, radius_km: float) -> DataFrame:
+    """Match each row with the rows whose ``site`` is that close, itself included.
+
+    Adds ``distance_km``, and the match's columns with the prefix ``other_``.
+    """
+    edge = 2.0 * radius_km
+    others = points.toDF(*[f"other_{name}" for name in points.columns])
+    others = others.withColumns(cube_of(cartesian("other_site"), edge))
     return (
-        _with_cubes_in_reach(sites, radius_km, edge)
-        .join(others, CUBE)
-        .select("site", "other_site", distance_km("site", "other_site").alias("distance_km"))
+        salted_join(_with_cubes_in_reach(points, radius_km, edge), others, CUBE)
+        .withColumn("distance_km", distance_km("site", "other_site"))
         .where(F.col("distance_km") <= radius_km)
+        .drop(*CUBE)
     )
 
 
@@ -82,11 +82,7 @@ def nearest_points(points: DataFrame, count: int) -> DataFrame:
 def _with_sure_radius(points: DataFrame, count: int) -> DataFrame:
     """Add a ``radius`` within which at least ``count`` other points lie, or all if there are fewer."""
     order = ["curve", "site", "id"]
-    sliced = (
-        points.withColumn("curve", _z_order("site"))
-        .repartitionByRange(*order)
-        .withColumn("slice", F.spark_partition_id())
-    )
+    sliced = _with_curve(points).repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
     curve = Window.partitionBy("slice").orderBy(*order)
     beside = F.array_compact(F.array(*[F.lag("site", n).over(curve) for n in range(-count, count + 1) if n]))
     distances = F.sort_array(F.transform("beside", lambda other: distance_km("site", other)))
@@ -94,14 +90,16 @@ def _with_sure_radius(points: DataFrame, count: int) -> DataFrame:
     return sliced.withColumn("beside", beside).select(*points.columns, radius.alias("radius"))
 
 
-def _z_order(site: str, bits: int = 21) -> Column:
-    """The site's place on the Z-order curve: the bits of its three coordinates, interleaved."""
-    x, y, z = (F.floor((value / EARTH_RADIUS_KM + 1) / 2 * (2**bits - 1)) for value in cartesian(site))
-    return F.aggregate(
+def _with_curve(points: DataFrame, bits: int = 21) -> DataFrame:
+    """Add the site's place on the Z-order ``curve``: the bits of its three coordinates, interleaved."""
+    scaled = [F.floor((value / EARTH_RADIUS_KM + 1) / 2 * (2**bits - 1)) for value in cartesian("site")]
+    curve = F.aggregate(
         F.sequence(F.lit(bits - 1), F.lit(0)),
         F.lit(0).cast("bigint"),
-        lambda code, bit: code * 8 + F.getbit(x, bit) * 4 + F.getbit(y, bit) * 2 + F.getbit(z, bit),
+        lambda code, bit: code * 8 + F.getbit("x", bit) * 4 + F.getbit("y", bit) * 2 + F.getbit("z", bit),
     )
+    coordinates = {axis: evaluated_once(value) for axis, value in zip(AXES, scaled)}
+    return points.withColumns(coordinates).select(*points.columns, curve.alias("curve"))
 
 
 def with_cube_node(rows: DataFrame, radius_km: float, scope: Column) -> DataFrame:
@@ -117,47 +115,54 @@ def with_cube_node(rows: DataFrame, radius_km: float, scope: Column) -> DataFram
 def links_between_cubes(rows: DataFrame, radius_km: float) -> DataFrame:
     """The nodes ``a`` and ``b`` of :func:`with_cube_node` that share a scope and have close sites.
 
-    Most pairs of cubes are settled by one site of each, or by their bounding boxes. In the rest,
+    Most pairs of cubes are settled by their bounding boxes, or by one site of each. In the rest,
     only the sites near the other cube's box are compared, each until its first match.
     """
     point = F.array(*cartesian("site"))
-    sites = rows.select("node", "site").distinct().withColumn("point", point)
-    boxes = sites.groupBy("node").agg(
-        F.array(*[F.min(F.col("point")[axis]) for axis in range(3)]).alias("low"),
-        F.array(*[F.max(F.col("point")[axis]) for axis in range(3)]).alias("high"),
-        F.min("site").alias("sample"),
-    )
-
-    def side(table: DataFrame, name: str) -> DataFrame:
-        return table.toDF(name, *[f"{column}_{name}" for column in table.columns[1:]])
-
-    # Close sites are at most two cubes apart on each axis; of two opposite steps one is enough.
-    steps = ", ".join(f"array{step}" for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0))
-    moved = [(F.col("a")[name] + F.col("step")[axis]).alias(name) for axis, name in enumerate(CUBE)]
-    pairs = checkpoint(
-        side(boxes, "a")
-        .withColumn("step", F.expr(f"explode(array({steps}))"))
-        .withColumn("b", F.struct("a.scope", *moved))
-        .join(side(boxes, "b"), "b")
-        .where(_gap_km(("low_a", "high_a"), ("low_b", "high_b")) <= radius_km)
-        .withColumn("settled", distance_km("sample_a", "sample_b") <= radius_km)
-    )
+    sites = rows.select("node", "site").distinct().withColumn("box", _box(point, point))
+    pairs = checkpoint(_cubes_with_close_boxes(sites, radius_km))
+    is_settled = distance_km("sample_a", "sample_b") <= radius_km
 
-    def facing(name: str, other: str) -> DataFrame:
-        near = _gap_km((f"point_{name}",) * 2, (f"low_{other}", f"high_{other}")) <= radius_km
-        return pairs.where("NOT settled").join(side(sites, name), name).where(near).select("a", "b", f"site_{name}")
+    def facing(own: str, other: str) -> DataFrame:
+        inside = pairs.where(~is_settled).join(sites.withColumnRenamed("node", own), own)
+        return inside.where(_gap_km("box", f"box_{other}") <= radius_km).select("a", "b", "site")
 
-    same_pair = (F.col("a") == F.col("a2")) & (F.col("b") == F.col("b2"))
+    same_pair = (F.col("a") == F.col("other_a")) & (F.col("b") == F.col("other_b"))
     compared = facing("a", "b").join(
-        facing("b", "a").toDF("a2", "b2", "site_b"),
-        same_pair & (distance_km("site_a", "site_b") <= radius_km),
+        facing("b", "a").toDF("other_a", "other_b", "other_site"),
+        same_pair & (distance_km("site", "other_site") <= radius_km),
         "left_semi",
     )
-    return pairs.where("settled").select("a", "b").union(compared.select("a", "b"))
+    return pairs.where(is_settled).select("a", "b").union(compared.select("a", "b"))
+
+
+def _cubes_with_close_boxes(sites: DataFrame, radius_km: float) -> DataFrame:
+    """Pairs of nodes, each with its box and a sample site. Geometry bounds a cube's neighbours."""
+    low = F.array(*[F.min(F.col("box.low")[axis]) for axis in range(3)])
+    high = F.array(*[F.max(F.col("box.high")[axis]) for axis in range(3)])
+    cubes = sites.groupBy("node").agg(_box(low, high).alias("box"), F.min("site").alias("site"))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        # Inside a struct, a null scope equals another.
+        scope = "struct(node.scope) AS scope"
+        return rows.selectExpr(scope, *CUBE, f"node AS {name}", f"box AS box_{name}", f"site AS sample_{name}")
+
+    # Each sample is within the radius of all sites in its cube, so linked ones are three radii apart at most.
+    reach, edge = 3.0 * radius_km, 6.0 * radius_km
+    return (
+        side(_with_cubes_in_reach(cubes, reach, edge), "a")
+        .join(side(cubes.withColumns(cube_of(cartesian("site"), edge)), "b"), ["scope", *CUBE])
+        .where((F.col("a") < F.col("b")) & (_gap_km("box_a", "box_b") <= radius_km))
+        .drop("scope", *CUBE)
+    )
+
+
+def _box(low: Column, high: Column) -> Column:
+    return F.struct(low.alias("low"), high.alias("high"))
 
 
-def _gap_km(first: Sequence[str], second: Sequence[str]) -> Column:
-    """The shortest straight line between two boxes, each given by its low and high corner."""
-    (low_1, high_1), (low_2, high_2) = map(F.col, first), map(F.col, second)
-    gaps = [F.greatest(low_1[axis] - high_2[axis], low_2[axis] - high_1[axis], F.lit(0.0)) for axis in range(3)]
-    return F.sqrt(total_of(gap * gap for gap in gaps)) - _SLACK_KM
+def _gap_km(first: str, second: str) -> Column:
+    """The shortest straight line between two boxes, erring on the short side."""
+    a, b = F.col(first), F.col(second)
+    gaps = [F.greatest(a.low[axis] - b.high[axis], b.low[axis] - a.high[axis], F.lit(0.0)) for axis in range(3)]
+    return F.sqrt(total_of(F.pow(gap, 2) for gap in gaps)) - _SLACK_KM

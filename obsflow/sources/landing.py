@@ -61,7 +61,15 @@ def read_loose_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     if not files.exists(spark, path):
         return files.no_rows(spark, LANDED.schema)
-    texts = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
+    return _as_landed(spark.read.text(path, wholetext=True, pathGlobFilter="*.json"))
+
+
+def watch_loose_documents(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Like :func:`read_loose_documents`, but as a stream of the files that appear in the folder."""
+    return _as_landed(spark.readStream.options(**options).text(folder, wholetext=True, pathGlobFilter="*.json"))
+
+
+def _as_landed(texts: DataFrame) -> DataFrame:
     # File names come percent-encoded, but with a plus sign standing for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     named_day = F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2})\.json$", 1).try_cast("date")

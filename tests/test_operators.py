@@ -12,10 +12,10 @@ from obsflow.analysis.geography import group_duplicate_locations, nearest_locati
 from obsflow.analysis.revisions import reading_versions
 from obsflow.operators.components import with_component
 from obsflow.operators.ranking import order_statistics, with_dense_rank, with_position
-from obsflow.operators.skew import split_crowded
+from obsflow.operators.skew import salted_join, split_crowded
 from obsflow.schemas import LOCATION_COLUMNS
 from obsflow.sources.dataset import read_table
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.making import frame, location
 
 pytestmark = pytest.mark.usefixtures("many_slices")
@@ -88,6 +88,13 @@ def test_crowded_keys_are_set_apart_without_losing_a_row(spark):
     assert split_crowded(skewed(spark), ["group"])[1] is None
 
 
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_crowded_key(spark):
+    left, right = skewed(spark).where("id < 30").select("group", F.col("id").alias("left_id")), skewed(spark)
+    salted = salted_join(left, right, ["group"], rows_per_salt=20)
+    assert_same_rows(rows_of(salted), rows_of(left.join(right, "group")))
+    assert salted.select("group", F.spark_partition_id()).where("group = 'a'").distinct().count() == 8
+
+
 @pytest.mark.parametrize("group_limit", [6, 100])
 def test_crowded_readings_get_the_same_versions(spark, sample_data, group_limit):
     versions = reading_versions(read_table(spark, sample_data, "fetched_readings"), group_limit)

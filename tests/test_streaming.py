@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from obsflow.queries import streams
 from obsflow.schemas import RAW
-from obsflow.sources.landing import LANDED, LandingFolder
+from obsflow.sources.landing import LANDED, LandingFolder, watch_loose_documents
 from obsflow.sources.tables import FileTable
 from obsflow.streaming.loading import load_documents
 from obsflow.streaming.running import drain
@@ -93,6 +93,15 @@ def test_a_landing_folder_is_watched_and_bad_documents_are_quarantined(spark, tm
     assert rows_of(spark.read.parquet(f"{tmp_path}/bad").select("path", "reason")) == [("c.json", "too_long")]
 
 
+def test_a_folder_with_a_file_per_document_is_watched(spark, tmp_path):
+    folder, raw = tmp_path / "files", FileTable.inside(spark, str(tmp_path), RAW)
+    (folder / "old").mkdir(parents=True)
+    for name in ("a_2026-06-02.json", "b.json.tmp", "old/c.json", "d_2026-06-03.json"):
+        (folder / name).write_text(document(city=name[0]))
+        drain(load_documents(watch_loose_documents(spark, str(folder)), raw, f"{tmp_path}/bad"), f"{tmp_path}/state")
+    assert sorted(row.city for row in raw.read().collect()) == ["a"] * 4 + ["d"] * 4
+
+
 def test_bad_rows_are_quarantined_singly(spark, tmp_path):
     good = reading("2026-06-01", reading_id=2, fetch_id=1)
     add_file(tmp_path, "fetched_readings", [{**good, "reading_id": 1, "country": None}, good])
