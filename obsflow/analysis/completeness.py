@@ -12,8 +12,8 @@ from obsflow.functions.clock import MICROS_PER_HOUR, date_of, hour_number, hour_
 from obsflow.functions.columns import first_label
 from obsflow.functions.numbers import finite, is_finite
 from obsflow.operators.arrivals import union_batches
-from obsflow.operators.requests import WINDOW_DAYS
-from obsflow.operators.series import block_window, hours_present, in_blocks, with_spell
+from obsflow.operators.requests import WINDOW_DAYS, covering_windows
+from obsflow.operators.series import block_window, hours_present, in_blocks
 
 
 def reading_gaps(readings: DataFrame) -> DataFrame:
@@ -112,18 +112,8 @@ def backfill_plan(
         .select("city", "date", (24 - F.coalesce(F.bit_count("hours"), F.lit(0))).alias("missing_hours"))
         .where("missing_hours > 0")
     )
-    into_spell = F.datediff("date", F.min("date").over(Window.partitionBy("city", "spell")))
-    return (
-        with_spell(incomplete)
-        .withColumn("request", F.floor(into_spell / window_days))
-        .groupBy("city", "spell", "request")
-        .agg(
-            F.min("date").alias("start_date"),
-            F.max("date").alias("end_date"),
-            F.sum("missing_hours").cast("int").alias("missing_hours"),
-        )
-        .drop("spell", "request")
-    )
+    missing_hours = F.sum("missing_hours").cast("int").alias("missing_hours")
+    return covering_windows(incomplete, "city", missing_hours, days=window_days)
 
 
 def monthly_inventory(tiers: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.clock import MICROS_PER_HOUR, clock_micros, date_of, hours
 from obsflow.functions.columns import first_label, total_of
+from obsflow.operators.requests import covering_windows
 from obsflow.operators.series import block_window, in_blocks
 from obsflow.operators.validation import with_rejection
 from obsflow.schemas import READING_KEY, RUN_STEPS
@@ -23,6 +24,23 @@ def fetch_outcomes(runs: DataFrame, replies: DataFrame) -> DataFrame:
     return runs.select("run_no").join(per_run, "run_no", "left").fillna(0)
 
 
+def retry_plan(replies: DataFrame) -> DataFrame:
+    """The windows worth asking for again: days that a passing failure lost and no other request brought.
+
+    Runs overlap, so most failures cost nothing. A request that the service refused as wrong (a 4xx
+    status other than 408 or 429) would only be refused again.
+    """
+    is_refused = F.col("status").between(400, 499) & ~F.col("status").isin(408, 429)
+    first, last = F.to_date("start_date"), F.to_date("end_date")
+    days = (
+        replies.where((first <= last) & ~is_refused.eqNullSafe(True))
+        .select("location_id", "outcome", F.explode(F.sequence(first, last)).alias("date"))
+        .groupBy("location_id", "date")
+        .agg(F.count("*").alias("requests"), F.bool_or(F.col("outcome") == "succeeded").alias("is_fetched"))
+    )
+    return covering_windows(days.where("NOT is_fetched"), "location_id", F.max("requests").alias("failed_attempts"))
+
+
 def fetch_health(replies: DataFrame, duration: str = "15 minutes") -> DataFrame:
     """The service's timeouts, errors and response times per window. Works on a stream as well."""
     windows = replies.groupBy(F.window("requested_at", duration)).agg(
@@ -96,6 +114,18 @@ def restart_points(log: DataFrame, max_attempts: int = 3) -> DataFrame:
     )
 
 
+def step_metrics(log: DataFrame) -> DataFrame:
+    """Per day and step: the attempts started, how many succeeded or failed, and the rows they affected."""
+    events = log.where(F.col("created_at").isNotNull()).groupBy(*EVENT_KEY).agg(F.max("rows_affected").alias("rows"))
+    status = F.col("status")
+    return events.groupBy(date_of("created_at").alias("date"), "step").agg(
+        F.count_if(status == "started").alias("attempts"),
+        F.count_if(status == "success").alias("successes"),
+        F.count_if(status == "failed").alias("failures"),
+        F.zeroifnull(F.sum(F.when(status == "success", F.col("rows")))).alias("rows_affected"),
+    )
+
+
 def step_events(log: DataFrame) -> DataFrame:
     """The distinct start and end events that have a time."""
     return log.where(F.col("status").isin("started", "success", "failed")).select(*EVENT_KEY).dropna().distinct()

@@ -31,7 +31,7 @@ def corrected_readings(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     changes = total_of((~value.eqNullSafe(F.col(measure))).cast("int") for measure, value in merged.items())
     return (
         with_finite_measures(stored)
-        .join(latest, list(READING_KEY))
+        .join(latest.hint("merge"), list(READING_KEY))
         .withColumns({**merged, "changed_measures": changes})
         .where("changed_measures > 0")
         .select(*stored.columns, "changed_measures")

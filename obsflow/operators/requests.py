@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.columns import named
 from obsflow.operators.ranking import with_position
+from obsflow.operators.series import with_spell
 from obsflow.schemas import MEASURES, REQUEST_ZONE, RUN_COLUMNS
 
 # Days between the end of a run's trailing window and its run date. Other modes bring their own dates.
@@ -44,6 +45,18 @@ def run_windows(runs: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     )
 
 
+def covering_windows(wanted: DataFrame, series: str, *aggregates: Column, days: int = WINDOW_DAYS) -> DataFrame:
+    """Cut each run of consecutive wanted dates into windows of ``days``; its last may be shorter."""
+    into_spell = F.datediff("date", F.min("date").over(Window.partitionBy(series, "spell")))
+    return (
+        with_spell(wanted, series)
+        .withColumn("window", F.floor(into_spell / days))
+        .groupBy(series, "spell", "window")
+        .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), *aggregates)
+        .drop("spell", "window")
+    )
+
+
 def plan_requests(
     runs: DataFrame,
     locations: DataFrame,

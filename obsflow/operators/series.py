@@ -46,9 +46,9 @@ def with_run_number(rows: DataFrame, window: WindowSpec, continues: Column, name
     return starts.withColumn(name, F.sum(name).over(so_far))
 
 
-def with_spell(days: DataFrame) -> DataFrame:
-    """Add ``spell``, a label that a city's consecutive dates share. Dates must not repeat."""
-    number = F.row_number().over(Window.partitionBy("city").orderBy("date"))
+def with_spell(days: DataFrame, series: str = "city") -> DataFrame:
+    """Add ``spell``, a label that consecutive dates of one series share. Dates must not repeat."""
+    number = F.row_number().over(Window.partitionBy(series).orderBy("date"))
     return days.withColumn("spell", F.unix_date("date") - number)
 
 

@@ -24,6 +24,10 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_requests(read_table(spark, data_dir, "fetch_runs"), read_table(spark, data_dir, "locations"))
 
 
+def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RecordedService(read_table(spark, data_dir, "api_responses")).fetch(_requests(spark, data_dir))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_files(read_table(spark, data_dir, "landed_files"))
 
@@ -35,8 +39,12 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run, how many of the locations asked were fetched, and why the others were not."""
-    replies = RecordedService(read_table(spark, data_dir, "api_responses")).fetch(_requests(spark, data_dir))
-    return operations.fetch_outcomes(read_table(spark, data_dir, "fetch_runs"), replies)
+    return operations.fetch_outcomes(read_table(spark, data_dir, "fetch_runs"), _replies(spark, data_dir))
+
+
+def retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would bring the days lost to timeouts, outages and rate limits."""
+    return operations.retry_plan(_replies(spark, data_dir))
 
 
 def extract_and_land(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -78,6 +78,11 @@ def daily_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.load_metrics(fetched_readings(spark, data_dir), stored_readings(spark, data_dir))
 
 
+def step_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each step's attempts, successes, failures and rows affected per day, from the run log."""
+    return operations.step_metrics(read_table(spark, data_dir, "run_log"))
+
+
 def run_restart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each logged run ended, and the step at which it must resume."""
     return operations.restart_points(read_table(spark, data_dir, "run_log"))

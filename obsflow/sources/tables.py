@@ -84,13 +84,12 @@ class AppendOnlyTable(ABC):
 
     def unseen(self, batch: Batch) -> DataFrame:
         """The rows of the batch whose key the table does not hold."""
-        key = list(self.layout.key)
-        return batch.rows.join(self.read(batch.days).select(key), key, "left_anti")
+        return batch.rows.join(self._keys(batch.days), list(self.layout.key), "left_anti")
 
     def mark_unseen(self, batch: Batch, mark: str) -> Batch:
         """Keep all rows of the batch, and tell in the column ``mark`` which ones are :meth:`unseen`."""
         same_key = all_of(F.col(f"stored.{name}") == F.col(f"incoming.{name}").outer() for name in self.layout.key)
-        is_stored = self.read(batch.days).alias("stored").where(same_key).exists()
+        is_stored = self._keys(batch.days).alias("stored").where(same_key).exists()
         return batch.transform(lambda rows: rows.alias("incoming").withColumn(mark, ~is_stored))
 
     def insert_new(self, batch: Batch) -> int:
@@ -100,6 +99,10 @@ class AppendOnlyTable(ABC):
         """
         return self.append(self.unseen(batch))
 
+    def _keys(self, days: Collection[dt.date] | None) -> DataFrame:
+        """Keys compress so well that Spark would take millions of them for a table worth broadcasting."""
+        return self.read(days).select(*self.layout.key).hint("merge")
+
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """Exactly the layout's columns. An absent audit column is stamped, others become null."""
         if self.layout.stamp and self.layout.stamp not in rows.columns:

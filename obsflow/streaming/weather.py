@@ -1,4 +1,8 @@
-"""Streams that keep figures about the weather up to date as readings arrive."""
+"""Streams that keep figures about the weather up to date as readings arrive.
+
+Except for the latest conditions, only the first delivery of a reading counts. Micro-batches are
+expected in the order of ``reading_id``; the times of their readings may lie anywhere.
+"""
 
 from __future__ import annotations
 

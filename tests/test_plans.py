@@ -8,9 +8,11 @@ from obsflow import workspace
 from obsflow.operators.arrivals import first_per_key
 from obsflow.operators.documents import flatten, parse_documents, usable
 from obsflow.operators.enrich import enrich
+from obsflow.plans.load import first_arrivals
 from obsflow.queries.catalog import all_queries
-from obsflow.schemas import READING_KEY
+from obsflow.schemas import RAW, READING_KEY
 from obsflow.sources.dataset import read_table
+from obsflow.sources.tables import ContinuedTable, FileTable
 
 QUERIES = all_queries()
 
@@ -45,6 +47,13 @@ def test_repeats_are_dropped_before_the_shuffle(spark, sample_data):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_load_shuffles_its_batch_once_and_never_broadcasts_the_stored_keys(spark, sample_data, tmp_path):
+    raw = ContinuedTable(read_table(spark, sample_data, "stored_readings"), FileTable(spark, str(tmp_path), RAW))
+    batch = first_arrivals(read_table(spark, sample_data, "fetched_readings"), ["reading_id"])
+    for rows in (raw.unseen(batch), raw.mark_unseen(batch, "is_new").rows):
+        assert shuffle_keys(plan_of(rows)) == [list(READING_KEY)] * 2 and "Broadcast" not in plan_of(rows)
+
+
 @pytest.mark.parametrize(
     "name",
     ["reading_gaps", "implausible_readings", "stuck_temperatures", "rain_events", "wind_category_transitions"],
