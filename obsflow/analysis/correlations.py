@@ -13,7 +13,7 @@ from obsflow.functions.columns import all_of, evaluated_once, total_of
 from obsflow.functions.numbers import is_finite, settled_sum, varies
 from obsflow.operators.enrich import with_finite_measures
 from obsflow.schemas import MEASURES
-from obsflow.sources.files import local_rows
+from obsflow.sources.literals import local_rows
 from obsflow.workspace import materialize
 
 # Display names of the measures, in the same order.

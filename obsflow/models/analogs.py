@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from obsflow.functions.clock import date_of
 from obsflow.functions.numbers import is_finite
 from obsflow.operators.arrivals import first_per_key, top_per_key
-from obsflow.sources.tables import days_of
+from obsflow.operators.daily import days_of
 from obsflow.workspace import checkpoint, run_together
 
 # Tasks carry this module's code, so the executors need not have the package installed.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.clock import hour_number, hour_start
 from obsflow.functions.numbers import clamp, finite
-from obsflow.sources.files import local_rows
+from obsflow.sources.literals import local_rows
 from obsflow.workspace import checkpoint
 
 # Tasks carry this module's code, so the executors need not have the package installed.

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.clock import clock_time
-from obsflow.operators.daily import daily_figures
+from obsflow.operators.daily import daily_figures, days_of
 from obsflow.operators.enrich import with_finite_measures
 from obsflow.operators.validation import with_rejection
 from obsflow.plans.load import first_arrivals
 from obsflow.plans.steps import run_steps
 from obsflow.schemas import DAY_KEY, READING_COLUMNS, Layout
-from obsflow.sources.tables import AppendOnlyTable, Batch, Table, days_of
+from obsflow.sources.tables import AppendOnlyTable, Batch, Table
 
 _FIGURES = {"readings": "bigint", "avg_temperature": "double", "total_precipitation": "double"}
 DAILY_FIGURES = Layout(

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsflow.operators.daily import days_of
 from obsflow.operators.documents import PARSED_COLUMNS, unusable, usable
 from obsflow.operators.enrich import with_service_names
 from obsflow.operators.requests import single_run
@@ -21,7 +22,6 @@ from obsflow.schemas import RUN_STEPS, ddl
 from obsflow.sources.files import publish
 from obsflow.sources.landing import LANDING_ORDER, LandingFolder
 from obsflow.sources.service import Service
-from obsflow.sources.tables import days_of
 from obsflow.sources.warehouse import Folders, Warehouse
 from obsflow.workspace import observed, run_together
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from obsflow.analysis.revisions import corrected_readings
 from obsflow.functions.clock import clock_time
+from obsflow.operators.daily import days_of
 from obsflow.operators.documents import DOCUMENT_COLUMNS, weekly_documents
 from obsflow.schemas import RAW, Layout, ddl
 from obsflow.sources.files import publish
-from obsflow.sources.tables import AppendOnlyTable, Batch, FileTable, Table, days_of
+from obsflow.sources.tables import AppendOnlyTable, Batch, FileTable, Table
 
 logger = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import functions as F
 
 from obsflow.functions.clock import utc_now
-from obsflow.sources.files import local_rows
+from obsflow.sources.literals import local_rows
 from obsflow.sources.tables import AppendOnlyTable
 from obsflow.workspace import run_together
 

@@ -6,8 +6,6 @@ Each function returns its table once the stream has caught up. Called again with
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,117 +15,84 @@ from obsflow.schemas import ENRICHED_COLUMNS, HOURLY, RAW, READING_COLUMNS, Layo
 from obsflow.sources.dataset import stream_table
 from obsflow.sources.landing import document_files
 from obsflow.sources.tables import ContinuedTable, FileTable
-from obsflow.sources.warehouse import Folders
 from obsflow.streaming import loading, monitoring, weather
 from obsflow.streaming.running import drain
 
 
-def _catch_up(
-    spark: SparkSession, output_dir: str | None, layout: Layout, job: Callable[[FileTable, Folders], DataStreamWriter]
-) -> DataFrame:
-    folders = output_folders(spark, output_dir)
-    table = FileTable.inside(spark, folders.tables, layout)
-    own = Folders(folders.state("streams", layout.name))
-    drain(job(table, own), own.state("checkpoint"))
-    return table.read()
+class _Output:
+    """The table that one stream maintains, and the folders for its state and its rejects."""
+
+    def __init__(self, spark: SparkSession, output_dir: str | None, layout: Layout):
+        folders = output_folders(spark, output_dir)
+        self.table = FileTable.inside(spark, folders.tables, layout)
+        self.state = folders.state("streams", layout.name)
+        self.quarantine = folders.quarantine("streams", layout.name)
+
+    def after(self, writer: DataStreamWriter) -> DataFrame:
+        drain(writer, f"{self.state}/checkpoint")
+        return self.table.read()
+
+
+def _fetched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "fetched_readings")
 
 
 def stream_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each landed document into the raw table as it arrives."""
+    output = _Output(spark, output_dir, RAW.with_columns(path="string"))
     landed = document_files(stream_table(spark, data_dir, "landed_files"))
-    raw = _catch_up(
-        spark,
-        output_dir,
-        RAW.with_columns(path="string"),
-        lambda table, folders: loading.load_documents(landed, table, folders.quarantine()),
-    )
-    return raw.select(*READING_COLUMNS, "path")
+    writer = loading.load_documents(landed, output.table, output.quarantine)
+    return output.after(writer).select(*READING_COLUMNS, "path")
 
 
 def stream_insert_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enrich arriving readings and append those that are not yet stored to the hourly table."""
-    fetched, history = stream_table(spark, data_dir, "fetched_readings"), enrich(stored_readings(spark, data_dir))
-    added = _catch_up(
-        spark,
-        output_dir,
-        HOURLY.with_columns(reading_id="bigint"),
-        lambda table, folders: loading.load_readings(fetched, ContinuedTable(history, table), folders.quarantine()),
-    )
-    return added.select("reading_id", *ENRICHED_COLUMNS)
+    output = _Output(spark, output_dir, HOURLY.with_columns(reading_id="bigint"))
+    hourly = ContinuedTable(enrich(stored_readings(spark, data_dir)), output.table)
+    writer = loading.load_readings(_fetched(spark, data_dir), hourly, output.quarantine)
+    return output.after(writer).select("reading_id", *ENRICHED_COLUMNS)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a daily summary up to date while readings stream in, repeated and late ones included."""
-    fetched = stream_table(spark, data_dir, "fetched_readings")
-    return _catch_up(
-        spark,
-        output_dir,
-        weather.LIVE_SUMMARY,
-        lambda table, folders: weather.maintain_daily_summary(fetched, table, folders.state()),
-    )
+    output = _Output(spark, output_dir, weather.LIVE_SUMMARY)
+    return output.after(weather.maintain_daily_summary(_fetched(spark, data_dir), output.table, output.state))
 
 
 def stream_sliding_rainfall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each city's 24-hour rainfall, in windows that advance every six hours."""
-    fetched = stream_table(spark, data_dir, "fetched_readings")
-    return _catch_up(
-        spark,
-        output_dir,
-        weather.RAINFALL_WINDOWS,
-        lambda table, folders: weather.maintain_sliding_rainfall(fetched, table, folders.state()),
-    )
+    output = _Output(spark, output_dir, weather.RAINFALL_WINDOWS)
+    return output.after(weather.maintain_sliding_rainfall(_fetched(spark, data_dir), output.table, output.state))
 
 
 def stream_wind_episodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each city's episodes of strong wind."""
-    fetched = stream_table(spark, data_dir, "fetched_readings")
-    return _catch_up(
-        spark,
-        output_dir,
-        weather.WIND_EPISODES,
-        lambda table, folders: weather.maintain_wind_episodes(fetched, table, folders.state()),
-    )
+    output = _Output(spark, output_dir, weather.WIND_EPISODES)
+    return output.after(weather.maintain_wind_episodes(_fetched(spark, data_dir), output.table, output.state))
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the current weather of every city, which late data never sets back."""
-    fetched = stream_table(spark, data_dir, "fetched_readings")
-    return _catch_up(
-        spark,
-        output_dir,
-        weather.LATEST_CONDITIONS,
-        lambda table, _: weather.maintain_latest_conditions(fetched, table),
-    )
+    output = _Output(spark, output_dir, weather.LATEST_CONDITIONS)
+    return output.after(weather.maintain_latest_conditions(_fetched(spark, data_dir), output.table))
 
 
 def stream_temperature_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alert when an arriving temperature is far from the city's stored history for that hour."""
-    fetched, history = stream_table(spark, data_dir, "fetched_readings"), stored_readings(spark, data_dir)
-    return _catch_up(
-        spark,
-        output_dir,
-        weather.ALERTS,
-        lambda table, folders: weather.raise_temperature_alerts(fetched, history, table, folders.state()),
-    )
+    output = _Output(spark, output_dir, weather.ALERTS)
+    fetched, history = _fetched(spark, data_dir), stored_readings(spark, data_dir)
+    return output.after(weather.raise_temperature_alerts(fetched, history, output.table, output.state))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the service's timeouts, errors and response times in quarter-hour windows."""
+    output = _Output(spark, output_dir, monitoring.FETCH_HEALTH)
     replies = stream_table(spark, data_dir, "api_responses")
-    return _catch_up(
-        spark,
-        output_dir,
-        monitoring.FETCH_HEALTH,
-        lambda table, _: monitoring.monitor_fetch_health(replies, table),
-    )
+    return output.after(monitoring.monitor_fetch_health(replies, output.table))
 
 
 def stream_step_durations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair the start and end events of run steps, to time attempts and expose unfinished ones."""
+    output = _Output(spark, output_dir, monitoring.STEP_ATTEMPTS)
     log = stream_table(spark, data_dir, "run_log")
-    return _catch_up(
-        spark,
-        output_dir,
-        monitoring.STEP_ATTEMPTS,
-        lambda table, folders: monitoring.time_step_attempts(log, table, folders.state()),
-    )
+    return output.after(monitoring.time_step_attempts(log, output.table, output.state))

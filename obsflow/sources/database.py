@@ -22,10 +22,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.functions.clock import date_of
+from obsflow.functions.clock import date_of, on_days
 from obsflow.schemas import Layout
-from obsflow.sources import files
-from obsflow.sources.tables import Batch, Table, on_days
+from obsflow.sources.literals import no_rows
+from obsflow.sources.tables import Batch, Table
 from obsflow.workspace import materialize, observed, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.obsflow.jdbc."
@@ -113,7 +113,7 @@ class DatabaseTable(Table):
     def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
         """Read over several connections, each taking a range of dates that the database filters."""
         if days is not None and not days:
-            return files.no_rows(self.spark, self.layout.schema)
+            return no_rows(self.spark, self.layout.schema)
         ranges = self._date_ranges(days) if self.layout.dated_by else None
         rows = self.spark.read.jdbc(
             self.database.url, self.layout.name, predicates=ranges, properties=self.database.options()
@@ -159,7 +159,7 @@ class DatabaseTable(Table):
         return self.spark.read.load(format="jdbc", url=self.database.url, query=sql, **self.database.options())
 
     def _create(self, name: str) -> None:
-        writer = files.no_rows(self.spark, self.layout.schema).write
+        writer = no_rows(self.spark, self.layout.schema).write
         limits = {column: n for column, n in self.layout.max_lengths.items() if column in self.layout.required}
         if limits:
             writer.option("createTableColumnTypes", ", ".join(f"{c} VARCHAR({n})" for c, n in limits.items()))

@@ -13,8 +13,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsflow.operators.daily import days_of
 from obsflow.schemas import Layout
 from obsflow.sources import files
+from obsflow.sources.literals import no_rows
 from obsflow.sources.tables import Batch, FileTable
 
 LANDED = Layout(
@@ -35,7 +37,7 @@ class LandingFolder:
 
     def land(self, documents: DataFrame) -> int:
         """Write documents with distinct names. Only landed documents of the same name are replaced."""
-        return self._bundles.upsert(Batch.of(documents.select(*LANDED.columns), LANDED.dated_by))
+        return self._bundles.upsert(Batch(documents, days_of(documents, LANDED.dated_by)))
 
     def read(self, fetch_dates: Collection[dt.date] | None = None) -> DataFrame:
         return self._bundles.read(fetch_dates)
@@ -60,7 +62,7 @@ def read_loose_documents(spark: SparkSession, path: str) -> DataFrame:
     passes over empty files and those whose name starts with a dot or an underscore.
     """
     if not files.exists(spark, path):
-        return files.no_rows(spark, LANDED.schema)
+        return no_rows(spark, LANDED.schema)
     return _as_landed(spark.read.text(path, wholetext=True, pathGlobFilter="*.json"))
 
 

@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obsflow.functions.clock import clock_time, date_of, utc_now
+from obsflow.functions.clock import clock_time, date_of, on_days, utc_now
 from obsflow.functions.columns import all_of
 from obsflow.schemas import Layout
 from obsflow.sources import files
+from obsflow.sources.literals import no_rows
 from obsflow.workspace import checkpoint, observed, run_together
 
 # A period is named by the start of an ISO date: this many characters of it.
@@ -49,16 +50,6 @@ class Batch:
         return replace(self, rows=step(self.rows))
 
 
-def days_of(rows: DataFrame, column: str) -> list[dt.date]:
-    """The distinct dates in a date or time column; the calendar bounds their number."""
-    return sorted(day for (day,) in rows.select(date_of(column)).distinct().collect() if day)
-
-
-def on_days(column: str, days: Iterable[dt.date]) -> Column:
-    listed = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days))
-    return F.expr(f"CAST(`{column}` AS DATE) IN ({listed})") if listed else F.lit(False)
-
-
 class AppendOnlyTable(ABC):
     """A table whose rows, once written, stay as they are."""
 
@@ -213,7 +204,7 @@ class FileTable(Table):
     def _scan(self, periods: Collection[str]) -> DataFrame:
         """Naming the folders spares Spark from listing the rest of the history."""
         if not periods:
-            return files.no_rows(self.spark, self.layout.schema)
+            return no_rows(self.spark, self.layout.schema)
         folders = [self._folder(period) for period in sorted(periods)]
         return self.spark.read.load(folders, self.file_format, self.layout.schema)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from obsflow.analysis.operations import EVENT_KEY, fetch_health, step_attempts, step_events
+from obsflow.functions.clock import on_days
 from obsflow.schemas import RUN_LOG, Layout
-from obsflow.sources.tables import Batch, FileTable, Table, on_days
+from obsflow.sources.tables import Batch, FileTable, Table
 from obsflow.streaming.running import days_around, each_batch, upsert_changes
 
 FETCH_HEALTH = Layout(

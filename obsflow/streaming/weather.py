@@ -17,10 +17,10 @@ from obsflow.analysis.precipitation import sliding_rainfall
 from obsflow.analysis.wind import EPISODE_PAUSE_HOURS, is_strong_wind, wind_episodes
 from obsflow.functions.clock import date_of, hours
 from obsflow.functions.numbers import is_anomaly, is_finite, two_decimals
-from obsflow.operators.daily import daily_summary
+from obsflow.operators.daily import daily_summary, days_of
 from obsflow.operators.enrich import with_finite_measures
 from obsflow.schemas import DAY_KEY, MEASURES, READING_KEY, SUMMARY_FIGURES, Layout
-from obsflow.sources.tables import AppendOnlyTable, Batch, FileTable, Table, days_of
+from obsflow.sources.tables import AppendOnlyTable, Batch, FileTable, Table
 from obsflow.streaming.running import days_around, each_batch, upsert_changes
 from obsflow.workspace import checkpoint
 

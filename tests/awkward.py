@@ -37,8 +37,8 @@ NEAR_EDGES = {
 }
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    chance = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    chance = random.Random(seed)
     readings = [{"id": number, **row} for number, row in enumerate(_stored(chance), -5)]
     chance.shuffle(readings)
     return {
