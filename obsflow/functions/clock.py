@@ -7,7 +7,7 @@ session time zone, which moves the times that daylight saving skips. These funct
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,10 +40,12 @@ def date_of(time: Column | str) -> Column:
     return as_column(time).cast("date")
 
 
-def on_days(column: str, days: Iterable[dt.date]) -> Column:
-    """Whether the date or time falls on one of ``days``. As text, even years of them build quickly."""
+def on_days(column: str, days: Collection[dt.date]) -> Column:
+    """Whether the date or time falls on one of ``days``. Their range can be pushed down to a scan."""
+    if not days:
+        return F.lit(False)
     listed = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days))
-    return F.expr(f"CAST(`{column}` AS DATE) IN ({listed})") if listed else F.lit(False)
+    return date_of(column).between(min(days), max(days)) & F.expr(f"CAST(`{column}` AS DATE) IN ({listed})")
 
 
 def month_of(time: Column | str) -> Column:

@@ -19,7 +19,12 @@ from obsflow.sources.tables import AppendOnlyTable, Batch, FileTable, Table
 logger = logging.getLogger(__name__)
 
 # Raw readings that came with a serial id, as those exported from a database do.
-NUMBERED_READINGS = Layout(name="readings", columns={"id": "bigint", **RAW.columns}, key=("id",), dated_by="time")
+NUMBERED_READINGS = Layout(
+    name="readings",
+    columns={"id": "bigint", **RAW.columns},
+    key=("city", "id"),
+    dated_by="time",
+)
 
 
 def apply_corrections(fetched: DataFrame, readings: Table) -> DataFrame:

@@ -209,12 +209,15 @@ class FileTable(Table):
         return self.spark.read.load(folders, self.file_format, self.layout.schema)
 
     def _by_period(self, rows: DataFrame) -> DataFrame:
-        """Add ``period``, and rebalance: a small write makes a file per period, a large one many tasks."""
+        """Add ``period``, and gather the rows into well-sized files by the first column of the key.
+
+        A load leaves a city's hours scattered over all its tasks. Stored like that, they could no
+        longer be combined in the map tasks of any later roll-up.
+        """
         if not self.layout.dated_by:
             return rows.withColumn("period", F.lit("all"))
-        date = date_of(self.layout.dated_by)
-        spread = {"period": F.substring(date.cast("string"), 1, self._period_length), "_lane": F.unix_date(date) % 8}
-        return rows.withColumns(spread).hint("rebalance", *spread)
+        period = F.substring(date_of(self.layout.dated_by).cast("string"), 1, self._period_length)
+        return rows.withColumn("period", period).hint("rebalance", "period", *self.layout.key[:1])
 
     def _write(self, rows: DataFrame, mode: str, **figures: Column) -> dict:
         """Append to or overwrite the periods that ``rows`` fall in, and return ``figures`` about them."""

@@ -52,6 +52,7 @@ def test_a_load_shuffles_its_batch_once_and_never_broadcasts_the_stored_keys(spa
     batch = first_arrivals(read_table(spark, sample_data, "fetched_readings"), ["reading_id"])
     for rows in (raw.unseen(batch), raw.mark_unseen(batch, "is_new").rows):
         assert shuffle_keys(plan_of(rows)) == [list(READING_KEY)] * 2 and "Broadcast" not in plan_of(rows)
+        assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(time", plan_of(rows))
 
 
 @pytest.mark.parametrize(

@@ -138,6 +138,14 @@ def test_a_file_table_keeps_the_grain_that_it_was_written_with(spark, tmp_path):
     assert FileTable(spark, str(tmp_path), SUMMARY, "month").insert_new(batch) == 0
 
 
+def test_a_citys_readings_are_stored_together(spark, tmp_path, many_slices):
+    rows = [reading(f"2026-06-01T{hour:02d}:00", f"City {city}") for city in range(30) for hour in range(24)]
+    table = FileTable(spark, str(tmp_path), RAW)
+    table.append(stored(spark, rows).repartition("time"))
+    assert len(table.read().inputFiles()) > 1
+    assert table.read().select("city", F.input_file_name()).distinct().count() == 30
+
+
 def test_compacting_merges_files_and_keeps_every_row(spark, tmp_path):
     table = FileTable(spark, str(tmp_path), SUMMARY)
     for city in "ABC":
