@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,18 +22,15 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
     Each day is reduced to a bit mask before the shuffle, and only the hours that begin or end a
     stretch of present hours are unpacked again.
     """
-    edges = hours_present(readings).selectExpr(
-        "city",
-        "unix_date(date) * 24 AS midnight",
-        "hours & ~shiftleft(hours, 1) AS begins",
-        "hours & ~shiftright(hours, 1) AS ends",
-    )
-    unpacked = [
-        F.filter(F.sequence(F.lit(0), F.lit(23)), _is_set_in(mask)).alias(mask) for mask in ("begins", "ends")
-    ]
-    stretches = edges.select("city", "midnight", F.inline(F.arrays_zip(*unpacked))).selectExpr(
-        "city", "midnight + begins AS first_hour", "midnight + ends AS last_hour"
-    )
+    mask, midnight = F.col("hours"), F.unix_date("date") * 24
+
+    def hours_in(bits: Column) -> Column:
+        day = F.sequence(midnight, midnight + 23)
+        return F.filter(day, lambda hour: F.getbit(bits, hour - midnight) == 1)
+
+    begins = hours_in(mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))).alias("first_hour")
+    ends = hours_in(mask.bitwiseAND(F.bitwise_not(F.shiftright(mask, 1)))).alias("last_hour")
+    stretches = hours_present(readings).select("city", F.inline(F.arrays_zip(begins, ends)))
     previous = F.lag("last_hour").over(Window.partitionBy("city").orderBy("first_hour"))
     return (
         stretches.withColumn("previous", previous)
@@ -47,10 +44,6 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
     )
 
 
-def _is_set_in(mask: str) -> Callable[[Column], Column]:
-    return lambda bit: F.getbit(mask, bit) == 1
-
-
 def fill_short_gaps(readings: DataFrame, max_hours: int = 6) -> DataFrame:
     """Interpolate the whole hours between known temperatures at most ``max_hours`` apart.
 

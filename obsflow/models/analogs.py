@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -25,11 +26,15 @@ from obsflow.functions.clock import date_of
 from obsflow.functions.numbers import is_finite
 from obsflow.operators.arrivals import first_per_key, top_per_key
 from obsflow.operators.daily import days_of
+from obsflow.operators.skew import salted
 from obsflow.workspace import checkpoint, run_together
 
 # Tasks carry this module's code, so the executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Days and searches move through the cells as rows of one table.
+_IS_DAY, _IS_SEARCH = "search IS NULL", "search IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class Search:
@@ -38,7 +43,7 @@ class Search:
     probes: int = 8
     days_per_cell: int = 400
     max_leaders: int = 512
-    days_per_task: int = 50_000
+    rows_per_task: int = 50_000
 
 
 def day_profiles(readings: DataFrame) -> DataFrame:
@@ -73,16 +78,17 @@ def analog_days(readings: DataFrame, count: int = 5, search: Search = Search())
         lambda: dict(pool.groupBy("date").count().collect()),
         lambda: days_of(targets, "date"),
     )
+    dates = sorted({*pool_sizes, *target_dates})
+    days_before = dict(zip(dates, accumulate((pool_sizes.get(date, 0) for date in dates), initial=0)))
+    rows = _in_periods(pool, targets, _period_ends(days_before, target_dates))
+    rows = _in_cells(rows, max(days_before.values(), default=0), search)
 
-    def compare(cell: pa.Table) -> pa.Table:
-        return _closest_earlier(cell, earliest, count)
+    def compare(searches: pa.Table, days: pa.Table) -> pa.Table:
+        # The earliest days of all are tried in every cell, so that no search comes back short.
+        return pa.concat_tables([_closest_earlier(searches, candidates, count) for candidates in (days, earliest)])
 
-    rows = _in_periods(pool, targets, _period_ends(pool_sizes, target_dates))
-    found = (
-        _in_cells(rows, sum(pool_sizes.values()), search)
-        .groupBy("cell")
-        .applyInArrow(compare, "search string, analog_city string, analog_date date, distance double")
-    )
+    schema = "search string, analog_city string, analog_date date, distance double"
+    found = _per_cell(rows.where(_IS_SEARCH), rows.where(_IS_DAY), compare, schema, search)
     best = top_per_key(found.distinct(), ["search"], ["distance", "analog_date", "analog_city"], count, "position")
     return (
         targets.withColumn("search", _search_id())
@@ -96,14 +102,12 @@ def _search_id() -> Column:
     return F.sha1(F.to_json(F.struct("date", "profile")))
 
 
-def _period_ends(pool_sizes: dict[dt.date, int], target_dates: list[dt.date]) -> list[dt.date]:
-    """The last dates of the periods, all starting with the first day, that get an index of their own.
+def _period_ends(days_before: dict[dt.date, int], target_dates: list[dt.date]) -> list[dt.date]:
+    """The dates that each get an index of all the days before them.
 
     A city that stopped long ago would find hardly an earlier day in a cell of all history. It
-    searches a shorter period, at least a quarter of which came before it.
+    searches a shorter period, at least a quarter of which came before its own date.
     """
-    dates = sorted({*pool_sizes, *target_dates})
-    days_before = dict(zip(dates, accumulate((pool_sizes.get(date, 0) for date in dates), initial=0)))
     ends = []
     for date in sorted(target_dates, reverse=True):
         if not ends or 4 * days_before[date] < days_before[ends[-1]]:
@@ -112,16 +116,17 @@ def _period_ends(pool_sizes: dict[dt.date, int], target_dates: list[dt.date]) ->
 
 
 def _in_periods(pool: DataFrame, targets: DataFrame, ends: list[dt.date]) -> DataFrame:
-    """Days start in a ``cell`` for each period that holds them, searches only in the shortest."""
-    periods = F.filter(F.lit(ends).cast("array<date>"), lambda end: F.col("date") <= end)
-    searches = targets.select("date", "profile").distinct()
-    rows = pool.withColumn("period", F.explode(periods)).unionByName(
-        searches.withColumns({"period": F.array_min(periods), "search": _search_id()}), allowMissingColumns=True
+    """Days start in a ``cell`` for each period that holds them, searches only in the shortest they can."""
+    periods, date = F.lit(ends).cast("array<date>"), F.col("date")
+    days = pool.withColumn("period", F.explode(F.filter(periods, lambda end: date < end)))
+    searches = (
+        targets.select("date", "profile")
+        .distinct()
+        .withColumns({"period": F.array_min(F.filter(periods, lambda end: date <= end)), "search": _search_id()})
     )
-    # A row's `own_cell` names the cell that it would lead, and doubles as its lot in the draw.
-    return rows.withColumns(
-        {"cell": F.xxhash64("period"), "own_cell": F.xxhash64("period", "city", "date"), "gap": F.lit(0.0)}
-    ).drop("period")
+    # `own_cell` names the cell that a day would lead, and `gap` is the distance to the current leader.
+    start = {"cell": F.xxhash64("period"), "own_cell": F.xxhash64("period", "city", "date"), "gap": F.lit(0.0)}
+    return days.unionByName(searches, allowMissingColumns=True).withColumns(start).drop("period")
 
 
 def _in_cells(rows: DataFrame, days: int, search: Search) -> DataFrame:
@@ -130,28 +135,23 @@ def _in_cells(rows: DataFrame, days: int, search: Search) -> DataFrame:
     levels = math.ceil(math.log(cells, search.max_leaders)) if cells > search.probes else 0
 
     def follow(members: pa.Table, leaders: pa.Table) -> pa.Table:
-        return _follow_leaders(members, leaders, search.probes)
-
-    for level in range(levels):
-        size_now, size_next = (days / cells ** (done / levels) for done in (level, level + 1))
-        shards = math.ceil(size_now / search.days_per_task)
-        is_leader = F.col("search").isNull() & (F.pmod("own_cell", F.lit(round(size_next))) == 0)
-        # The aliases keep Spark from confusing the two sides, which come from the same rows.
-        leaders = rows.where(is_leader).select(*[F.col(name).alias(name) for name in ("cell", "own_cell", "profile")])
-        leaders = leaders.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        members = rows.withColumn("shard", F.pmod(F.hash("date", "profile"), F.lit(shards)))
-        moved = (
-            members.groupBy("cell", "shard")
-            .cogroup(leaders.groupBy("cell", "shard"))
-            .applyInArrow(follow, rows.schema.toNullable())
-        )
-        rows = moved if levels == 1 else _with_best_probes(checkpoint(moved), search.probes)
+        return _follow_leaders(members.drop_columns("salt"), leaders, search.probes)
+
+    for level in range(1, levels + 1):
+        days_per_leader = round(days / cells ** (level / levels))
+        leaders = rows.where(_IS_DAY).where(F.col("own_cell") % days_per_leader == 0)
+        moved = checkpoint(_per_cell(rows, leaders, follow, rows.schema.toNullable().toDDL(), search))
+        closest = top_per_key(moved.where(_IS_SEARCH), ["search"], ["gap", "cell"], search.probes, "probe")
+        rows = moved if level == 1 else moved.where(_IS_DAY).unionByName(closest.drop("probe"))
     return rows
 
 
-def _with_best_probes(rows: DataFrame, probes: int) -> DataFrame:
-    searches = top_per_key(rows.where("search IS NOT NULL"), ["search"], ["gap", "cell"], probes, "probe")
-    return rows.where("search IS NULL").unionByName(searches.drop("probe"))
+def _per_cell(rows: DataFrame, shared: DataFrame, work: Callable, schema: str, search: Search) -> DataFrame:
+    """Call ``work`` on bounded portions of each cell's rows, each with all the cell's ``shared`` rows."""
+    rows, shared = salted(rows, shared, ["cell"], search.rows_per_task)
+    # The aliases keep Spark from confusing the two sides, which come from the same table.
+    shared = shared.select(*[F.col(name).alias(name) for name in shared.columns])
+    return rows.groupBy("cell", "salt").cogroup(shared.groupBy("cell", "salt")).applyInArrow(work, schema)
 
 
 def _profiles(rows: pa.Table) -> np.ndarray:
@@ -161,11 +161,12 @@ def _profiles(rows: pa.Table) -> np.ndarray:
 def _nearest(rows: pa.Table, others: pa.Table, count: int, only_earlier: bool = False) -> tuple[np.ndarray, ...]:
     """Indices into ``rows`` and ``others``, and the distances, of each row's ``count`` nearest others."""
     points, candidates = _profiles(rows), _profiles(others)
-    dates, other_dates = (table["date"].to_numpy() if only_earlier else None for table in (rows, others))
+    dates, other_dates = rows["date"].to_numpy(), others["date"].to_numpy()
     count, half_norms = min(count, len(candidates)), (candidates**2).sum(axis=1) / 2
     picks = np.empty((len(points), count), dtype=np.int64)
-    for start in range(0, len(points), 1024):
+    for start in range(0, len(points) if count else 0, 1024):
         part = slice(start, start + 1024)
+        # This differs from half the squared distance only by a constant for each row.
         scores = half_norms - points[part] @ candidates.T
         if only_earlier:
             scores[other_dates >= dates[part, None]] = np.inf
@@ -177,28 +178,20 @@ def _nearest(rows: pa.Table, others: pa.Table, count: int, only_earlier: bool =
     return own, other, np.linalg.norm(points[own] - candidates[other], axis=1)
 
 
-def _days_and_searches(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
-    return rows.filter(rows["search"].is_null()), rows.filter(rows["search"].is_valid())
-
-
 def _follow_leaders(members: pa.Table, leaders: pa.Table, probes: int) -> pa.Table:
-    members = members.drop_columns("shard")
-    if not members.num_rows or not leaders.num_rows:
+    """Move each day to the cell of its nearest leader, and each search to those of its ``probes`` nearest."""
+    if not leaders.num_rows:
         return members
     moved = []
-    for rows, count in zip(_days_and_searches(members), (1, probes)):
+    for chosen, count in ((members["search"].is_null(), 1), (members["search"].is_valid(), probes)):
+        rows = members.filter(chosen)
         own, leader, gaps = _nearest(rows, leaders, count)
         rows = rows.take(own).drop_columns(["cell", "gap"])
         moved.append(rows.append_column("cell", leaders["own_cell"].take(leader)).append_column("gap", [gaps]))
     return pa.concat_tables(moved)
 
 
-def _closest_earlier(cell: pa.Table, earliest: pa.Table, count: int) -> pa.Table:
-    """The earliest days of all are tried in every cell, so no search comes back short."""
-    days, searches = _days_and_searches(cell)
-    found = []
-    for candidates in (days, earliest) if days.num_rows else (earliest,):
-        own, other, distances = _nearest(searches, candidates, count, only_earlier=True)
-        columns = [searches["search"].take(own), candidates["city"].take(other), candidates["date"].take(other)]
-        found.append(pa.table([*columns, distances], names=["search", "analog_city", "analog_date", "distance"]))
-    return pa.concat_tables(found)
+def _closest_earlier(searches: pa.Table, days: pa.Table, count: int) -> pa.Table:
+    own, other, distances = _nearest(searches, days, count, only_earlier=True)
+    columns = [searches["search"].take(own), days["city"].take(other), days["date"].take(other), distances]
+    return pa.table(columns, names=["search", "analog_city", "analog_date", "distance"])

@@ -32,7 +32,7 @@ REQUIRED_FIELDS = (
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
-    """Parse the column ``body`` and judge each document on its own.
+    """Parse the column ``body`` and check each document on its own.
 
     Adds the place, ``time`` and the measures as arrays, and ``reason``, which is null for a usable
     document and otherwise the first of ``malformed``, ``missing_field``, ``unequal_lengths`` and

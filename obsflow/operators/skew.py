@@ -43,17 +43,28 @@ def by_group_size(
     return whole(ordinary) if crowded is None else whole(ordinary).unionByName(split(crowded))
 
 
+def salted(dealt: DataFrame, copied: DataFrame, key: Sequence[str], rows_per_salt: int) -> tuple[DataFrame, DataFrame]:
+    """Add ``salt`` to two tables, giving each key as many salts as its ``dealt`` rows call for.
+
+    A dealt row takes one of them, and a copied row is repeated for each.
+    """
+    key = list(key)
+    salts = materialize(dealt.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salt")))
+    return (
+        dealt.join(salts, key).withColumn("salt", F.pmod(F.xxhash64(*dealt.columns), "salt")),
+        copied.join(salts, key).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salt") - 1))),
+    )
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_salt: int = 200) -> DataFrame:
     """An inner join that spreads the matches of a crowded key over many tasks.
 
     Spark's own skew handling goes by the bytes that enter a join, and so misses keys whose few rows
-    multiply. Here every key gets as many salts as its rows on the right call for.
+    multiply.
     """
-    key, partitions = list(key), int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = right.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salt"))
-    dealt = right.join(salts, key).withColumn("_salt", F.pmod(F.xxhash64(*right.columns), "_salt"))
-    copied = left.join(salts, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
-    return copied.repartition(partitions, *key, "_salt").join(dealt, [*key, "_salt"]).drop("_salt")
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    right, left = salted(right, left, key, rows_per_salt)
+    return left.repartition(partitions, *key, "salt").join(right, [*key, "salt"]).drop("salt")
 
 
 def with_group_figures(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

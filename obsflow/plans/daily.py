@@ -17,7 +17,7 @@ from obsflow.plans.analytics import rebuild_analytics
 from obsflow.plans.extract import extract
 from obsflow.plans.load import first_arrivals, insert_enriched, summarise_days
 from obsflow.plans.steps import run_steps
-from obsflow.plans.transform import enriched_rows, judge_documents
+from obsflow.plans.transform import enriched_rows, check_documents
 from obsflow.schemas import RUN_STEPS, ddl
 from obsflow.sources.files import publish
 from obsflow.sources.landing import LANDING_ORDER, LandingFolder
@@ -56,7 +56,7 @@ class DailyRun:
 
     def transform(self) -> int:
         landed = self._landing.read(None if self.catch_up else [self.run_date])
-        documents = judge_documents(landed, for_loading=True)
+        documents = check_documents(landed, for_loading=True)
         accepted, seen = observed(usable(documents).select(*_ACCEPTED_COLUMNS), readings=F.sum(F.size("time")))
         run_together(
             self._spark,

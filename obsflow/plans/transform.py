@@ -21,7 +21,7 @@ from obsflow.workspace import checkpoint, run_together
 logger = logging.getLogger(__name__)
 
 
-def judge_documents(landed: DataFrame, for_loading: bool = False) -> DataFrame:
+def check_documents(landed: DataFrame, for_loading: bool = False) -> DataFrame:
     """Parse the documents once for all later steps, keeping the bodies of only the rejected ones.
 
     ``for_loading`` also rejects those that the reading tables would refuse.
@@ -43,7 +43,7 @@ def transform(landed: DataFrame, folders: Folders, day: dt.date) -> DataFrame:
     Returns the enriched rows. The snapshot lists them in landing order, so that its first line for
     a key is the first that was fetched. Without a usable document no snapshot is written.
     """
-    documents = judge_documents(landed)
+    documents = check_documents(landed)
 
     def snapshot() -> int:
         if usable(documents).isEmpty():

@@ -46,7 +46,7 @@ def city_temperature_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unusual days, judged against only the 30 days before them."""
+    """Unusual days, measured against only the 30 days before them."""
     return extremes.trailing_anomalies(stored_readings(spark, data_dir))
 
 

@@ -58,9 +58,9 @@ class RecordedService:
     def fetch(self, requests: DataFrame) -> DataFrame:
         key = ["location_id", "start_date", "end_date"]
         logged = self.replies.withColumns({name: F.col(name).cast("string") for name in key[1:]})
-        # Judged before the shuffle, so that a caller who only counts outcomes moves no bodies.
-        judged = logged.select(*key, "response_id", "status", "body", _reply_outcome().alias("outcome"))
-        latest = first_per_key(judged, key, [F.desc("response_id")]).drop("response_id")
+        # Classified before the shuffle, so that a caller who only counts outcomes moves no bodies.
+        checked = logged.select(*key, "response_id", "status", "body", _reply_outcome().alias("outcome"))
+        latest = first_per_key(checked, key, [F.desc("response_id")]).drop("response_id")
         return requests.join(latest, key, "left").fillna({"outcome": "no_reply"})
 
 

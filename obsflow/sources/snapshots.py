@@ -97,8 +97,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "field_count": text.misshapen.isNotNull(),
         "unreadable_field": any_of(text[name].isNotNull() & F.col(name).isNull() for name in FIELDS),
     }
-    judged = typed.withColumn("reason", F.coalesce(first_label(faults), violation(HOURLY))).drop("text")
-    return with_finite_measures(judged, [*ENRICHED_NAMES.values(), "temperature_fahrenheit"])
+    checked = typed.withColumn("reason", F.coalesce(first_label(faults), violation(HOURLY))).drop("text")
+    return with_finite_measures(checked, [*ENRICHED_NAMES.values(), "temperature_fahrenheit"])
 
 
 def _read_field(text: Column, name: str) -> Column:

@@ -10,7 +10,7 @@ from obsflow.operators.documents import flatten, unusable, usable
 from obsflow.operators.enrich import enrich
 from obsflow.operators.validation import violation
 from obsflow.plans.load import first_arrivals
-from obsflow.plans.transform import judge_documents
+from obsflow.plans.transform import check_documents
 from obsflow.schemas import RAW, READING_COLUMNS
 from obsflow.sources.files import publish
 from obsflow.sources.landing import LANDING_ORDER
@@ -22,7 +22,7 @@ def load_documents(landed: DataFrame, raw: AppendOnlyTable, quarantine_folder: s
     """Flatten arriving documents into the raw table and quarantine those that cannot be loaded."""
 
     def load(files: DataFrame, batch_id: int) -> None:
-        documents = judge_documents(files, for_loading=True)
+        documents = check_documents(files, for_loading=True)
         readings = flatten(usable(documents), keep=("fetch_date", "path"))
         run_together(
             files.sparkSession,

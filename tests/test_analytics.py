@@ -46,7 +46,7 @@ def test_ties_share_a_rank_and_missing_means_come_last(spark):
         ([10.0, None], (10.0, None), [None, None]),
     ],
 )
-def test_anomalies_are_judged_on_the_published_statistics(spark, means, statistics, flags):
+def test_anomalies_are_based_on_the_published_statistics(spark, means, statistics, flags):
     rows = city_analytics(stored(spark, daily_series(means))).orderBy("date").collect()
     assert {(row.city_mean_temp, row.city_stddev_temp) for row in rows} == {statistics}
     assert [row.is_anomaly for row in rows] == flags

@@ -91,7 +91,7 @@ def assert_good_analogs(readings, found):
 
 @pytest.mark.parametrize(
     "search",
-    [Search(), Search(days_per_cell=40, days_per_task=500), Search(days_per_cell=30, max_leaders=12)],
+    [Search(), Search(days_per_cell=40, rows_per_task=500), Search(days_per_cell=30, max_leaders=12)],
     ids=["one cell", "one level", "two levels"],
 )
 def test_analogs_are_close_to_the_true_nearest_days(spark, sample_data, search):
@@ -113,3 +113,15 @@ def test_analogs_among_equal_days_and_for_cities_with_few_earlier_ones(spark):
 
     assert {row.city for row in found} == {"Second", "Stuck", "Twin", "Varied"}
     assert_good_analogs(readings, found)
+
+
+def test_analogs_when_most_cities_have_only_the_last_day(spark):
+    levels = np.random.default_rng(4).uniform(-20, 40, 700).tolist()
+    days = [("Old", number) for number in range(100)] + [(f"New {city}", 100) for city in range(600)]
+    rows = [
+        reading(at("2026-01-01") + dt.timedelta(number, hours=hour), city, temperature_2m=level)
+        for (city, number), level in zip(days, levels)
+        for hour in range(24)
+    ]
+    readings = stored(spark, rows)
+    assert_good_analogs(readings, analog_days(readings, search=Search(days_per_cell=5, rows_per_task=50)).collect())

@@ -1,4 +1,4 @@
-"""Models are judged on held-out days, and must not look at what they predict."""
+"""Models are scored on held-out days, and must not look at what they predict."""
 
 import datetime as dt
 
