@@ -85,4 +85,5 @@ def _mean_level() -> Column:
 
 
 def _date_effects(levels: DataFrame) -> DataFrame:
+    """Each date's plain mean less the mean level of the cities that report on it."""
     return materialize(levels.groupBy("country", "date").agg((F.max("plain_mean") - _mean_level()).alias("effect")))

@@ -55,7 +55,7 @@ def _temperature_spikes(readings: DataFrame, degrees: float) -> DataFrame:
         }
     )
     smaller = F.least(F.abs("over_earlier"), F.abs("over_later"))
-    is_spike = F.expr("over_earlier * over_later > 0") & (smaller > degrees) & (settled_sum(smaller) > degrees)
+    is_spike = F.expr("over_earlier * over_later > 0") & (settled_sum(smaller) > degrees)
     return rises.where(F.col("is_own") & is_spike).select(*known.columns)
 
 
@@ -79,12 +79,14 @@ def stuck_temperatures(readings: DataFrame, min_readings: int = 6) -> DataFrame:
 
     is_edge = (F.col("run") == 1) | (F.col("run") == F.max("run").over(in_week))
     candidates = pieces.withColumn("is_edge", is_edge).where(F.col("is_edge") | (F.col("readings") >= min_readings))
+    # Without their week, a city's edge runs meet in one window; the others stay where they are.
     chained = candidates.withColumn("week", F.when(~F.col("is_edge"), F.col("week")))
     runs = _merge_runs(chained, in_week.orderBy(*order), F.col("run") == 1)
     return runs.where((F.col("readings") >= min_readings) & F.col("temperature_2m").isNotNull()).drop("week", "run")
 
 
 def _merge_runs(pieces: DataFrame, window: WindowSpec, may_continue: Column) -> DataFrame:
+    """Merge each piece into the one before it if it carries on with the same temperature in time."""
     same = F.col("temperature_2m") == F.lag("temperature_2m").over(window)
     soon = F.col("start_time") - F.lag("end_time").over(window) <= hours(1)
     return (

@@ -11,6 +11,7 @@ from obsflow.functions.columns import total_of
 from obsflow.operators.enrich import with_finite_measures
 from obsflow.operators.skew import GROUP_LIMIT, split_crowded
 from obsflow.schemas import MEASURES, READING_KEY
+from obsflow.workspace import materialize
 
 
 def _deliveries(fetched: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def reading_versions(fetched: DataFrame, group_limit: int = GROUP_LIMIT) -> Data
     if crowded is None:
         return versions
     ranged = crowded.distinct().withColumn("id_range", F.floor(F.col("reading_id") / group_limit))
-    return versions.unionByName(_join_up(_versions(ranged, [*READING_KEY, "id_range"])))
+    return versions.unionByName(_join_up(materialize(_versions(ranged, [*READING_KEY, "id_range"]))))
 
 
 def _versions(deliveries: DataFrame, within: Sequence[str]) -> DataFrame:

@@ -58,8 +58,7 @@ def with_json_fields(text: Column, fields: Mapping[str, Column]) -> Column:
     keys = F.json_object_keys(text)
     can_splice = (F.size(keys) > 0) & ~F.arrays_overlap(keys, F.lit(list(fields)))
 
-    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
-    spliced = F.concat(F.left(trimmed, F.length(trimmed) - 1), F.overlay(added, F.lit(","), 1))
+    spliced = F.concat(F.regexp_replace(text, r"\}\s*\z", ""), F.overlay(added, F.lit(","), 1))
 
     others = F.map_filter(F.from_json(text, "map<string,variant>"), lambda key, _: ~key.isin(*fields))
     entries = F.concat(F.map_entries(others), F.map_entries(F.from_json(added, "map<string,variant>")))

@@ -38,7 +38,12 @@ _IS_DAY, _IS_SEARCH = "search IS NULL", "search IS NOT NULL"
 
 @dataclass(frozen=True)
 class Search:
-    """The shape of the search. More ``probes`` find better analogs for more work."""
+    """The shape of the search.
+
+    It visits ``probes`` cells of about ``days_per_cell`` days; more of either finds better analogs
+    for more work. A cell is split among at most about ``max_leaders`` leaders at a time, and a task
+    holds about ``rows_per_task`` of its rows.
+    """
 
     probes: int = 8
     days_per_cell: int = 400
@@ -138,8 +143,9 @@ def _in_cells(rows: DataFrame, days: int, search: Search) -> DataFrame:
         return _follow_leaders(members.drop_columns("salt"), leaders, search.probes)
 
     for level in range(1, levels + 1):
-        days_per_leader = round(days / cells ** (level / levels))
-        leaders = rows.where(_IS_DAY).where(F.col("own_cell") % days_per_leader == 0)
+        # Drawn by their hash, the leaders of one level also lead at the next, so no cell is left without.
+        share = cells ** (level / levels) / days
+        leaders = rows.where(_IS_DAY).where(F.abs(F.col("own_cell") / 2.0**63) < share)
         moved = checkpoint(_per_cell(rows, leaders, follow, rows.schema.toNullable().toDDL(), search))
         closest = top_per_key(moved.where(_IS_SEARCH), ["search"], ["gap", "cell"], search.probes, "probe")
         rows = moved if level == 1 else moved.where(_IS_DAY).unionByName(closest.drop("probe"))

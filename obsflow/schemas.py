@@ -132,6 +132,7 @@ class Layout:
         return replace(self, columns={**self.columns, **columns})
 
 
+# The five tables of a deployment, under the names that they also have in a database.
 RAW = Layout(
     name="raw_weather",
     columns={**READING_COLUMNS, "ingested_at": "timestamp_ntz"},

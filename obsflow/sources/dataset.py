@@ -1,4 +1,24 @@
-"""A dataset: a folder with the exported tables of a deployment, each as ``<name>.parquet``."""
+"""A dataset: a folder with the exported tables of a deployment, each as ``<name>.parquet``.
+
+locations
+    The places to fetch, in list order.
+fetch_runs
+    The extraction runs; each asks for every location.
+api_responses
+    The log of the service's replies. A null status is a timeout.
+landed_files
+    A landing folder, one row per file.
+snapshot_lines
+    CSV snapshots, one row per line.
+fetched_readings
+    Flat readings in order of arrival, before any check. Rows with the same ``reading_id`` are copies.
+stored_readings
+    The readings loaded so far, one per city and time.
+stored_summaries
+    The daily summary as last computed, one row per city and date.
+run_log
+    The start and end events of the steps of daily runs.
+"""
 
 from __future__ import annotations
 

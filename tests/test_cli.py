@@ -1,8 +1,12 @@
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from obsflow.cli import main
 from obsflow.operators.validation import QualityGateFailed
+from obsflow.queries.catalog import all_queries
 from obsflow.schemas import REPLY_LOG_COLUMNS
 from obsflow.sources.warehouse import Warehouse
 from tests.making import arrow_table, document, on
@@ -39,3 +43,8 @@ def test_a_query_takes_its_options(spark, awkward_data, tmp_path):
     days = ["--first-day", "2020-01-01", "--last-day", "2020-01-02"]
     main(["query", "backfill_plan", "--data", awkward_data, *days, "--save", f"{tmp_path}/plan"])
     assert {row.missing_hours for row in spark.read.parquet(f"{tmp_path}/plan").collect()} == {48}
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### (\w+)$", page, re.MULTILINE) == list(all_queries())

@@ -1,3 +1,5 @@
+"""The service in these tests is a function, and its replies and failures are made up."""
+
 import io
 import json
 import urllib.error
