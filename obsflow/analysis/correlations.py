@@ -88,15 +88,15 @@ def measure_correlations(readings: DataFrame) -> DataFrame:
 def principal_components(readings: DataFrame) -> DataFrame:
     """The eigenvectors of the measures' correlation matrix, over the readings that have all six.
 
-    Each is signed so that its largest entry is positive. There are none if a measure is constant or
-    the readings are too few to span all directions.
+    Each is signed so that its largest entry is positive. There are none if a measure is constant, if
+    its variance overflows, or if the readings are too few to span all directions.
     """
     complete = readings.where(all_of(map(is_finite, MEASURES)))
     count, all_vary, covariances = complete.agg(
         F.count("*"), all_of(map(varies, MEASURES)), _covariances(MEASURES)
     ).first()
     rows = []
-    if count > len(MEASURES) and all_vary:
+    if count > len(MEASURES) and all_vary and np.isfinite(covariances).all():
         deviations = np.sqrt(np.diag(covariances))
         variances, vectors = np.linalg.eigh(np.array(covariances) / np.outer(deviations, deviations))
         for component, index in enumerate(np.argsort(-variances), start=1):

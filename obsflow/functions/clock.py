@@ -44,8 +44,8 @@ def on_days(column: str, days: Collection[dt.date]) -> Column:
     """Whether the date or time falls on one of ``days``. Their range can be pushed down to a scan."""
     if not days:
         return F.lit(False)
-    listed = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days))
-    return date_of(column).between(min(days), max(days)) & F.expr(f"CAST(`{column}` AS DATE) IN ({listed})")
+    date, listed = f"CAST(`{column}` AS DATE)", [f"DATE'{day.isoformat()}'" for day in sorted(days)]
+    return F.expr(f"{date} >= {listed[0]} AND {date} <= {listed[-1]} AND {date} IN ({', '.join(listed)})")
 
 
 def month_of(time: Column | str) -> Column:

@@ -66,4 +66,5 @@ def with_json_fields(text: Column, fields: Mapping[str, Column]) -> Column:
         entries, lambda entry: F.concat_ws(":", F.to_json(entry.key.cast("variant")), F.to_json(entry.value))
     )
     rebuilt = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
-    return F.when(can_splice, spliced).otherwise(rebuilt)
+    # A variant cannot hold a repeated key. Splicing then still works, as the later field counts.
+    return F.coalesce(F.when(~can_splice, rebuilt), spliced)

@@ -47,9 +47,10 @@ def climate_clusters(readings: DataFrame, clusters: int = 5, seed: int = 0) -> D
 
 
 def _fit(points: DataFrame, clusters: int, seed: int, attempts: int = 3) -> KMeansModel:
-    """Start again if a cluster ends up empty, as can happen after an unlucky start."""
+    """Start again, with a more thorough search for starting points, if a cluster ends up empty."""
     for attempt in range(attempts):
-        model = KMeans(k=clusters, seed=seed + attempt, maxIter=100, tol=1e-3).fit(points)
+        start = {"seed": seed + attempt, "initSteps": 2 + clusters * attempt}
+        model = KMeans(k=clusters, maxIter=100, tol=1e-3, **start).fit(points)
         if all(model.summary.clusterSizes):
             break
     return model

@@ -57,15 +57,15 @@ class Database:
         return cls(url, settings, connections)
 
     @classmethod
-    def embedded(cls, spark: SparkSession, name: str = "obsflow") -> Database:
-        """An in-memory Derby database inside this JVM. It opens no port; no other process sees it."""
+    def embedded(cls, spark: SparkSession, name: str) -> Database:
+        """The in-memory Derby database of that name in this JVM. It opens no port; no other process sees it."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
         system = spark._jvm.java.lang.System
         if system.getProperty("derby.stream.error.file") is None:
             # Otherwise Derby leaves a log file in the working directory.
             system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:{name};create=true", connections=4)
+        return cls(f"jdbc:derby:memory:{uuid.uuid5(uuid.NAMESPACE_URL, name)};create=true", connections=4)
 
     def options(self) -> dict[str, str]:
         return {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}

@@ -35,10 +35,14 @@ DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhi
 _FORMS = {
     "timestamp_ntz": r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?$",
     "date": r"^(?!0000)\d{4}-\d\d-\d\d$",
-    "double": r"^ *[-+]?([-+.\deE]+|(?i:nan|inf|infinity)) *$",
+    "double": r"^\s*[-+]?([-+.\deE]+|(?i:nan|inf|infinity))\s*$",
     "boolean": r"^(?i:true|false)$",
 }
 
+# So is its CSV parser, which makes some text of a field whose quotes do not pair up.
+_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
+_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+$"
+
 
 class NoSnapshot(FileNotFoundError):
     """There is nothing to load."""
@@ -95,6 +99,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     faults = {
         "field_count": text.misshapen.isNotNull(),
+        "bad_quoting": F.col("line").contains('"') & ~F.col("line").rlike(_RECORD),
         "unreadable_field": any_of(text[name].isNotNull() & F.col(name).isNull() for name in FIELDS),
     }
     checked = typed.withColumn("reason", F.coalesce(first_label(faults), violation(HOURLY))).drop("text")

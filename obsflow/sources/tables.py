@@ -42,8 +42,9 @@ class Batch:
         """Checkpoint the rows, noting their days along the way."""
         if dated_by is None:
             return cls(checkpoint(rows), None)
-        watched, seen = observed(rows, days=F.collect_set(date_of(dated_by)))
-        return cls(checkpoint(watched), sorted(seen.get["days"]))
+        # Observed dates would come back through the Julian calendar; text does not.
+        watched, seen = observed(rows, days=F.collect_set(date_of(dated_by)).cast("array<string>"))
+        return cls(checkpoint(watched), sorted(map(dt.date.fromisoformat, seen.get["days"])))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Batch:
         """Apply a step that moves no row to another day."""

@@ -34,4 +34,5 @@ def drain(writer: DataStreamWriter, checkpoint_location: str) -> None:
 
 
 def days_around(days: Iterable[dt.date], before: int = 0, after: int = 0) -> set[dt.date]:
-    return {day + dt.timedelta(shift) for day in days for shift in range(-before, after + 1)}
+    numbers = {day.toordinal() + shift for day in days for shift in range(-before, after + 1)}
+    return {dt.date.fromordinal(number) for number in numbers if 1 <= number <= dt.date.max.toordinal()}

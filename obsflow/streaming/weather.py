@@ -22,7 +22,6 @@ from obsflow.operators.enrich import with_finite_measures
 from obsflow.schemas import DAY_KEY, MEASURES, READING_KEY, SUMMARY_FIGURES, Layout
 from obsflow.sources.tables import AppendOnlyTable, Batch, FileTable, Table
 from obsflow.streaming.running import days_around, each_batch, upsert_changes
-from obsflow.workspace import checkpoint
 
 LIVE_SUMMARY = Layout(
     name="live_daily_summary",
@@ -142,35 +141,38 @@ def maintain_wind_episodes(fetched: DataFrame, episodes: FileTable, state_folder
 
     def update(rows: DataFrame) -> None:
         ledger.insert_new(_first_deliveries(rows, days_of(rows, "time")))
-        spans, days = _spans_to_rebuild(rows.where(is_strong_wind()), episodes.read())
-        if not days:
-            return
+        spans = _spans_to_rebuild(rows.where(is_strong_wind()), episodes.read())
 
-        def in_span(time: str) -> Column:
-            return (F.col("city") == F.col("span_city")) & F.col(time).between(F.col("first"), F.col("last"))
+        def in_spans(table: DataFrame, time: str, how: str) -> DataFrame:
+            same_day = (F.col("city") == F.col("span_city")) & (date_of(time) == F.col("span_date"))
+            return table.join(spans.rows, same_day & F.col(time).between(F.col("first"), F.col("last")), how)
 
-        rebuilt = wind_episodes(ledger.read(days).join(spans, in_span("time"), "left_semi"))
-        episodes.rewrite(days, lambda old: old.join(spans, in_span("start_time"), "left_anti").unionByName(rebuilt))
+        rebuilt = wind_episodes(in_spans(ledger.read(spans.days), "time", "left_semi"))
+        episodes.rewrite(spans.days, lambda old: in_spans(old, "start_time", "left_anti").unionByName(rebuilt))
 
     return each_batch(_keyed(fetched, ["wind_speed_10m"]), update)
 
 
-def _spans_to_rebuild(strong: DataFrame, episodes: DataFrame) -> tuple[DataFrame, list[dt.date]]:
-    """Per city, the time that its new readings and every episode within their reach cover."""
-    new = strong.groupBy("city").agg(F.min("time"), F.max("time")).toDF("span_city", "first", "last")
+def _spans_to_rebuild(strong: DataFrame, episodes: DataFrame) -> Batch:
+    """The time that a city-day's new readings cover, together with every episode in reach of that day.
+
+    A span has a row for each date that it lies on, so that it can be joined by date.
+    """
+
+    def dates(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(date_of(first), date_of(last)))
+
     pause = hours(EPISODE_PAUSE_HOURS)
-    in_reach = (
-        (F.col("city") == F.col("span_city"))
-        & (F.col("end_time") > F.col("first") - pause)
-        & (F.col("start_time") < F.col("last") + pause)
-    )
-    spans = checkpoint(
-        new.join(episodes, in_reach, "left")
-        .groupBy("span_city")
+    in_reach = episodes.withColumn("date", dates(F.col("start_time") - pause, F.col("end_time") + pause))
+    spans = (
+        strong.groupBy("city", date_of("time").alias("date"))
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"))
+        .join(in_reach, list(DAY_KEY), "left")
+        .groupBy(F.col("city").alias("span_city"), "date")
         .agg(F.min(F.least("first", "start_time")).alias("first"), F.max(F.greatest("last", "end_time")).alias("last"))
     )
-    covered = spans.select(F.explode(F.sequence(date_of("first"), date_of("last"))).alias("date"))
-    return spans, days_of(covered, "date")
+    distinct = spans.drop("date").distinct()
+    return Batch.of(distinct.withColumn("span_date", dates(F.col("first"), F.col("last"))), "span_date")
 
 
 def maintain_latest_conditions(fetched: DataFrame, conditions: Table) -> DataStreamWriter:

@@ -12,6 +12,9 @@ from obsflow.sources.snapshots import HEADER
 from tests.making import at, document, location, on, reading
 
 LONG_NAME = "ä" * 101
+PLACEHOLDER_TIMES = ("0001-01-01T23:00", "1582-10-04T12:00", "9999-12-29T12:00")
+# One of the ten days that the calendar reform skipped. Spark has them; JDBC does not.
+REFORM_DAY = "1582-10-10"
 
 # Latitude and longitude: clusters across longitude 180 and around the pole, with shared sites.
 SITES = {
@@ -98,6 +101,8 @@ def _stored(chance: random.Random) -> Iterator[dict]:
         yield reading(at("2026-10-01") + dt.timedelta(hours=hour), "Stuck", temperature_2m=10.004, precipitation=0.0)
     for hour in range(6):
         yield reading(at("2026-10-04T21:00") + dt.timedelta(hours=hour), "Sunday", temperature_2m=3.0)
+    for time in PLACEHOLDER_TIMES:
+        yield reading(time, "Old", temperature_2m=1.0)
     yield reading("2026-10-20T23:00", "Once", temperature_2m=1.005, wind_speed_10m=0.0)
 
 
@@ -116,6 +121,8 @@ def _fetched(chance: random.Random) -> Iterator[dict]:
             reading_id += 1
             yield from [{**row, **fetch, "reading_id": reading_id}] * chance.choice([1, 1, 1, 2])
     yield reading(None, None, reading_id=reading_id + 1, fetch_id=-1, fetched_at=at("2026-10-01"))
+    for number, time in enumerate([*PLACEHOLDER_TIMES, REFORM_DAY], reading_id + 2):
+        yield reading(time, "New", reading_id=number, fetch_id=-2, fetched_at=at("2026-10-25"), wind_speed_10m=50.0)
 
 
 def _summaries() -> list[dict]:

@@ -98,6 +98,12 @@ def test_setting_json_fields_keeps_all_others(spark, text):
     assert [key for key, _ in json.loads(tagged, object_pairs_hook=list)].count("city") == 1
 
 
+def test_setting_json_fields_survives_repeated_keys(spark):
+    text = '{"city": "Old", "units": {"a": 1, "a": 2}}'
+    (tagged,) = evaluate(spark, "string", [text], with_json_fields(F.col("x"), {"city": F.lit("New")}))
+    assert json.loads(tagged) == {"city": "New", "units": {"a": 2}}
+
+
 def test_reading_count(spark):
     expected = {document(): 4, document(time=[]): 0, document(without=["hourly"]): 0, document(time="[1]"): 0}
     assert_maps(spark, "string", reading_count(F.col("x")), expected)

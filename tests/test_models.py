@@ -104,6 +104,13 @@ def test_fewer_climates_than_clusters_and_constant_features(spark):
     assert sorted(rows_of(result.select("avg_temperature", "cluster"))) == [(0.0, 0)] * 4 + [(20.0, 1)] * 3
 
 
+def test_all_clusters_are_used_even_if_a_few_cities_dwarf_the_rest(spark):
+    others = {"relative_humidity_2m": 50.0, "precipitation": 0.0, "wind_speed_10m": 3.0}
+    means = [1e9, 1e7, 1e5, *map(float, range(20))]
+    rows = [reading("2026-06-01", f"City {mean}", temperature_2m=mean, **others) for mean in means]
+    assert {row.cluster for row in climates.climate_clusters(stored(spark, rows)).collect()} == set(range(5))
+
+
 def test_planted_regimes_and_their_persistence_are_recovered(spark):
     noise, rows, truth = np.random.default_rng(2), [], {}
     for city in "ABC":

@@ -12,6 +12,7 @@ from obsflow.schemas import HOURLY, RAW, SUMMARY
 from obsflow.sources.database import Database, DatabaseTable
 from obsflow.sources.files import publish
 from obsflow.sources.tables import Batch, ContinuedTable, FileTable
+from tests.awkward import REFORM_DAY
 from tests.comparing import assert_same_rows, rows_of
 from tests.making import at, frame, on, reading, stored
 
@@ -186,6 +187,13 @@ def test_rows_that_reach_the_database_twice_are_staged_again(spark, monkeypatch)
     assert_same_rows(table.read().select(rows.columns).collect(), rows.collect())
 
 
+@pytest.mark.xfail(strict=True, reason="JDBC has no dates from 5 to 14 October 1582 and moves them to the 15th")
+def test_a_day_that_the_calendar_reform_skipped_survives_in_a_database(spark):
+    table = DatabaseTable(spark, Database.embedded(spark, "reform"), SUMMARY)
+    table.append(summaries(spark, ("A", "N", REFORM_DAY, 1.0)))
+    assert content(table) == [("A", "N", REFORM_DAY, 1.0)]
+
+
 def test_a_database_is_named_by_settings(spark):
     assert Database.from_settings(spark) is None
     # These credentials are made up for the test.
