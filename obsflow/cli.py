@@ -21,13 +21,13 @@ from obsflow.plans.load import load_snapshot, summarise_days
 from obsflow.plans.reports import publish_reports
 from obsflow.plans.transform import transform
 from obsflow.queries.catalog import all_queries
-from obsflow.schemas import LOCATION_COLUMNS, REPLY_LOG_COLUMNS, ddl
+from obsflow.schemas import HOURLY, LOCATION_COLUMNS, RAW, REPLY_LOG_COLUMNS, RUN_LOG, ddl
 from obsflow.session import build_session
 from obsflow.sources.database import Database
 from obsflow.sources.landing import LandingFolder, read_loose_documents
 from obsflow.sources.service import HttpService, RecordedService, Service
 from obsflow.sources.snapshots import DIALECT, read_newest_lines
-from obsflow.sources.tables import GRAINS
+from obsflow.sources.tables import GRAINS, FileTable
 from obsflow.sources.warehouse import Folders, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -96,6 +96,13 @@ def _reports(spark: SparkSession, args: Arguments) -> None:
     publish_reports(with_service_names(_warehouse(spark, args).hourly.snapshot()), args.root.report())
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small Parquet files of the run log, and of the readings in the date's period."""
+    for layout in (RAW, HOURLY, RUN_LOG):
+        table = FileTable.inside(spark, args.root.tables, layout)
+        table.compact([args.date] if layout.dated_by else None)
+
+
 def _daily_run(spark: SparkSession, args: Arguments) -> None:
     """Run one date from the service to the analytics table."""
     parts = _locations(spark, args), _service(spark, args), _warehouse(spark, args)
@@ -152,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, deployment)
     command("analytics", _analytics, deployment)
     command("reports", _reports, deployment)
+    command("compact", _compact, deployment)
 
     queries = command("query", _query).add_subparsers(required=True, metavar="name")
     for name, query in all_queries().items():

@@ -51,7 +51,7 @@ def with_anomaly_flag(
 
 
 def with_temperature_rank(days: DataFrame, entity: Sequence[str] = ("city",)) -> DataFrame:
-    """Add each row's rank within its date, where 1 is hottest."""
+    """Add each row's rank within its date, where 1 is hottest. A date with very many cities is split up."""
     return with_dense_rank(days, ["date"], settled("avg_temperature"), entity, "temperature_rank")
 
 

@@ -170,14 +170,14 @@ class FileTable(Table):
     def replace(self, rows: DataFrame) -> int:
         return self._overwrite(self._periods(None), self._fitted(rows))
 
-    def rewrite(self, days: Collection[dt.date], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, days: Collection[dt.date] | None, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the periods in which ``days`` lie with what ``change`` makes of all their rows."""
         periods = self._periods(days)
         self._overwrite(periods, self._fitted(change(self._scan(periods))))
 
-    def compact(self, days: Collection[dt.date]) -> None:
-        """Merge the small files that many appends have left in the periods of ``days``."""
-        self.rewrite(days, lambda rows: rows)
+    def compact(self, days: Collection[dt.date] | None = None) -> None:
+        """Merge the small files that many appends have left: all, or those in the periods of ``days``."""
+        self.rewrite(days, lambda rows: rows if self.layout.dated_by else rows.hint("rebalance"))
 
     def upsert(self, batch: Batch, keep: Sequence[str] = ()) -> int:
         key = list(self.layout.key)

@@ -34,6 +34,18 @@ def test_the_jobs_one_by_one_equal_the_daily_run(spark, tmp_path, fetching):
     assert spark.read.parquet(f"{tmp_path}/steps/reports/scorecard").first().commonest_wind == "Light"
 
 
+def test_compacting_keeps_the_run_log_and_the_readings(spark, tmp_path, fetching):
+    deployment = ["--root", str(tmp_path), "--date", "2026-06-07"]
+    main(["daily-run", *deployment, *fetching])
+    warehouse = Warehouse.in_folder(spark, f"{tmp_path}/tables")
+    tables = warehouse.raw, warehouse.hourly, warehouse.log
+    before = [set(table.read().collect()) for table in tables]
+
+    main(["compact", *deployment])
+    assert [set(table.read().collect()) for table in tables] == before
+    assert [len(table.read().inputFiles()) for table in tables] == [1, 1, 1]
+
+
 def test_the_check_fails_on_a_new_deployment(spark, tmp_path):
     with pytest.raises(QualityGateFailed):
         main(["check", "--root", str(tmp_path)])

@@ -61,7 +61,8 @@ def test_the_sample_is_complete_even_and_independent_of_layout(spark, data):
     reshuffled = estimates.sample_per_city(readings.repartition(7))
     assert sorted(sample.select("id").collect()) == sorted(reshuffled.select("id").collect())
 
-    everything, drawn = readings.select("id", "city", "time").toPandas(), sample.toPandas().sort_values("time")
+    everything = readings.select("id", "city", "time").toArrow().to_pandas()
+    drawn = sample.toArrow().to_pandas().sort_values("time")
     sizes = everything.groupby("city").size()
     assert drawn.groupby("city")["id"].nunique().to_dict() == sizes.clip(upper=100).to_dict()
     assert (drawn.groupby("city").cumcount() + 1 == drawn["sample_no"]).all()
