@@ -15,11 +15,12 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cache
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.clock import date_of, on_days
@@ -31,6 +32,9 @@ from obsflow.workspace import materialize, observed, runs_in_one_process
 SETTINGS_PREFIX = "spark.obsflow.jdbc."
 STAGING_ATTEMPTS = 3
 
+# The first and last day that the Gregorian reform skipped. JDBC would turn any of them into 15 October.
+SKIPPED_DAYS = ("1582-10-05", "1582-10-14")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -101,6 +105,7 @@ class DatabaseTable(Table):
         self.database = database
 
     def create(self) -> None:
+        """The database itself then refuses a repeated key, and a null in a required column."""
         layout = self.layout
         if self.database.has_table(self.spark, layout.name):
             return
@@ -108,12 +113,13 @@ class DatabaseTable(Table):
         rules = [f'ALTER TABLE {layout.name} ALTER COLUMN "{name}" SET NOT NULL' for name in layout.required]
         if layout.dated_by:
             rules.append(f'CREATE INDEX {layout.name}_by_date ON {layout.name} ("{layout.dated_by}")')
-        self.database.transact(self.spark, *rules)
+        self.database.transact(self.spark, *rules, *self._unique_key())
 
     def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
         """Read over several connections, each taking a range of dates that the database filters."""
         if days is not None and not days:
             return no_rows(self.spark, self.layout.schema)
+        self._require_utc()
         ranges = self._date_ranges(days) if self.layout.dated_by else None
         rows = self.spark.read.jdbc(
             self.database.url, self.layout.name, predicates=ranges, properties=self.database.options()
@@ -137,42 +143,90 @@ class DatabaseTable(Table):
         layout = self.layout
         matches = [f't."{name}" = s."{name}"' for name in layout.key]
         # Some databases ignore trailing spaces when they compare text.
-        texts = [name for name in layout.key if layout.columns[name] == "string"]
-        matches += [f'LENGTH(t."{name}") = LENGTH(s."{name}")' for name in texts]
+        matches += [f'LENGTH(t."{name}") = LENGTH(s."{name}")' for name in self._key_texts()]
         updates = [f'"{name}" = s."{name}"' for name in layout.columns if name not in (*layout.key, *keep)]
         with self._staged(self._with_unique_keys(batch.rows)) as (staging, count):
+            columns, values = self._inserted()
             self.database.transact(
                 self.spark,
                 f"MERGE INTO {layout.name} t USING {staging} s ON {' AND '.join(matches)} "
                 f"WHEN MATCHED THEN UPDATE SET {', '.join(updates)} "
-                f"WHEN NOT MATCHED THEN INSERT ({self._column_list()}) VALUES ({self._column_list('s.')})",
+                f"WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})",
             )
         return count
 
-    def _column_list(self, prefix: str = "") -> str:
-        return ", ".join(f'{prefix}"{name}"' for name in self.layout.columns)
+    def _unique_key(self) -> list[str]:
+        table = self.layout.name
+        if not self._has_indexable_key():
+            return []
+        added = [
+            f"ALTER TABLE {table} ADD {part}"
+            for name, value in self._paddings().items()
+            for part in (f'COLUMN "{name}" INTEGER NOT NULL DEFAULT 0', f'CHECK ("{name}" = {value})')
+        ]
+        columns = ", ".join(f'"{name}"' for name in (*self.layout.key, *self._paddings()))
+        return [*added, f"CREATE UNIQUE INDEX {table}_key ON {table} ({columns})"]
+
+    def _key_texts(self) -> list[str]:
+        return [name for name in self.layout.key if self.layout.columns[name] == "string"]
+
+    def _has_indexable_key(self) -> bool:
+        """Text without a length limit is a large object to some databases, and cannot be indexed."""
+        return bool(self.layout.key) and set(self._key_texts()) <= self._bounded_texts().keys()
+
+    def _paddings(self, prefix: str = "") -> dict[str, str]:
+        """Derby ignores trailing spaces when it compares text, so there a column counts them as part of the key."""
+        if not (self.database.url.startswith("jdbc:derby:") and self._has_indexable_key()):
+            return {}
+        texts = {name: f'{prefix}"{name}"' for name in self._key_texts()}
+        return {f"{name}_padding": f"LENGTH({text}) - LENGTH(RTRIM({text}))" for name, text in texts.items()}
+
+    def _bounded_texts(self) -> dict[str, int]:
+        return {name: limit for name, limit in self.layout.max_lengths.items() if name in self.layout.required}
+
+    def _require_utc(self) -> None:
+        if "timestamp_ntz" in self.layout.columns.values() and (zones := _zones_other_than_utc(self.spark)):
+            raise RuntimeError(f"JDBC would shift times by the JVM zone {min(zones)}; pass -Duser.timezone=UTC")
+
+    def _refusing_skipped_days(self, rows: DataFrame) -> DataFrame:
+        def checked(name: str) -> Column:
+            message = F.concat(F.lit(f"{self.layout.name}: JDBC cannot carry the {name} "), F.col(name).cast("string"))
+            is_skipped = date_of(name).between(*(F.lit(day).cast("date") for day in SKIPPED_DAYS))
+            return F.when(is_skipped, F.raise_error(message)).otherwise(F.col(name))
+
+        dated = [name for name, kind in self.layout.columns.items() if kind in ("date", "timestamp_ntz")]
+        return rows.withColumns({name: checked(name) for name in dated})
+
+    def _inserted(self) -> tuple[str, str]:
+        """The table's columns, and their values from a staging table ``s``."""
+        values = {name: f's."{name}"' for name in self.layout.columns}
+        present = self.spark.read.jdbc(self.database.url, self.layout.name, properties=self.database.options()).columns
+        values |= {name: value for name, value in self._paddings("s.").items() if name in present}
+        return ", ".join(f'"{name}"' for name in values), ", ".join(values.values())
 
     def _copy_from(self, staging: str) -> str:
-        return f"INSERT INTO {self.layout.name} ({self._column_list()}) SELECT {self._column_list()} FROM {staging}"
+        columns, values = self._inserted()
+        return f"INSERT INTO {self.layout.name} ({columns}) SELECT {values} FROM {staging} s"
 
     def _query(self, sql: str) -> DataFrame:
         return self.spark.read.load(format="jdbc", url=self.database.url, query=sql, **self.database.options())
 
     def _create(self, name: str) -> None:
         writer = no_rows(self.spark, self.layout.schema).write
-        limits = {column: n for column, n in self.layout.max_lengths.items() if column in self.layout.required}
-        if limits:
-            writer.option("createTableColumnTypes", ", ".join(f"{c} VARCHAR({n})" for c, n in limits.items()))
+        if limits := self._bounded_texts():
+            # Limits count code points, and some databases count two for one beyond U+FFFF.
+            writer.option("createTableColumnTypes", ", ".join(f"{c} VARCHAR({2 * n})" for c, n in limits.items()))
         writer.jdbc(self.database.url, name, "ignore", self.database.options())
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
         """A new table that holds each of ``rows`` exactly once, and their number."""
         staging = f"{self.layout.name}_{uuid.uuid4().hex[:12]}"
+        self._require_utc()
         self.create()
         self._create(staging)
         try:
-            yield staging, self._fill(staging, self._fitted(rows))
+            yield staging, self._fill(staging, self._refusing_skipped_days(self._fitted(rows)))
         finally:
             self.database.transact(self.spark, f"DROP TABLE {staging}")
 
@@ -202,3 +256,13 @@ class DatabaseTable(Table):
             f'"{name}" >= {literal.format(start)} AND "{name}" < {literal.format(end)}'
             for start, end in pairwise(edges)
         ]
+
+
+@cache
+def _zones_other_than_utc(spark: SparkSession) -> set[str]:
+    """The default zones of this JVM and of those that run a task on every core."""
+    zone = F.java_method(F.lit("java.time.ZoneId"), F.lit("systemDefault"))
+    in_tasks = spark.range(spark.sparkContext.defaultParallelism).select(zone).distinct().collect()
+    zone_ids = spark._jvm.java.time.ZoneId
+    names = {zone_ids.systemDefault().toString(), *(name for (name,) in in_tasks)}
+    return {name for name in names if zone_ids.of(name).normalized().toString() != "Z"}

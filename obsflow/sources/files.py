@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +30,61 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, as PyArrow takes it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A path that nothing has used. Whatever the block writes there and does not rename is removed."""
+    path = f"{prefix}-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)
+
+
 def publish(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> int:
-    """Write a derived result in place of its earlier version and return its number of rows."""
-    _refuse_other_content(rows.sparkSession, path)
+    """Write a derived result in place of its earlier version and return its number of rows.
+
+    The result is written beside ``path`` and takes its place only when it is whole, so a failed job
+    leaves the earlier version as it was. A version that is replaced is kept in ``.versions`` there.
+    """
+    spark = rows.sparkSession
+    _refuse_other_content(spark, path)
+    file_system, location = locate(spark, path)
+    versions = f"{file_system.makeQualified(location).getParent().toString()}/.versions/{location.getName()}"
     counted, seen = observed(rows, rows_written=F.count("*"))
-    counted.write.format(file_format).mode("overwrite").options(**options).save(path)
+    with draft_folder(spark, versions) as draft:
+        counted.write.format(file_format).options(**options).save(draft)
+        replaces = file_system.exists(location)
+        if replaces:
+            rename(spark, path, f"{draft}-replaced")
+        try:
+            rename(spark, draft, path)
+        except BaseException:
+            if replaces:
+                rename(spark, f"{draft}-replaced", path)
+            raise
     return seen.get["rows_written"]
 
 
 def _refuse_other_content(spark: SparkSession, path: str) -> None:
-    """Spark's overwrite mode empties the whole folder, so a mistyped path must not get that far."""
+    """A mistyped path must not make someone else's files give way."""
     file_system, location = locate(spark, path)
     if file_system.exists(location):
         own = file_system.globStatus(locate(spark, f"{path}/{{part-*,.*.crc,_SUCCESS,_temporary}}")[1])

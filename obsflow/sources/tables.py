@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
+from copy import copy
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -25,6 +26,10 @@ from obsflow.workspace import checkpoint, observed, run_together
 
 # A period is named by the start of an ISO date: this many characters of it.
 GRAINS = {"year": 4, "month": 7, "day": 10}
+UNDATED = "undated"
+
+# An upsert cuts a longer period of more than this size into days, rather than rewrite it time and again.
+SPLIT_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -135,7 +140,8 @@ class FileTable(Table):
     """A folder with one ``period=...`` subfolder per month, or per ``grain`` if another is given.
 
     Choose ``grain="day"`` if a single day is large enough to fill files; a table that has been
-    written to keeps the grain that it has. A missing folder reads as an empty table.
+    written to keeps the grain that it has. A period that has grown beyond :data:`SPLIT_BYTES` is cut
+    into days by the next upsert. A missing folder reads as an empty table.
     """
 
     def __init__(
@@ -144,7 +150,8 @@ class FileTable(Table):
         super().__init__(spark, layout)
         self.path = path
         self.file_format = file_format
-        self._period_length = max(map(len, self._periods(None)), default=GRAINS[grain])
+        dated = [name.partition("=")[2] for name in files.entry_names(spark, path)]
+        self._period_length = min((len(name) for name in dated if name[:1].isdigit()), default=GRAINS[grain])
 
     @classmethod
     def inside(cls, spark: SparkSession, folder: str, layout: Layout, grain: str = "month") -> FileTable:
@@ -155,7 +162,7 @@ class FileTable(Table):
         files.make_folder(self.spark, self.path)
 
     def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
-        rows = self._scan(self._periods(days))
+        rows = self.scan(self.periods(days))
         return rows if days is None else rows.where(on_days(self.layout.dated_by, days))
 
     def append(self, rows: DataFrame) -> int:
@@ -163,26 +170,26 @@ class FileTable(Table):
 
     def start_from(self, rows: DataFrame) -> FileTable:
         """Fill the table with a copy of ``rows``, unless it has been written to before."""
-        if not self._periods(None):
+        if not self.periods(None):
             self.append(rows)
         return self
 
     def replace(self, rows: DataFrame) -> int:
-        return self._overwrite(self._periods(None), self._fitted(rows))
+        return self._overwrite(self.periods(None), self._fitted(rows))
 
     def rewrite(self, days: Collection[dt.date] | None, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the periods in which ``days`` lie with what ``change`` makes of all their rows."""
-        periods = self._periods(days)
-        self._overwrite(periods, self._fitted(change(self._scan(periods))))
-
-    def compact(self, days: Collection[dt.date] | None = None) -> None:
-        """Merge the small files that many appends have left: all, or those in the periods of ``days``."""
-        self.rewrite(days, lambda rows: rows if self.layout.dated_by else rows.hint("rebalance"))
+        periods = self.periods(days)
+        self._overwrite(periods, self._fitted(change(self.scan(periods))))
 
     def upsert(self, batch: Batch, keep: Sequence[str] = ()) -> int:
+        self._split_large_periods(batch.days)
+        return self._merge(batch.rows, self.periods(batch.days), keep)
+
+    def _merge(self, rows: DataFrame, periods: Collection[str], keep: Sequence[str]) -> int:
         key = list(self.layout.key)
-        new = self._with_unique_keys(self._fitted(batch.rows)).withColumn("is_new", F.lit(True))
-        old = self._scan(self._periods(batch.days)).withColumn("is_old", F.lit(True))
+        new = self._with_unique_keys(self._fitted(rows)).withColumn("is_new", F.lit(True))
+        old = self.scan(periods).withColumn("is_old", F.lit(True))
         choices = [
             f"IF(is_old, old.`{name}`, new.`{name}`) AS `{name}`"
             if name in keep
@@ -193,16 +200,39 @@ class FileTable(Table):
         merged = new.alias("new").join(old.alias("old"), key, "full").selectExpr(*key, *choices, "is_new")
         return self._write(merged, "overwrite", count=F.count("is_new"))["count"]
 
-    def _periods(self, days: Collection[dt.date] | None) -> set[str]:
+    def periods(self, days: Collection[dt.date] | None) -> set[str]:
         """The existing periods, or those of them in which ``days`` lie."""
-        names = files.entry_names(self.spark, self.path)
-        existing = {name.removeprefix("period=") for name in names if name.startswith("period=")}
-        return existing if days is None else existing & {day.isoformat()[: self._period_length] for day in days}
+        length, split = self._period_length, self._named(".split=")
+        existing = {
+            name
+            for name in self._named("period=")
+            if (len(name) > length and name != UNDATED) == (name[:length] in split)
+        }
+        if days is None:
+            return existing
+        return existing & {day.isoformat()[:end] for day in days for end in (length, None)}
+
+    def _named(self, prefix: str) -> set[str]:
+        return {
+            name.removeprefix(prefix) for name in files.entry_names(self.spark, self.path) if name.startswith(prefix)
+        }
+
+    def _split_large_periods(self, days: Collection[dt.date] | None) -> None:
+        """The days of a period count only once its ``.split=`` marker exists, so a stop in between does no harm."""
+        for period in self.periods(days):
+            is_long = period[0].isdigit() and len(period) < GRAINS["day"]
+            if is_long and files.size_of(self.spark, self._folder(period)) > SPLIT_BYTES:
+                by_day = copy(self)
+                by_day._period_length = GRAINS["day"]
+                left_over = {name for name in self._named("period=") if name.startswith(f"{period}-")}
+                by_day._overwrite(left_over, self.scan([period]))
+                files.make_folder(self.spark, f"{self.path}/.split={period}")
+                self._write_empty(period)
 
     def _folder(self, period: str) -> str:
         return f"{self.path}/period={period}"
 
-    def _scan(self, periods: Collection[str]) -> DataFrame:
+    def scan(self, periods: Collection[str]) -> DataFrame:
         """Naming the folders spares Spark from listing the rest of the history."""
         if not periods:
             return no_rows(self.spark, self.layout.schema)
@@ -213,12 +243,17 @@ class FileTable(Table):
         """Add ``period``, and gather the rows into well-sized files by the first column of the key.
 
         A load leaves a city's hours scattered over all its tasks. Stored like that, they could no
-        longer be combined in the map tasks of any later roll-up.
+        longer be combined in the map tasks of any later roll-up. Within a file the rows are in date
+        order, which lets a scan for a few days skip most of it.
         """
         if not self.layout.dated_by:
             return rows.withColumn("period", F.lit("all"))
-        period = F.substring(date_of(self.layout.dated_by).cast("string"), 1, self._period_length)
-        return rows.withColumn("period", period).hint("rebalance", "period", *self.layout.key[:1])
+        date = date_of(self.layout.dated_by)
+        period = F.substring(date.cast("string"), 1, self._period_length)
+        if split := self._named(".split="):
+            period = F.when(period.isin(split), date.cast("string")).otherwise(period)
+        dated = rows.withColumn("period", F.coalesce(period, F.lit(UNDATED)))
+        return dated.hint("rebalance", "period", *self.layout.key[:1]).sortWithinPartitions("period", date)
 
     def _write(self, rows: DataFrame, mode: str, **figures: Column) -> dict:
         """Append to or overwrite the periods that ``rows`` fall in, and return ``figures`` about them."""
@@ -235,7 +270,23 @@ class FileTable(Table):
         return written["count"]
 
     def _write_empty(self, period: str) -> None:
-        self._scan(()).write.save(self._folder(period), self.file_format, "overwrite")
+        self.scan(()).write.save(self._folder(period), self.file_format, "overwrite")
+
+
+class HashedTable(FileTable):
+    """An undated table whose subfolders go by a hash of the key. An upsert rewrites only those that it changes."""
+
+    PARTS = 64
+
+    def upsert(self, batch: Batch, keep: Sequence[str] = ()) -> int:
+        changed = {part for (part,) in batch.rows.select(self._part()).distinct().collect()}
+        return self._merge(batch.rows, self.periods(None) & changed, keep)
+
+    def _part(self) -> Column:
+        return F.format_string("h%02d", F.pmod(F.xxhash64(*self.layout.key), F.lit(self.PARTS)))
+
+    def _by_period(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("period", self._part()).hint("rebalance", "period")
 
 
 class ContinuedTable(AppendOnlyTable):

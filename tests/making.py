@@ -1,4 +1,4 @@
-"""Builders for small inputs. All places and values are made up for the tests."""
+"""Builders for small inputs. The places are made up, and the values are plain samples, not measurements."""
 
 from __future__ import annotations
 
@@ -96,3 +96,7 @@ def document(without: Iterable[str] = (), day: str = "2026-06-01", **changes: ob
     for name in without:
         del (hourly if name in hourly else top)[name]
     return json.dumps(top, indent=2)
+
+
+def crash(*_args: object, **_kwargs: object) -> None:
+    raise OSError("the job was stopped")

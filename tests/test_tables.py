@@ -8,13 +8,15 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from obsflow.operators.enrich import enrich
+from obsflow.plans import compaction
 from obsflow.schemas import HOURLY, RAW, SUMMARY
+from obsflow.sources import tables
 from obsflow.sources.database import Database, DatabaseTable
 from obsflow.sources.files import publish
 from obsflow.sources.tables import Batch, ContinuedTable, FileTable
 from tests.awkward import REFORM_DAY
 from tests.comparing import assert_same_rows, rows_of
-from tests.making import at, frame, on, reading, stored
+from tests.making import at, crash, frame, on, reading, stored
 
 
 @pytest.fixture(params=["folder", "database"])
@@ -147,16 +149,72 @@ def test_a_citys_readings_are_stored_together(spark, tmp_path, many_slices):
     assert table.read().select("city", F.input_file_name()).distinct().count() == 30
 
 
-def test_compacting_merges_files_and_keeps_every_row(spark, tmp_path):
-    table = FileTable(spark, str(tmp_path), SUMMARY)
+def test_an_upsert_cuts_a_large_month_into_days_and_then_leaves_the_other_days_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SPLIT_BYTES", 0)
+    rows = [("A", "N", day, 1.0) for day in ("2026-05-31", "2026-06-01", "2026-06-20")]
+    table = FileTable(spark, str(tmp_path), SUMMARY).start_from(summaries(spark, *rows))
+
+    def upsert(mean):
+        FileTable(spark, str(tmp_path), SUMMARY).upsert(
+            Batch.of(summaries(spark, ("A", "N", "2026-06-20", mean)), "date")
+        )
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(tables.files, "make_folder", crash)
+        upsert(2.0)
+    assert content(table) == rows
+
+    upsert(2.0)
+    before = set(table.read().inputFiles())
+    upsert(3.0)
+    assert [path.split("/")[-2] for path in before - set(table.read().inputFiles())] == ["period=2026-06-20"]
+    assert content(table) == [*rows[:2], ("A", "N", "2026-06-20", 3.0)]
+    assert table.periods(None) == {"2026-05", "2026-06-01", "2026-06-20"}
+
+
+def fragmented(spark, folder):
+    table = FileTable(spark, str(folder), SUMMARY)
+    table.append(summaries(spark, ("A", "N", "2026-05-01", None)))
     for city in "ABC":
         table.append(summaries(spark, (city, "N", "2026-06-01", 1.0)))
+    return table
+
+
+def test_compacting_merges_files_and_keeps_every_row(spark, tmp_path):
+    table = fragmented(spark, tmp_path)
+    before, may = table.read().collect(), table.read([on("2026-05-01")]).inputFiles()
+    result = compaction.compact(table)
+    assert (result.before["2026-06"][:2], result.after["2026-06"][:2]) == ((3, 3), (3, 1))
+    assert len(table.read().inputFiles()) == len(list(tmp_path.glob("**/*.parquet"))) == 2
+    assert table.read([on("2026-05-01")]).inputFiles() == may
+    assert_same_rows(table.read().collect(), before)
+
+
+def test_a_compaction_that_dies_in_its_swap_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    table, save = fragmented(spark, tmp_path / "table"), DataFrameWriter.save
     before = table.read().collect()
-    table.compact([on("2026-06-15")])
-    assert len(table.read().inputFiles()) == 1
+
+    def die_halfway(writer, path, *args, **kwargs):
+        if path == table.path:
+            (tmp_path / "table" / "period=2026-06").rename(tmp_path / "gone")
+            crash()
+        save(writer, path, *args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(DataFrameWriter, "save", die_halfway)
+        compaction.compact(table)
+    assert compaction.compact(table).after["2026-06"].files == 1
     assert_same_rows(table.read().collect(), before)
 
 
+def test_a_failed_publish_leaves_the_earlier_result(spark, tmp_path):
+    publish(spark.range(3), f"{tmp_path}/result")
+    with pytest.raises(Exception, match="broken input"):
+        publish(spark.range(5).where(F.raise_error("broken input").isNull()), f"{tmp_path}/result")
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 3
+    assert not list(tmp_path.glob(".versions/*/*.parquet"))
+
+
 def test_publishing_replaces_an_earlier_result_but_nothing_else(spark, tmp_path):
     assert [publish(spark.range(count), str(tmp_path)) for count in (3, 2)] == [3, 2]
     (tmp_path / "notes.txt").write_text("keep me")
@@ -187,11 +245,35 @@ def test_rows_that_reach_the_database_twice_are_staged_again(spark, monkeypatch)
     assert_same_rows(table.read().select(rows.columns).collect(), rows.collect())
 
 
-@pytest.mark.xfail(strict=True, reason="JDBC has no dates from 5 to 14 October 1582 and moves them to the 15th")
-def test_a_day_that_the_calendar_reform_skipped_survives_in_a_database(spark):
+def test_a_day_that_jdbc_would_move_is_refused(spark):
     table = DatabaseTable(spark, Database.embedded(spark, "reform"), SUMMARY)
-    table.append(summaries(spark, ("A", "N", REFORM_DAY, 1.0)))
-    assert content(table) == [("A", "N", REFORM_DAY, 1.0)]
+    around = [("A", "N", "1582-10-04", 1.0), ("A", "N", "1582-10-15", 1.0)]
+    table.append(summaries(spark, *around))
+    with pytest.raises(Exception, match=f"cannot carry the date {REFORM_DAY}"):
+        table.replace(summaries(spark, ("A", "N", REFORM_DAY, 1.0)))
+    assert content(table) == around
+
+
+def test_the_database_refuses_a_repeated_key_but_not_a_padded_or_a_wide_name(spark):
+    table = DatabaseTable(spark, Database.embedded(spark, "keys"), SUMMARY)
+    rows = [(city, "N", "2026-06-01", 1.0) for city in ("A", "A ", "a", "𝔸" * 100)]
+    table.append(summaries(spark, *rows))
+    with pytest.raises(Exception, match="duplicate key"):
+        table.append(summaries(spark, ("B", "N", "2026-06-01", 2.0), ("A ", "S", "2026-06-01", 2.0)))
+    with pytest.raises(Exception, match="NULL"):
+        table.append(summaries(spark, ("B", "N", "2026-06-01", 2.0)).withColumn("date", F.lit(None)))
+    assert content(table) == rows
+
+
+def test_times_are_not_passed_through_a_jvm_outside_utc(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+    try:
+        with pytest.raises(RuntimeError, match="Asia/Tokyo"):
+            DatabaseTable(spark.newSession(), Database.embedded(spark, "zones"), RAW).append(stored(spark, []))
+    finally:
+        zones.setDefault(usual)
 
 
 def test_a_database_is_named_by_settings(spark):
