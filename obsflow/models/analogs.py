@@ -135,9 +135,10 @@ def _in_periods(pool: DataFrame, targets: DataFrame, ends: list[dt.date]) -> Dat
 
 
 def _in_cells(rows: DataFrame, days: int, search: Search) -> DataFrame:
-    """Split the cells, level by level, until they hold about ``days_per_cell`` days."""
+    """Split the cells, in one level or more, until they hold about ``days_per_cell`` days."""
+    days = max(days, search.days_per_cell)
     cells = days / search.days_per_cell
-    levels = math.ceil(math.log(cells, search.max_leaders)) if cells > search.probes else 0
+    levels = max(1, math.ceil(math.log(cells, search.max_leaders)))
 
     def follow(members: pa.Table, leaders: pa.Table) -> pa.Table:
         return _follow_leaders(members.drop_columns("salt"), leaders, search.probes)

@@ -1,15 +1,19 @@
-"""Weather regimes: one hidden Markov model over the hourly sequences of all cities.
+"""Weather regimes: one hidden Markov model over the whole hourly sequences of all cities.
 
-The model is fitted by expectation-maximisation. Sequences are cut into city-weeks, so they are
-bounded and spread evenly however long one city's history is. In each iteration the tasks reduce
-their weeks to a few dozen expected counts, and Spark adds those up.
+The model is fitted by expectation-maximisation. Readings are first reduced to one row per hour, so
+the calendar bounds a city's sequence however often the city was fetched. A task works through its
+sequences in pieces of a week, all pieces side by side. Each piece is reduced to a transfer matrix, and
+a city's matrices are chained, so every hour is judged by all hours before and after it and the cuts
+change nothing. In each iteration the tasks send Spark a few dozen expected counts to add up.
 """
 
 from __future__ import annotations
 
+import logging
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,45 +21,57 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsflow.analysis.plausibility import LIMITS
 from obsflow.functions.clock import hour_number, hour_start
-from obsflow.functions.numbers import clamp, finite
 from obsflow.sources.literals import local_rows
 from obsflow.workspace import checkpoint
 
 # Tasks carry this module's code, so the executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The measures that mark a regime, each with a typical value and a typical step towards bad weather.
-# Temperature is left out: it would sort the hours by climate and season instead.
+logger = logging.getLogger(__name__)
+
+# The measures that mark a regime, each with its *sign*: a one-to-one scale on which 0 is ordinary and 1 a
+# clear step towards bad weather. Temperature is left out: it would sort the hours by climate and season.
 SIGNS = {
-    "cloud_cover": (50.0, 30.0),
-    "precipitation": (0.0, 0.5),
-    "relative_humidity_2m": (70.0, 15.0),
-    "wind_speed_10m": (14.0, 10.0),
-    "pressure_msl": (1013.0, -8.0),
+    "cloud_cover": lambda percent: (percent - 50) / 30,
+    "precipitation": lambda mm: np.log1p(3 * mm),
+    "relative_humidity_2m": lambda percent: (percent - 70) / 15,
+    "wind_speed_10m": lambda kmh: (kmh - 14) / 10,
+    "pressure_msl": lambda hpa: (1013 - hpa) / 8,
 }
-WEEK_HOURS = 168
 
-# No regime may be narrower than this, in typical steps squared; dry hours would be infinitely so.
+_PIECE_HOURS = 168
+_PIECES_AT_A_TIME = 1000
+# No regime may be narrower than this, in steps squared; dry hours would be infinitely so.
 _LEAST_VARIANCE = 0.05
 
 
 @dataclass(frozen=True)
 class Regimes:
-    """Per regime: its share at the start of a week, its hourly transitions, and a Gaussian per sign."""
+    """Per regime: its hourly transitions, a Gaussian per sign, and the plain mean of each measure."""
 
-    shares: np.ndarray
     transitions: np.ndarray
     means: np.ndarray
     variances: np.ndarray
+    typical: np.ndarray
+    converged: bool = False
+
+    @property
+    def shares(self) -> np.ndarray:
+        """How the regimes share the hours in the long run, which is also how a sequence begins."""
+        count = len(self.transitions)
+        return np.linalg.solve((np.eye(count) - self.transitions + 1).T, np.ones(count))
 
 
 def describe(spark: SparkSession, model: Regimes) -> DataFrame:
-    """Each regime's typical measures and the hours that it tends to last."""
-    centres, steps = np.array(list(SIGNS.values())).T
-    table = np.column_stack([centres + steps * model.means, 1 / (1 - np.diag(model.transitions))])
-    schema = ", ".join(["regime int", *[f"{name} double" for name in (*SIGNS, "typical_hours")]])
-    return local_rows(spark, [(regime, *row) for regime, row in enumerate(table.tolist())], schema)
+    """Each regime's mean measures, the hours that it tends to last, and whether the fit has ``converged``."""
+    table = np.column_stack([model.typical, 1 / (1 - np.diag(model.transitions))])
+    rows = [
+        (regime, *row, model.converged) for regime, row in enumerate(np.where(np.isnan(table), None, table).tolist())
+    ]
+    measures = ", ".join(f"{name} double" for name in (*SIGNS, "typical_hours"))
+    return local_rows(spark, rows, f"regime int, {measures}, converged boolean")
 
 
 def successions(spark: SparkSession, model: Regimes) -> DataFrame:
@@ -64,72 +80,73 @@ def successions(spark: SparkSession, model: Regimes) -> DataFrame:
     return local_rows(spark, rows, "regime int, next_regime int, probability double")
 
 
-def city_weeks(readings: DataFrame) -> DataFrame:
-    """Each city's weeks, with the signs of every hour that has a reading."""
-    signs = [
-        clamp((F.avg(finite(measure)) - centre) / step, -4.0, 4.0).cast("float").alias(measure)
-        for measure, (centre, step) in SIGNS.items()
-    ]
-    hours = readings.groupBy("city", hour_number("time").alias("hour")).agg(*signs)
-    week = F.floor(F.col("hour") / WEEK_HOURS).alias("week")
-    return checkpoint(hours.groupBy("city", week).agg(F.collect_list(F.struct("hour", *SIGNS)).alias("hours")))
+def city_sequences(readings: DataFrame) -> DataFrame:
+    """Each city's hours in order, with their mean measures. Only physically impossible values count as missing."""
+    measures = [F.avg(F.when(F.col(name).between(*LIMITS[name]), F.col(name))).alias(name) for name in SIGNS]
+    hours = readings.groupBy("city", hour_number("time").alias("hour")).agg(*measures)
+    return checkpoint(hours.groupBy("city").agg(F.sort_array(F.collect_list(F.struct("hour", *SIGNS))).alias("hours")))
 
 
-def learn_regimes(weeks: DataFrame, count: int = 4, max_iterations: int = 20, tolerance: float = 0.005) -> Regimes:
-    """Fit ``count`` regimes, starting from evenly spaced ones between fair weather and foul.
+def learn_regimes(sequences: DataFrame, count: int = 4, max_iterations: int = 50, tolerance: float = 0.005) -> Regimes:
+    """Fit ``count`` regimes, starting from evenly spaced ones between the data's fair weather and foul.
 
-    Fitting stops once the log-likelihood per hour gains less than ``tolerance``.
+    The fit has converged once the log-likelihood per hour gains less than ``tolerance``. If
+    ``max_iterations`` end it earlier, the model says so and a warning is logged.
     """
+    flat = np.zeros((1, len(SIGNS)))
+    totals = _expected_counts(sequences, Regimes(np.ones((1, 1)), flat, flat + 1, flat))
+    overall = _refitted(totals, 1) if totals else Regimes(np.ones((1, 1)), flat, flat + 1, flat + np.nan)
     model = Regimes(
-        shares=np.full(count, 1 / count),
         transitions=0.9 * np.eye(count) + 0.1 / count,
-        means=np.linspace(-1.0, 1.5, count)[:, None].repeat(len(SIGNS), axis=1),
-        variances=np.ones((count, len(SIGNS))),
+        means=overall.means + np.linspace(-1.0, 1.5, count)[:, None] * np.sqrt(overall.variances),
+        variances=overall.variances.repeat(count, axis=0),
+        typical=overall.typical.repeat(count, axis=0),
     )
+    if not totals:
+        return model
     best = -np.inf
     for _ in range(max_iterations):
-        totals = _expected_counts(weeks, model)
-        if not totals:
-            break
+        totals = _expected_counts(sequences, model)
         model, fit = _refitted(totals, count), totals["log_likelihood"][0] / totals["hours"][0]
         if fit - best < tolerance:
-            break
+            return replace(model, converged=True)
         best = fit
+    logger.warning("the regimes had not converged after %d iterations", max_iterations)
     return model
 
 
-def label_hours(weeks: DataFrame, model: Regimes) -> DataFrame:
-    """Each hour's likeliest ``regime`` given its whole week, and the probability of that label."""
+def label_hours(sequences: DataFrame, model: Regimes) -> DataFrame:
+    """Each hour's likeliest ``regime`` given its city's whole sequence, and the probability of that label."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_slices(batches):
-            signs, week, hour = _unpack(batch)
-            beliefs = _forward_backward(signs, model)[0][hour % WEEK_HOURS, week]
-            columns = [batch["city"].take(week), hour, beliefs.argmax(axis=1).astype("int32"), beliefs.max(axis=1)]
+            city, hour, measures = _unpack(batch)
+            beliefs = _forward_backward(city, hour, _signs(measures), model)[0]
+            columns = [batch["city"].take(city), hour, beliefs.argmax(axis=1).astype("int32"), beliefs.max(axis=1)]
             yield pa.record_batch(columns, names=["city", "hour", "regime", "probability"])
 
-    labelled = weeks.mapInArrow(label, "city string, hour int, regime int, probability double")
+    labelled = sequences.mapInArrow(label, "city string, hour int, regime int, probability double")
     return labelled.select("city", hour_start("hour").alias("time"), "regime", "probability")
 
 
-def _expected_counts(weeks: DataFrame, model: Regimes) -> dict[str, np.ndarray]:
+def _expected_counts(sequences: DataFrame, model: Regimes) -> dict[str, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_slices(batches):
-            signs, week, _ = _unpack(batch)
-            beliefs, moves, log_likelihood = _forward_backward(signs, model)
-            weights, values = beliefs.reshape(-1, len(model.shares)).T, signs.reshape(-1, len(SIGNS))
+            city, hour, measures = _unpack(batch)
+            signs = _signs(measures)
+            beliefs, moves, log_likelihood = _forward_backward(city, hour, signs, model)
             counts = {
-                "starts": beliefs[0].sum(axis=0),
                 "moves": moves,
-                "seen": weights @ ~np.isnan(values),
-                "sums": weights @ np.nan_to_num(values),
-                "squares": weights @ np.nan_to_num(values) ** 2,
+                "seen": beliefs.T @ ~np.isnan(signs),
+                "sums": beliefs.T @ np.nan_to_num(signs),
+                "squares": beliefs.T @ np.nan_to_num(signs) ** 2,
+                "measures": beliefs.T @ np.nan_to_num(measures),
                 "log_likelihood": log_likelihood,
-                "hours": float(len(week)),
+                "hours": float(len(hour)),
             }
             yield pa.record_batch([list(counts), [np.ravel(value) for value in counts.values()]], ["name", "values"])
 
-    parts = weeks.select("hours").mapInArrow(count, "name string, values array<double>")
+    parts = sequences.select("hours").mapInArrow(count, "name string, values array<double>")
     summed = parts.select("name", F.posexplode("values")).groupBy("name", "pos").sum("col")
     totals = {}
     for name, _, value in sorted(summed.collect()):
@@ -139,46 +156,89 @@ def _expected_counts(weeks: DataFrame, model: Regimes) -> dict[str, np.ndarray]:
 
 def _refitted(totals: dict[str, np.ndarray], count: int) -> Regimes:
     """A small prior count keeps every regime and transition possible."""
-    starts, moves = totals["starts"] + 0.1, totals["moves"].reshape(count, count) + 0.1
-    seen = totals["seen"].reshape(count, -1) + 0.1
-    means = totals["sums"].reshape(count, -1) / seen
-    variances = np.maximum(totals["squares"].reshape(count, -1) / seen - means**2, _LEAST_VARIANCE)
-    return Regimes(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), means, variances)
+    names = "moves", "seen", "sums", "squares", "measures"
+    moves, seen, sums, squares, measures = (totals[name].reshape(count, -1) for name in names)
+    weight = np.maximum(seen, 1e-9)
+    variances = np.maximum(squares / weight - (sums / weight) ** 2, _LEAST_VARIANCE)
+    return Regimes(_normalised(moves + 0.1), sums / weight, variances, np.where(seen > 1e-9, measures / weight, np.nan))
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch], weeks: int = 1000) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, weeks) for batch in batches for start in range(0, batch.num_rows, weeks))
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole cities, with about as many pieces as are worked through at a time."""
+    for batch in filter(len, batches):
+        city, hour, _ = _unpack(batch)
+        first_pieces = _pieces(city, hour)[np.flatnonzero(np.diff(city, prepend=-1))]
+        cuts = np.flatnonzero(np.diff(first_pieces // _PIECES_AT_A_TIME)) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
 
 
 def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The signs by hour, week and sign, NaN where absent; and each listed hour's week and number."""
+    """For each listed hour: the row of its city, its number, and its measures, NaN where absent."""
     hours = batch["hours"].flatten()
-    week = np.repeat(np.arange(batch.num_rows), batch["hours"].value_lengths().to_numpy())
-    hour = hours.field("hour").to_numpy()
-    signs = np.full((WEEK_HOURS, batch.num_rows, len(SIGNS)), np.nan)
-    columns = [hours.field(name).to_numpy(zero_copy_only=False) for name in SIGNS]
-    signs[hour % WEEK_HOURS, week] = np.column_stack(columns)
-    return signs, week, hour
+    city = np.repeat(np.arange(len(batch)), batch["hours"].value_lengths().to_numpy())
+    measures = np.column_stack([hours.field(name).to_numpy(zero_copy_only=False) for name in SIGNS])
+    return city, hours.field("hour").to_numpy(), measures
+
+
+def _signs(measures: np.ndarray) -> np.ndarray:
+    return np.column_stack([sign(values) for sign, values in zip(SIGNS.values(), measures.T)])
+
+
+def _pieces(city: np.ndarray, hour: np.ndarray) -> np.ndarray:
+    """Each hour's piece, numbered from 0."""
+    return np.cumsum((np.diff(city, prepend=-1) != 0) | (np.diff(hour // _PIECE_HOURS, prepend=0) != 0)) - 1
+
+
+def _normalised(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def _forward_backward(signs: np.ndarray, model: Regimes) -> tuple[np.ndarray, np.ndarray, float]:
-    """Regime probabilities by hour and week, the expected transitions, and the log-likelihood."""
+def _forward_backward(
+    city: np.ndarray, hour: np.ndarray, signs: np.ndarray, model: Regimes
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The regime probabilities of the listed hours, the expected moves into them, and the log-likelihood."""
     present, values = ~np.isnan(signs), np.nan_to_num(signs)
     constants = model.means**2 / model.variances + np.log(2 * np.pi * model.variances)
     log_fits = values @ (model.means / model.variances).T
     log_fits -= (values**2 @ (1 / model.variances).T + present @ constants.T) / 2
-    peaks = log_fits.max(axis=2, keepdims=True)
-    fits = np.exp(log_fits - peaks)
-
-    forward, scales = np.empty_like(fits), np.empty_like(peaks)
-    for hour in range(WEEK_HOURS):
-        joint = fits[hour] * (forward[hour - 1] @ model.transitions if hour else model.shares)
-        scales[hour] = joint.sum(axis=1, keepdims=True)
-        forward[hour] = joint / scales[hour]
-
-    backward, moves = np.ones_like(fits), np.zeros_like(model.transitions)
-    for hour in range(WEEK_HOURS - 1, 0, -1):
-        ahead = fits[hour] * backward[hour] / scales[hour]
-        backward[hour - 1] = ahead @ model.transitions.T
-        moves += forward[hour - 1].T @ ahead
-    return forward * backward, moves * model.transitions, float((np.log(scales) + peaks).sum())
+    peaks = log_fits.max(axis=1, keepdims=True)
+
+    step, piece = hour % _PIECE_HOURS, _pieces(city, hour)
+    fits = np.ones((_PIECE_HOURS, piece[-1] + 1, len(model.transitions)))
+    fits[step, piece] = np.exp(log_fits - peaks)
+    first_hours = np.flatnonzero(np.diff(piece, prepend=-1))
+
+    # Index n stands for the moment before the piece's hour n, and the last index for the one after its end.
+    forward, backward = np.empty((2, _PIECE_HOURS + 1, *fits.shape[1:]))
+    forward[0], backward[-1] = _chained(city[first_hours], hour[first_hours] // _PIECE_HOURS, fits, model)
+    for ahead, back in zip(range(_PIECE_HOURS), reversed(range(_PIECE_HOURS))):
+        forward[ahead + 1] = _normalised(forward[ahead] @ model.transitions * fits[ahead])
+        backward[back] = _normalised(fits[back] * backward[back + 1] @ model.transitions.T)
+
+    before, fit, after = forward[step, piece], fits[step, piece], backward[step + 1, piece]
+    joint = before @ model.transitions * fit
+    total = (joint * after).sum(axis=1, keepdims=True)
+    moves = before.T @ (fit * after / total) * model.transitions
+    return joint * after / total, moves, float(np.log(joint.sum(axis=1)).sum() + peaks.sum())
+
+
+def _chained(city: np.ndarray, week: np.ndarray, fits: np.ndarray, model: Regimes) -> tuple[np.ndarray, np.ndarray]:
+    """For each piece, what all earlier hours say of the regime before it, and all later ones of that at its end."""
+    count = len(model.transitions)
+    transfers = np.tile(np.eye(count), (len(city), 1, 1))
+    for fit in fits:
+        transfers = (transfers.reshape(-1, count) @ model.transitions).reshape(transfers.shape) * fit[:, None]
+        transfers /= transfers.sum(axis=(1, 2), keepdims=True)
+
+    # A bridge leads over the weeks without readings between a piece and the one before it.
+    rank = np.arange(len(city)) - np.searchsorted(city, city)
+    gaps, which = np.unique(np.where(rank > 0, np.diff(week, prepend=0) - 1, 0), return_inverse=True)
+    bridges = np.stack([np.linalg.matrix_power(model.transitions, int(gap) * _PIECE_HOURS) for gap in gaps])[which]
+
+    before, after = np.tile(model.shares, (len(city), 1)), np.ones((len(city), count))
+    by_rank = [np.flatnonzero(rank == number) for number in range(1, rank.max() + 1)]
+    for at in by_rank:
+        before[at] = _normalised(np.einsum("pi,pij->pj", before[at - 1], transfers[at - 1] @ bridges[at]))
+    for at in reversed(by_rank):
+        after[at - 1] = _normalised(np.einsum("pij,pj->pi", bridges[at] @ transfers[at], after[at]))
+    return before, after

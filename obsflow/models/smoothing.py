@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from obsflow.operators.daily import daily_means
 
@@ -13,25 +13,24 @@ from obsflow.operators.daily import daily_means
 def smoothed_temperature(readings: DataFrame, level_weight: float = 0.25, trend_weight: float = 0.1) -> DataFrame:
     """Each daily mean with its smoothed ``level`` and the ``forecast`` made one step before.
 
-    No window function can feed its own result back in. So Spark sorts the daily means by city and
-    date, and each task streams through its share holding only the current level and trend.
+    No window function can feed its own result back in. So each city's daily means become one sorted
+    array, and a task takes all the cities of a batch through their n-th day together.
     """
 
-    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_city, level, trend = None, 0.0, 0.0
-        for batch in batches:
-            forecasts, levels = [], []
-            for city, mean in zip(batch["city"].to_pylist(), batch["avg_temperature"].to_pylist()):
-                if city == current_city:
-                    forecast = level + trend
-                    previous, level = level, level_weight * mean + (1 - level_weight) * forecast
-                    trend = trend_weight * (level - previous) + (1 - trend_weight) * trend
-                else:
-                    current_city, forecast, level, trend = city, None, mean, 0.0
-                forecasts.append(forecast)
-                levels.append(level)
-            batch = batch.append_column("forecast", pa.array(forecasts, pa.float64()))
-            yield batch.append_column("level", pa.array(levels, pa.float64()))
-
-    means = daily_means(readings).repartition("city").sortWithinPartitions("city", "date")
-    return means.mapInArrow(smooth, f"{means.schema.toDDL()}, forecast double, level double")
+    @F.arrow_udf("array<struct<forecast: double, level: double>>")
+    def smooth(series: pa.Array) -> pa.Array:
+        means, lengths = series.flatten().to_numpy(), series.value_lengths().to_numpy()
+        ends = np.cumsum(lengths)
+        forecasts, levels, trends = np.zeros_like(means), means.copy(), np.zeros_like(means)
+        is_first = np.ones(len(means), bool)
+        for step in range(1, lengths.max(initial=0)):
+            at = (ends - lengths)[lengths > step] + step
+            forecasts[at], is_first[at] = levels[at - 1] + trends[at - 1], False
+            levels[at] = level_weight * means[at] + (1 - level_weight) * forecasts[at]
+            trends[at] = trend_weight * (levels[at] - levels[at - 1]) + (1 - trend_weight) * trends[at - 1]
+        days = pa.StructArray.from_arrays([pa.array(forecasts, mask=is_first), levels], ["forecast", "level"])
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), days)
+
+    days = F.sort_array(F.collect_list(F.struct("date", "avg_temperature"))).alias("days")
+    cities = daily_means(readings).groupBy("city").agg(days).withColumn("smoothed", smooth("days.avg_temperature"))
+    return cities.select("city", F.inline(F.arrays_zip("days", "smoothed"))).select("city", "days.*", "smoothed.*")

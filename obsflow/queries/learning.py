@@ -42,8 +42,8 @@ def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_regimes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label every hour with its weather regime; the regimes and their successions are written out."""
     folders = output_folders(spark, output_dir)
-    weeks = regimes.city_weeks(stored_readings(spark, data_dir))
-    model = regimes.learn_regimes(weeks)
+    sequences = regimes.city_sequences(stored_readings(spark, data_dir))
+    model = regimes.learn_regimes(sequences)
     publish(regimes.describe(spark, model).coalesce(1), folders.report("regimes"))
     publish(regimes.successions(spark, model).coalesce(1), folders.report("regime_successions"))
-    return regimes.label_hours(weeks, model)
+    return regimes.label_hours(sequences, model)

@@ -93,13 +93,19 @@ def assert_good_analogs(readings, found):
 @pytest.mark.parametrize(
     "search",
     [Search(), Search(days_per_cell=40, rows_per_task=500), Search(days_per_cell=30, max_leaders=12)],
-    ids=["one cell", "one level", "two levels"],
+    ids=["default", "one level", "two levels"],
 )
 def test_analogs_are_close_to_the_true_nearest_days(spark, sample_data, search):
     readings = read_table(spark, sample_data, "stored_readings")
     assert_good_analogs(readings, analog_days(readings, search=search).collect())
 
 
+def test_the_default_search_stays_close_where_it_visits_only_some_cells(spark, sample_data):
+    readings = read_table(spark, sample_data.replace("sf0.01", "sf0.1"), "stored_readings")
+    assert day_profiles(readings).count() > 5 * Search().probes * Search().days_per_cell
+    assert_good_analogs(readings, analog_days(readings).collect())
+
+
 def test_analogs_among_equal_days_and_for_cities_with_few_earlier_ones(spark):
     def day(city, number, level, hours=range(24)):
         start = at("2026-01-01") + dt.timedelta(number)

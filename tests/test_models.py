@@ -122,18 +122,49 @@ def test_planted_regimes_and_their_persistence_are_recovered(spark):
             cloud, wind = noise.normal(30 + 45 * is_foul, 20), noise.normal(10 + 12 * is_foul, 6)
             signs = {"cloud_cover": cloud, "wind_speed_10m": wind}
             rows.append(reading(time, city, **({} if hour % 10 == 0 else signs)))
-    weeks = regimes.city_weeks(stored(spark, rows))
-    model = regimes.learn_regimes(weeks, count=2)
+    sequences = regimes.city_sequences(stored(spark, rows))
+    model = regimes.learn_regimes(sequences, count=2)
 
-    labels = {(row.city, row.time): row.regime for row in regimes.label_hours(weeks, model).collect()}
+    labels = {(row.city, row.time): row.regime for row in regimes.label_hours(sequences, model).collect()}
     assert np.mean([labels[key] == regime for key, regime in truth.items()]) > 0.95
     assert np.diag(model.transitions) == pytest.approx([0.95, 0.95], abs=0.02)
-    assert [row.cloud_cover for row in regimes.describe(spark, model).collect()] == pytest.approx([30, 75], abs=3)
+    possible = [
+        (truth[row["city"], row["time"]], row["cloud_cover"]) for row in rows if 0 <= row.get("cloud_cover", -1) <= 100
+    ]
+    planted = [np.mean([cloud for regime, cloud in possible if regime == number]) for number in (0, 1)]
+    assert [row.cloud_cover for row in regimes.describe(spark, model).collect()] == pytest.approx(planted, abs=1)
+
+
+def test_steady_and_torrential_rain_are_told_apart_and_described_truly(spark):
+    noise = np.random.default_rng(3)
+    amounts = [noise.uniform(0.8, 1.2) * (20 if hour // 30 % 2 else 3) for hour in range(1200)]
+    rows = [reading(at("2026-01-01") + dt.timedelta(hours=hour), precipitation=mm) for hour, mm in enumerate(amounts)]
+    sequences = regimes.city_sequences(stored(spark, [*rows, reading("2025-12-31", precipitation=9999.0)]))
+    described = regimes.describe(spark, regimes.learn_regimes(sequences, count=2)).collect()
+    assert [row.precipitation for row in described] == pytest.approx([3, 20], rel=0.02)
+    assert all(row.converged and row.cloud_cover is None for row in described)
+    assert not regimes.learn_regimes(sequences, count=2, max_iterations=1).converged
+
+
+def test_regimes_do_not_depend_on_where_the_weeks_begin(spark):
+    noise = np.random.default_rng(4)
+    hours = [(city, hour) for city in "AB" for hour in range(900) if not 300 < hour < 690 and noise.random() < 0.8]
+    clouds = noise.uniform(0, 100, len(hours)).tolist()
+
+    def labels(start):
+        rows = [
+            reading(start + dt.timedelta(hours=hour), city, cloud_cover=c) for (city, hour), c in zip(hours, clouds)
+        ]
+        sequences = regimes.city_sequences(stored(spark, rows))
+        labelled = regimes.label_hours(sequences, regimes.learn_regimes(sequences, max_iterations=3))
+        return [(city, time - start, *label) for city, time, *label in rows_of(labelled)]
+
+    assert_same_rows(labels(at("2026-01-04")), labels(at("2026-01-01")))
 
 
 def test_every_hour_gets_one_regime(spark, awkward_data):
-    weeks = regimes.city_weeks(read_table(spark, awkward_data, "stored_readings"))
-    result = rows_of(regimes.label_hours(weeks, regimes.learn_regimes(weeks, max_iterations=2)))
+    sequences = regimes.city_sequences(read_table(spark, awkward_data, "stored_readings"))
+    result = rows_of(regimes.label_hours(sequences, regimes.learn_regimes(sequences, max_iterations=2)))
     hours = connect(awkward_data).sql("SELECT DISTINCT city, date_trunc('hour', time) FROM stored_readings").fetchall()
     assert_same_rows([row[:2] for row in result], hours)
     assert all(0 <= regime < 4 and 0.25 <= probability <= 1 + 1e-9 for *_, regime, probability in result)
