@@ -8,15 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.clock import date_of
-from obsflow.functions.columns import all_of
+from obsflow.functions.columns import all_of, evaluated_once
 from obsflow.functions.geo import EARTH_RADIUS_KM, distance_km, is_on_globe, site_at
 from obsflow.functions.numbers import correlation, is_finite, settled, settled_sum
 from obsflow.functions.text import folded_name
 from obsflow.operators.components import with_component
 from obsflow.operators.daily import figure
-from obsflow.operators.ranking import order_statistics
 from obsflow.operators.skew import with_group_figures
-from obsflow.operators.spatial import links_between_cubes, nearest_points, with_cube_node, within_radius
+from obsflow.operators.spatial import (
+    links_between_cubes,
+    nearest_points,
+    order_statistics_nearby,
+    with_cube_node,
+    within_radius,
+)
 from obsflow.workspace import checkpoint
 
 
@@ -67,14 +72,12 @@ def neighbour_temperature_check(
     per site and date with all cities included, and each city then steps over its own mean.
     """
     means = checkpoint(_located_days(readings, "avg_temperature"))
-    values = means.groupBy(F.col("site").alias("other_site"), "date", F.col("avg_temperature").alias("value")).agg(
-        F.count("*").alias("copies")
-    )
     neighbours = F.col("size") - 1
     lower, upper = F.floor((neighbours - 1) / 2), F.floor(neighbours / 2)
-    middles = order_statistics(
-        within_radius(means.select("site").distinct(), radius_km).join(values, "other_site"),
-        ["site", "date"],
+    middles = order_statistics_nearby(
+        means.select("site", "date", F.col("avg_temperature").alias("value")),
+        ["date"],
+        radius_km,
         {"lower": lower, "after_lower": lower + 1, "upper": upper, "after_upper": upper + 1},
     )
 
@@ -95,24 +98,41 @@ def neighbour_temperature_check(
 def nearby_correlations(readings: DataFrame, radius_km: float = 50.0, min_days: int = 14) -> DataFrame:
     """The correlation of the daily means of each two nearby cities over their common dates.
 
-    The result is a list of pairs, so only the pairs within the radius are ever formed.
+    The result is a list of pairs, so only the pairs within the radius are ever formed. Each city's
+    series travels to the join as one array, and nothing is shuffled after it.
     """
-    days = checkpoint(_located_days(readings, "avg_temperature"))
-    cities = days.groupBy("city", "site").count().where(F.col("count") >= min_days).drop("count")
-    means = days.select("city", "date", settled("avg_temperature"))
-    common = (
+    series = F.sort_array(F.collect_list(F.struct("date", settled("avg_temperature"))))
+    cities = _located_days(readings, "avg_temperature").groupBy("city", "site").agg(series.alias("series"))
+    cities = checkpoint(cities.where(F.size("series") >= min_days))
+
+    by_date = F.map_from_entries("series"), F.map_from_entries("other_series")
+    both = F.map_zip_with(*by_date, lambda _, a, b: F.when((a + b).isNotNull(), F.array(a, b)))
+    common = F.col("common")
+    pairs = (
         within_radius(cities, radius_km)
-        .selectExpr("city AS city_a", "other_city AS city_b", "distance_km")
-        .where("city_a < city_b")
-        .join(means.toDF("city_a", "date", "mean_a"), "city_a")
-        .join(means.toDF("city_b", "date", "mean_b"), ["city_b", "date"])
+        .where("city < other_city")
+        .select(
+            "city", "other_city", "distance_km", evaluated_once(F.array_compact(F.map_values(both))).alias("common")
+        )
+        .where(F.size(common) >= max(min_days, 1))
     )
-    pairs = common.groupBy("city_a", "city_b").agg(
-        F.max("distance_km").alias("distance_km"),
-        F.count("*").cast("int").alias("common_days"),
-        correlation("mean_a", "mean_b").alias("correlation"),
+
+    def with_day(sums: Column, day: Column) -> Column:
+        # Measured from the first day, a constant series sums to exactly zero.
+        a, b = day[0] - common[0][0], day[1] - common[0][1]
+        return F.array(*[sums[index] + term for index, term in enumerate((a, b, a * a, b * b, a * b))])
+
+    def pearson(sums: Column) -> Column:
+        a, b, aa, bb, ab = (sums[index] / F.size(common) for index in range(5))
+        return F.try_divide(ab - a * b, F.sqrt(aa - a * a) * F.sqrt(bb - b * b))
+
+    return pairs.select(
+        F.col("city").alias("city_a"),
+        F.col("other_city").alias("city_b"),
+        "distance_km",
+        F.size(common).alias("common_days"),
+        F.aggregate(common, F.lit([0.0] * 5), with_day, pearson).alias("correlation"),
     )
-    return pairs.where(F.col("common_days") >= min_days)
 
 
 def gridded_temperature(readings: DataFrame, radius_km: float = 100.0) -> DataFrame:

@@ -3,22 +3,30 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.functions.columns import evaluated_once, named, total_of
+from obsflow.functions.columns import any_of, evaluated_once, named, total_of
 from obsflow.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, cube_of, distance_km
 from obsflow.functions.numbers import settled_sum
 from obsflow.operators.arrivals import top_per_key
+from obsflow.operators.ranking import with_position
 from obsflow.operators.skew import salted_join
-from obsflow.workspace import checkpoint, observed
+from obsflow.workspace import checkpoint, materialize, observed
 
 CUBE = [f"cube_{axis}" for axis in AXES]
 
 # Added to every search radius: distances that agree to six decimals count as tied.
 _SLACK_KM = 2e-6
 
+# So many rows of a crowded cube are handled together.
+_BUCKET_ROWS = 1000
+# Two cells are compared site by site once that takes no more comparisons than this.
+MAX_COMPARISONS = 10_000
+
 
 def _with_cubes_in_reach(sites: DataFrame, radius_km: Column | float, edge_km: Column | float) -> DataFrame:
     """One row for each cube that a ball around ``site`` may touch."""
@@ -49,6 +57,56 @@ def within_radius(points: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
+def order_statistics_nearby(
+    points: DataFrame,
+    scope: Sequence[str],
+    radius_km: float,
+    positions: Mapping[str, Column],
+    bucket_rows: int = _BUCKET_ROWS,
+) -> DataFrame:
+    """For each ``site`` and ``scope``, pick from the ascending ``value`` of all rows that are that close.
+
+    ``positions`` count from 0 and may refer to ``size``, the number of those rows; the result has it and
+    a column per position. No row is formed for a pair of sites. The values in reach of a cube are
+    sorted into buckets, which travel as arrays. A site counts its share of each bucket, at a glance if
+    the bucket's box lies wholly within the radius, and opens only the buckets that hold a position.
+    """
+    key, point = [*scope, *CUBE], F.array(*cartesian("site"))
+    chord = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+    homes = points.select("site", *scope).distinct().withColumns(
+        {"point": point, **cube_of(cartesian("site"), 2.0 * radius_km)}
+    )
+    homes = checkpoint(homes)
+    offered = _with_cubes_in_reach(points, radius_km, 2.0 * radius_km).select(*key, "value", point.alias("point"))
+    offered = offered.join(materialize(homes.select(key).distinct()), key, "left_semi")
+    buckets = checkpoint(
+        with_position(offered, [*key, "value", "point"])
+        .groupBy(*key, F.floor(F.col("position") / bucket_rows).alias("bucket"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("value", "point"))).alias("entries"), _box_around("point").alias("box")
+        )
+    )
+
+    def is_close(offsets: list[Column]) -> Column:
+        return total_of(offset * offset for offset in offsets) <= chord * chord
+
+    own, box = F.col("point"), F.col("box")
+    all_close = is_close([F.greatest(own[axis] - box.low[axis], box.high[axis] - own[axis]) for axis in range(3)])
+    some = F.filter("entries", lambda entry: is_close([entry.point[axis] - own[axis] for axis in range(3)]))
+    close = F.when(all_close, F.col("entries")).otherwise(some)
+
+    whole = Window.partitionBy("site", *scope)
+    counted = salted_join(buckets, homes, key).select(*homes.columns, "bucket", F.size(close).alias("count"))
+    placed = counted.withColumns(
+        {"size": F.sum("count").over(whole), "end": F.sum("count").over(whole.orderBy("bucket"))}
+    )
+    indexes = {name: (position - F.col("end") + F.col("count")) for name, position in positions.items()}
+    wanted = checkpoint(placed.where(any_of(index.between(0, F.col("count") - 1) for index in indexes.values())))
+    opened = salted_join(buckets, wanted, [*key, "bucket"]).withColumn("close", evaluated_once(close))
+    picks = [F.max(F.get("close", index.try_cast("int")).value).alias(name) for name, index in indexes.items()]
+    return opened.groupBy("site", *scope, "size").agg(*picks)
+
+
 def nearest_points(points: DataFrame, count: int) -> DataFrame:
     """For each ``id`` at a ``site``, the ``count`` nearest other ids, however far away they are.
 
@@ -65,9 +123,12 @@ def nearest_points(points: DataFrame, count: int) -> DataFrame:
     searches = members.where("member = 1").select("site", "radius", "edge")
     grids = F.explode(F.lit(list(seen.get["edges"])).cast("array<double>")).alias("edge")
     candidates = members.select(F.col("id").alias("other_id"), F.col("site").alias("other_site"), grids)
+    probes, key = _with_cubes_in_reach(searches, F.col("radius"), F.col("edge")), ["edge", *CUBE]
+    # Most cubes of a grid are searched by no site, while one cube of a coarse grid may hold most points.
+    candidates = candidates.withColumns(cube_of(cartesian("other_site"), F.col("edge")))
+    candidates = checkpoint(candidates.join(materialize(probes.select(key).distinct()), key, "left_semi"))
     found = (
-        _with_cubes_in_reach(searches, F.col("radius"), F.col("edge"))
-        .join(candidates.withColumns(cube_of(cartesian("other_site"), F.col("edge"))), ["edge", *CUBE])
+        salted_join(probes, candidates, key, rows_per_salt=_BUCKET_ROWS)
         .withColumn("distance_km", distance_km("site", "other_site"))
         .where(F.col("distance_km") <= F.col("radius") + _SLACK_KM)
         .select("site", "other_id", "distance_km")
@@ -112,55 +173,89 @@ def with_cube_node(rows: DataFrame, radius_km: float, scope: Column) -> DataFram
     return rows.withColumn("node", F.struct(scope.alias("scope"), *named(cube)))
 
 
-def links_between_cubes(rows: DataFrame, radius_km: float) -> DataFrame:
+def links_between_cubes(rows: DataFrame, radius_km: float, max_comparisons: int = MAX_COMPARISONS) -> DataFrame:
     """The nodes ``a`` and ``b`` of :func:`with_cube_node` that share a scope and have close sites.
 
-    Most pairs of cubes are settled by their bounding boxes, or by one site of each. In the rest,
-    only the sites near the other cube's box are compared, each until its first match.
+    Most pairs of cubes are settled by their bounding boxes, or by one site of each. Of the rest, those
+    with few sites are compared site by site. The others are cut into smaller cells, whose pairs are
+    treated in the same way, until the cells are too small for boxes to tell anything.
     """
-    point = F.array(*cartesian("site"))
-    sites = rows.select("node", "site").distinct().withColumn("box", _box(point, point))
-    pairs = checkpoint(_cubes_with_close_boxes(sites, radius_km))
-    is_settled = distance_km("sample_a", "sample_b") <= radius_km
-
-    def facing(own: str, other: str) -> DataFrame:
-        inside = pairs.where(~is_settled).join(sites.withColumnRenamed("node", own), own)
-        return inside.where(_gap_km("box", f"box_{other}") <= radius_km).select("a", "b", "site")
-
-    same_pair = (F.col("a") == F.col("other_a")) & (F.col("b") == F.col("other_b"))
-    compared = facing("a", "b").join(
-        facing("b", "a").toDF("other_a", "other_b", "other_site"),
-        same_pair & (distance_km("site", "other_site") <= radius_km),
-        "left_semi",
+    sites = checkpoint(rows.select("node", "site").distinct().withColumn("point", F.array(*cartesian("site"))))
+    is_settled = distance_km("a.sample", "b.sample") <= radius_km
+    is_crowded = F.col("a.sites").cast("double") * F.col("b.sites") > max_comparisons
+    ends = F.col("a.cell.node").alias("a"), F.col("b.cell.node").alias("b")
+
+    links, level = [], 0
+    pairs = _cubes_with_close_boxes(_cells(sites, level, radius_km), radius_km)
+    while True:
+        pairs, seen = observed(pairs, crowded=F.count_if(is_crowded & ~is_settled))
+        pairs = checkpoint(pairs)
+        links.append(pairs.where(is_settled).select(*ends))
+        pairs = pairs.where(~is_settled)
+        if level:
+            known = links[-1].select(F.struct("a", "b").alias("link"))
+            pairs = pairs.join(known, F.struct(*ends) == F.col("link"), "left_anti")
+        is_last = not seen.get["crowded"] or radius_km / 4**level < _SLACK_KM
+        links.append(_compared(pairs if is_last else pairs.where(~is_crowded), sites, level, radius_km))
+        if is_last:
+            return reduce(DataFrame.union, links)
+
+        level += 1
+        parts = materialize(_cells(sites, level, radius_km))
+        halves = pairs.select(F.col("a.cell").alias("parent"), F.col("b.cell").alias("other")).join(parts, "parent")
+        pairs = halves.select(F.col("part").alias("a"), F.col("other").alias("parent")).join(parts, "parent")
+        pairs = pairs.select("a", F.col("part").alias("b")).where(_gap_km("a.box", "b.box") <= radius_km)
+
+
+def _cell(level: int, radius_km: float) -> Column:
+    """A site's cell: its whole cube at level 0, and a cube with a quarter of the edge at each level below."""
+    edge = radius_km / 4**level
+    within = [F.floor(F.col("point")[axis] / edge) if level > 0 else F.lit(0).cast("bigint") for axis in range(3)]
+    return F.struct("node", F.array(*within).alias("within"))
+
+
+def _cells(sites: DataFrame, level: int, radius_km: float) -> DataFrame:
+    """Each cell as a ``part`` of its ``parent``, with its box, a sample site and its number of sites."""
+    figures = _box_around("point").alias("box"), F.min("site").alias("sample"), F.count("*").alias("sites")
+    cells = sites.groupBy(
+        _cell(level - 1, radius_km).alias("parent"), _cell(level, radius_km).alias("cell")
+    ).agg(*figures)
+    return cells.select("parent", F.struct("cell", "box", "sample", "sites").alias("part"))
+
+
+def _compared(pairs: DataFrame, sites: DataFrame, level: int, radius_km: float) -> DataFrame:
+    """The nodes of those pairs of cells that have two close sites."""
+    members = sites.select(
+        _cell(level, radius_km).alias("cell"), "site", _box(F.col("point"), F.col("point")).alias("box")
     )
-    return pairs.where(is_settled).select("a", "b").union(compared.select("a", "b"))
-
-
-def _cubes_with_close_boxes(sites: DataFrame, radius_km: float) -> DataFrame:
-    """Pairs of nodes, each with its box and a sample site. Geometry bounds a cube's neighbours."""
-    low = F.array(*[F.min(F.col("box.low")[axis]) for axis in range(3)])
-    high = F.array(*[F.max(F.col("box.high")[axis]) for axis in range(3)])
-    cubes = sites.groupBy("node").agg(_box(low, high).alias("box"), F.min("site").alias("site"))
+    inside = pairs.select(F.col("a.cell").alias("cell"), "b").join(members, "cell")
+    facing = inside.where(_gap_km("box", "b.box") <= radius_km)
+    facing = facing.selectExpr("cell.node AS a", "site AS other_site", "b.cell AS cell")
+    met = salted_join(facing, members.drop("box"), ["cell"], rows_per_salt=_BUCKET_ROWS)
+    return met.where(distance_km("site", "other_site") <= radius_km).select("a", F.col("cell.node").alias("b"))
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        # Inside a struct, a null scope equals another.
-        scope = "struct(node.scope) AS scope"
-        return rows.selectExpr(scope, *CUBE, f"node AS {name}", f"box AS box_{name}", f"site AS sample_{name}")
 
+def _cubes_with_close_boxes(cubes: DataFrame, radius_km: float) -> DataFrame:
+    """The pairs ``a, b`` of the cells of level 0. Geometry bounds a cube's neighbours."""
+    # Inside a struct, a null scope equals another.
+    cubes = cubes.selectExpr("struct(part.cell.node.scope) AS scope", "part.sample AS site", "part")
     # Each sample is within the radius of all sites in its cube, so linked ones are three radii apart at most.
-    reach, edge = 3.0 * radius_km, 6.0 * radius_km
-    return (
-        side(_with_cubes_in_reach(cubes, reach, edge), "a")
-        .join(side(cubes.withColumns(cube_of(cartesian("site"), edge)), "b"), ["scope", *CUBE])
-        .where((F.col("a") < F.col("b")) & (_gap_km("box_a", "box_b") <= radius_km))
-        .drop("scope", *CUBE)
-    )
+    reach, edge, key = 3.0 * radius_km, 6.0 * radius_km, ["scope", *CUBE]
+    probes = _with_cubes_in_reach(cubes, reach, edge).select(*key, F.col("part").alias("a"))
+    others = cubes.withColumns(cube_of(cartesian("site"), edge)).select(*key, F.col("part").alias("b"))
+    close = (F.col("a.cell.node") < F.col("b.cell.node")) & (_gap_km("a.box", "b.box") <= radius_km)
+    return probes.join(others, key).where(close).select("a", "b")
 
 
 def _box(low: Column, high: Column) -> Column:
     return F.struct(low.alias("low"), high.alias("high"))
 
 
+def _box_around(point: str) -> Column:
+    """Aggregate: the smallest box that holds the group's points."""
+    return _box(*(F.array(*[extreme(F.col(point)[axis]) for axis in range(3)]) for extreme in (F.min, F.max)))
+
+
 def _gap_km(first: str, second: str) -> Column:
     """The shortest straight line between two boxes, erring on the short side."""
     a, b = F.col(first), F.col(second)

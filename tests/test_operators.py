@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from obsflow.analysis.geography import group_duplicate_locations, nearest_locations
 from obsflow.analysis.revisions import reading_versions
+from obsflow.functions.geo import site_at
 from obsflow.operators.components import with_component
 from obsflow.operators.ranking import order_statistics, with_dense_rank, with_position
 from obsflow.operators.skew import salted_join, split_crowded
+from obsflow.operators.spatial import links_between_cubes, order_statistics_nearby, with_cube_node
 from obsflow.schemas import LOCATION_COLUMNS
 from obsflow.sources.dataset import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -135,3 +137,44 @@ def test_scattered_listings_form_the_same_groups_as_with_all_pairs(spark):
     links = [(a["location_id"], b["location_id"]) for a, b in combinations(places, 2) if kilometres(a, b) <= 2]
     grouped = group_duplicate_locations(frame(spark, LOCATION_COLUMNS, places))
     assert groups_of(grouped.select("location_id", "group_id").collect()) == connected(range(500), links)
+
+
+@pytest.mark.parametrize("apart_km", [1.9999, 2.01])
+def test_two_dense_rows_of_sites_are_linked_only_if_two_sites_are_close(spark, apart_km):
+    degrees = math.degrees(1 / 6371) / math.sqrt(2)
+    steps = [0.2 * number / 300 for number in range(300)]
+    sites = [(along, along) for along in steps] + [(along + 2.01, along - 2.01) for along in steps]
+    sites.append((steps[170] + apart_km, steps[170] - apart_km))
+    places = [
+        location(n, "x", 0.001 + north * degrees, 0.001 + east * degrees) for n, (north, east) in enumerate(sites)
+    ]
+    rows = with_cube_node(frame(spark, LOCATION_COLUMNS, places).withColumn("site", site_at()), 2.0, F.lit(0))
+    labelled = with_component(rows, links_between_cubes(rows, 2.0, max_comparisons=500))
+    assert len(groups_of(labelled.select("location_id", "component").collect())) == (1 if apart_km < 2 else 2)
+
+
+def test_nearby_order_statistics_equal_sorted_lists(spark):
+    chance = random.Random(17)
+    places = [
+        {
+            "latitude": chance.random() * spread,
+            "longitude": chance.random() * spread,
+            "day": day,
+            "value": chance.randrange(40),
+        }
+        for spread in [0, 0.01, 1, 1, 5] * 30
+        for day in (1, 2)
+    ]
+    expected = set()
+    for place in places:
+        near = sorted(
+            other["value"] for other in places if other["day"] == place["day"] and kilometres(place, other) <= 50
+        )
+        expected.add(
+            (place["latitude"], place["longitude"], place["day"], len(near), near[len(near) // 2], near[-1], None)
+        )
+    columns = {"latitude": "double", "longitude": "double", "day": "int", "value": "int"}
+    points = frame(spark, columns, places).select(site_at().alias("site"), "day", "value")
+    positions = {"middle": F.floor(F.col("size") / 2), "last": F.col("size") - 1, "beyond": F.col("size")}
+    picked = order_statistics_nearby(points, ["day"], 50.0, positions, bucket_rows=7)
+    assert sorted(rows_of(picked.select("site.*", "day", "size", *positions))) == sorted(expected)
