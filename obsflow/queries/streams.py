@@ -12,9 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from obsflow.operators.enrich import enrich
 from obsflow.queries.inputs import output_folders, stored_readings
 from obsflow.schemas import ENRICHED_COLUMNS, HOURLY, RAW, READING_COLUMNS, Layout
-from obsflow.sources.dataset import stream_table
-from obsflow.sources.landing import document_files
-from obsflow.sources.tables import ContinuedTable, FileTable
+from obsflow.sources.dataset import read_table, stream_table
+from obsflow.sources.landing import LandingFolder, document_files
+from obsflow.sources.tables import ContinuedTable, FileTable, HashedTable
 from obsflow.streaming import loading, monitoring, weather
 from obsflow.streaming.running import drain
 
@@ -24,7 +24,9 @@ class _Output:
 
     def __init__(self, spark: SparkSession, output_dir: str | None, layout: Layout):
         folders = output_folders(spark, output_dir)
-        self.table = FileTable.inside(spark, folders.tables, layout)
+        # In small parts, so that a micro-batch reads and rewrites little besides what it touches.
+        self.table = (FileTable if layout.dated_by else HashedTable).inside(spark, folders.tables, layout, "day")
+        self.landing = folders.landing
         self.state = folders.state("streams", layout.name)
         self.quarantine = folders.quarantine("streams", layout.name)
 
@@ -38,10 +40,12 @@ def _fetched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each landed document into the raw table as it arrives."""
+    """Put the dataset's new documents into a landing folder, and load them from a stream that watches it."""
     output = _Output(spark, output_dir, RAW.with_columns(path="string"))
-    landed = document_files(stream_table(spark, data_dir, "landed_files"))
-    writer = loading.load_documents(landed, output.table, output.quarantine)
+    landing = LandingFolder(spark, output.landing)
+    landing.land_new(document_files(read_table(spark, data_dir, "landed_files")))
+    # Bundles that landed together have no order among them, so they are taken as one micro-batch.
+    writer = loading.load_documents(landing.watch(), output.table, output.quarantine)
     return output.after(writer).select(*READING_COLUMNS, "path")
 
 

@@ -35,6 +35,8 @@ from obsflow.schemas import (
     ddl,
 )
 
+BATCH_SIZE_SETTING = "spark.obsflow.stream.batchBytes"
+
 TABLES = {
     "locations": LOCATION_COLUMNS,
     "fetch_runs": RUN_COLUMNS,
@@ -52,8 +54,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """The table as a file stream: the files that it has now, then those that are added to it."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as a file stream: the files that it has now, oldest first, then those that are added to it.
+
+    A backlog is taken in micro-batches of at most the size that :data:`BATCH_SIZE_SETTING` gives.
+    """
     # A stream refuses the path of a single file, but accepts a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(ddl(TABLES[name])).options(**options).parquet(pattern)
+    reader = spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_SIZE_SETTING, str(4 << 30)))
+    return reader.schema(ddl(TABLES[name])).parquet(pattern)

@@ -17,11 +17,13 @@ from obsflow.analysis.precipitation import sliding_rainfall
 from obsflow.analysis.wind import EPISODE_PAUSE_HOURS, is_strong_wind, wind_episodes
 from obsflow.functions.clock import date_of, hours
 from obsflow.functions.numbers import is_anomaly, is_finite, two_decimals
+from obsflow.operators.arrivals import union_batches
 from obsflow.operators.daily import daily_summary, days_of
 from obsflow.operators.enrich import with_finite_measures
 from obsflow.schemas import DAY_KEY, MEASURES, READING_KEY, SUMMARY_FIGURES, Layout
 from obsflow.sources.tables import AppendOnlyTable, Batch, FileTable, Table
 from obsflow.streaming.running import days_around, each_batch, upsert_changes
+from obsflow.workspace import checkpoint
 
 LIVE_SUMMARY = Layout(
     name="live_daily_summary",
@@ -55,6 +57,13 @@ WIND_EPISODES = Layout(
     key=("city", "start_time"),
     dated_by="start_time",
 )
+# For each city and day, the time from the first to the last of the episodes that a reading of that day could join.
+_EPISODES_IN_REACH = Layout(
+    name="episodes_in_reach",
+    columns={"city": "string", "date": "date", "start_time": "timestamp_ntz", "end_time": "timestamp_ntz"},
+    key=DAY_KEY,
+    dated_by="date",
+)
 LATEST_CONDITIONS = Layout(
     name="latest_conditions",
     columns={
@@ -89,7 +98,8 @@ ALERTS = Layout(
 def _ledger(stream: DataFrame, state_folder: str, measures: Sequence[str]) -> FileTable:
     """The first delivery of every reading so far, with only the measures that the job needs."""
     columns = {"city": "string", "time": "timestamp_ntz", **dict.fromkeys(measures, "double")}
-    return FileTable.inside(stream.sparkSession, state_folder, Layout("first_deliveries", columns, READING_KEY, "time"))
+    layout = Layout("first_deliveries", columns, READING_KEY, "time")
+    return FileTable.inside(stream.sparkSession, state_folder, layout, "day")
 
 
 def _keyed(fetched: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -136,43 +146,56 @@ def maintain_sliding_rainfall(fetched: DataFrame, windows: Table, state_folder:
 
 
 def maintain_wind_episodes(fetched: DataFrame, episodes: FileTable, state_folder: str) -> DataStreamWriter:
-    """Rebuild the episodes around each micro-batch's strong winds; a late one may join two."""
+    """Rebuild the episodes around each micro-batch's strong winds; a late one may join two.
+
+    Episodes are found through the days that they reach, so a micro-batch reads no others. They only
+    ever grow, which is why a repeated micro-batch finds them all again.
+    """
     ledger = _ledger(fetched, state_folder, ["wind_speed_10m"])
+    in_reach = FileTable.inside(fetched.sparkSession, state_folder, _EPISODES_IN_REACH, "day")
 
     def update(rows: DataFrame) -> None:
-        ledger.insert_new(_first_deliveries(rows, days_of(rows, "time")))
-        spans = _spans_to_rebuild(rows.where(is_strong_wind()), episodes.read())
+        days = days_of(rows, "time")
+        ledger.insert_new(_first_deliveries(rows, days))
+        spans = _spans_to_rebuild(rows.where(is_strong_wind()), in_reach.read(days))
 
         def in_spans(table: DataFrame, time: str, how: str) -> DataFrame:
             same_day = (F.col("city") == F.col("span_city")) & (date_of(time) == F.col("span_date"))
             return table.join(spans.rows, same_day & F.col(time).between(F.col("first"), F.col("last")), how)
 
-        rebuilt = wind_episodes(in_spans(ledger.read(spans.days), "time", "left_semi"))
+        rebuilt = checkpoint(wind_episodes(in_spans(ledger.read(spans.days), "time", "left_semi")))
         episodes.rewrite(spans.days, lambda old: in_spans(old, "start_time", "left_anti").unionByName(rebuilt))
+        pause = hours(EPISODE_PAUSE_HOURS)
+        reached = rebuilt.withColumn("date", _dates(F.col("start_time") - pause, F.col("end_time") + pause))
+        in_reach.rewrite(days_around(spans.days, before=1, after=1), lambda old: _extents(old, reached))
 
     return each_batch(_keyed(fetched, ["wind_speed_10m"]), update)
 
 
-def _spans_to_rebuild(strong: DataFrame, episodes: DataFrame) -> Batch:
+def _dates(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(date_of(first), date_of(last)))
+
+
+def _extents(*tables: DataFrame) -> DataFrame:
+    """Each city-day's earliest ``start_time`` and latest ``end_time`` in any of the tables."""
+    extremes = F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")
+    return union_batches(tables).groupBy(*DAY_KEY).agg(*extremes)
+
+
+def _spans_to_rebuild(strong: DataFrame, in_reach: DataFrame) -> Batch:
     """The time that a city-day's new readings cover, together with every episode in reach of that day.
 
     A span has a row for each date that it lies on, so that it can be joined by date.
     """
-
-    def dates(first: Column, last: Column) -> Column:
-        return F.explode(F.sequence(date_of(first), date_of(last)))
-
-    pause = hours(EPISODE_PAUSE_HOURS)
-    in_reach = episodes.withColumn("date", dates(F.col("start_time") - pause, F.col("end_time") + pause))
-    spans = (
-        strong.groupBy("city", date_of("time").alias("date"))
-        .agg(F.min("time").alias("first"), F.max("time").alias("last"))
-        .join(in_reach, list(DAY_KEY), "left")
-        .groupBy(F.col("city").alias("span_city"), "date")
-        .agg(F.min(F.least("first", "start_time")).alias("first"), F.max(F.greatest("last", "end_time")).alias("last"))
+    days = strong.groupBy("city", date_of("time").alias("date")).agg(
+        F.min("time").alias("first"), F.max("time").alias("last")
+    )
+    spans = days.join(in_reach, list(DAY_KEY), "left").select(
+        F.col("city").alias("span_city"),
+        F.least("first", "start_time").alias("first"),
+        F.greatest("last", "end_time").alias("last"),
     )
-    distinct = spans.drop("date").distinct()
-    return Batch.of(distinct.withColumn("span_date", dates(F.col("first"), F.col("last"))), "span_date")
+    return Batch.of(spans.distinct().withColumn("span_date", _dates(F.col("first"), F.col("last"))), "span_date")
 
 
 def maintain_latest_conditions(fetched: DataFrame, conditions: Table) -> DataStreamWriter:

@@ -2,11 +2,13 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from obsflow.queries import streams
 from obsflow.schemas import RAW
+from obsflow.sources.dataset import BATCH_SIZE_SETTING
 from obsflow.sources.landing import LANDED, LandingFolder, watch_loose_documents
 from obsflow.sources.tables import FileTable
 from obsflow.streaming.loading import load_documents
@@ -68,6 +70,33 @@ def test_three_deliveries_with_a_crash_in_the_second(spark, tmp_path, monkeypatc
     assert_matches_sql(catch_up(), name, data)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_daily_summary", "stream_sliding_rainfall", "stream_wind_episodes", "stream_latest_conditions"]
+)
+def test_a_backlog_runs_as_several_batches_and_a_small_batch_leaves_distant_files_alone(spark, tmp_path, name):
+    session, data, output = spark.newSession(), str(tmp_path / "data"), tmp_path / "output"
+    session.conf.set(BATCH_SIZE_SETTING, "1")
+
+    def deliver(number, time, city):
+        values = {"temperature_2m": 1.0, "precipitation": 1.0, "wind_speed_10m": 50.0}
+        add_file(data, "fetched_readings", [reading(time, city, reading_id=number, **values)])
+
+    def files_of_berg():
+        return {
+            path for path in output.glob("**/*.parquet") if "Berg" in pq.ParquetFile(path).read()["city"].to_pylist()
+        }
+
+    deliver(1, "2026-06-01T12:00", "Berg")
+    deliver(2, "2026-06-20T12:00", "Alba")
+    getattr(streams, name)(session, data, str(output))
+    assert len(list(output.glob("**/commits/[0-9]"))) == 2
+
+    before = files_of_berg()
+    deliver(3, "2026-06-20T13:00", "Alba")
+    assert_matches_sql(getattr(streams, name)(session, data, str(output)), name, data)
+    assert before and files_of_berg() == before
+
+
 def test_a_late_reading_joins_two_wind_episodes_across_months(spark, tmp_path):
     def deliver(*winds):
         rows = [reading(time, wind_speed_10m=speed, reading_id=1) for time, speed in winds]
