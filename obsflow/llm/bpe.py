@@ -215,5 +215,6 @@ def _require_plain_byte_level(file: dict) -> None:
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token.get(name) for token in file["added_tokens"] for name in ("single_word", "lstrip", "rstrip")),
     ]
-    if "merges" not in model or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or any(options):
+    splits_bytes = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    if "merges" not in model or not splits_bytes or any(options):
         raise ValueError("only plain byte-level BPE vocabularies are supported")

@@ -70,11 +70,13 @@ def group_near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     are compared whole, and a similarity exactly on the threshold links. Repeated rows are linked like
     any copies; sharing an id links nothing. No rows give no rows, and other columns are ignored.
     """
-    return _grouped(docs, join).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "component_size")
+    return _grouped(docs, join).select(
+        "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "component_size"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
-    """Keep one row of each component of :func:`group_near_duplicates`, that with the smallest id, with all its columns."""
+    """Of each component of :func:`group_near_duplicates`, keep one whole row: that with the smallest id."""
     losers = _grouped(docs, join).select(_rank(F.col("digest")).alias("rank"), "first").where("rank != first")
     distinct = packed(docs, rank=_rank(text_digest("text"))).dropDuplicates(["rank"])
     return unpacked(distinct.join(staged(losers.select("rank")), "rank", "left_anti"))
@@ -110,7 +112,9 @@ def _grouped(docs: DataFrame, join: Join) -> DataFrame:
 
 
 def _nodes(docs: DataFrame, join: Join) -> tuple[DataFrame, DataFrame]:
-    members = staged(docs.select("doc_id", text_digest("text").alias("digest"), F.octet_length(or_empty("text")).alias("bytes")))
+    members = staged(
+        docs.select("doc_id", text_digest("text").alias("digest"), F.octet_length(or_empty("text")).alias("bytes"))
+    )
     scheme = join.scheme
 
     def describe(shingles: np.ndarray, counts: np.ndarray) -> dict:
@@ -131,33 +135,53 @@ def _links(nodes: DataFrame, join: Join, spanning: bool) -> DataFrame:
     """Links ``a, b``: all of them, or if ``spanning`` only as many as it takes to connect the same nodes."""
     visits = _visits(nodes)
     sets = nodes.where("shared IS NOT NULL").select("node", "shared")
-    is_pivot, blocks = F.col("node") == F.col("pivot"), F.col("blocks")
-    own_block = F.pmod(F.xxhash64("node"), blocks)
-    enough_blocks = F.least(F.ceil(F.sum(F.col("size") + _NODE_WEIGHT) / join.block_shingles), F.count("*")).alias("blocks")
+    crowded = staged(visits.groupBy("pivot").agg(_enough_blocks(join)).where("blocks > 1"))
 
-    crowded = staged(visits.groupBy("pivot").agg(enough_blocks).where("blocks > 1"))
-    tiles = F.when(is_pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own_block))
+    is_pivot = F.col("node") == F.col("pivot")
+    tiles = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_own_block()))
     dealt = visits.join(crowded, "pivot", "left").fillna({"blocks": 1}).withColumn("tile", F.explode(tiles))
     links = _verified(dealt.withColumn("settled", is_pivot), sets, join.scheme, spanning)
     if crowded.isEmpty():
         return links
 
-    settled = links.where(F.lit(spanning) & (F.col("b") == F.col("pivot"))).selectExpr("pivot", "a AS node", "true AS settled")
-    rest = visits.join(crowded, "pivot", "left_semi").join(settled, ["pivot", "node"], "left").fillna({"settled": False})
-    kind = F.struct("pivot", "settled", (F.col("reach") >= F.col("size")).alias("findable"), F.floor(20 * F.log("size")))
-    rest = staged(rest.withColumn("kind", kind))
-    rest = rest.join(staged(rest.groupBy("kind").agg(enough_blocks)), "kind").withColumn("block", F.xxhash64("kind", own_block))
+    to_pivot = links.where(F.lit(spanning) & (F.col("b") == F.col("pivot")))
+    settled = to_pivot.selectExpr("pivot", "a AS node", "true AS settled")
+    rest = visits.join(crowded, "pivot", "left_semi").join(settled, ["pivot", "node"], "left")
+    rest = _in_blocks_of_a_kind(rest.fillna({"settled": False}), join)
     return links.union(_verified(rest.join(staged(_block_pairs(rest)), "block"), sets, join.scheme, spanning))
 
 
+def _enough_blocks(join: Join) -> Column:
+    return F.least(F.ceil(F.sum(F.col("size") + _NODE_WEIGHT) / join.block_shingles), F.count("*")).alias("blocks")
+
+
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("node"), "blocks")
+
+
+def _in_blocks_of_a_kind(visits: DataFrame, join: Join) -> DataFrame:
+    """Add a ``block`` of nodes that are about equally large and alike in whom they may still need to meet.
+
+    A node is ``findable`` if it can be the smaller one of a pair.
+    """
+    findable = (F.col("reach") >= F.col("size")).alias("findable")
+    visits = staged(visits.withColumn("kind", F.struct("pivot", "settled", findable, F.floor(20 * F.log("size")))))
+    counted = visits.join(staged(visits.groupBy("kind").agg(_enough_blocks(join))), "kind")
+    return counted.withColumn("block", F.xxhash64("kind", _own_block()))
+
+
 def _visits(nodes: DataFrame) -> DataFrame:
     """A row per ``pivot`` and ``node`` of its neighbourhood, with the node's signatures that lead there."""
-    postings = nodes.select("node", "size", "oddness", F.inline(F.arrays_zip("signatures", "limits")).alias("signature", "limit"))
+    postings = nodes.select(
+        "node", "size", "oddness", F.inline(F.arrays_zip("signatures", "limits")).alias("signature", "limit")
+    )
     useful = (F.count("*") > 1) & F.bool_or(F.col("limit") >= F.col("size"))
     pivots = postings.groupBy("signature").agg(F.min_by("node", "oddness").alias("pivot"), useful.alias("useful"))
     led = postings.join(staged(pivots.where("useful").drop("useful")), "signature")
     visits = led.groupBy("pivot", "node", "size").agg(F.collect_list(F.struct("signature", "limit")).alias("keys"))
-    return staged(visits.selectExpr("pivot", "node", "size", "keys.signature", "keys.limit", "array_max(keys.limit) AS reach"))
+    return staged(
+        visits.selectExpr("pivot", "node", "size", "keys.signature", "keys.limit", "array_max(keys.limit) AS reach")
+    )
 
 
 def _block_pairs(visits: DataFrame) -> DataFrame:
@@ -169,7 +193,9 @@ def _block_pairs(visits: DataFrame) -> DataFrame:
         "a.block <= b.block AND NOT (a.settled AND b.settled) AND (a.findable OR b.findable) "
         "AND a.size <= b.reach AND b.size <= a.reach"
     )
-    return pairs.selectExpr("explode(array_distinct(array(a.block, b.block))) AS block", "xxhash64(a.block, b.block) AS tile")
+    return pairs.selectExpr(
+        "explode(array_distinct(array(a.block, b.block))) AS block", "xxhash64(a.block, b.block) AS tile"
+    )
 
 
 class _Member(NamedTuple):

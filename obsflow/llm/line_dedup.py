@@ -76,10 +76,10 @@ def _windows(text: Column, size: int) -> Column:
         starts = F.slice(filled, 1, F.greatest(F.size(filled) - size + 1, F.lit(0)))
         return F.transform(starts, lambda _, index: window(lines, filled, index))
 
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
-    return let(
-        trimmed, lambda lines: let(positions_where(lines, lambda line, _: line != ""), lambda filled: over(lines, filled))
-    )
+    def of_lines(lines: Column) -> Column:
+        return let(positions_where(lines, lambda line, _: line != ""), lambda filled: over(lines, filled))
+
+    return let(F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_BLANKS))), of_lines)
 
 
 def _later_occurrences(windows: DataFrame) -> DataFrame:

@@ -163,7 +163,9 @@ def _apportioned(sources: DataFrame, block_size: int, house: int) -> DataFrame:
     sources = sources.withColumn("blocks", _div(F.col("epochs") * F.col("source_size"), block_size))
     last_bid, run = F.col("blocks") - 1, 1024
     # The bids of one source are made in runs, by many tasks.
-    runs = sources.where("target > 0 AND blocks > 0").withColumn("run", F.explode(F.sequence(F.lit(0), last_bid, F.lit(run))))
+    runs = sources.where("target > 0 AND blocks > 0").withColumn(
+        "run", F.explode(F.sequence(F.lit(0), last_bid, F.lit(run)))
+    )
     partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bids = runs.repartition(partitions, "key", "run").withColumn(
         "bid", F.explode(F.sequence("run", F.least(F.col("run") + run - 1, last_bid)))

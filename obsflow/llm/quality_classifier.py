@@ -46,12 +46,16 @@ class QualityModel:
         values = F.array(*features_of(counts).values())
         repeated = F.flatten(F.transform(values, lambda value: F.array_repeat(value, len(_SIDES))))
         knots, slopes, weights = (F.lit(array.ravel()) for array in (self.knots, self.slopes, self.weights))
-        terms = F.transform(repeated, lambda x, i: weights[i] * F.tanh(F.greatest((x - knots[i]) * slopes[i], F.lit(0))))
+        terms = F.transform(
+            repeated, lambda x, i: weights[i] * F.tanh(F.greatest((x - knots[i]) * slopes[i], F.lit(0)))
+        )
         logit = F.aggregate(terms, F.lit(self.bias), lambda total, term: total + term)
         return F.when(counts["n_words"] > 0, 1 / (1 + F.exp(-logit))).otherwise(0.0)
 
 
-def fit_quality_model(docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 0) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 0
+) -> QualityModel:
     """Learn from ``docs`` as unlabelled text, and from those whose ``doc_id`` is in ``trusted`` as good text.
 
     At most ``sample_rows`` trusted and as many unlabelled documents leave the cluster, as sixteen

@@ -30,7 +30,7 @@ _TURN_FORMAT = "<|%s|>\n%s\n<|end|>"
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
-    """For each message that quotes an earlier one: ``message_id``, ``parent_id`` and the ``quote_level`` that led there.
+    """Each ``message_id`` that quotes an earlier one, with its ``parent_id`` and the ``quote_level`` that led there.
 
     ``messages`` has a ``text`` and an integer ``message_id`` that grows with the time of posting.
     Paragraphs and single lines are matched, whatever their case and white space, so a quote may be
@@ -48,7 +48,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
         F.sum("length").alias("explained")
     )
     best = F.max(F.struct(-F.col("level"), "explained", "parent_id", F.col("level").alias("quote_level")))
-    return votes.groupBy("message_id").agg(best.alias("best")).select("message_id", "best.parent_id", "best.quote_level")
+    return votes.groupBy("message_id").agg(best.alias("best")).select(
+        "message_id", "best.parent_id", "best.quote_level"
+    )
 
 
 def build_conversations(messages: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
@@ -127,7 +129,9 @@ def _passages(lines: Column) -> Column:
 
     def hashed(passage: Column) -> Column:
         body = passage["body"]
-        return F.struct(passage["level"].alias("level"), text_digest(body).alias("hash"), F.length(body).alias("length"))
+        return F.struct(
+            passage["level"].alias("level"), text_digest(body).alias("hash"), F.length(body).alias("length")
+        )
 
     return F.transform(let(F.transform(lines, normalised), with_paragraphs), hashed)
 
@@ -139,7 +143,7 @@ def _chain_places(links: DataFrame) -> DataFrame:
     reached the chain's start. No two open leaps end at the same message, so no join key is hot.
     """
     first_replies = links.groupBy(F.col("parent_id").alias("head")).agg(F.min("message_id").alias("message_id"))
-    leaping, settled, reach = staged(first_replies.select("message_id", "head", F.lit(1).cast("long").alias("depth"))), [], 1
+    leaping, settled, reach = staged(first_replies.selectExpr("message_id", "head", "1L AS depth")), [], 1
     while not leaping.isEmpty():
         further = reduce(DataFrame.union, settled, leaping).toDF("head", "next_head", "next_depth")
         leapt = leaping.join(further, "head", "left").select(

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -58,7 +57,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 def map_counted_shingles(
     docs: DataFrame, n_bytes: int, width: int, describe: Callable[[np.ndarray, np.ndarray], dict], columns: str
 ) -> DataFrame:
-    """A row per distinct text: a unique ``node``, its ``digest``, and the ``columns`` of ``describe(shingles, counts)``.
+    """Per distinct text: a unique ``node``, its ``digest``, and the ``columns`` of ``describe(shingles, counts)``.
 
     ``n_bytes`` is the size of all texts. Shingles are counted by 32 bits within their bucket, so about
     one count in three thousand is too high. It is the same wherever the shingle occurs, and never too low.

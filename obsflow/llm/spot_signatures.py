@@ -131,9 +131,12 @@ def match_fingerprints(docs: DataFrame, threshold: float = 0.8, spots: Spots = S
     met = salted_join(side(probes, "a"), side(index, "b"), ["signature", "partition"])
     at_best = F.least("a.rest", "b.rest")
     hopeful = at_best / (F.col("a.length") + F.col("b.length") - at_best) >= threshold
-    pairs = met.where((F.col("a") < F.col("b")) & hopeful).selectExpr("a.id AS first_id", "b.id AS second_id").distinct()
+    met = met.where((F.col("a") < F.col("b")) & hopeful)
+    pairs = met.selectExpr("a.id AS first_id", "b.id AS second_id").distinct()
     pairs = pairs.join(sets.toDF("first_id", "first"), "first_id").join(sets.toDF("second_id", "second"), "second_id")
-    links = pairs.select("first_id", "second_id", likeness(F.col("first"), F.col("second"), threshold).alias("likeness"))
+    links = pairs.select(
+        "first_id", "second_id", likeness(F.col("first"), F.col("second"), threshold).alias("likeness")
+    )
     return signed.drop("signatures"), links.where(F.col("likeness") >= threshold)
 
 

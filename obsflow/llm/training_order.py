@@ -33,8 +33,7 @@ from obsflow.llm.batches import binary_array, bytes_of, offsets_of, text_slices
 from obsflow.llm.bpe import SLICE_BYTES, Vocabulary, valid_text
 from obsflow.llm.permutation import permute
 from obsflow.llm.staging import staged, staging_settings
-from obsflow.sources.files import entry_names, make_folder
-from obsflow.workspace import locate
+from obsflow.sources.files import entry_names, full_uri, make_folder
 
 SEPARATOR = "<|endoftext|>"
 
@@ -104,8 +103,7 @@ def write_training_shards(
     if entry_names(spark, path):
         raise FileExistsError(f"{path} is not empty")
     make_folder(spark, f"{path}/index")
-    file_system, location = locate(spark, path)
-    uri = file_system.makeQualified(location).toUri().toASCIIString()
+    uri = full_uri(spark, path)
 
     dtype = "<u2" if len(vocabulary.spellings) <= 1 << 16 else "<u4"
     separator_id = vocabulary.special_ids[SEPARATOR.encode()]
@@ -123,7 +121,7 @@ def write_training_shards(
         with staging_settings(spark):
             written.write.mode("append").parquet(f"{path}/index")
 
-    files, folder = _open_folder(uri)
+    files, folder = FileSystem.from_uri(uri)
     with files.open_output_stream(f"{folder}/layout.json") as file:
         file.write(json.dumps(asdict(layout)).encode())
     return layout
@@ -136,7 +134,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 def read_sequences(path: str, start_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences in training order from ``start_slot`` on, for a trainer. It needs no Spark session."""
-    files, folder = _open_folder(path)
+    files, folder = FileSystem.from_uri(path)
     with files.open_input_stream(f"{folder}/layout.json") as file:
         layout = Layout(**json.loads(file.read()))
     first, skipped = divmod(min(start_slot, layout.n_sequences), layout.sequences_per_shard)
@@ -147,10 +145,6 @@ def read_sequences(path: str, start_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(sequence, layout.dtype)
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _shard_file(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:06d}.bin"
 
@@ -204,7 +198,7 @@ def _slotted_pieces(stream: DataFrame, part_starts: np.ndarray, layout: Layout,
 
 def _write_shards(batches: Iterator[pa.RecordBatch], uri: str, layout: Layout) -> Iterator[pa.RecordBatch]:
     """A file gets its name only when it is whole, and a repeated task writes the same bytes again."""
-    files, folder = _open_folder(uri)
+    files, folder = FileSystem.from_uri(uri)
     pieces = (piece for batch in batches for piece in batch.to_pylist())
     for shard, own in groupby(pieces, key=lambda piece: piece["slot"] // layout.sequences_per_shard):
         unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"

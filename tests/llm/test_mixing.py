@@ -20,7 +20,8 @@ def weighted(spark, **weights):
 
 def standard_targets(sizes):
     ordered = sorted(sizes, key=lambda source: (source is None, source))
-    weights, targets, left = {source: (3, 1, 2)[n % 3] for n, source in enumerate(ordered)}, {}, 1.5 * sum(sizes.values())
+    weights = {source: (3, 1, 2)[n % 3] for n, source in enumerate(ordered)}
+    targets, left = {}, 1.5 * sum(sizes.values())
     while True:
         shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
         full = [source for source in shares if shares[source] > 2 * sizes[source]]
@@ -48,7 +49,9 @@ def test_seats_go_to_the_highest_quotients_shard_by_shard(spark, many_slices):
     # The quotients run a 53, b 24, c 23, a 17.7, a 10.6, b 8, c 7.7; the next is a 7.6.
     mix = plan_mix(measure_documents(docs), weighted(spark, a=53.0, b=24.0, c=23.0), 1 / 3, 1, 10, blocks_per_shard=4)
     assert "".join(row.source for row in mix.seats.orderBy("seat").collect()) == "abcaabc"
-    assert sorted(mix.quotas().collect()) == [(0, "a", 2), (0, "b", 1), (0, "c", 1), (1, "a", 1), (1, "b", 1), (1, "c", 1)]
+    assert sorted(mix.quotas().collect()) == [
+        (0, "a", 2), (0, "b", 1), (0, "c", 1), (1, "a", 1), (1, "b", 1), (1, "c", 1)
+    ]
     tokens = [(row.seat, row.doc_id, token) for row in mix.passages().collect() for token in range(row.start, row.end)]
     assert Counter(seat for seat, _, _ in tokens) == dict.fromkeys(range(7), 10)
     assert len({token[1:] for token in tokens}) == 70
@@ -59,7 +62,9 @@ def test_the_plan_depends_on_the_seed_and_not_on_the_partitioning(spark):
     docs = sourced(spark, [(n, "w " * rng.randrange(40), rng.choice("aaabc")) for n in range(300)])
 
     def usage(rows, seed):
-        return sorted(plan_mix(measure_documents(rows), weighted(spark, a=1.0, b=1.0), 0.6, 3, seed=seed).usage().collect())
+        return sorted(
+            plan_mix(measure_documents(rows), weighted(spark, a=1.0, b=1.0), 0.6, 3, seed=seed).usage().collect()
+        )
 
     first = usage(docs, 0)
     assert first == usage(docs.repartition(5), 0) != usage(docs, 1)

@@ -90,8 +90,9 @@ def test_scores_are_accurate_on_held_out_labels_and_do_not_depend_on_them(spark,
 
     hidden = F.col("doc_id").isin([row.doc_id for row in scores if row.held_out])
     flipped = F.when(hidden, 1 - F.col("quality")).otherwise(F.col("quality"))
-    read_corpus_table(spark, sample_data, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    read_corpus_table(spark, sample_data).select("doc_id", "text").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    docs, labels = (read_corpus_table(spark, sample_data, name) for name in ("documents", "labels"))
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    docs.select("doc_id", "text").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(queries.quality_scores(spark, str(tmp_path)).collect()) == scores
 
 
@@ -103,7 +104,8 @@ def test_base_counts_equal_brute_force(spark):
     texts += [*ODD_TEXTS, *map(" ".join, edges), prose(rng, 300_000), "a b", "a b"]
     docs = with_clashes(numbered(spark, texts), "counts", "n_words")
     result = apply_quality_rules(docs, DecisionList(())).collect()
-    assert [tuple(row[name] for name in (*BASE_COUNTS, "base_failed")) for row in result] == list(map(base_counts, texts))
+    counted = [tuple(row[name] for name in (*BASE_COUNTS, "base_failed")) for row in result]
+    assert counted == list(map(base_counts, texts))
     assert all(row.kept != row.base_failed for row in result) and has_clashes(result, "counts")
 
 

@@ -54,7 +54,11 @@ def test_a_passage_that_opens_every_thread_links_each_reply_to_its_own(spark, ma
 
 def test_long_chains_are_cut_into_parts(spark, many_slices):
     lengths = {0: 70, 100: 33, 200: 32, 300: 2}
-    rows = [(start + n, "user", f"> turn {start + n - 1}\nturn {start + n}") for start in lengths for n in range(lengths[start])]
+    rows = [
+        (start + n, "user", f"> turn {start + n - 1}\nturn {start + n}")
+        for start in lengths
+        for n in range(lengths[start])
+    ]
     parts = sorted(build_conversations(posted(spark, rows), max_turns=32).collect())
     assert [(*row[:3], len(row.turns)) for row in parts] == [
         *[(0, 0, None, 32), (0, 1, 31, 32), (0, 2, 63, 6)],
@@ -65,7 +69,13 @@ def test_long_chains_are_cut_into_parts(spark, many_slices):
 
 def test_odd_rows(spark):
     long = "\n".join(f"line {number}" for number in range(40_000))
-    rows = [(1, None, None), (2, "user", long), (2, "user", long), (3, "user", "> line 39999"), (None, "user", "> line 1\nx")]
+    rows = [
+        (1, None, None),
+        (2, "user", long),
+        (2, "user", long),
+        (3, "user", "> line 39999"),
+        (None, "user", "> line 1\nx"),
+    ]
     result = build_conversations(with_clashes(posted(spark, rows), "turn", "head", "parent_id")).collect()
     assert {row.conversation_id: row.turns for row in result} == {
         1: [(1, "unknown", "")],

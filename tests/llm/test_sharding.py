@@ -25,7 +25,9 @@ def shards_of(docs, limit):
 def test_only_oversized_buckets_split(spark, many_slices, monkeypatch, limit, broadcast_entries):
     monkeypatch.setattr(sharding, "_BROADCAST_ENTRIES", broadcast_entries)
     rng = random.Random(1)
-    docs = numbered(spark, [*ODD_TEXTS, "é" * 500_000, *["copy"] * 500, *("x" * rng.randrange(80) for _ in range(1000))])
+    docs = numbered(
+        spark, [*ODD_TEXTS, "é" * 500_000, *["copy"] * 500, *("x" * rng.randrange(80) for _ in range(1000))]
+    )
     hashed = docs.select("doc_id", F.xxhash64("doc_id", "text"), "text").collect()
     rows = [(doc_id, f"{value % 2**64:064b}", len((text or "").encode()) + 8) for doc_id, value, text in hashed]
     assert shards_of(docs, limit) == split_recursively(rows, limit)
@@ -56,5 +58,7 @@ def test_no_documents_give_no_shards(spark, tmp_path):
 
 def test_the_sample_corpus_is_sharded_without_python(spark, sample_data):
     docs = read_corpus_table(spark, sample_data)
-    assert sorted(row.doc_id for row in queries.document_shards(spark, sample_data).collect()) == list(range(docs.count()))
+    assert sorted(
+        row.doc_id for row in queries.document_shards(spark, sample_data).collect()
+    ) == list(range(docs.count()))
     assert not runs_python(assign_shards(docs))

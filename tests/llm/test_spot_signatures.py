@@ -31,7 +31,9 @@ def jaccard(first, second):
 def varied_texts():
     rng = random.Random(1)
     originals = [prose(rng, length) for length in (3, 20, 60, 150, 400)]
-    near = [edited(rng, text, rng.randrange(8))[: rng.randint(len(text) // 2, 2 * len(text))] for text in originals * 12]
+    near = [
+        edited(rng, text, rng.randrange(8))[: rng.randint(len(text) // 2, 2 * len(text))] for text in originals * 12
+    ]
     return [*ODD_TEXTS, "the the a", "of and", "!!!", "no anchors anywhere here", "no anchors anywhere there", *near]
 
 

@@ -48,7 +48,7 @@ def test_the_shards_hold_the_whole_stream_in_permuted_order(spark, many_slices,
     sizes = [file.stat().st_size for file in sorted((tmp_path / "with space").glob("shard-*.bin"))]
     assert len(sizes) == layout.n_shards > 3 and set(sizes[:-1]) == {6400}
     for start in (1, 100, 257, len(sequences), len(sequences) + 1):
-        assert [list(tokens) for tokens in read_sequences(path, start)] == [list(tokens) for tokens in sequences[start:]]
+        assert list(map(list, read_sequences(path, start))) == list(map(list, sequences[start:]))
 
 
 def test_no_documents_give_no_shards_and_a_used_folder_is_refused(spark, tmp_path):
@@ -60,6 +60,7 @@ def test_no_documents_give_no_shards_and_a_used_folder_is_refused(spark, tmp_pat
 
 
 def test_the_sample_corpus_keeps_every_token(spark, sample_data):
-    counts, index = queries.token_round_trip(spark, sample_data).collect(), queries.training_sequences(spark, sample_data).collect()
+    counts = queries.token_round_trip(spark, sample_data).collect()
+    index = queries.training_sequences(spark, sample_data).collect()
     assert sum(row.n_tokens for row in index) == sum(row.n_tokens + 1 for row in counts)
     assert {doc_id for row in index for doc_id in row.doc_ids} == {row.doc_id for row in counts}
