@@ -115,8 +115,11 @@ def restart_points(log: DataFrame, max_attempts: int = 3) -> DataFrame:
 
 
 def step_metrics(log: DataFrame) -> DataFrame:
-    """Per day and step: the attempts started, how many succeeded or failed, and the rows they affected."""
-    events = log.where(F.col("created_at").isNotNull()).groupBy(*EVENT_KEY).agg(F.max("rows_affected").alias("rows"))
+    """Per day and step: the attempts started, how many succeeded or failed, and the rows they affected.
+
+    Events without a time are reported under a null date.
+    """
+    events = log.groupBy(*EVENT_KEY).agg(F.max("rows_affected").alias("rows"))
     status = F.col("status")
     return events.groupBy(date_of("created_at").alias("date"), "step").agg(
         F.count_if(status == "started").alias("attempts"),

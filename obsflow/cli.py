@@ -15,8 +15,10 @@ from obsflow.operators.enrich import with_service_names
 from obsflow.operators.requests import single_run
 from obsflow.operators.validation import enforce_quality_gate
 from obsflow.plans.analytics import rebuild_analytics
+from obsflow.plans.compaction import compact
 from obsflow.plans.daily import DailyRun
 from obsflow.plans.extract import extract
+from obsflow.plans.ingest import ingest_folder
 from obsflow.plans.load import load_snapshot, summarise_days
 from obsflow.plans.reports import publish_reports
 from obsflow.plans.transform import transform
@@ -24,6 +26,7 @@ from obsflow.queries.catalog import all_queries
 from obsflow.schemas import HOURLY, LOCATION_COLUMNS, RAW, REPLY_LOG_COLUMNS, RUN_LOG, ddl
 from obsflow.session import build_session
 from obsflow.sources.database import Database
+from obsflow.sources.files import publish
 from obsflow.sources.landing import LandingFolder, read_loose_documents
 from obsflow.sources.service import HttpService, RecordedService, Service
 from obsflow.sources.snapshots import DIALECT, read_newest_lines
@@ -74,6 +77,12 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     load_snapshot(lines, _warehouse(spark, args), args.root.quarantine("lines", args.date))
 
 
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Load a folder with a JSON file per document straight into the tables, and report on every file."""
+    account = ingest_folder(spark, args.files, _warehouse(spark, args), args.root.quarantine("files", args.date))
+    publish(account, args.root.report("files", args.date))
+
+
 def _summarise(spark: SparkSession, args: Arguments) -> None:
     """Bring the daily summary of all history up to date."""
     summarise_days(_warehouse(spark, args), None, args.root.quarantine("days", args.date))
@@ -100,7 +109,7 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the small Parquet files of the run log, and of the readings in the date's period."""
     for layout in (RAW, HOURLY, RUN_LOG):
         table = FileTable.inside(spark, args.root.tables, layout)
-        table.compact([args.date] if layout.dated_by else None)
+        compact(table, [args.date] if layout.dated_by else None)
 
 
 def _daily_run(spark: SparkSession, args: Arguments) -> None:
@@ -150,11 +159,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     daily = command("daily-run", _daily_run, deployment, fetching)
-    daily.add_argument("--resume", action="store_true", help="skip the steps that have already succeeded")
+    daily.add_argument("--resume", action="store_true", help="start at the first step that is unfinished")
     daily.add_argument("--catch-up", action="store_true", help="handle all landed documents and all history")
     command("extract", _extract, deployment, fetching).add_argument("--window", nargs=2, type=date, metavar="DATE")
     command("transform", _transform, deployment).add_argument("--files", help="read a file per document from here")
     command("load", _load, deployment)
+    command("ingest", _ingest, deployment).add_argument("--files", required=True, help="the folder of documents")
     command("summarise", _summarise, deployment)
     command("check", _check, deployment)
     command("analytics", _analytics, deployment)

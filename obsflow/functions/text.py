@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from obsflow.functions.columns import named
+from obsflow.functions.columns import all_of, named
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -29,15 +29,20 @@ def landing_name(city: Column | str, fetch_date: Column) -> Column:
 def parse_json_object(text: Column | str, fields: str) -> Column:
     """The struct of ``fields``; null unless ``text`` is exactly one JSON object that fits them.
 
-    ``from_json`` stops after the first value and keeps what it could read of a broken one. Parsing
-    the text inside an envelope makes it read to the very end, and the last field proves it did.
+    ``from_json`` stops after the first value and keeps what it could read of a broken one. So the text
+    is parsed as an array's middle element, between two seals that both must come through. A seal is
+    the text's own hash, which the text cannot contain.
     """
-    envelope = F.concat(F.lit('{"objects":['), text, F.lit('],"complete":true}'))
-    schema = f"objects array<struct<{fields}>>, complete boolean, unreadable string"
+    digest = F.xxhash64(text).cast("string")
+    envelope = F.concat(
+        F.lit('{"objects":[{"_seal":"'), digest, F.lit('"},'), text, F.lit(',{"_seal":"'), digest, F.lit('"}]}')
+    )
+    schema = f"objects array<struct<{fields}, _seal string>>, unreadable string"
 
     def only_object(parsed: Column) -> Column:
-        intact = parsed.complete & parsed.unreadable.isNull() & (F.size(parsed.objects) == 1)
-        return F.when(intact, F.get(parsed.objects, 0))
+        sealed = all_of(F.get(parsed.objects, index)["_seal"] == digest for index in (0, 2))
+        intact = parsed.unreadable.isNull() & (F.size(parsed.objects) == 3) & sealed
+        return F.when(intact, F.get(parsed.objects, 1).dropFields("_seal"))
 
     return F.get(F.transform(F.array(F.from_json(envelope, schema, STRICT_JSON)), only_object), 0)
 

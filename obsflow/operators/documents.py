@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.functions.categories import PRECIPITATION, WIND
 from obsflow.functions.clock import format_minute, parse_minute, week_of
 from obsflow.functions.columns import any_of, evaluated_once, first_label, total_of
+from obsflow.functions.numbers import is_finite
 from obsflow.functions.text import parse_json_object, reading_count
-from obsflow.operators.enrich import enrich, with_finite_measures
-from obsflow.schemas import ENRICHED_COLUMNS, MEASURES, PLACE_COLUMNS, ddl
+from obsflow.operators.enrich import with_finite_measures
+from obsflow.schemas import MEASURES, PLACE_COLUMNS, ddl
 
 COORDINATES = ("latitude", "longitude", "elevation")
 HOURLY_ARRAYS = f"struct<{ddl({'time': 'array<string>', **dict.fromkeys(MEASURES, 'array<double>')})}>"
@@ -83,26 +85,34 @@ def unusable(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("reason").isNotNull()).select("path", "reason", "body")
 
 
-def flatten(documents: DataFrame, keep: Sequence[str] = ("path",), keep_empty: bool = False) -> DataFrame:
-    """One reading per parsed document and array ``position``; an absent array gives nulls.
-
-    With ``keep_empty`` a document without readings leaves one row with a null position.
-    """
+def flatten(documents: DataFrame, keep: Sequence[str] = ("path",)) -> DataFrame:
+    """One reading per parsed document and array ``position``; an absent array gives nulls."""
     arrays = [F.coalesce(measure, F.array().cast("array<double>")).alias(measure) for measure in MEASURES]
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    hours = explode(F.arrays_zip("time", *arrays)).alias("position", "reading")
+    hours = F.posexplode(F.arrays_zip("time", *arrays)).alias("position", "reading")
     return documents.select(*keep, *PLACE_COLUMNS, hours).select(*keep, "position", *PLACE_COLUMNS, "reading.*")
 
 
 def profile(documents: DataFrame) -> DataFrame:
     """Per usable document: its readings, their time range and the null cells of its enriched rows."""
-    rows = enrich(flatten(usable(documents), keep_empty=True), keep=("path", "position"))
-    null_cells = total_of(F.col(name).isNull().cast("int") for name in ENRICHED_COLUMNS)
-    return rows.groupBy("path", "city").agg(
-        F.count("position").alias("readings"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
-        F.sum(F.when(F.col("position").isNull(), 0).otherwise(null_cells)).alias("null_cells"),
+    readings = F.size("time").cast("bigint")
+
+    def gaps(measure: str, is_filled: Callable[[Column], Column] = is_finite) -> Column:
+        return readings - F.zeroifnull(F.array_size(F.filter(measure, lambda value: is_filled(value))))
+
+    null_cells = [
+        F.isnull("elevation").cast("int") * readings,
+        *map(gaps, MEASURES),
+        gaps("temperature_2m"),  # again as Fahrenheit
+        gaps("wind_speed_10m", lambda speed: WIND.category(speed).isNotNull()),
+        gaps("precipitation", lambda amount: PRECIPITATION.category(amount).isNotNull()),
+    ]
+    return usable(documents).select(
+        "path",
+        "city",
+        readings.alias("readings"),
+        F.array_min("time").alias("first_time"),
+        F.array_max("time").alias("last_time"),
+        total_of(null_cells).alias("null_cells"),
     )
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from obsflow.functions.columns import named
 from obsflow.operators.ranking import with_position
@@ -71,12 +72,12 @@ def plan_requests(
     """
     windows = run_windows(runs)
     places = locations.select("location_id", F.col("name").alias("city"), "country", "latitude", "longitude")
-    run_count = windows.count()
-    if run_count <= inline_runs:
-        listed = places.withColumn("runs", windows.agg(F.collect_list(F.struct("*"))).scalar())
-        requests = listed.select(*places.columns, F.inline("runs"))
+    # At most one more than fit is fetched, which also tells whether they all do.
+    listed = [text for (text,) in windows.select(F.to_json(F.struct("*"))).take(inline_runs + 1)]
+    if len(listed) <= inline_runs:
+        requests = places.select("*", F.inline(F.from_json(F.lit(f"[{','.join(listed)}]"), ArrayType(windows.schema))))
     else:
-        numbers = F.explode(F.sequence(F.lit(1), F.lit(run_count)))
+        numbers = F.explode(F.sequence(F.lit(1), F.lit(windows.count())))
         numbered = with_position(windows, ["run_no"], "number")
         requests = places.withColumn("number", numbers).join(numbered, "number").drop("number")
     return requests.withColumns({"hourly": F.lit(",".join(measures)), "timezone": F.lit(zone)})

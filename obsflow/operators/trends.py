@@ -56,13 +56,18 @@ def with_temperature_rank(days: DataFrame, entity: Sequence[str] = ("city",)) ->
 
 
 def city_analytics(readings: DataFrame, entity: Sequence[str] = ("city",)) -> DataFrame:
-    """The analytics rows, each with the number of ``readings`` behind it.
+    """The analytics rows, each with the number of ``readings`` behind it."""
+    return analytics_of_days(daily_figures(readings, "readings", "avg_temperature", by=("city", "country")), entity)
+
+
+def analytics_of_days(days: DataFrame, entity: Sequence[str] = ("city",)) -> DataFrame:
+    """The same from daily figures by city and country.
 
     The steps that work along a series share one shuffle, and come last so that the ranking moves
     only narrow rows.
     """
     return (
-        daily_figures(readings, "readings", "avg_temperature", by=("city", "country"))
+        days.select("city", "country", "date", "readings", "avg_temperature")
         .transform(with_temperature_rank, entity=entity)
         .transform(with_rolling_mean, entity=entity)
         .transform(with_anomaly_flag, entity=entity)

@@ -26,7 +26,11 @@ def rebuild_analytics(readings: DataFrame, analytics: Table) -> Analysed:
 
     The table is always rebuilt whole: new days shift a city's statistics and so its old flags.
     """
-    rows, seen = observed(city_analytics(readings), readings=F.sum("readings"))
+    return write_analytics(city_analytics(readings), analytics)
+
+
+def write_analytics(rows: DataFrame, analytics: Table) -> Analysed:
+    rows, seen = observed(rows, readings=F.sum("readings"))
     written = analytics.replace(rows)
     result = Analysed(seen.get["readings"] if written else 0, written)
     logger.info("%s", result)

@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.operators.daily import days_of
+from obsflow.operators.daily import daily_summary, days_of
 from obsflow.operators.documents import PARSED_COLUMNS, unusable, usable
 from obsflow.operators.enrich import with_service_names
 from obsflow.operators.requests import single_run
+from obsflow.operators.trends import analytics_of_days
 from obsflow.operators.validation import enforce_quality_gate
-from obsflow.plans.analytics import rebuild_analytics
+from obsflow.plans.analytics import write_analytics
 from obsflow.plans.extract import extract
 from obsflow.plans.load import first_arrivals, insert_enriched, summarise_days
 from obsflow.plans.steps import run_steps
-from obsflow.plans.transform import enriched_rows, check_documents
+from obsflow.plans.transform import check_documents, enriched_rows
 from obsflow.schemas import RUN_STEPS, ddl
 from obsflow.sources.files import publish
 from obsflow.sources.landing import LANDING_ORDER, LandingFolder
 from obsflow.sources.service import Service
 from obsflow.sources.warehouse import Folders, Warehouse
-from obsflow.workspace import observed, run_together
+from obsflow.workspace import checkpoint, observed, run_together
 
 _ACCEPTED_COLUMNS = {"fetch_date": "date", "path": "string", **PARSED_COLUMNS}
 
@@ -45,8 +47,9 @@ class DailyRun:
     catch_up: bool = False
 
     def run(self, resume: bool = False) -> dict[str, int]:
-        """Run all steps, or with ``resume`` those that have not yet succeeded for this date."""
-        steps = {step: getattr(self, step) for step in RUN_STEPS}
+        """Run all steps, or with ``resume`` those from the first that the date's last run left unfinished."""
+        attempt = replace(self)  # with nothing cached from an earlier one
+        steps = {step: getattr(attempt, step) for step in RUN_STEPS}
         return run_steps(self.warehouse.log, f"scheduled__{self.run_date}", steps, resume)
 
     def extract(self) -> int:
@@ -73,14 +76,19 @@ class DailyRun:
 
     def summary(self) -> int:
         days = None if self.catch_up else days_of(self._readings(), "time")
-        return summarise_days(self.warehouse, days, self.folders.quarantine("days", self.run_date)).upserted
+        conflicts = self.folders.quarantine("days", self.run_date)
+        return summarise_days(self.warehouse, days, conflicts, self._history).upserted
 
     def quality_check(self) -> int:
-        return enforce_quality_gate(self.warehouse.hourly.read(), self.warehouse.summary.read()).hourly_rows
+        return enforce_quality_gate(self._history, self.warehouse.summary.read(), "readings").hourly_rows
 
     def analytics(self) -> int:
-        readings = with_service_names(self.warehouse.hourly.read())
-        return rebuild_analytics(readings, self.warehouse.analytics).rows_written
+        return write_analytics(analytics_of_days(self._history), self.warehouse.analytics).rows_written
+
+    @cached_property
+    def _history(self) -> DataFrame:
+        """The daily figures of the hourly table after the load: the one scan that the last three steps share."""
+        return checkpoint(daily_summary(with_service_names(self.warehouse.hourly.read())))
 
     @property
     def _spark(self) -> SparkSession:

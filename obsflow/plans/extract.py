@@ -14,7 +14,8 @@ from obsflow.operators.requests import plan_requests
 from obsflow.sources.files import publish
 from obsflow.sources.landing import LandingFolder
 from obsflow.sources.service import Service
-from obsflow.workspace import checkpoint, run_together
+from obsflow.sources.tables import Batch
+from obsflow.workspace import observed, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -26,14 +27,6 @@ class Extracted:
     landed: int
 
 
-def fetch_all(runs: DataFrame, locations: DataFrame, service: Service, failures_path: str) -> tuple[DataFrame, int]:
-    """Make every request once. Returns the successes and the number of failures, which are written out."""
-    # Fetching has side effects; from here on no retry or second action calls the service again.
-    replies = checkpoint(service.fetch(plan_requests(runs, locations)))
-    succeeded = F.col("outcome") == "succeeded"
-    return replies.where(succeeded), publish(replies.where(~succeeded), failures_path)
-
-
 def extract(
     runs: DataFrame, locations: DataFrame, service: Service, landing: LandingFolder, failures_path: str
 ) -> Extracted:
@@ -42,13 +35,19 @@ def extract(
     Failed requests go to ``failures_path`` and hold up nothing. Documents of the same name replace
     each other: the last run wins, then the last location in the list.
     """
-    successes, failed = fetch_all(runs, locations, service, failures_path)
-    named = successes.withColumn("path", landing_name("city", F.col("run_date")))
+    succeeded = F.col("outcome") == "succeeded"
+    watched, seen = observed(service.fetch(plan_requests(runs, locations)), asked=F.count("*"))
+    replies = Batch.of(watched, "run_date")
+    named = replies.rows.where(succeeded).withColumn("path", landing_name("city", F.col("run_date")))
     tagged = with_json_fields(F.col("body"), {"city": F.col("city"), "country": F.col("country")})
     documents = first_per_key(named, ["path"], [F.desc("run_no"), F.desc("location_id")]).select(
         "path", F.col("run_date").alias("fetch_date"), tagged.alias("body")
     )
-    landed, fetched = run_together(runs.sparkSession, lambda: landing.land(documents), successes.count)
-    result = Extracted(asked=fetched + failed, failed=failed, landed=landed)
+    landed, failed = run_together(
+        runs.sparkSession,
+        lambda: landing.land(documents, replies.days),
+        lambda: publish(replies.rows.where(~succeeded), failures_path),
+    )
+    result = Extracted(asked=seen.get["asked"], failed=failed, landed=landed)
     logger.info("%s", result)
     return result

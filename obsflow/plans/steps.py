@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import functions as F
 
@@ -20,11 +20,12 @@ Step = Callable[[], int | None]
 def run_steps(log: AppendOnlyTable, run_id: str, steps: Mapping[str, Step], resume: bool = False) -> dict[str, int]:
     """Run each step, log its start and its end, and return the rows that each one affected.
 
-    A step that fails stops the run. With ``resume``, the steps whose success the log already shows
-    are skipped. A step can still run twice, if the job dies before its success is logged.
+    A step that fails stops the run. With ``resume``, the run starts at the first step whose latest
+    attempt did not succeed, or came before that of the step ahead of it, and takes all steps from
+    there. A step can still run twice, if the job dies before its success is logged.
     """
     log.create()
-    done = _finished_steps(log, run_id) if resume else set()
+    done = _finished_steps(log, run_id, steps) if resume else set()
     events, affected = [], {}
 
     def note(step: str, status: str, rows: int = 0, message: str | None = None) -> None:
@@ -52,6 +53,13 @@ def run_steps(log: AppendOnlyTable, run_id: str, steps: Mapping[str, Step], resu
     return affected
 
 
-def _finished_steps(log: AppendOnlyTable, run_id: str) -> set[str]:
-    successes = log.read().where((F.col("run_id") == run_id) & (F.col("status") == "success"))
-    return set(successes.agg(F.collect_set("step")).first()[0])
+def _finished_steps(log: AppendOnlyTable, run_id: str, steps: Iterable[str]) -> set[str]:
+    events = log.read().where((F.col("run_id") == run_id) & F.col("created_at").isNotNull())
+    latest = dict(events.groupBy("step").agg(F.max(F.struct("created_at", "status"))).collect())
+    finished = {}
+    for step in steps:
+        event = latest.get(step)
+        if event is None or event.status != "success" or any(event.created_at < ended for ended in finished.values()):
+            break
+        finished[step] = event.created_at
+    return set(finished)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,12 @@ from obsflow.workspace import checkpoint, run_together
 logger = logging.getLogger(__name__)
 
 
-def check_documents(landed: DataFrame, for_loading: bool = False) -> DataFrame:
+def check_documents(landed: DataFrame, for_loading: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Parse the documents once for all later steps, keeping the bodies of only the rejected ones.
 
     ``for_loading`` also rejects those that the reading tables would refuse.
     """
-    documents = parse_documents(landed.select("path", "fetch_date", "body"))
+    documents = parse_documents(landed.select("path", "fetch_date", "body", *keep))
     if for_loading:
         documents = documents.withColumn("reason", F.coalesce("reason", violation(RAW)))
     return checkpoint(documents.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))))

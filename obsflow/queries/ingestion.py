@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from obsflow.analysis import operations
+from obsflow.analysis import drift, operations
 from obsflow.functions.clock import utc_now
+from obsflow.functions.text import reading_count
 from obsflow.operators.documents import describe, parse_documents, profile, unusable
 from obsflow.operators.enrich import enrich
 from obsflow.operators.requests import plan_requests
@@ -15,9 +17,9 @@ from obsflow.plans.extract import extract
 from obsflow.plans.transform import transform
 from obsflow.queries.inputs import fetched_readings, output_folders
 from obsflow.sources.dataset import read_table
-from obsflow.sources.files import published
+from obsflow.sources.files import publish, published
 from obsflow.sources.landing import LandingFolder, document_files
-from obsflow.sources.service import PARAMETERS, RecordedService
+from obsflow.sources.service import PARAMETERS, URL_SETTING, HttpService, RecordedService
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +39,22 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _requests(spark, data_dir).select("run_no", "location_id", "city", *PARAMETERS)
 
 
+def fetch_live_service(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, url: str | None = None
+) -> DataFrame:
+    """Call the weather service for every request, write the failures out, and tell how each request ended.
+
+    The service is at ``url``, or else where the session's settings say. If none is named or it cannot
+    be reached, every request is a failure with the ``error`` that stopped it.
+    """
+    replies = HttpService(url or spark.conf.get(URL_SETTING, None)).fetch(_requests(spark, data_dir))
+    publish(replies.where("outcome != 'succeeded'"), output_folders(spark, output_dir).quarantine("requests"))
+    readings = reading_count(F.col("body")).alias("readings")
+    return replies.select(
+        "run_no", "location_id", "city", "start_date", "end_date", "outcome", "status", readings, "error"
+    )
+
+
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run, how many of the locations asked were fetched, and why the others were not."""
     return operations.fetch_outcomes(read_table(spark, data_dir, "fetch_runs"), _replies(spark, data_dir))
@@ -68,6 +86,11 @@ def payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(parse_documents(_documents(spark, data_dir)))
 
 
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that each day's documents hold, to notice when the service changes one."""
+    return drift.schema_drift(_documents(spark, data_dir))
+
+
 def transform_landed_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, day: dt.date | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 WITH logged AS (
     SELECT run_id, step, status, created_at, max(rows_affected) AS affected
-    FROM run_log WHERE created_at IS NOT NULL GROUP BY ALL
+    FROM run_log GROUP BY ALL
 )
 SELECT created_at::DATE AS date, step,
        count(*) FILTER (status = 'started') AS attempts,

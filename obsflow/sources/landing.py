@@ -10,13 +10,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.operators.daily import days_of
 from obsflow.schemas import Layout
-from obsflow.sources import files
-from obsflow.sources.literals import no_rows
+from obsflow.sources.loose_files import read_files
 from obsflow.sources.tables import Batch, FileTable
 
 LANDED = Layout(
@@ -35,9 +34,18 @@ class LandingFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._bundles = FileTable(spark, path, LANDED, grain="day", file_format="json")
 
-    def land(self, documents: DataFrame) -> int:
-        """Write documents with distinct names. Only landed documents of the same name are replaced."""
-        return self._bundles.upsert(Batch(documents, days_of(documents, LANDED.dated_by)))
+    def land(self, documents: DataFrame, fetch_dates: Collection[dt.date] | None = None) -> int:
+        """Write documents with distinct names. Only landed documents of the same name are replaced.
+
+        A caller who knows their ``fetch_dates`` spares them a pass.
+        """
+        if not self._bundles.periods(fetch_dates):
+            return self._bundles.append(documents)
+        return self._bundles.upsert(Batch(documents, fetch_dates or days_of(documents, LANDED.dated_by)))
+
+    def land_new(self, documents: DataFrame) -> int:
+        """Add the documents whose names have not landed yet. No bundle is rewritten, so a watcher sees each once."""
+        return self._bundles.insert_new(Batch(documents, days_of(documents, LANDED.dated_by)))
 
     def read(self, fetch_dates: Collection[dt.date] | None = None) -> DataFrame:
         return self._bundles.read(fetch_dates)
@@ -55,25 +63,32 @@ def document_files(listing: DataFrame) -> DataFrame:
     return listing.where(F.col("path").endswith(".json") & ~F.col("path").contains("/"))
 
 
-def read_loose_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read a single document file, or a folder with a file per document, as landed documents.
+def read_document_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every file in and below a folder, with its ``size_bytes``. The :func:`document_files` have a ``body``.
 
-    The fetch day is the date that ends the file's name, or else the day it was last modified. Spark
-    passes over empty files and those whose name starts with a dot or an underscore.
+    The fetch day is the date that ends the file's name, or else the day it was last modified.
     """
-    if not files.exists(spark, path):
-        return no_rows(spark, LANDED.schema)
-    return _as_landed(spark.read.text(path, wholetext=True, pathGlobFilter="*.json"))
+    found = read_files(spark, path, ".json")
+    return found.select("path", _fetch_date(F.col("path"), "modified_at"), "body", "size_bytes")
 
 
-def watch_loose_documents(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Like :func:`read_loose_documents`, but as a stream of the files that appear in the folder."""
-    return _as_landed(spark.readStream.options(**options).text(folder, wholetext=True, pathGlobFilter="*.json"))
+def read_loose_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Read a single document file, or a folder with a file per document, as landed documents."""
+    return read_document_folder(spark, path).where("body IS NOT NULL").select(*LANDED.columns)
 
 
-def _as_landed(texts: DataFrame) -> DataFrame:
+def watch_loose_documents(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Like :func:`read_loose_documents`, but as a stream of the files that appear in the folder.
+
+    Spark's file stream cannot see empty files, or names that start with a dot or an underscore.
+    """
+    texts = spark.readStream.options(**options).text(folder, wholetext=True, pathGlobFilter="*.json")
     # File names come percent-encoded, but with a plus sign standing for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    fetch_date = _fetch_date(name, "_metadata.file_modification_time")
+    return texts.select(name.alias("path"), fetch_date, F.col("value").alias("body"))
+
+
+def _fetch_date(name: Column, modified_at: str) -> Column:
     named_day = F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2})\.json$", 1).try_cast("date")
-    fetch_date = F.coalesce(named_day, F.to_date("_metadata.file_modification_time"))
-    return texts.select(name.alias("path"), fetch_date.alias("fetch_date"), F.col("value").alias("body"))
+    return F.coalesce(named_day, F.to_date(modified_at)).alias("fetch_date")

@@ -6,6 +6,7 @@ reply's ``body``. A failed request is a row like any other and never stops the r
 
 from __future__ import annotations
 
+import math
 import sys
 import urllib.error
 import urllib.request
@@ -24,10 +25,12 @@ from pyspark.sql import functions as F
 from obsflow.functions.columns import first_label
 from obsflow.functions.text import parse_json_object
 from obsflow.operators.arrivals import first_per_key
+from obsflow.workspace import counted_checkpoint, new_folder
 
 # Tasks carry this module's code, so the executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+URL_SETTING = "spark.obsflow.service.url"
 OUTCOMES = ("no_reply", "timed_out", "http_errors", "bad_bodies", "succeeded")
 
 # The columns of a request that are sent as query parameters.
@@ -76,23 +79,36 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
 
 @dataclass(frozen=True)
 class HttpService:
-    """Calls the service from the executors, with at most ``connections`` calls under way.
+    """Calls the service from the executors, once per location and window however many runs ask for it.
 
-    Every action on the result calls the service again, so write it out before using it twice.
+    The calls are made in waves of ``connections`` tasks, each with about ``calls_per_task`` calls. A
+    wave's replies are saved under ``spark.checkpoint.dir`` before the next begins, so a lost executor
+    repeats only its own few calls. Without a ``url`` every request fails, and says so.
     """
 
-    url: str
+    url: str | None
     timeout_seconds: float = 30.0
     connections: int = 8
+    calls_per_task: int = 500
     transport: Transport = http_get
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        schema = f"{requests.schema.toDDL()}, status int, body string, error string, unreachable boolean"
-        call = partial(_call, self.transport, self.url, self.timeout_seconds)
-        spread = requests.repartition(self.connections, "location_id", "start_date")
-        replies = spread.mapInArrow(partial(_call_all, call), schema)
+        spark, asked = requests.sparkSession, F.struct("location_id", *PARAMETERS).alias("asked")
+        calls, count = counted_checkpoint(requests.select(asked).distinct())
+        waves = max(1, math.ceil(count / (self.connections * self.calls_per_task)))
+        folder = new_folder(spark, "calls")
+        calls = calls.withColumn("wave", F.pmod(F.xxhash64("asked"), F.lit(waves)))
+        calls.hint("rebalance", "wave").write.parquet(f"{folder}/calls", partitionBy="wave")
+        calls = spark.read.schema(calls.schema).parquet(f"{folder}/calls")
+
+        call_all = partial(_call_all, partial(_call, self.transport, self.url, self.timeout_seconds))
+        schema = f"{calls.select('asked').schema.toDDL()}, status int, body string, error string, unreachable boolean"
+        for wave in range(waves):
+            spread = calls.where(F.col("wave") == wave).select("asked").repartition(self.connections, "asked")
+            spread.mapInArrow(call_all, schema).write.parquet(f"{folder}/replies", "append")
         outcome = F.when(F.col("unreachable"), "no_reply").otherwise(_reply_outcome())
-        return replies.withColumn("outcome", outcome).drop("unreachable")
+        replies = spark.read.schema(schema).parquet(f"{folder}/replies").withColumn("outcome", outcome)
+        return requests.select("*", asked).join(replies, "asked").drop("asked", "unreachable")
 
 
 def _call_all(call: Callable[[dict], dict], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,11 +116,14 @@ def _call_all(call: Callable[[dict], dict], batches: Iterator[pa.RecordBatch]) -
     for batch in batches:
         # Bodies are large, so only a few are held at a time.
         for requests in pa.Table.from_batches([batch]).to_batches(max_chunksize=64):
-            replies = pa.RecordBatch.from_pylist(list(map(call, requests.select(PARAMETERS).to_pylist())), added)
+            replies = pa.RecordBatch.from_pylist(list(map(call, requests["asked"].to_pylist())), added)
             yield pa.record_batch(requests.columns + replies.columns, names=requests.schema.names + added.names)
 
 
-def _call(transport: Transport, url: str, timeout_seconds: float, parameters: dict) -> dict:
+def _call(transport: Transport, url: str | None, timeout_seconds: float, asked: dict) -> dict:
+    parameters = {name: asked[name] for name in PARAMETERS}
+    if not url:
+        return {"error": f"no service is named; set {URL_SETTING}", "unreachable": True}
     if None in parameters.values():
         return {"error": "the request is incomplete", "unreachable": True}
     try:

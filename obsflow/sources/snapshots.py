@@ -6,6 +6,7 @@ A snapshot is a ``*.csv`` folder of part files, or a single ``*.csv`` file writt
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,10 @@ FIELDS = (
 )
 HEADER = ",".join(FIELDS)
 
-# Inner quotes are doubled, spaces belong to the field, and only an empty field is null.
+# Part files are read whole, so that a record may have a line break inside quotes.
+RECORDS_PER_FILE = 100_000
+
+# Inner quotes are doubled, and spaces belong to the field.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Spark's casts are lenient: they would read "20F" as a number and "2026" as a date.
@@ -42,6 +46,7 @@ _FORMS = {
 # So is its CSV parser, which makes some text of a field whose quotes do not pair up.
 _FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+$"
+_UP_TO_LINE_BREAK = r'(?:[^"\n]++|"[^"]*+")++'
 
 
 class NoSnapshot(FileNotFoundError):
@@ -53,7 +58,8 @@ def write_snapshot(enriched: DataFrame, folder: str, day: dt.date) -> int:
     texts = enriched.withColumns(
         {"time": F.col("time").cast("string"), "is_daytime": F.get(F.lit(["False", "True"]), F.expr("int(is_daytime)"))}
     )
-    return files.publish(texts.select(*FIELDS), f"{folder}/enriched_{day:%Y%m%d}.csv", "csv", header="true", **DIALECT)
+    options = {"header": "true", "lineSep": "\n", "maxRecordsPerFile": str(RECORDS_PER_FILE), **DIALECT}
+    return files.publish(texts.select(*FIELDS), f"{folder}/enriched_{day:%Y%m%d}.csv", "csv", **options)
 
 
 def newest_snapshot(entries: DataFrame) -> str:
@@ -70,27 +76,37 @@ def newest_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_newest_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the folder's newest snapshot. Of the others, only the listing is read."""
+    """The records of the folder's newest snapshot, one per ``line``. Of the others, only the listing is read.
+
+    A single file from another tool is cut at every line break, so that one stray quote cannot swallow
+    the lines after it.
+    """
     if not files.exists(spark, folder):
         raise NoSnapshot(f"there is no snapshot to load: {folder} does not exist")
     found = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
-    snapshot = F.regexp_extract("_metadata.file_path", r"([^/]+\.csv)(/part-[^/]+)?$", 1)
+    snapshot = F.regexp_extract("_metadata.file_path", r"([^/]+\.csv/?)(part-[^/]+)?$", 1)
     listing = spark.read.load(folder, "binaryFile", **found)
     name = newest_snapshot(listing.select(snapshot.alias("snapshot"), F.col("modificationTime").alias("modified_at")))
 
-    line_id = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("n"))
-    lines = spark.read.text(folder, **found).where(snapshot == name)
-    return lines.select(F.lit(name).alias("snapshot"), line_id.alias("line_id"), F.col("value").alias("line"))
+    has_parts = name.endswith("/")
+    texts = spark.read.text(folder, wholetext=has_parts, **found).where(snapshot == name)
+    line = F.explode(F.regexp_extract_all("value", F.lit(_UP_TO_LINE_BREAK), 0)) if has_parts else F.col("value")
+    lines = texts.select("_metadata.file_path", "_metadata.file_block_start", line.alias("line"))
+    line_id = F.struct("file_path", "file_block_start", F.monotonically_increasing_id().alias("n"))
+    return lines.select(F.lit(name.rstrip("/")).alias("snapshot"), line_id.alias("line_id"), "line")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, keep_empty_text: bool = False) -> DataFrame:
     """Add the enriched columns and ``reason`` to each record, skipping headers and empty lines.
 
-    Values are the line's own: nothing is trimmed or worked out again. ``reason`` is null for a
-    line that may be loaded.
+    Values are the line's own: nothing is trimmed or worked out again. An empty field is null, but
+    with ``keep_empty_text`` a pair of quotes is an empty text, as :func:`write_snapshot` means it.
+    ``reason`` is null for a line that may be loaded.
     """
     schema = ddl(dict.fromkeys([*FIELDS, "misshapen"], "string"))
-    parse = F.from_csv("line", schema, {**DIALECT, "columnNameOfCorruptRecord": "misshapen"})
+    # Spark reads a bare empty field as its null marker, whatever that is; by default so is an empty text.
+    null_marker = uuid.uuid4().hex if keep_empty_text else ""
+    parse = F.from_csv("line", schema, {**DIALECT, "columnNameOfCorruptRecord": "misshapen", "nullValue": null_marker})
     text = F.col("text")
     typed = (
         lines.where(~F.col("line").isin("", HEADER))
@@ -100,7 +116,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     faults = {
         "field_count": text.misshapen.isNotNull(),
         "bad_quoting": F.col("line").contains('"') & ~F.col("line").rlike(_RECORD),
-        "unreadable_field": any_of(text[name].isNotNull() & F.col(name).isNull() for name in FIELDS),
+        "unreadable_field": any_of((text[name] != "") & F.col(name).isNull() for name in FIELDS),
     }
     checked = typed.withColumn("reason", F.coalesce(first_label(faults), violation(HOURLY))).drop("text")
     return with_finite_measures(checked, [*ENRICHED_NAMES.values(), "temperature_fahrenheit"])

@@ -8,10 +8,11 @@ from urllib.parse import parse_qsl, urlsplit
 
 from obsflow.operators.requests import plan_requests, run_windows, single_run
 from obsflow.plans.extract import Extracted, extract
+from obsflow.queries import ingestion
 from obsflow.schemas import LOCATION_COLUMNS
 from obsflow.sources.dataset import read_table
 from obsflow.sources.landing import LandingFolder
-from obsflow.sources.service import HttpService, http_get
+from obsflow.sources.service import URL_SETTING, HttpService, http_get
 from tests.comparing import assert_same_rows
 from tests.making import document, frame, location, on
 
@@ -82,6 +83,27 @@ def test_each_request_is_made_once_and_failures_stop_no_other(spark, tmp_path):
     assert len(calls.read_text().splitlines()) == 10
 
 
+def test_runs_that_share_a_window_share_its_calls(spark, tmp_path):
+    def count_call(url, _timeout):
+        with (tmp_path / "calls").open("a") as log:
+            log.write(f"{url}\n")
+        return 200, "{}"
+
+    runs = single_run(spark, DAY).union(single_run(spark, on("2026-06-09"), "standalone"))
+    service = HttpService(URL, connections=2, calls_per_task=2, transport=count_call)
+    replies = service.fetch(plan_requests(runs, towns(spark, 9)))
+    assert replies.count() == replies.where("outcome = 'succeeded'").count() == 18
+    calls = (tmp_path / "calls").read_text().splitlines()
+    assert len(calls) == len(set(calls)) == 9
+
+
+def test_without_a_service_every_request_is_a_failure(spark, sample_data, tmp_path):
+    rows = ingestion.fetch_live_service(spark, sample_data, str(tmp_path)).collect()
+    assert len(rows) == ingestion.request_plan(spark, sample_data).count()
+    assert {row[-4:] for row in rows} == {("no_reply", None, 0, f"no service is named; set {URL_SETTING}")}
+    assert spark.read.parquet(f"{tmp_path}/quarantine/requests").count() == len(rows)
+
+
 def test_a_rerun_replaces_only_the_documents_that_it_fetched(spark, tmp_path):
     def run(count, attempt):
         service = HttpService(URL, transport=lambda *_: (200, json.dumps({"attempt": attempt})))

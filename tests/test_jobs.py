@@ -13,14 +13,14 @@ from obsflow.plans.analytics import Analysed, rebuild_analytics
 from obsflow.plans.batches import DAILY_FIGURES, load_in_batches
 from obsflow.plans.daily import DailyRun
 from obsflow.plans.load import Inserted, load_enriched, load_fetched
-from obsflow.queries import reports
+from obsflow.queries import loading, reports
 from obsflow.schemas import LOCATION_COLUMNS, RUN_STEPS, SUMMARY_FIGURES
 from obsflow.sources.database import Database
 from obsflow.sources.service import HttpService
 from obsflow.sources.tables import FileTable
 from obsflow.sources.warehouse import Folders, Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.making import at, daily_series, document, fetched, frame, location, on, reading, stored
+from tests.making import at, crash, daily_series, document, fetched, frame, location, on, reading, stored
 
 
 @pytest.fixture
@@ -28,10 +28,6 @@ def warehouse(spark, tmp_path):
     return Warehouse.in_folder(spark, f"{tmp_path}/tables")
 
 
-def crash(*_args, **_kwargs):
-    raise OSError("the job was stopped")
-
-
 def daily_run(spark, warehouse, folder, status=200):
     body = document(without=["city", "country"])
     locations = frame(spark, LOCATION_COLUMNS, [location(1, "Alba"), location(2, "x" * 101)])
@@ -81,6 +77,39 @@ def test_a_stopped_run_resumes_at_the_step_that_failed(spark, warehouse, tmp_pat
     assert [table.read().count() for table in (warehouse.raw, warehouse.hourly, warehouse.analytics)] == [4, 4, 1]
 
 
+def test_a_resumed_rerun_does_not_trust_the_successes_of_the_run_before(spark, warehouse, tmp_path, monkeypatch):
+    first = daily_run(spark, warehouse, tmp_path)
+    first.run()
+    rerun = replace(first, locations=frame(spark, LOCATION_COLUMNS, [location(3, "Berg")]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse.hourly, "append", crash)
+        rerun.run()
+
+    assert list(rerun.run(resume=True)) == list(RUN_STEPS[3:])
+    assert [table.read().count() for table in (warehouse.raw, warehouse.hourly, warehouse.analytics)] == [8, 8, 2]
+    assert rerun.run(resume=True) == {}
+
+
+def test_a_daily_run_scans_history_once(spark, warehouse, tmp_path, monkeypatch):
+    scans, read = [], warehouse.hourly.read
+    monkeypatch.setattr(warehouse.hourly, "read", lambda days=None: scans.append(days) or read(days))
+    replace(daily_run(spark, warehouse, tmp_path), catch_up=True).run()
+    assert scans.count(None) == 1
+
+
+@pytest.mark.parametrize("query", [loading.insert_new_readings, loading.load_latest_snapshot])
+def test_a_rerun_of_a_load_reports_no_rows(spark, awkward_data, tmp_path, query):
+    assert [query(spark, awkward_data, str(tmp_path)).isEmpty() for _ in range(2)] == [False, True]
+
+
+def test_a_rerun_of_the_upsert_updates_what_it_had_inserted(spark, awkward_data, tmp_path):
+    first, second = (
+        dict(loading.upsert_daily_summary(spark, awkward_data, str(tmp_path)).groupBy("action").count().collect())
+        for _ in range(2)
+    )
+    assert second == {"kept": first["kept"], "updated": first["updated"] + first["inserted"]}
+
+
 def test_catching_up_loads_what_an_earlier_run_only_landed(spark, warehouse, tmp_path):
     daily_run(spark, warehouse, tmp_path).extract()
     later = replace(daily_run(spark, warehouse, tmp_path, status=503), run_date=on("2026-06-02"), catch_up=True)

@@ -9,6 +9,7 @@ import pytest
 from obsflow.operators.arrivals import union_batches
 from obsflow.operators.documents import flatten, parse_documents, profile, usable
 from obsflow.operators.enrich import enrich, with_finite_measures
+from obsflow.plans.ingest import ingest_folder
 from obsflow.plans.load import Inserted, load_snapshot
 from obsflow.plans.maintenance import export_weekly_documents
 from obsflow.plans.transform import transform
@@ -47,6 +48,9 @@ def test_each_document_gets_the_first_reason_that_applies(spark):
     expected = {
         document(without=["elevation", "cloud_cover"], extra=[1]): None,
         document()[:-20]: "malformed",
+        document() + '],"x":[1': "malformed",
+        document() + '],"complete":true} junk': "malformed",
+        '{}],"objects":[{},' + document(): "malformed",
         document(city=["Alba"], without=["country"]): "malformed",
         document(without=["hourly"]): "missing_field",
         document(wind_speed_10m=None, cloud_cover=[1]): "missing_field",
@@ -82,6 +86,40 @@ def test_a_folder_with_a_file_per_document(spark, tmp_path):
     assert read_loose_documents(spark, str(tmp_path / "missing")).isEmpty()
 
 
+def test_every_file_of_a_folder_is_accounted_for(spark, tmp_path):
+    folder = tmp_path / "new files"
+    (folder / "old.json").mkdir(parents=True)
+    files = {
+        "_a.json": (document(), "loaded", None, 4, 4),
+        ".b: c.json": (document(city="Berg"), "loaded", None, 4, 4),
+        "b.json": (document(temperature_2m=[0] * 4), "loaded", None, 4, 0),
+        "empty.json": ("", "quarantined", "malformed", 0, 0),
+        "long.json": (document(city="x" * 101), "quarantined", "too_long", 0, 0),
+        "c.JSON": (document(), "ignored", None, 0, 0),
+        "old.json/d.json": (document(), "ignored", None, 0, 0),
+    }
+    for name, (body, *_) in files.items():
+        (folder / name).write_text(body)
+    warehouse = Warehouse.in_folder(spark, f"{tmp_path}/tables")
+
+    def ingest():
+        return ingest_folder(spark, str(folder), warehouse, f"{tmp_path}/bad").collect()
+
+    assert_same_rows(ingest(), [(name, len(body), *outcome) for name, (body, *outcome) in files.items()])
+    assert {row.inserted for row in ingest()} == {0}
+    assert warehouse.raw.read().where("temperature_2m > 0").count() == warehouse.hourly.read().count() == 8
+    assert {row.body for row in spark.read.parquet(f"{tmp_path}/bad").collect()} == {"", files["long.json"][0]}
+
+
+def test_line_breaks_and_empty_names_survive_the_snapshot(spark, tmp_path):
+    places = [("Two\nLines", "N"), ("", "N"), ("Alba", ""), ('a\r\n"\r', "\n"), ("b\rc", "N")]
+    folders = Folders(str(tmp_path))
+    warehouse = Warehouse.in_folder(spark, folders.tables)
+    transform(landed(spark, *[document(city=city, country=country) for city, country in places]), folders, DAY)
+    load_snapshot(read_newest_lines(spark, folders.snapshots), warehouse, folders.quarantine("lines"))
+    assert_same_rows(warehouse.raw.read().select("city", "country").collect(), places * 4)
+
+
 def test_a_snapshot_reads_back_exactly(spark, tmp_path):
     folders = Folders(str(tmp_path))
     awkward = document(city=' Ада, "Old" \\ Town ', day="2026-03-29", precipitation=[0, None, 1e-7, -1])
