@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.llm import bpe
-from obsflow.llm.documents import read_corpus_table, training_labels
+from obsflow.llm.documents import or_empty, packed, read_corpus_table, training_labels, unpacked
 from obsflow.llm.jaccard_join import Join, drop_near_duplicates
 from obsflow.llm.line_dedup import without_repeated_lines
 from obsflow.llm.quality_classifier import drop_low_quality, fit_quality_model
@@ -41,9 +41,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``."""
-    encoded = bpe.encode(docs, bpe.Vocabulary.load())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Add ``token_ids`` and ``n_tokens``, and tell in ``decodes_exactly`` whether the ids give the text back."""
+    vocabulary = bpe.Vocabulary.load()
+    return unpacked(
+        bpe.decode(bpe.encode(packed(docs, text=or_empty("text")), vocabulary), vocabulary),
+        token_ids=F.col("token_ids"),
+        n_tokens=F.size("token_ids").cast("long"),
+        decodes_exactly=F.col("decoded") == F.col("text"),
+    )
 
 
 STAGES = [

@@ -40,6 +40,7 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_data):
 
     decoded = bpe.decode(encoded, bpe.Vocabulary.load()).select("doc_id", "decoded")
     assert sorted(decoded.collect()) == [row[:2] for row in mixed]
+    assert encoded.where("decodes_exactly AND n_tokens = size(token_ids)").count() == len(mixed)
 
 
 def test_odd_rows_and_further_columns_pass_through_all_stages(spark, sample_data):
