@@ -4,13 +4,15 @@ import csv
 import json
 import random
 import re
+from collections import Counter
 
+from obsflow.analysis.drift import schema_drift
 from obsflow.operators.documents import parse_documents
 from obsflow.schemas import MEASURES
 from obsflow.sources.snapshots import parse_lines
 from tests.awkward import snapshot_line
 from tests.comparing import rows_of
-from tests.making import at, document, frame
+from tests.making import at, document, frame, on
 
 TEXT, NUMBER = (str, type(None)), (int, float, type(None))
 
@@ -76,6 +78,28 @@ def test_damaged_documents(spark):
     assert len(set(expected.values())) == 5
 
 
+def fields_of(body):
+    try:
+        top = json.loads(body, parse_constant=int)
+    except ValueError:
+        return set()
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    hourly = top["hourly"] if isinstance(top.get("hourly"), dict) else {}
+    elements = [(name, value) for name, values in hourly.items() if isinstance(values, list) for value in values]
+    levels = {"document": top.items(), "hourly": hourly.items(), "element": elements}
+    return {(level, name, kinds.get(type(value), "number")) for level in levels for name, value in levels[level]}
+
+
+def test_the_fields_of_damaged_documents(spark):
+    compact = json.dumps(json.loads(document(units={"a": [1, {"b": "°C"}]})), separators=(",", ":"))
+    bodies = list(damaged(compact, [*'{}[],:"\\ 0e', "null", "true", '""', "[]", '"",', "{},", '"city":1,', '\\"']))
+    files = frame(
+        spark, {"fetch_date": "date", "body": "string"}, [{"fetch_date": on("2026-06-01"), "body": b} for b in bodies]
+    )
+    counted = {(row.level, row.field, row.json_type): row.documents for row in schema_drift(files).collect()}
+    assert counted == Counter(field for body in bodies for field in fields_of(body))
+
+
 def test_damaged_lines(spark):
     lines = set(damaged(snapshot_line(city='"Alba, ""Old"" Town"'), ',," \\x-.0e\t'))
     parsed = parse_lines(frame(spark, {"line": "string"}, [{"line": line} for line in lines]))

@@ -54,8 +54,10 @@ def test_three_deliveries_with_a_crash_in_the_second(spark, tmp_path, monkeypatc
     def catch_up():
         return getattr(streams, name)(spark, data, str(tmp_path / "output"))
 
-    def write_then_crash(*args, **kwargs):
-        write(*args, **kwargs)
+    def write_then_crash(table, *args, **kwargs):
+        figures = write(table, *args, **kwargs)
+        if table.layout == LANDED:
+            return figures  # the delivery itself, before the stream starts
         raise OSError("stopped between a write and its checkpoint")
 
     add_file(data, source, rows[: len(rows) // 10])
