@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.clock import date_of
-from obsflow.functions.columns import all_of, evaluated_once
+from obsflow.functions.columns import all_of
 from obsflow.functions.geo import EARTH_RADIUS_KM, distance_km, is_on_globe, site_at
 from obsflow.functions.numbers import correlation, is_finite, settled, settled_sum
 from obsflow.functions.text import folded_name
@@ -101,38 +103,42 @@ def nearby_correlations(readings: DataFrame, radius_km: float = 50.0, min_days:
     The result is a list of pairs, so only the pairs within the radius are ever formed. Each city's
     series travels to the join as one array, and nothing is shuffled after it.
     """
-    series = F.sort_array(F.collect_list(F.struct("date", settled("avg_temperature"))))
-    cities = _located_days(readings, "avg_temperature").groupBy("city", "site").agg(series.alias("series"))
-    cities = checkpoint(cities.where(F.size("series") >= min_days))
-
-    by_date = F.map_from_entries("series"), F.map_from_entries("other_series")
-    both = F.map_zip_with(*by_date, lambda _, a, b: F.when((a + b).isNotNull(), F.array(a, b)))
-    common = F.col("common")
-    pairs = (
-        within_radius(cities, radius_km)
-        .where("city < other_city")
-        .select(
-            "city", "other_city", "distance_km", evaluated_once(F.array_compact(F.map_values(both))).alias("common")
-        )
-        .where(F.size(common) >= max(min_days, 1))
+    day = F.struct(F.unix_date("date").alias("day"), settled("avg_temperature").alias("mean"))
+    series = F.sort_array(F.collect_list(day)).alias("series")
+    cities = _located_days(readings, "avg_temperature").groupBy("city", "site").agg(series)
+    pairs = within_radius(checkpoint(cities.where(F.size("series") >= min_days)), radius_km).where("city < other_city")
+    return (
+        pairs.withColumn("common", _compare_series("series", "other_series"))
+        .selectExpr("city AS city_a", "other_city AS city_b", "distance_km", "common.*")
+        .where(F.col("common_days") >= min_days)
     )
 
-    def with_day(sums: Column, day: Column) -> Column:
-        # Measured from the first day, a constant series sums to exactly zero.
-        a, b = day[0] - common[0][0], day[1] - common[0][1]
-        return F.array(*[sums[index] + term for index, term in enumerate((a, b, a * a, b * b, a * b))])
-
-    def pearson(sums: Column) -> Column:
-        a, b, aa, bb, ab = (sums[index] / F.size(common) for index in range(5))
-        return F.try_divide(ab - a * b, F.sqrt(aa - a * a) * F.sqrt(bb - b * b))
-
-    return pairs.select(
-        F.col("city").alias("city_a"),
-        F.col("other_city").alias("city_b"),
-        "distance_km",
-        F.size(common).alias("common_days"),
-        F.aggregate(common, F.lit([0.0] * 5), with_day, pearson).alias("correlation"),
-    )
+
+def _compare_series(first: str, second: str) -> Column:
+    """The ``common_days`` of two sorted arrays of ``day, mean``, and their ``correlation`` on those days."""
+
+    @F.arrow_udf("common_days int, correlation double")
+    def compare(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        def entries(series: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            days, means = (field.to_numpy() for field in series.flatten().flatten())
+            return (series.value_parent_indices().to_numpy() << 32) + (1 << 31) + days, means
+
+        (keys, a), (other_keys, b) = entries(firsts), entries(seconds)
+        at = np.minimum(other_keys.searchsorted(keys), len(other_keys) - 1)
+        is_common = other_keys[at] == keys
+        pair, a, b = keys[is_common] >> 32, a[is_common], b[at[is_common]]
+        days = np.bincount(pair, minlength=len(firsts))
+        # Measured from its first common day, a constant series sums to exactly zero.
+        first_day = (np.cumsum(days) - days)[pair]
+        a, b = a - a[first_day], b - b[first_day]
+        with np.errstate(all="ignore"):
+            a, b, aa, bb, ab = (np.bincount(pair, term, len(days)) / days for term in (a, b, a * a, b * b, a * b))
+            pearson = (ab - a * b) / np.sqrt(aa - a * a) / np.sqrt(bb - b * b)
+        columns = [pa.array(days, pa.int32()), pa.array(pearson, mask=(aa == 0) | (bb == 0))]
+        return pa.StructArray.from_arrays(columns, ["common_days", "correlation"])
+
+    # Marked so that the optimizer never repeats the call for each use of its result.
+    return compare.asNondeterministic()(first, second)
 
 
 def gridded_temperature(readings: DataFrame, radius_km: float = 100.0) -> DataFrame:
