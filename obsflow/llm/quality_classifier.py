@@ -6,18 +6,24 @@ times that loss over the trusted text. Training minimises the resulting unbiased
 term from falling below zero, as a flexible model would make it (Kiryo, Niu, du Plessis and
 Sugiyama, NeurIPS 2017). The prior comes from the best-bin estimate (Garg and others, NeurIPS 2021).
 
-The weights are fitted on bounded samples. The prior is measured on every document.
+Only the trusted documents are sampled. The unlabelled text is the whole corpus: each pass over its
+features averages them within a few thousand *cells* of documents that the current model treats
+alike, and the weights then descend the risk over those cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.functions.columns import named
 from obsflow.llm.documents import packed, unpacked
 from obsflow.llm.staging import staged
 from obsflow.llm.statistics import FEATURES, feature_sample, features_of, text_counts
@@ -27,8 +33,9 @@ THRESHOLD = 0.3
 
 # The model weighs how far each feature lies below (-1) or above (+1) these quantiles of the trusted documents.
 _QUANTILES, _SIDES = (0.002, 0.05, 0.95, 0.998), (-1, -1, 1, 1)
-_STEPS, _LEARNING_RATE, _SHRINKAGE = 400, 0.1, 0.05
-_SCORE_BINS = 200
+_STEPS, _LEARNING_RATE, _SHRINKAGE = 400, 0.1, 0.25
+_RISK_PASSES = 2
+_LOGIT_EDGES = np.arange(-8, 8, 0.25)
 
 
 @dataclass(frozen=True)
@@ -37,9 +44,8 @@ class QualityModel:
 
     knots: np.ndarray  # where each ramp leaves zero
     slopes: np.ndarray
-    weights: np.ndarray
-    bias: float
-    prior: float
+    weights: np.ndarray  # one per ramp, and last the bias
+    prior: float = 0.5
 
     def score(self, counts: Column) -> Column:
         """The probability that a text with these counts is good. One without a word scores 0."""
@@ -49,33 +55,47 @@ class QualityModel:
         terms = F.transform(
             repeated, lambda x, i: weights[i] * F.tanh(F.greatest((x - knots[i]) * slopes[i], F.lit(0)))
         )
-        logit = F.aggregate(terms, F.lit(self.bias), lambda total, term: total + term)
+        logit = F.aggregate(terms, F.lit(float(self.weights[-1])), lambda total, term: total + term)
         return F.when(counts["n_words"] > 0, 1 / (1 + F.exp(-logit))).otherwise(0.0)
 
 
+class _Cells(NamedTuple):
+    """The corpus in brief: each cell's mean inputs and its number of documents."""
+
+    inputs: np.ndarray
+    sizes: np.ndarray
+
+
 def fit_quality_model(
     docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 0
 ) -> QualityModel:
-    """Learn from ``docs`` as unlabelled text, and from those whose ``doc_id`` is in ``trusted`` as good text.
+    """Learn from all ``docs`` as unlabelled text, and from those whose ``doc_id`` is in ``trusted`` as good text.
 
-    At most ``sample_rows`` trusted and as many unlabelled documents leave the cluster, as sixteen
-    numbers each. Texts without a word are not learned from. Null and repeated ids in ``trusted``
-    change nothing. With fewer than two trusted texts there is nothing to learn, and the model gives
-    every text with a word 0.5.
+    Of the trusted documents at most ``sample_rows`` are used, as sixteen numbers each. Texts without a
+    word are not learned from. Null and repeated ids in ``trusted`` change nothing. With fewer than two
+    trusted texts there is nothing to learn, and the model gives every text with a word 0.5.
     """
     measured = staged(docs.select("doc_id", text_counts("text").alias("counts"))).where("counts.n_words > 0")
-    positive = feature_sample(staged(measured.join(trusted.select("doc_id"), "doc_id", "left_semi")), sample_rows, seed)
-    if len(positive) < 2:
-        nothing = np.zeros((len(FEATURES), len(_SIDES)))
-        return QualityModel(nothing, nothing, nothing, bias=0.0, prior=0.5)
-    unlabelled = feature_sample(measured, sample_rows, seed + 1)
+    sample = feature_sample(staged(measured.join(trusted.select("doc_id"), "doc_id", "left_semi")), sample_rows, seed)
+    shape = len(FEATURES), len(_SIDES)
+    model = QualityModel(np.zeros(shape), np.zeros(shape), np.zeros(np.prod(shape) + 1))
+    if len(sample) < 2:
+        return model
+
+    corpus = measured.select(*named(features_of(F.col("counts"))))
+    spreads = 3 * sample.std(axis=0) + _settled(corpus.agg(*map(F.stddev_pop, FEATURES)).first()) / 10 + 1e-3
+    model = replace(model, knots=np.quantile(sample, _QUANTILES, axis=0).T, slopes=np.array(_SIDES) / spreads[:, None])
+    positive = _inputs(sample, model.knots, model.slopes)
 
     # Half of the trusted documents teach a ranking, and the other half show how good text fares under it.
-    ranker = _fitted(positive[::2], unlabelled, _separation_gradient)
-    prior = _best_bin_prior(_sigmoid(_logits(ranker, positive[1::2])), _score_histogram(ranker, measured))
-    # Too high a prior leaves junk unlearned, whereas too low a one merely scales the scores of good text.
-    cautious = prior * (1 - 1 / np.sqrt(len(positive)))
-    return replace(_fitted(positive, unlabelled, lambda *logits: _risk_gradient(*logits, cautious)), prior=prior)
+    model = _descended(model, positive[::2], _cells(corpus, model), _separation_gradient)
+    cells = _cells(corpus, model)
+    prior = _best_bin_prior(positive[1::2] @ model.weights, cells.inputs @ model.weights, cells.sizes)
+    # Too high a prior leaves junk unlearned, whereas too low a one mostly just scales the scores of good text.
+    gradient = partial(_risk_gradient, prior=prior * (1 - 0.5 / np.sqrt(len(positive))))
+    for number in range(_RISK_PASSES):
+        model = _descended(model, positive, _cells(corpus, model) if number else cells, gradient)
+    return replace(model, prior=prior)
 
 
 def score_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -93,66 +113,82 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = TH
     return unpacked(packed(docs, counts=text_counts("text")).where(model.score(F.col("counts")) >= threshold))
 
 
+def _settled(values: np.ndarray) -> np.ndarray:
+    """Rounded, so that the order in which Spark adds numbers does not steer the training."""
+    return np.round(np.array(values, np.float64), 7)
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _ramps(model: QualityModel, features: np.ndarray) -> np.ndarray:
-    return np.tanh(np.maximum((features[:, :, None] - model.knots) * model.slopes, 0)).reshape(len(features), -1)
+def _inputs(features: np.ndarray, knots: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+    """Each row's ramps, and a 1 for the bias."""
+    ramps = np.tanh(np.maximum((features[:, :, None] - knots) * slopes, 0)).reshape(len(features), -1)
+    return np.column_stack([ramps, np.ones(len(features))])
 
 
-def _logits(model: QualityModel, features: np.ndarray) -> np.ndarray:
-    return _ramps(model, features) @ model.weights + model.bias
+def _cells(corpus: DataFrame, model: QualityModel) -> _Cells:
+    """Documents share a cell by their highest ramp and their logit; by the next ramp while all logits are 0."""
+    knots, slopes, weights = model.knots, model.slopes, model.weights
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = _inputs(np.column_stack([column.to_numpy() for column in batch.columns]), knots, slopes)
+            highest = np.argsort(-inputs[:, :-1], axis=1, kind="stable")
+            second = np.digitize(inputs @ weights, _LOGIT_EDGES) if weights.any() else highest[:, 1]
+            cells, which = np.unique(highest[:, 0] << 8 | second, return_inverse=True)
+            sums = np.column_stack([np.bincount(which, column) for column in inputs.T])
+            cell, column = sums.nonzero()
+            yield pa.record_batch([cells[cell], column, sums[cell, column]], ["cell", "input", "total"])
 
-def _separation_gradient(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient, by each logit, of the logistic loss of telling the two samples apart."""
-    return -_sigmoid(-positive) / len(positive), _sigmoid(unlabelled) / len(unlabelled)
+    totals = corpus.mapInArrow(add_up, "cell long, input long, total double").groupBy("cell", "input").sum("total")
+    cell, column, total = (values.to_numpy() for values in totals.toArrow().columns)
+    cells, which = np.unique(cell, return_inverse=True)
+    sums = np.zeros((len(cells), len(weights)))
+    sums[which, column] = total
+    return _Cells(_settled(sums / sums[:, -1:]), sums[:, -1])
 
 
-def _risk_gradient(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+def _separation_gradient(positive: np.ndarray, unlabelled: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The gradient, by each logit, of the logistic loss of telling trusted from unlabelled text."""
+    return -_sigmoid(-positive) / len(positive), _sigmoid(unlabelled) * shares
+
+
+def _risk_gradient(
+    positive: np.ndarray, unlabelled: np.ndarray, shares: np.ndarray, prior: float
+) -> tuple[np.ndarray, ...]:
     """The gradient, by each logit, of the non-negative risk under the logistic loss."""
-    junk_risk = np.logaddexp(0, unlabelled).mean() - prior * np.logaddexp(0, positive).mean()
-    by_positive, by_unlabelled = -prior * _sigmoid(positive) / len(positive), _sigmoid(unlabelled) / len(unlabelled)
+    junk_risk = np.logaddexp(0, unlabelled) @ shares - prior * np.logaddexp(0, positive).mean()
+    by_positive, by_unlabelled = -prior * _sigmoid(positive) / len(positive), _sigmoid(unlabelled) * shares
     if junk_risk < 0:
-        # No true risk is negative: the model has begun to memorise the samples, so this step backs out.
+        # No true risk is negative: the model has begun to memorise its examples, so this step backs out.
         return -by_positive, -by_unlabelled
     return by_positive - prior * _sigmoid(-positive) / len(positive), by_unlabelled
 
 
-def _fitted(positive: np.ndarray, unlabelled: np.ndarray, gradient: Callable[..., tuple]) -> QualityModel:
+def _descended(model: QualityModel, positive: np.ndarray, cells: _Cells, gradient: Callable) -> QualityModel:
     """Descend ``gradient`` with Adam. The fewer the trusted documents, the more the weights are shrunk."""
-    knots = np.quantile(positive, _QUANTILES, axis=0).T
-    slopes = np.array(_SIDES) / (positive.std(axis=0) + unlabelled.std(axis=0) / 10 + 1e-3)[:, None]
-    model = QualityModel(knots, slopes, np.zeros(knots.size), bias=0.0, prior=0.5)
-    inputs = [np.column_stack([_ramps(model, sample), np.ones(len(sample))]) for sample in (positive, unlabelled)]
-    shrinkage = np.append(np.full(knots.size, _SHRINKAGE / len(positive)), 0)
-
-    weights, mean, square = np.zeros((3, knots.size + 1))
+    weights, shares = model.weights, cells.sizes / cells.sizes.sum()
+    shrinkage = np.append(np.full(model.knots.size, _SHRINKAGE / len(positive)), 0)
+    mean = square = np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
-        by_logit = gradient(*(sample @ weights for sample in inputs))
-        slope = by_logit[0] @ inputs[0] + by_logit[1] @ inputs[1] + shrinkage * weights
+        by_positive, by_unlabelled = gradient(positive @ weights, cells.inputs @ weights, shares)
+        slope = by_positive @ positive + by_unlabelled @ cells.inputs + shrinkage * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-3)
         weights = weights - _LEARNING_RATE * (1 - step / _STEPS) * direction
-    return replace(model, weights=weights[:-1], bias=float(weights[-1]))
-
-
-def _score_histogram(model: QualityModel, measured: DataFrame) -> np.ndarray:
-    histogram = np.zeros(_SCORE_BINS + 1)
-    for number, count in measured.groupBy(F.floor(model.score(F.col("counts")) * _SCORE_BINS)).count().collect():
-        histogram[number] = count
-    return histogram
+    return replace(model, weights=weights)
 
 
-def _best_bin_prior(trusted_scores: np.ndarray, corpus_histogram: np.ndarray) -> float:
-    """Above a score that only good text reaches, the corpus's share is ``prior`` times the trusted share.
+def _best_bin_prior(trusted_logits: np.ndarray, corpus_logits: np.ndarray, corpus_sizes: np.ndarray) -> float:
+    """Above a logit that only good text reaches, the corpus's share is ``prior`` times the trusted share.
 
-    Every score gives an upper bound in this way. The one that is lowest with its sampling error is used.
+    Every logit gives an upper bound in this way. The one that is lowest with its sampling error is used.
     """
-    trusted_histogram = np.bincount((trusted_scores * _SCORE_BINS).astype(int), minlength=_SCORE_BINS + 1)
-    trusted, corpus = (np.cumsum(bins[::-1]) / bins.sum() for bins in (trusted_histogram, corpus_histogram))
-    error = sum(np.sqrt(2 / bins.sum()) for bins in (trusted_histogram, corpus_histogram))
-    trusted, corpus = trusted[trusted > 0], corpus[trusted > 0]
+    floors = np.append(-np.inf, _LOGIT_EDGES[_LOGIT_EDGES <= trusted_logits.max()])[:, None]
+    trusted = (trusted_logits >= floors).mean(axis=1)
+    corpus = (corpus_logits >= floors) @ corpus_sizes / corpus_sizes.sum()
+    error = np.sqrt(2 / len(trusted_logits)) + np.sqrt(2 / corpus_sizes.sum())
     best = np.argmin((corpus + error) / trusted)
     return float(np.clip(corpus[best] / trusted[best], 0.01, 0.99))
