@@ -30,6 +30,7 @@ UNDATED = "undated"
 
 # An upsert cuts a longer period of more than this size into days, rather than rewrite it time and again.
 SPLIT_BYTES = 32 << 20
+_SPLIT_MARKER = ".split="
 
 
 @dataclass(frozen=True)
@@ -136,6 +137,10 @@ def _with_layout(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
+def _named(entries: Collection[str], prefix: str) -> set[str]:
+    return {entry.removeprefix(prefix) for entry in entries if entry.startswith(prefix)}
+
+
 class FileTable(Table):
     """A folder with one ``period=...`` subfolder per month, or per ``grain`` if another is given.
 
@@ -202,31 +207,24 @@ class FileTable(Table):
 
     def periods(self, days: Collection[dt.date] | None) -> set[str]:
         """The existing periods, or those of them in which ``days`` lie."""
-        length, split = self._period_length, self._named(".split=")
-        existing = {
-            name
-            for name in self._named("period=")
-            if (len(name) > length and name != UNDATED) == (name[:length] in split)
-        }
+        length, entries = self._period_length, files.entry_names(self.spark, self.path)
+        folders, split = _named(entries, "period="), _named(entries, _SPLIT_MARKER)
+        whole = {name for name in folders if len(name) <= length or name == UNDATED}
+        existing = (whole - split) | {name for name in folders - whole if name[:length] in split}
         if days is None:
             return existing
         return existing & {day.isoformat()[:end] for day in days for end in (length, None)}
 
-    def _named(self, prefix: str) -> set[str]:
-        return {
-            name.removeprefix(prefix) for name in files.entry_names(self.spark, self.path) if name.startswith(prefix)
-        }
-
     def _split_large_periods(self, days: Collection[dt.date] | None) -> None:
-        """The days of a period count only once its ``.split=`` marker exists, so a stop in between does no harm."""
+        """The days of a period count only once its marker exists, so a stop in between does no harm."""
         for period in self.periods(days):
             is_long = period[0].isdigit() and len(period) < GRAINS["day"]
             if is_long and files.size_of(self.spark, self._folder(period)) > SPLIT_BYTES:
                 by_day = copy(self)
                 by_day._period_length = GRAINS["day"]
-                left_over = {name for name in self._named("period=") if name.startswith(f"{period}-")}
-                by_day._overwrite(left_over, self.scan([period]))
-                files.make_folder(self.spark, f"{self.path}/.split={period}")
+                left_over = _named(files.entry_names(self.spark, self.path), f"period={period}-")
+                by_day._overwrite({f"{period}-{day}" for day in left_over}, self.scan([period]))
+                files.make_folder(self.spark, f"{self.path}/{_SPLIT_MARKER}{period}")
                 self._write_empty(period)
 
     def _folder(self, period: str) -> str:
@@ -250,7 +248,7 @@ class FileTable(Table):
             return rows.withColumn("period", F.lit("all"))
         date = date_of(self.layout.dated_by)
         period = F.substring(date.cast("string"), 1, self._period_length)
-        if split := self._named(".split="):
+        if split := _named(files.entry_names(self.spark, self.path), _SPLIT_MARKER):
             period = F.when(period.isin(split), date.cast("string")).otherwise(period)
         dated = rows.withColumn("period", F.coalesce(period, F.lit(UNDATED)))
         return dated.hint("rebalance", "period", *self.layout.key[:1]).sortWithinPartitions("period", date)
