@@ -241,8 +241,7 @@ class FileTable(Table):
         """Add ``period``, and gather the rows into well-sized files by the first column of the key.
 
         A load leaves a city's hours scattered over all its tasks. Stored like that, they could no
-        longer be combined in the map tasks of any later roll-up. Within a file the rows are in date
-        order, which lets a scan for a few days skip most of it.
+        longer be combined in the map tasks of any later roll-up.
         """
         if not self.layout.dated_by:
             return rows.withColumn("period", F.lit("all"))
@@ -251,12 +250,19 @@ class FileTable(Table):
         if split := _named(files.entry_names(self.spark, self.path), _SPLIT_MARKER):
             period = F.when(period.isin(split), date.cast("string")).otherwise(period)
         dated = rows.withColumn("period", F.coalesce(period, F.lit(UNDATED)))
-        return dated.hint("rebalance", "period", *self.layout.key[:1]).sortWithinPartitions("period", date)
+        # Rows that stand for whole days have nothing to be combined with, and fill fewer files without the city.
+        together = self.layout.key[:1] if self.layout.columns[self.layout.dated_by] != "date" else ()
+        return dated.hint("rebalance", "period", *together)
 
     def _write(self, rows: DataFrame, mode: str, **figures: Column) -> dict:
-        """Append to or overwrite the periods that ``rows`` fall in, and return ``figures`` about them."""
+        """Append to or overwrite the periods that ``rows`` fall in, and return ``figures`` about them.
+
+        Within a file the rows are in date order, which lets a scan for a few days skip most of it.
+        """
         watched, seen = observed(self._by_period(rows), **figures)
-        writer = watched.select(*self.layout.columns, "period").write.option("partitionOverwriteMode", "dynamic")
+        order = ["period", date_of(self.layout.dated_by)] if self.layout.dated_by else ["period"]
+        ordered = watched.select(*self.layout.columns, "period").sortWithinPartitions(order)
+        writer = ordered.write.option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, self.file_format, mode, partitionBy="period")
         return seen.get
 
