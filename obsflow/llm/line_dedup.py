@@ -3,7 +3,7 @@
 Every run of three consecutive lines is hashed. Of equal windows the first stays, by ``doc_id`` and
 then position; the lines that the later ones cover are merged into spans and cut out. Only hashes
 are grouped, after a partial aggregation, so a window that is in every document costs one row per
-task. The texts are shuffled at most once, to meet their spans.
+task. The texts are shuffled once, to meet their spans.
 """
 
 from __future__ import annotations
@@ -51,7 +51,8 @@ def _cleaned(docs: DataFrame, window: int) -> DataFrame:
     spans = _later_occurrences(windows).groupBy("place").agg(F.collect_set(F.struct("first", "last")).alias("covered"))
     spans = staged(spans.select("place", _merged(F.col("covered")).alias("spans")))
     text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(_without(F.col("doc.text"), F.col("spans")))
-    return rows.join(spans, "place", "left").withColumn("text", text)
+    # The spans grow with the corpus, so they are never broadcast; hashing them spares the texts a sort.
+    return rows.join(spans.hint("shuffle_hash"), "place", "left").withColumn("text", text)
 
 
 def _place() -> Column:
