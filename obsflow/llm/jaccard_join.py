@@ -15,6 +15,7 @@ inside tasks, and no bucket or list of candidates is ever cut short.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
@@ -37,6 +38,7 @@ from obsflow.operators.components import with_component
 _NODE_COLUMNS = "size int, oddness double, shared array<long>, signatures array<long>, limits array<int>"
 # In a block, a node weighs its shingles and this much besides.
 _NODE_WEIGHT = 100
+_BANDS_PER_DOUBLING = 14
 _LINKS_PER_BATCH = 100_000
 
 
@@ -44,13 +46,15 @@ _LINKS_PER_BATCH = 100_000
 class Join:
     """Texts are linked if the sets of their ``width``-word shingles have a similarity of ``threshold`` or more.
 
-    ``class_limits`` and ``block_shingles`` shape the work and never the result.
+    The other settings shape the work and never the result. ``group_bytes`` is the text that a task
+    counts at a time, in about fifteen times as much memory; for terabytes, raise it as far as that allows.
     """
 
     width: int = 5
     threshold: float = 0.8
     class_limits: tuple[int, ...] = CLASS_LIMITS
     block_shingles: int = 250_000
+    group_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.threshold <= 1:
@@ -128,7 +132,8 @@ def _nodes(docs: DataFrame, join: Join) -> tuple[DataFrame, DataFrame]:
         return dict(size=len(tokens), oddness=oddness, shared=shared, signatures=[*limits], limits=[*limits.values()])
 
     n_bytes = members.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
-    return members, staged(map_counted_shingles(docs, n_bytes, join.width, describe, _NODE_COLUMNS))
+    groups = max(math.ceil(n_bytes / join.group_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    return members, staged(map_counted_shingles(docs, groups, join.width, describe, _NODE_COLUMNS))
 
 
 def _links(nodes: DataFrame, join: Join, spanning: bool) -> DataFrame:
@@ -147,8 +152,7 @@ def _links(nodes: DataFrame, join: Join, spanning: bool) -> DataFrame:
     to_pivot = links.where(F.lit(spanning) & (F.col("b") == F.col("pivot")))
     settled = to_pivot.selectExpr("pivot", "a AS node", "true AS settled")
     rest = visits.join(crowded, "pivot", "left_semi").join(settled, ["pivot", "node"], "left")
-    rest = _in_blocks_of_a_kind(rest.fillna({"settled": False}), join)
-    return links.union(_verified(rest.join(staged(_block_pairs(rest)), "block"), sets, join.scheme, spanning))
+    return links.union(_verified(_across_blocks(rest.fillna({"settled": False}), join), sets, join.scheme, spanning))
 
 
 def _enough_blocks(join: Join) -> Column:
@@ -159,15 +163,27 @@ def _own_block() -> Column:
     return F.pmod(F.xxhash64("node"), "blocks")
 
 
-def _in_blocks_of_a_kind(visits: DataFrame, join: Join) -> DataFrame:
-    """Add a ``block`` of nodes that are about equally large and alike in whom they may still need to meet.
+def _across_blocks(visits: DataFrame, join: Join) -> DataFrame:
+    """Put the visits into a ``tile`` for every two blocks that could hold a link which is not known yet.
 
-    A node is ``findable`` if it can be the smaller one of a pair.
+    Blocks are formed anew, each of one *kind*: nodes of about one size and reach, all settled or none,
+    and all or none *findable*, that is, able to be the smaller one of a pair. A pivot has few kinds.
     """
+    bands = [F.floor(_BANDS_PER_DOUBLING * F.log2(name)) for name in ("size", "reach")]
     findable = (F.col("reach") >= F.col("size")).alias("findable")
-    visits = staged(visits.withColumn("kind", F.struct("pivot", "settled", findable, F.floor(20 * F.log("size")))))
-    counted = visits.join(staged(visits.groupBy("kind").agg(_enough_blocks(join))), "kind")
-    return counted.withColumn("block", F.xxhash64("kind", _own_block()))
+    visits = visits.withColumn("kind", F.struct("pivot", "settled", findable, *bands))
+    extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
+    kinds = staged(visits.groupBy("kind", "pivot").agg(_enough_blocks(join), *extremes))
+    partners = (
+        kinds.alias("a")
+        .join(kinds.alias("b"), "pivot")
+        .where("NOT (a.kind.settled AND b.kind.settled) AND (a.kind.findable OR b.kind.findable)")
+        .where("a.size <= b.reach AND b.size <= a.reach")
+        .selectExpr("a.kind", "a.blocks", "b.kind AS other_kind", "b.blocks AS other_blocks")
+    )
+    paired = visits.join(partners, "kind").withColumn("other_block", F.expr("explode(sequence(0L, other_blocks - 1))"))
+    own, other = F.xxhash64("kind", _own_block()), F.xxhash64("other_kind", "other_block")
+    return paired.withColumn("tile", F.xxhash64(F.least(own, other), F.greatest(own, other)))
 
 
 def _visits(nodes: DataFrame) -> DataFrame:
@@ -184,20 +200,6 @@ def _visits(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _block_pairs(visits: DataFrame) -> DataFrame:
-    """``block, tile`` for both blocks of every pair that could hold a link which is not known yet."""
-    blocks = visits.groupBy("block", "pivot", "settled", "kind.findable").agg(
-        F.min("size").alias("size"), F.max("reach").alias("reach")
-    )
-    pairs = blocks.alias("a").join(blocks.alias("b"), "pivot").where(
-        "a.block <= b.block AND NOT (a.settled AND b.settled) AND (a.findable OR b.findable) "
-        "AND a.size <= b.reach AND b.size <= a.reach"
-    )
-    return pairs.selectExpr(
-        "explode(array_distinct(array(a.block, b.block))) AS block", "xxhash64(a.block, b.block) AS tile"
-    )
-
-
 class _Member(NamedTuple):
     pivot: int
     tile: int

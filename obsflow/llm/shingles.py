@@ -1,6 +1,6 @@
 """The word shingles of every distinct text, each with the number of texts that have it.
 
-A corpus has about as many shingles as words, so they are never shuffled as rows. Texts are dealt into
+A corpus has about as many shingles as words, too many to shuffle as a row each. Texts are dealt into
 *groups* of bounded size and shingles into as many *buckets*. Each group sends each bucket one packed
 tally; the bucket adds its tallies up and answers only about the shingles that occur twice or more.
 A shingle that is in every text thus costs one entry per group, and nothing is broadcast.
@@ -8,7 +8,6 @@ A shingle that is in every text thus costs one entry per group, and nothing is b
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,8 +23,6 @@ from pyspark.sql.types import StructType
 from obsflow.llm.batches import binary_array, bytes_of, scrambled, split_words, text_slices
 from obsflow.llm.documents import or_empty, text_digest
 
-GROUP_BYTES = 8 << 20
-
 _SLICE_BYTES = 1 << 20
 _HALF = np.uint64(32)
 _TALLY = "group int, bucket int, cells binary, counts binary"
@@ -55,14 +52,13 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def map_counted_shingles(
-    docs: DataFrame, n_bytes: int, width: int, describe: Callable[[np.ndarray, np.ndarray], dict], columns: str
+    docs: DataFrame, groups: int, width: int, describe: Callable[[np.ndarray, np.ndarray], dict], columns: str
 ) -> DataFrame:
     """Per distinct text: a unique ``node``, its ``digest``, and the ``columns`` of ``describe(shingles, counts)``.
 
-    ``n_bytes`` is the size of all texts. Shingles are counted by 32 bits within their bucket, so about
-    one count in three thousand is too high. It is the same wherever the shingle occurs, and never too low.
+    A task holds one of the ``groups`` at a time. Shingles are counted by 32 bits within their bucket, so
+    a rare count is too high. It is the same wherever the shingle occurs, and never too low.
     """
-    groups = max(math.ceil(n_bytes / GROUP_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     schema = StructType.fromDDL(f"node long, digest binary, {columns}")
     arrow_schema = to_arrow_schema(schema)
 

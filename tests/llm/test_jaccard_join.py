@@ -67,7 +67,9 @@ def test_frequent_tokens_are_indexed_only_in_combinations():
     assert not frequent.keys() & set(tokens.tolist()) and len(frequent) < 3 * len(tokens)
 
 
-@pytest.mark.parametrize("join", [Join(), Join(4, 0.85, (2, 20), block_shingles=1500), Join(1, 0.9, (3, 9), 4000)])
+@pytest.mark.parametrize(
+    "join", [Join(), Join(4, 0.85, (2, 20), block_shingles=1500), Join(1, 0.9, (3, 9), 4000, 6000)]
+)
 def test_groups_equal_brute_force(spark, many_slices, join):
     texts = families(join.width)
     assert sorted(group_near_duplicates(numbered(spark, texts), join).collect()) == expected_groups(texts, join)
