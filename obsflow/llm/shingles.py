@@ -89,6 +89,7 @@ def map_counted_shingles(
         .distinct()
     )
     answers = dealt.groupBy("group").applyInArrow(tally, _TALLY).groupBy("bucket").applyInArrow(_answers, _TALLY)
+    answers = answers.repartitionById(groups, "group")
     named = dealt.withColumn("digest", text_digest("text"))
     return named.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(described, schema)
 
