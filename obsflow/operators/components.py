@@ -1,7 +1,7 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into whichever of itself and its neighbours has the lowest hash. That
-removes a constant share of the nodes whatever the graph's shape, so even one long chain takes only
+In each pass every node merges into whichever of itself and its neighbours has the lowest hash. A new
+hash removes a constant share of the nodes whatever the graph's shape, so even one long chain takes only
 logarithmically many passes, each smaller than the last. A pass is an aggregation and two joins; no
 task ever holds a component or a node's list of neighbours.
 """
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from obsflow.workspace import checkpoint, counted_checkpoint, materialize
 
+# While the hash stays the same, a component's lowest node keeps winning and takes in all near it. That ends
+# a star in two passes, where a new hash for each would only halve it.
+_PASSES_PER_HASH = 4
+
 
 def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component``, which rows share if a chain of links connects their ``node`` values.
@@ -23,7 +27,7 @@ def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     links, remaining = _pinned(links)
     while remaining:
         # A checkpoint would carry over Spark's size estimate, whose digits triple with every pass.
-        leaders = materialize(_leaders(links, seed=len(merges)))
+        leaders = materialize(_leaders(links, seed=len(merges) // _PASSES_PER_HASH))
         merges.append(leaders)
         links, remaining = _pinned(_follow(_follow(links, "a", leaders), "b", leaders))
 
