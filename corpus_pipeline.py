@@ -42,9 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, and tell in ``decodes_exactly`` whether the ids give the text back."""
-    vocabulary = bpe.Vocabulary.load()
     return unpacked(
-        bpe.decode(bpe.encode(packed(docs, text=or_empty("text")), vocabulary), vocabulary),
+        bpe.round_trip(packed(docs, text=or_empty("text")), bpe.Vocabulary.load()),
         token_ids=F.col("token_ids"),
         n_tokens=F.size("token_ids").cast("long"),
         decodes_exactly=F.col("decoded") == F.col("text"),

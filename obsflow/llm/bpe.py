@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm.batches import binary_array, bounded_slices, bytes_of, offsets_of, text_slices
-from obsflow.llm.documents import or_empty
+from obsflow.llm.documents import or_empty, packed, unpacked
 from obsflow.llm.word_splitting import word_offsets
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -172,10 +172,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in text_slices(batch, SLICE_BYTES):
-                ids, offsets = vocabulary.encode(texts)
-                yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+        return _token_lists(batches, vocabulary)
 
     # Marked so that the optimizer never repeats the call for each use of its result.
     return docs.withColumn("token_ids", bpe_encode.asNondeterministic()(valid_text("text")))
@@ -196,11 +193,32 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", bpe_decode("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one step, which takes one Python worker per task instead of two."""
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for tokens in _token_lists(batches, vocabulary):
+            parts = bounded_slices(tokens, pc.list_value_length(tokens), _SLICE_TOKENS)
+            decoded = pa.concat_arrays([vocabulary.decode(part) for part in parts])
+            yield pa.StructArray.from_arrays([tokens, decoded], ["token_ids", "decoded"])
+
+    both = packed(docs, both=bpe_round_trip.asNondeterministic()(valid_text("text")))
+    return unpacked(both, token_ids=F.col("both.token_ids"), decoded=F.col("both.decoded"))
+
+
 def valid_text(text: Column | str) -> Column:
     """A text as :meth:`Vocabulary.encode` needs it."""
     return F.make_valid_utf8(or_empty(text))
 
 
+def _token_lists(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    for batch in batches:
+        for texts in text_slices(batch, SLICE_BYTES):
+            ids, offsets = vocabulary.encode(texts)
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+
+
 def _byte_letters() -> list[str]:
     """The letter that stands for each byte in a vocabulary file: itself if visible, else the next from U+0100."""
     spare = iter(range(0x100, 0x200))

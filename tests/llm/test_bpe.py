@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from obsflow.llm import bpe, queries
@@ -55,7 +56,9 @@ def test_any_ids_decode_as_in_the_tokenizers_library(library, vocabulary, ids):
 def test_odd_rows_make_the_round_trip(spark, vocabulary):
     rows = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice"), (99, prose(random.Random(2), 3000) * 300)]
     docs = with_clashes(documents(spark, rows), "ids", "token_ids")
-    result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).drop("token_ids").collect()
+    in_two_steps, in_one = bpe.decode(bpe.encode(docs, vocabulary), vocabulary), bpe.round_trip(docs, vocabulary)
+    result, same = (rows.withColumn("token_ids", F.xxhash64("token_ids")).collect() for rows in (in_two_steps, in_one))
+    assert result == same
     assert [(row.doc_id, row.decoded) for row in result] == [(doc_id, text or "") for doc_id, text in rows]
     assert has_clashes(result, "ids")
     assert bpe.decode(bpe.encode(numbered(spark, []), vocabulary), vocabulary).collect() == []
