@@ -53,7 +53,9 @@ class Mix:
         )
         offset, size, block_start = F.col("offset"), F.col("size"), F.col("block") * self.block_size
         blocks = F.sequence(_div(offset, self.block_size), _div(offset + size - 1, self.block_size))
-        taken = epochs.withColumn("block", F.explode(blocks)).join(self.seats.drop("source"), ["key", "block"])
+        # Seats compress so well that Spark would take millions of them for a table worth broadcasting.
+        seats = self.seats.drop("source").hint("merge")
+        taken = epochs.withColumn("block", F.explode(blocks)).join(seats, ["key", "block"])
         return taken.select(
             *("shard", "seat", "doc_id", "source", "content", "position", "size", "epoch"),
             F.greatest(block_start - offset, F.lit(0)).alias("start"),
