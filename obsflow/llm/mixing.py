@@ -1,11 +1,11 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
 Each source's documents are laid end to end in a seeded order, once per allowed epoch, and cut into
-blocks of equally many tokens. The blocks of the mix are seats. A source bids ``target / 1``,
-``target / 3``, ``target / 5`` and so on, and the seats go to the highest quotients. Any number of
-leading seats is itself such an apportionment, so cutting the seats into shards gives every shard
-integer quotas that follow the targets. Only then does a seeded permutation choose the block for each
-seat. It uses up one epoch of a source before it starts on the next.
+blocks of equally many tokens. The blocks of the mix are seats. A source has one for each whole block
+in its target, and a shorter last one for what those leave over. It bids ``target / 1``, ``target / 3``,
+``target / 5`` and so on for them, and the seats are dealt in the order of these quotients, so cutting
+the seats into shards gives every shard integer quotas that follow the targets. Only then does a seeded
+permutation choose the block for each seat. It uses up one epoch of a source before it starts on the next.
 
 Sources, seats and documents all stay in Spark, and a source of any size is spread over many tasks.
 """
@@ -26,6 +26,7 @@ BLOCK_SIZE = 2048
 BLOCKS_PER_SHARD = 8192
 
 # Blocks shrink until the smallest target has this many, unless the mix would then have over a million.
+# Their size sets how finely the sources alternate, never how many tokens a source gives.
 _FEWEST_BLOCKS, _MOST_SMALL_BLOCKS = 100, 1_000_000
 
 
@@ -38,7 +39,7 @@ class Mix:
     sources: DataFrame
     # doc_id, source, size, content, and position, which tells apart all rows that have a size
     documents: DataFrame
-    # shard, seat, source, block
+    # shard, seat, source, block, and length, the number of tokens taken from the block's start
     seats: DataFrame
 
     def quotas(self) -> DataFrame:
@@ -59,8 +60,8 @@ class Mix:
         return taken.select(
             *("shard", "seat", "doc_id", "source", "content", "position", "size", "epoch"),
             F.greatest(block_start - offset, F.lit(0)).alias("start"),
-            F.least(block_start + self.block_size - offset, size).alias("end"),
-        )
+            F.least(block_start + F.col("length") - offset, size).alias("end"),
+        ).where(F.col("start") < F.col("end"))
 
     def usage(self) -> DataFrame:
         """A row per input row: its ``size``, its source's size and target, and the tokens ``taken``, with repeats."""
@@ -102,7 +103,8 @@ def plan_mix(
     ``weights`` has ``source`` and ``weight``. Sources share the budget by weight, but no target exceeds
     ``max_epochs`` times its source's size; the excess is shared among the others in the same way. No
     token is taken more than ``max_epochs`` times. By default blocks have 2,048 tokens, or fewer in a mix
-    whose smallest target would have under a hundred blocks.
+    whose smallest target would have under a hundred blocks. Whatever their size, every source gives its
+    target, to the nearest token.
 
     A null source is a source like any other. One without a positive weight gets nothing. A null or
     empty text has size 0 and is never taken; a long one spans many blocks. Repeated rows and null ids
@@ -122,10 +124,10 @@ def plan_mix(
     total, smallest = sources.agg(F.zeroifnull(F.sum("target")), F.min(F.nullifzero("target"))).first()
     if block_size is None:
         block_size = int(min(BLOCK_SIZE, max(1, (smallest or 0) / _FEWEST_BLOCKS, total / _MOST_SMALL_BLOCKS)))
-    seats = _apportioned(sources, block_size, house=round(total / block_size))
+    seats = _apportioned(sources, block_size)
     seats = seats.select(
         _div(F.col("seat"), blocks_per_shard).alias("shard"),
-        *("seat", "key", "source"),
+        *("seat", "key", "source", "length"),
         _chosen_block(block_size, seed).alias("block"),
     )
     return Mix(block_size, sources, documents, staged(seats))
@@ -160,25 +162,28 @@ def _with_targets(sources: DataFrame, budget: float) -> DataFrame:
         level, known_full = max(level, rest / open_weight), n_full
 
 
-def _apportioned(sources: DataFrame, block_size: int, house: int) -> DataFrame:
-    """A row per ``seat`` of the ``house``, with the source that won it by its ``bid``, counted from 0."""
-    sources = sources.withColumn("blocks", _div(F.col("epochs") * F.col("source_size"), block_size))
-    last_bid, run = F.col("blocks") - 1, 1024
+def _apportioned(sources: DataFrame, block_size: int) -> DataFrame:
+    """A row per ``seat``, with its ``length`` and the source that won it by its ``bid``, counted from 0."""
+    tokens = F.round("target").cast("long")
+    last_bid, run = _div(tokens - 1, block_size), 1024
     # The bids of one source are made in runs, by many tasks.
-    runs = sources.where("target > 0 AND blocks > 0").withColumn(
-        "run", F.explode(F.sequence(F.lit(0), last_bid, F.lit(run)))
-    )
+    runs = sources.where(tokens > 0).withColumn("run", F.explode(F.sequence(F.lit(0), last_bid, F.lit(run))))
     partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bids = runs.repartition(partitions, "key", "run").withColumn(
         "bid", F.explode(F.sequence("run", F.least(F.col("run") + run - 1, last_bid)))
     )
+    bids = bids.withColumn("length", F.least(tokens - F.col("bid") * block_size, F.lit(block_size)))
     quotient = F.col("target") / (2 * F.col("bid") + 1)
-    return with_sum_before(bids, [quotient.desc(), "key", "bid"], F.lit(1), "seat").where(F.col("seat") < house)
+    return with_sum_before(bids, [quotient.desc(), "key", "bid"], F.lit(1), "seat")
 
 
 def _chosen_block(block_size: int, seed: int) -> Column:
-    """A source's n-th seat takes its n-th block, after the blocks that start in each epoch are shuffled."""
-    size = F.col("source_size")
-    epoch = _div(F.col("bid") * block_size, size)
-    first, end = (_div(number * size + block_size - 1, block_size) for number in (epoch, epoch + 1))
-    return first + permuted(F.col("bid") - first, F.least(end, "blocks") - first, F.xxhash64(F.lit(seed), "key", epoch))
+    """A source's n-th seat takes its n-th block, after the blocks that lie within each epoch are shuffled.
+
+    A block that reaches past the end of its epoch keeps its place, as the last of that epoch.
+    """
+    size, bid = F.col("source_size"), F.col("bid")
+    epoch = _div(bid * block_size, size)
+    end = _div((epoch + 1) * size, block_size)
+    first = F.when(bid < end, _div(epoch * size + block_size - 1, block_size)).otherwise(bid)
+    return first + permuted(bid - first, F.greatest(end - first, F.lit(1)), F.xxhash64(F.lit(seed), "key", epoch))

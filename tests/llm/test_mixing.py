@@ -41,19 +41,19 @@ def assert_meets_the_standard_targets(usage):
     targets = standard_targets(sizes)
     assert all(0 <= row.taken <= 2 * row.size and row.source_size == sizes[row.source] for row in usage)
     assert {row.source: row.target for row in usage} == pytest.approx(targets)
-    assert taken == pytest.approx(targets, rel=0.011, abs=1)
+    assert taken == pytest.approx(targets, abs=0.501)
 
 
 def test_seats_go_to_the_highest_quotients_shard_by_shard(spark, many_slices):
     docs = sourced(spark, [(n, "w " * 7, "abc"[n % 3]) for n in range(30)])
-    # The quotients run a 53, b 24, c 23, a 17.7, a 10.6, b 8, c 7.7; the next is a 7.6.
+    # The quotients run a 53, b 24, c 23, a 17.7, a 10.6, b 8, c 7.7, a 7.6. The targets are 37.1, 16.8 and 16.1.
     mix = plan_mix(measure_documents(docs), weighted(spark, a=53.0, b=24.0, c=23.0), 1 / 3, 1, 10, blocks_per_shard=4)
-    assert "".join(row.source for row in mix.seats.orderBy("seat").collect()) == "abcaabc"
+    assert "".join(row.source for row in mix.seats.orderBy("seat").collect()) == "abcaabca"
     assert sorted(mix.quotas().collect()) == [
-        (0, "a", 2), (0, "b", 1), (0, "c", 1), (1, "a", 1), (1, "b", 1), (1, "c", 1)
+        (0, "a", 2), (0, "b", 1), (0, "c", 1), (1, "a", 2), (1, "b", 1), (1, "c", 1)
     ]
     tokens = [(row.seat, row.doc_id, token) for row in mix.passages().collect() for token in range(row.start, row.end)]
-    assert Counter(seat for seat, _, _ in tokens) == dict.fromkeys(range(7), 10)
+    assert Counter(seat for seat, _, _ in tokens) == dict(enumerate([10, 10, 10, 10, 10, 7, 6, 7]))
     assert len({token[1:] for token in tokens}) == 70
 
 
@@ -91,7 +91,18 @@ def test_odd_rows_and_sources(spark, many_slices):
 def test_one_very_long_document_spans_many_blocks(spark):
     sizes = measure_documents(sourced(spark, [(1, "long", "a")]), size=F.lit(50_000_000))
     (row,) = plan_mix(sizes, weighted(spark, a=1.0), budget=0.5).usage().collect()
-    assert row.taken == round(25_000_000 / 2048) * 2048
+    assert row.taken == 25_000_000
+
+
+def test_small_sources_meet_their_targets_beside_a_huge_one(spark):
+    docs = sourced(spark, [(0, "w", "huge"), (1, "w", "tiny"), *((n, "w", "abcd"[n % 4]) for n in range(2, 42))])
+    sizes = measure_documents(docs, size=F.when(F.col("source") == "huge", 3_000_000_000).otherwise(400))
+    weights = weighted(spark, huge=2_999_999_600.0, tiny=800.0, **dict.fromkeys("abcd", 4000.0))
+    mix = plan_mix(sizes, weights, max_epochs=2)
+    # The sources a to d take just one epoch, which ends inside their second block.
+    taken = [row.taken for row in sorted(mix.usage().collect())]
+    assert mix.block_size == 2048 and taken == [2_999_999_600, 800, *[400] * 40]
+    assert sorted(row.doc_id for row in mix.whole_documents(docs).collect() if row.doc_id) == [1, *range(1, 42)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
