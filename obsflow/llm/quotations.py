@@ -5,21 +5,23 @@ passages are normalised and hashed, and joined to the messages that have them as
 message that explains most of the shallowest quote is the parent. Chains of replies then become
 conversations, in which every turn keeps only its own text.
 
-Everything is done with built-in functions. A passage that a third of all messages have is looked up
-along a range-partitioned order, so it never meets all its copies.
+Everything is done with built-in functions. The latest holder of each passage is looked up along a
+range-partitioned order, so a passage that a third of all messages have does not meet all its copies.
+Where none of these holders explains the whole quote, all others that could do better are scored too.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.llm.documents import or_empty, text_digest
 from obsflow.llm.expressions import let, positions_where
 from obsflow.llm.ordering import with_max_before
 from obsflow.llm.staging import staged
+from obsflow.operators.skew import salted_join
 
 MAX_TURNS = 256
 
@@ -34,23 +36,26 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     ``messages`` has a ``text`` and an integer ``message_id`` that grows with the time of posting.
     Paragraphs and single lines are matched, whatever their case and white space, so a quote may be
-    wrapped anew or cut down to some lines. If several earlier messages have a passage, the latest
-    counts. If the parent is missing, a deeper level leads to the nearest ancestor. Between messages
-    that explain equally much, the later one wins. Rows that share an id count as one message, and
-    rows without an id are not linked.
+    wrapped anew or cut down to some lines. A passage counts for every earlier message that has it.
+    If the parent is missing, a deeper level leads to the nearest ancestor. Between messages that
+    explain equally much, the later one wins. Rows that share an id count as one message, and rows
+    without an id are not linked.
     """
     known = messages.where(F.col("message_id").isNotNull())
     passages = staged(known.select("message_id", F.inline(let(_lines("text"), _passages))))
-    own = F.when(F.col("level") == 0, F.struct("hash", "message_id"))
-    traced = with_max_before(passages, ["hash", "message_id", F.desc("level")], own, "original")
-    found = traced.where((F.col("level") > 0) & (F.col("original.hash") == F.col("hash")))
-    votes = found.groupBy("message_id", "level", F.col("original.message_id").alias("parent_id")).agg(
-        F.sum("length").alias("explained")
-    )
-    best = F.max(F.struct(-F.col("level"), "explained", "parent_id", F.col("level").alias("quote_level")))
-    return votes.groupBy("message_id").agg(best.alias("best")).select(
-        "message_id", "best.parent_id", "best.quote_level"
-    )
+    own = passages.where("level = 0").select(F.col("message_id").alias("parent_id"), "hash")
+    message = Window.partitionBy("message_id")
+    found = _with_latest_holder(passages).withColumn("quote_level", F.min("level").over(message))
+    quoted = staged(found.where("level = quote_level").withColumn("explainable", F.sum("length").over(message)))
+
+    links = staged(_best_parents(quoted.selectExpr("message_id", "latest AS parent_id"), quoted, own))
+    # A latest holder that explains all is final: any other message that does so has its passage, and is older.
+    final = F.col("best.explained") == F.col("explainable")
+    if not (unsure := links.where(~final)).isEmpty():
+        rivals = _rivals(quoted.join(unsure.select("message_id", "best"), "message_id"), own)
+        candidates = unsure.select("message_id", "best.parent_id").union(rivals)
+        links = links.where(final).union(_best_parents(candidates, quoted, own))
+    return links.select("message_id", "best.parent_id", "quote_level")
 
 
 def build_conversations(messages: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
@@ -136,6 +141,44 @@ def _passages(lines: Column) -> Column:
     return F.transform(let(F.transform(lines, normalised), with_paragraphs), hashed)
 
 
+def _with_latest_holder(passages: DataFrame) -> DataFrame:
+    """The quoted rows whose ``hash`` an earlier message has at level 0, with the ``latest`` such message."""
+    own = F.when(F.col("level") == 0, F.struct("hash", "message_id"))
+    traced = with_max_before(passages, ["hash", "message_id", F.desc("level")], own, "original")
+    found = traced.where((F.col("level") > 0) & (F.col("original.hash") == F.col("hash")))
+    return found.select(*passages.columns, F.col("original.message_id").alias("latest"))
+
+
+def _best_parents(candidates: DataFrame, quoted: DataFrame, own: DataFrame) -> DataFrame:
+    """Score each ``message_id, parent_id`` on all the quoted passages, and keep each message's ``best``."""
+    held = candidates.distinct().join(quoted, "message_id").join(own, ["parent_id", "hash"], "left_semi")
+    quote = ["message_id", "quote_level", "explainable"]
+    scores = held.groupBy(*quote, "parent_id").agg(F.sum("length").alias("explained"))
+    return scores.groupBy(*quote).agg(F.max(F.struct("explained", "parent_id")).alias("best"))
+
+
+def _rivals(quoted: DataFrame, own: DataFrame) -> DataFrame:
+    """As ``message_id, parent_id``, the messages that could beat the ``best`` of a quote's latest holders.
+
+    A passage's only holder has been scored already. The shared passages are followed from the rarest
+    on, for as long as the rest of them could still win. Messages that have the same shared passages
+    are one kind, which a quote meets once, and whose latest earlier member stands for it.
+    """
+    held = staged(own.join(quoted.select("hash").distinct(), "hash").distinct())
+    shared = staged(held.groupBy("hash").count().where("count > 1"))
+    rest = Window.partitionBy("message_id").orderBy(F.desc("count"), "hash")
+    at_best = F.struct(F.sum("length").over(rest).alias("explained"), F.min("latest").over(rest).alias("parent_id"))
+    hopeful = quoted.join(shared, "hash").withColumn("at_best", at_best).where("at_best > best")
+
+    holders = held.join(shared, "hash").groupBy("parent_id").agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
+    holders = staged(holders.withColumn("kind", text_digest(F.array_join(F.transform("hashes", F.hex), ""))))
+    kinds = staged(holders.dropDuplicates(["kind"]).select("kind", F.explode("hashes").alias("hash")))
+    met = salted_join(hopeful.select("message_id", "hash").distinct(), kinds, ["hash"])
+    wanted = met.selectExpr("message_id", "1 AS level", "kind AS hash").distinct()
+    members = holders.selectExpr("parent_id AS message_id", "0 AS level", "kind AS hash")
+    return _with_latest_holder(staged(wanted.union(members))).selectExpr("message_id", "latest AS parent_id")
+
+
 def _chain_places(links: DataFrame) -> DataFrame:
     """For each first reply, the ``head`` of its chain and its ``depth`` below it, by pointer doubling.
 

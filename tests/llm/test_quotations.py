@@ -1,5 +1,7 @@
 """All messages here are made up for the tests."""
 
+import random
+
 from obsflow.llm.quotations import build_conversations, link_replies
 from obsflow.sources.literals import local_rows
 from tests.llm.corpus import runs_python, with_clashes
@@ -52,6 +54,33 @@ def test_a_passage_that_opens_every_thread_links_each_reply_to_its_own(spark, ma
     assert links_of(spark, texts) == {number + 1: (number, 1) for number in range(0, 600, 2)}
 
 
+def test_interleaved_threads_that_share_a_footer_stay_apart(spark):
+    footer = "You get this mail because you are a member of the staff list"
+    texts = [f"Lunch?\n\n{footer}", f"Who has the key?\n\n{footer}", f"> Lunch?\n>\n> {footer}\nYes."]
+    assert links_of(spark, texts) == {2: (0, 1)}
+
+
+def test_a_parent_need_not_be_the_latest_to_have_any_passage(spark):
+    both = "Lunch?\n\nAt noon."
+    texts = [both, both, "Lunch?", "At noon.", "> Lunch?\n>\n> At noon.\nYes.", both]
+    assert links_of(spark, texts) == {4: (1, 1)}
+
+
+def test_linking_equals_brute_force(spark, many_slices):
+    rng = random.Random(1)
+    lines = [letter * rng.randint(1, 4) for letter in "abcdefghijklmnopqrstuvwxyz"]
+    frequencies = [1 / rank**2 for rank in range(2, len(lines) + 2)]
+    messages = [[rng.choices(lines, frequencies, k=rng.randrange(6)) for _ in range(3)] for _ in range(300)]
+    expected = {}
+    for number, levels in enumerate(messages):
+        for level in (2, 1):
+            scores = [sum(len(line) for line in levels[level] if line in own) for own, *_ in messages[:number]]
+            if any(scores):
+                expected[number] = max(zip(scores, range(number)))[1], level
+    texts = ["\n\n".join(">" * level + line for level in range(3) for line in levels[level]) for levels in messages]
+    assert links_of(spark, texts) == expected
+
+
 def test_long_chains_are_cut_into_parts(spark, many_slices):
     lengths = {0: 70, 100: 33, 200: 32, 300: 2}
     rows = [
