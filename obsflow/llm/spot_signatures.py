@@ -45,14 +45,17 @@ class Spots:
     fillers: tuple[str, ...] = FILLERS
     chain: int = 2
     distance: int = 1
+    # So many words in a row without an anchor, a long sentence's worth, get signatures of their own.
+    stretch: int = 25
 
     def signatures(self, text: Column | str) -> Column:
         """The sorted, distinct 64-bit hashes of the signatures of a whole text.
 
         Words are runs of letters and digits, in lower case. The text's start counts as an anchor, and
-        a chain ends where the text does. A text without any anchor starts a chain at every content
-        word, so that such texts are not all alike. One without a word, like a null or empty text, has
-        the single signature of its characters.
+        a chain ends where the text does. A chain also starts at every content word of a text without
+        any anchor, and of each run of ``stretch`` or more words without one, so that a stray anchor
+        does not hide the words around it. A text without a word, like a null or empty one, has the
+        single signature of its characters.
         """
         words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
         hashes = let(words, lambda found: F.when(F.size(found) > 0, self._chains(found)))
@@ -66,16 +69,26 @@ class Spots:
                 links = [F.get(content, first + link * self.distance - 1) for link in range(1, self.chain + 1)]
                 return F.xxhash64(anchor, *links)
 
+            def spot(position: Column, first: Column) -> Column:
+                return F.struct(position.alias("position"), first.alias("first"))
+
             def at_stop(position: Column, stops_before: Column) -> Column:
-                word = words[position]
-                return F.when(word.isin(*self.anchors), signature(word, position - stops_before))
+                return F.when(words[position].isin(*self.anchors), spot(position, position - stops_before))
+
+            def at_and_between(spots: Column) -> Column:
+                def between(before: Column, after: Column) -> Column:
+                    bare = (after["position"] - before["position"] > self.stretch) | (F.size(spots) == 0)
+                    indexes = F.sequence(before["first"], after["first"] - 1)
+                    everywhere = F.transform(indexes, lambda index: signature(content[index], index + 1))
+                    return F.when(bare & (after["first"] > before["first"]), everywhere)
 
-            def or_everywhere(anchored: Column) -> Column:
-                everywhere = F.transform(content, lambda word, index: signature(word, index + 1))
-                return F.when(F.size(anchored) > 0, anchored).otherwise(everywhere)
+                start, end = F.array(spot(F.lit(-1), F.lit(0))), F.array(spot(F.size(words), F.size(content)))
+                stretches = F.zip_with(F.concat(start, spots), F.concat(spots, end), between)
+                anchored = F.transform(spots, lambda one: signature(words[one["position"]], one["first"]))
+                return F.concat(anchored, F.flatten(F.array_compact(stretches)))
 
             opening = F.array(signature(words[0], F.lit(0)))
-            return F.concat(opening, let(F.array_compact(F.transform(stops, at_stop)), or_everywhere))
+            return F.concat(opening, let(F.array_compact(F.transform(stops, at_stop)), at_and_between))
 
         stops = positions_where(words, lambda word, _: word.isin(common))
         content = F.filter(words, lambda word: ~word.isin(common))

@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 import regex
@@ -20,8 +20,10 @@ def chains_of(text, spots):
         following = [words[position] for position in content if position > after]
         return anchor, *following[spots.distance - 1 :: spots.distance][: spots.chain]
 
-    anchors = [position for position, word in enumerate(words) if word in spots.anchors] or content
-    return {chain(words[0], -1), *(chain(words[position], position) for position in anchors)}
+    anchors = [position for position, word in enumerate(words) if word in spots.anchors]
+    runs = [range(before + 1, after) for before, after in pairwise([-1, *anchors, len(words)])]
+    bare = {position for run in runs if len(run) >= spots.stretch or not anchors for position in run} & {*content}
+    return {chain(words[0], -1), *(chain(words[position], position) for position in [*anchors, *bare])}
 
 
 def jaccard(first, second):
@@ -45,7 +47,7 @@ def test_a_signature_is_an_anchor_and_the_next_content_words(spark):
     assert found == wanted and shown == "".join(f"{value % 2**64:016X}" for value in wanted)
 
 
-@pytest.mark.parametrize("spots", [Spots(), Spots(chain=3, distance=2)])
+@pytest.mark.parametrize("spots", [Spots(), Spots(chain=3, distance=2), Spots(stretch=3)])
 def test_signatures_overlap_as_plain_chains_do(spark, spots):
     rows = with_signatures(numbered(spark, varied_texts()), spots).collect()
     pairs = [(set(row.signatures), chains_of(row.text, spots)) for row in rows]
@@ -53,6 +55,13 @@ def test_signatures_overlap_as_plain_chains_do(spark, spots):
     assert all(jaccard(a, b) == jaccard(plain_a, plain_b) for (a, plain_a), (b, plain_b) in combinations(pairs, 2))
 
 
+def test_a_stray_anchor_leaves_a_long_list_alike(spark):
+    items = [f"item{number}" for number in range(400)]
+    texts = [" ".join(items), *(" ".join([*items[:at], "the", *items[at:]]) for at in (0, 200, 400))]
+    plain, *strayed = (set(row.signatures) for row in sorted(with_signatures(numbered(spark, texts)).collect()))
+    assert min(jaccard(plain, signatures) for signatures in strayed) > 0.99
+
+
 def test_likeness_is_pruned_only_below_the_threshold(spark):
     rows = [(list(range(10)), list(range(first, last))) for first, last in [(0, 10), (0, 5), (0, 4), (5, 15), (0, 20)]]
     pairs = local_rows(spark, rows, "a array<long>, b array<long>")
