@@ -1,8 +1,10 @@
-"""Handling keys that hold a large share of all rows."""
+"""Keeping tasks small, however large a table is and whatever share of it one key holds."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,22 @@ from obsflow.workspace import counted_checkpoint, materialize
 # A group of up to about this many rows is comfortable work for one task.
 GROUP_LIMIT = 1_000_000
 
+# A task sorts or aggregates this many readings within a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(size: int) -> int:
+    """The number of tasks that ``size`` rows call for."""
+    return max(1, math.ceil(size / ROWS_PER_TASK))
+
+
+def in_own_tasks(rows: DataFrame, group: Column, tasks: Mapping[str, int], digest: Column) -> DataFrame:
+    """Give each of a few groups its number of ``tasks`` to itself, among which ``digest`` deals its rows."""
+    names, counts = list(tasks), list(tasks.values())
+    index = F.array_position(F.lit(names), group).cast("int") - 1
+    task = F.lit(list(accumulate(counts, initial=0)))[index] + F.pmod(digest, F.lit(counts)[index])
+    return rows.repartitionById(sum(counts), task.cast("int"))
+
 
 def split_crowded(
     rows: DataFrame, key: Sequence[str], limit: int = GROUP_LIMIT

@@ -3,6 +3,9 @@
 The rows of the fragmented periods are first copied into a hidden folder of the table and checked
 against the originals. Only then does Spark replace those periods from the copy. Should the
 application die in the middle of that swap, the next compaction restores what is missing from it.
+
+The rows of one merged file take gigabytes once unpacked. So they are sorted on their way into the
+copy, in pieces of a bounded size, and the task that writes a merged file only strings those together.
 """
 
 from __future__ import annotations
@@ -12,16 +15,16 @@ import logging
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.clock import date_of
+from obsflow.operators.skew import in_own_tasks, tasks_for
 from obsflow.sources import files
 from obsflow.sources.tables import FileTable
-from obsflow.workspace import locate
+from obsflow.workspace import locate, session_with
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +61,7 @@ def compact(table: FileTable, days: Collection[dt.date] | None = None, target_by
     before = _stock(table, table.periods(days), target_bytes)
     fragmented = {period for period, stock in before.items() if stock.small_files > 1}
     if fragmented:
-        _merge_files(table, fragmented, target_bytes)
+        _merge_files(table, fragmented, sum(before[period].rows for period in fragmented), target_bytes)
     result = Compacted(before, {**before, **_stock(table, fragmented, target_bytes)})
     for moment, stocks in (("before", result.before.values()), ("after", result.after.values())):
         rows, count = sum(stock.rows for stock in stocks), sum(stock.files for stock in stocks)
@@ -66,8 +69,9 @@ def compact(table: FileTable, days: Collection[dt.date] | None = None, target_by
     return result
 
 
-def _merge_files(table: FileTable, periods: set[str], target_bytes: int) -> None:
-    spark, layout = table.spark, table.layout
+def _merge_files(table: FileTable, periods: set[str], size: int, target_bytes: int) -> None:
+    # A writer that may keep only one file open first sorts all rows of its task by period.
+    spark, layout = session_with(table.spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}), table.layout
     copy = FileTable(spark, f"{table.path}/{_COPY_PREFIX}{uuid.uuid4().hex}", layout, file_format=table.file_format)
     expected = _checksums(table, periods)
 
@@ -75,19 +79,17 @@ def _merge_files(table: FileTable, periods: set[str], target_bytes: int) -> None
         if _checksums(written, periods) != expected:
             raise RowsChanged(f"the rows in {written.path} are not those that were to be merged")
 
-    _rows(table, periods).hint("rebalance", "period").write.save(copy.path, table.file_format, partitionBy="period")
+    order = [date_of(layout.dated_by), *layout.key[:1]] if layout.dated_by else list(layout.key[:1])
+    tie_break = layout.key[1:] or [F.xxhash64(*layout.columns)]
+    pieces = _rows(table, periods).repartitionByRange(tasks_for(size), "period", *order, *tie_break)
+    pieces.sortWithinPartitions("period", *order).write.save(copy.path, table.file_format, partitionBy="period")
     verify(copy)
     files.make_folder(spark, f"{copy.path}/{_VERIFIED}")
 
     # Small files are mostly overhead, so only the copy tells how many large ones are needed.
-    names = sorted(periods)
-    counts = [max(1, files.size_of(spark, f"{copy.path}/period={period}") // target_bytes) for period in names]
-    index = F.array_position(F.lit(names), F.col("period")).cast("int") - 1
-    order = [date_of(layout.dated_by), *layout.key[:1]] if layout.dated_by else list(layout.key[:1])
-    spread = F.xxhash64(*(order if layout.key else layout.columns))
-    file_number = F.lit(list(accumulate(counts, initial=0)))[index] + F.pmod(spread, F.lit(counts)[index])
-    dealt = _rows(copy, periods).repartitionById(sum(counts), file_number.cast("int"))
-    merged = dealt.sortWithinPartitions("period", *order)
+    counts = {name: max(1, files.size_of(spark, f"{copy.path}/period={name}") // target_bytes) for name in periods}
+    digest = F.xxhash64(*(order if layout.key else layout.columns))
+    merged = in_own_tasks(_rows(copy, periods), F.col("period"), counts, digest)
     merged.write.option("partitionOverwriteMode", "dynamic").save(table.path, table.file_format, "overwrite", "period")
     verify(table)
     file_system, own_copy = locate(spark, copy.path)
