@@ -12,7 +12,7 @@ from obsflow.functions.text import folded_name
 from obsflow.operators.arrivals import first_per_key
 from obsflow.operators.daily import daily_figures, daily_means
 from obsflow.operators.series import hours_away, in_blocks, with_run_number
-from obsflow.operators.skew import with_group_figures
+from obsflow.operators.skew import spread, with_group_figures
 from obsflow.schemas import DAY_KEY
 from obsflow.workspace import checkpoint, materialize
 
@@ -75,7 +75,7 @@ def stuck_temperatures(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     )
     in_week = Window.partitionBy("city", "week")
     order = ("start_time", "end_time", "temperature_2m")
-    pieces = _merge_runs(single, in_week.orderBy(*order), F.lit(True))
+    pieces = _merge_runs(spread(single, ["city", "week"], readings.count()), in_week.orderBy(*order), F.lit(True))
 
     is_edge = (F.col("run") == 1) | (F.col("run") == F.max("run").over(in_week))
     candidates = pieces.withColumn("is_edge", is_edge).where(F.col("is_edge") | (F.col("readings") >= min_readings))

@@ -23,6 +23,17 @@ def tasks_for(size: int) -> int:
     return max(1, math.ceil(size / ROWS_PER_TASK))
 
 
+def spread(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """Deal about ``size`` rows by ``key`` to enough tasks for the window or aggregation that follows.
+
+    Left to itself, Spark never exceeds the session's number of shuffle partitions and merges them by
+    their compressed size, which for readings is a small part of the memory that they then take.
+    """
+    if size <= ROWS_PER_TASK:
+        return rows
+    return rows.repartition(max(tasks_for(size), rows.sparkSession.sparkContext.defaultParallelism), *key)
+
+
 def in_own_tasks(rows: DataFrame, group: Column, tasks: Mapping[str, int], digest: Column) -> DataFrame:
     """Give each of a few groups its number of ``tasks`` to itself, among which ``digest`` deals its rows."""
     names, counts = list(tasks), list(tasks.values())

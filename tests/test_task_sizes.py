@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 
+from obsflow.analysis import plausibility
 from obsflow.operators import skew
 from obsflow.plans import compaction, maintenance
 from obsflow.sources.tables import FileTable
@@ -53,3 +54,11 @@ def test_compaction_merges_a_month_into_one_file_without_sorting_it_in_one_task(
     assert_same_rows(table.read().collect(), rows.collect())
     assert most_rows_held(tasks) < 3 * TASK_ROWS
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_stuck_temperatures_are_found_in_small_tasks_and_across_weeks(spark):
+    rows = stored(spark, hourly(temperature_2m=3.0))
+    runs, tasks = with_task_metrics(spark, lambda: plausibility.stuck_temperatures(rows).collect())
+    span = at("2026-06-07T12:00"), at("2026-06-08T11:00")
+    assert_same_rows(runs, [(f"City {city}", *span, 24, 3.0) for city in range(200)])
+    assert most_rows_held(tasks) < 3 * TASK_ROWS
