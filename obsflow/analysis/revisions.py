@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obsflow.functions.clock import date_of
 from obsflow.functions.columns import total_of
 from obsflow.operators.enrich import with_finite_measures
-from obsflow.operators.skew import GROUP_LIMIT, split_crowded
+from obsflow.operators.sieve import sift
+from obsflow.operators.skew import GROUP_LIMIT, reduce_per_key, split_crowded
 from obsflow.schemas import MEASURES, READING_KEY
 from obsflow.workspace import materialize
 
@@ -18,6 +20,10 @@ def _deliveries(fetched: DataFrame) -> DataFrame:
     return with_finite_measures(fetched.select(*READING_KEY, "reading_id", *MEASURES).dropna(subset=READING_KEY))
 
 
+def _per_reading(deliveries: DataFrame, size: int, *aggregates: Column) -> DataFrame:
+    return reduce_per_key(deliveries, READING_KEY, lambda rows: rows.groupBy(*READING_KEY).agg(*aggregates), size)
+
+
 def corrected_readings(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """The stored readings that later deliveries change, with their number of ``changed_measures``.
 
@@ -27,11 +33,14 @@ def corrected_readings(stored: DataFrame, fetched: DataFrame) -> DataFrame:
         F.max_by(measure, F.when(F.col(measure).isNotNull(), F.col("reading_id"))).alias(f"new_{measure}")
         for measure in MEASURES
     ]
-    latest = _deliveries(fetched).groupBy(*READING_KEY).agg(*last_known)
+    city_day = ["city", date_of("time")]
+    fetched_again, _ = sift(stored, fetched, city_day)
+    deliveries, _ = sift(_deliveries(fetched), fetched_again, city_day)
+    latest = _per_reading(deliveries, fetched.count(), *last_known)
     merged = {measure: F.coalesce(f"new_{measure}", measure) for measure in MEASURES}
     changes = total_of((~value.eqNullSafe(F.col(measure))).cast("int") for measure, value in merged.items())
     return (
-        with_finite_measures(stored)
+        with_finite_measures(fetched_again)
         .join(latest.hint("merge"), list(READING_KEY))
         .withColumns({**merged, "changed_measures": changes})
         .where("changed_measures > 0")

@@ -72,6 +72,23 @@ def by_group_size(
     return whole(ordinary) if crowded is None else whole(ordinary).unionByName(split(crowded))
 
 
+def reduce_per_key(
+    rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame], size: int
+) -> DataFrame:
+    """Apply ``reduce``, which leaves one row per key, to about ``size`` rows in tasks of a bounded size.
+
+    Ordinary keys are shuffled first: they are so many that a map task would hold most of its input to
+    combine them. Crowded keys are few, and are combined in the map tasks so that none fills a task.
+    """
+    if size <= ROWS_PER_TASK:
+        return reduce(rows)
+    ordinary, crowded = split_crowded(rows, key, GROUP_LIMIT) if size > GROUP_LIMIT else (rows, None)
+    # A later join on the key takes over this number of tasks, so it is never below the session's.
+    tasks = max(tasks_for(size), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    reduced = reduce(ordinary.select(*rows.columns).repartition(tasks, *key))
+    return reduced if crowded is None else reduced.unionByName(reduce(crowded)).repartition(tasks, *key)
+
+
 def salted(dealt: DataFrame, copied: DataFrame, key: Sequence[str], rows_per_salt: int) -> tuple[DataFrame, DataFrame]:
     """Add ``salt`` to two tables, giving each key as many salts as its ``dealt`` rows call for.
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
-from copy import copy
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.clock import clock_time, date_of, on_days, utc_now
 from obsflow.functions.columns import all_of
+from obsflow.operators.sieve import sift
 from obsflow.schemas import Layout
 from obsflow.sources import files
 from obsflow.sources.literals import no_rows
@@ -141,6 +142,10 @@ def _named(entries: Collection[str], prefix: str) -> set[str]:
     return {entry.removeprefix(prefix) for entry in entries if entry.startswith(prefix)}
 
 
+def _is_long(period: str) -> bool:
+    return period[0].isdigit() and len(period) < GRAINS["day"]
+
+
 class FileTable(Table):
     """A folder with one ``period=...`` subfolder per month, or per ``grain`` if another is given.
 
@@ -188,13 +193,17 @@ class FileTable(Table):
         self._overwrite(periods, self._fitted(change(self.scan(periods))))
 
     def upsert(self, batch: Batch, keep: Sequence[str] = ()) -> int:
-        self._split_large_periods(batch.days)
         return self._merge(batch.rows, self.periods(batch.days), keep)
 
     def _merge(self, rows: DataFrame, periods: Collection[str], keep: Sequence[str]) -> int:
+        """Where the periods are large, their rows that cannot change pass by the join and are shuffled only once."""
         key = list(self.layout.key)
+        sizes = {period: files.size_of(self.spark, self._folder(period)) for period in periods}
         new = self._with_unique_keys(self._fitted(rows)).withColumn("is_new", F.lit(True))
-        old = self.scan(periods).withColumn("is_old", F.lit(True))
+        old, unchanged = self.scan(periods).withColumn("is_old", F.lit(True)), None
+        if sum(sizes.values()) > SPLIT_BYTES:
+            new = checkpoint(new)
+            old, unchanged = sift(old, new, key)
         choices = [
             f"IF(is_old, old.`{name}`, new.`{name}`) AS `{name}`"
             if name in keep
@@ -203,7 +212,11 @@ class FileTable(Table):
             if name not in key
         ]
         merged = new.alias("new").join(old.alias("old"), key, "full").selectExpr(*key, *choices, "is_new")
-        return self._write(merged, "overwrite", count=F.count("is_new"))["count"]
+        if unchanged is not None:
+            merged = unchanged.drop("is_old").unionByName(merged, allowMissingColumns=True)
+        large = {period for period, size in sizes.items() if _is_long(period) and size > SPLIT_BYTES}
+        with self._splitting(large):
+            return self._write(merged, "overwrite", large, count=F.count("is_new"))["count"]
 
     def periods(self, days: Collection[dt.date] | None) -> set[str]:
         """The existing periods, or those of them in which ``days`` lie."""
@@ -215,17 +228,16 @@ class FileTable(Table):
             return existing
         return existing & {day.isoformat()[:end] for day in days for end in (length, None)}
 
-    def _split_large_periods(self, days: Collection[dt.date] | None) -> None:
-        """The days of a period count only once its marker exists, so a stop in between does no harm."""
-        for period in self.periods(days):
-            is_long = period[0].isdigit() and len(period) < GRAINS["day"]
-            if is_long and files.size_of(self.spark, self._folder(period)) > SPLIT_BYTES:
-                by_day = copy(self)
-                by_day._period_length = GRAINS["day"]
-                left_over = _named(files.entry_names(self.spark, self.path), f"period={period}-")
-                by_day._overwrite({f"{period}-{day}" for day in left_over}, self.scan([period]))
-                files.make_folder(self.spark, f"{self.path}/{_SPLIT_MARKER}{period}")
-                self._write_empty(period)
+    @contextmanager
+    def _splitting(self, periods: set[str]) -> Iterator[None]:
+        """The block writes the days of ``periods``. They count only once a marker exists, so a stop does no harm."""
+        folders = _named(files.entry_names(self.spark, self.path), "period=") if periods else set()
+        left_over = {name for name in folders - periods if name[: self._period_length] in periods}
+        run_together(self.spark, *[partial(self._write_empty, day) for day in left_over])
+        yield
+        for period in periods:
+            files.make_folder(self.spark, f"{self.path}/{_SPLIT_MARKER}{period}")
+            self._write_empty(period)
 
     def _folder(self, period: str) -> str:
         return f"{self.path}/period={period}"
@@ -237,7 +249,7 @@ class FileTable(Table):
         folders = [self._folder(period) for period in sorted(periods)]
         return self.spark.read.load(folders, self.file_format, self.layout.schema)
 
-    def _by_period(self, rows: DataFrame) -> DataFrame:
+    def _by_period(self, rows: DataFrame, by_day: Collection[str]) -> DataFrame:
         """Add ``period``, and gather the rows into well-sized files by the first column of the key.
 
         A load leaves a city's hours scattered over all its tasks. Stored like that, they could no
@@ -247,19 +259,19 @@ class FileTable(Table):
             return rows.withColumn("period", F.lit("all"))
         date = date_of(self.layout.dated_by)
         period = F.substring(date.cast("string"), 1, self._period_length)
-        if split := _named(files.entry_names(self.spark, self.path), _SPLIT_MARKER):
+        if split := _named(files.entry_names(self.spark, self.path), _SPLIT_MARKER).union(by_day):
             period = F.when(period.isin(split), date.cast("string")).otherwise(period)
         dated = rows.withColumn("period", F.coalesce(period, F.lit(UNDATED)))
         # Rows that stand for whole days have nothing to be combined with, and fill fewer files without the city.
         together = self.layout.key[:1] if self.layout.columns[self.layout.dated_by] != "date" else ()
         return dated.hint("rebalance", "period", *together)
 
-    def _write(self, rows: DataFrame, mode: str, **figures: Column) -> dict:
+    def _write(self, rows: DataFrame, mode: str, by_day: Collection[str] = (), **figures: Column) -> dict:
         """Append to or overwrite the periods that ``rows`` fall in, and return ``figures`` about them.
 
         Within a file the rows are in date order, which lets a scan for a few days skip most of it.
         """
-        watched, seen = observed(self._by_period(rows), **figures)
+        watched, seen = observed(self._by_period(rows, by_day), **figures)
         order = ["period", date_of(self.layout.dated_by)] if self.layout.dated_by else ["period"]
         ordered = watched.select(*self.layout.columns, "period").sortWithinPartitions(order)
         writer = ordered.write.option("partitionOverwriteMode", "dynamic")
@@ -289,7 +301,7 @@ class HashedTable(FileTable):
     def _part(self) -> Column:
         return F.format_string("h%02d", F.pmod(F.xxhash64(*self.layout.key), F.lit(self.PARTS)))
 
-    def _by_period(self, rows: DataFrame) -> DataFrame:
+    def _by_period(self, rows: DataFrame, by_day: Collection[str]) -> DataFrame:
         return rows.withColumn("period", self._part()).hint("rebalance", "period")
 
 

@@ -6,11 +6,12 @@ import uuid
 import pytest
 
 from obsflow.analysis import plausibility
-from obsflow.operators import skew
+from obsflow.operators import sieve, skew
 from obsflow.plans import compaction, maintenance
+from obsflow.sources import tables
 from obsflow.sources.tables import FileTable
 from tests.comparing import assert_same_rows
-from tests.making import at, reading, stored
+from tests.making import at, fetched, reading, stored
 
 TASK_ROWS = 200
 
@@ -62,3 +63,23 @@ def test_stuck_temperatures_are_found_in_small_tasks_and_across_weeks(spark):
     span = at("2026-06-07T12:00"), at("2026-06-08T11:00")
     assert_same_rows(runs, [(f"City {city}", *span, 24, 3.0) for city in range(200)])
     assert most_rows_held(tasks) < 3 * TASK_ROWS
+
+
+def test_corrections_shuffle_and_write_the_unchanged_readings_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SPLIT_BYTES", 0)
+    old = hourly(temperature_2m=1.0)
+    new = [{**row, "temperature_2m": 2.0} for row in old[:24]]
+    table = FileTable(spark, str(tmp_path), maintenance.NUMBERED_READINGS).start_from(stored(spark, old))
+    changed, tasks = with_task_metrics(spark, lambda: maintenance.apply_corrections(fetched(spark, new), table))
+    assert changed.count() == 24 and table.periods(None) == {"2026-06-07", "2026-06-08"}
+    assert_same_rows(table.read().collect(), stored(spark, new + old[24:]).collect())
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 1.1 * len(old)
+    assert sum(task.outputMetrics().recordsWritten() for task in tasks) < 1.1 * len(old)
+
+
+def test_a_crowded_sieve_loses_no_match_and_no_row(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "WORDS", 1)
+    parts = sieve.sift(spark.range(500), spark.range(0, 500, 10), ["id"])
+    possible, impossible = ([row.id for row in part.collect()] for part in parts)
+    assert set(possible) > set(range(0, 500, 10)) and impossible
+    assert sorted(possible + impossible) == list(range(500))
