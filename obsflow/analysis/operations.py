@@ -136,9 +136,10 @@ def step_events(log: DataFrame) -> DataFrame:
 
 def step_attempts(events: DataFrame, patience_hours: int = 1) -> DataFrame:
     """Pair each start among :func:`step_events` with its step's next end, if that comes in time."""
-    blocks = in_blocks(events.withColumnRenamed("created_at", "time"), hours_ahead=patience_hours)
+    same_step = ("run_id", "step")
+    blocks = in_blocks(events.withColumnRenamed("created_at", "time"), hours_ahead=patience_hours, series=same_step)
     # Walking backwards makes the next end a running minimum. "failed" sorts first and so wins a tie.
-    backwards = block_window(("run_id", "step")).orderBy(F.desc("micros"))
+    backwards = block_window(same_step).orderBy(F.desc("micros"))
     next_end = F.min(F.when(F.col("status") != "started", F.struct("time", "status"))).over(backwards)
     elapsed = F.col("end.time") - F.col("time")
     return (

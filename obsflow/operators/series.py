@@ -8,25 +8,30 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from obsflow.functions.clock import MICROS_PER_HOUR, clock_micros, date_of, hour_number, hours
+from obsflow.operators.skew import spread
 
 
-def in_blocks(readings: DataFrame, hours_back: int = 0, hours_ahead: int = 0) -> DataFrame:
+def in_blocks(
+    readings: DataFrame, hours_back: int = 0, hours_ahead: int = 0, series: Sequence[str] = ("city",)
+) -> DataFrame:
     """Cut every city's series into blocks of time over which :func:`block_window` runs.
 
     Readings near an edge are copied into the next block, so that each reading sees all others from
     ``hours_back`` before it to ``hours_ahead`` after it. Keep only the rows with ``is_own`` once the
     window has run. Blocks are long enough for the copies to stay below a tenth of the rows.
+    The readings are counted first, so that more of them make more tasks rather than larger ones.
     """
     length = max(24, 10 * (hours_back + hours_ahead)) * MICROS_PER_HOUR
 
     def block(shift_hours: int) -> Column:
         return F.floor((F.col("micros") + shift_hours * MICROS_PER_HOUR) / length)
 
-    return (
+    blocks = (
         readings.withColumn("micros", clock_micros("time"))
         .withColumn("block", F.explode(F.sequence(block(-hours_ahead), block(hours_back))))
         .withColumn("is_own", F.col("block") == block(0))
     )
+    return spread(blocks, [*series, "block"], readings.count())
 
 
 def block_window(series: Sequence[str] = ("city",)) -> WindowSpec:

@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from obsflow.analysis import plausibility
+from obsflow.analysis import plausibility, wind
 from obsflow.operators import sieve, skew
 from obsflow.plans import compaction, maintenance
 from obsflow.sources import tables
@@ -83,3 +83,10 @@ def test_a_crowded_sieve_loses_no_match_and_no_row(spark, monkeypatch):
     possible, impossible = ([row.id for row in part.collect()] for part in parts)
     assert set(possible) > set(range(0, 500, 10)) and impossible
     assert sorted(possible + impossible) == list(range(500))
+
+
+def test_wind_transitions_are_counted_in_small_tasks_and_across_blocks(spark):
+    rows = stored(spark, hourly(wind_speed_10m=3.0))
+    transitions, tasks = with_task_metrics(spark, lambda: wind.category_transitions(rows).collect())
+    assert_same_rows(transitions, [("Norland", "Calm", "Calm", 200 * 23, 1.0)])
+    assert most_rows_held(tasks) < 3 * TASK_ROWS
