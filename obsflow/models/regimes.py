@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.analysis.plausibility import LIMITS
-from obsflow.functions.clock import hour_number, hour_start
+from obsflow.functions.clock import hour_number, hour_start, week_of
+from obsflow.operators.skew import spread
 from obsflow.sources.literals import local_rows
 from obsflow.workspace import checkpoint
 
@@ -83,7 +84,10 @@ def successions(spark: SparkSession, model: Regimes) -> DataFrame:
 def city_sequences(readings: DataFrame) -> DataFrame:
     """Each city's hours in order, with their mean measures. Only physically impossible values count as missing."""
     measures = [F.avg(F.when(F.col(name).between(*LIMITS[name]), F.col(name))).alias(name) for name in SIGNS]
-    hours = readings.groupBy("city", hour_number("time").alias("hour")).agg(*measures)
+    size = readings.count()
+    timed = readings.select("city", week_of("time").alias("week"), hour_number("time").alias("hour"), *SIGNS)
+    means = spread(timed, ["city", "week"], size).groupBy("city", "week", "hour").agg(*measures)
+    hours = spread(means.drop("week"), ["city"], size)
     return checkpoint(hours.groupBy("city").agg(F.sort_array(F.collect_list(F.struct("hour", *SIGNS))).alias("hours")))
 
 

@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from obsflow.analysis import plausibility, wind
+from obsflow.models import regimes
 from obsflow.operators import sieve, skew
 from obsflow.plans import compaction, maintenance
 from obsflow.sources import tables
@@ -90,3 +91,11 @@ def test_wind_transitions_are_counted_in_small_tasks_and_across_blocks(spark):
     transitions, tasks = with_task_metrics(spark, lambda: wind.category_transitions(rows).collect())
     assert_same_rows(transitions, [("Norland", "Calm", "Calm", 200 * 23, 1.0)])
     assert most_rows_held(tasks) < 3 * TASK_ROWS
+
+
+def test_the_hourly_sequences_of_cities_are_built_whole_in_small_tasks(spark):
+    rows = stored(spark, hourly(100, cloud_cover=10.0) + hourly(100, cloud_cover=30.0))
+    sequences, tasks = with_task_metrics(spark, lambda: regimes.city_sequences(rows))
+    covers = dict(sequences.select("city", "hours.cloud_cover").collect())
+    assert covers == {f"City {city}": [20.0] * 24 for city in range(100)}
+    assert most_rows_held(tasks) < 3 * TASK_ROWS
