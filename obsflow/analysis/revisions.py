@@ -53,7 +53,7 @@ def revision_impact(fetched: DataFrame) -> DataFrame:
     ends = [F.min_by(measure, "reading_id").alias(f"first_{measure}") for measure in MEASURES]
     ends += [F.max_by(measure, "reading_id").alias(f"last_{measure}") for measure in MEASURES]
     is_revised = (F.min("reading_id") < F.max("reading_id")).alias("is_revised")
-    revised = _deliveries(fetched).groupBy(*READING_KEY).agg(is_revised, *ends).where("is_revised")
+    revised = _per_reading(_deliveries(fetched), fetched.count(), is_revised, *ends).where("is_revised")
 
     def impact(measure: str) -> Column:
         first, last = F.col(f"first_{measure}"), F.col(f"last_{measure}")

@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from obsflow.analysis import plausibility, wind
+from obsflow.analysis import plausibility, revisions, wind
 from obsflow.models import regimes
 from obsflow.operators import sieve, skew
 from obsflow.plans import compaction, maintenance
@@ -99,3 +99,13 @@ def test_the_hourly_sequences_of_cities_are_built_whole_in_small_tasks(spark):
     covers = dict(sequences.select("city", "hours.cloud_cover").collect())
     assert covers == {f"City {city}": [20.0] * 24 for city in range(100)}
     assert most_rows_held(tasks) < 3 * TASK_ROWS
+
+
+@pytest.mark.parametrize("repeats", [0, 2000])
+def test_revisions_are_compared_in_small_tasks_even_beside_a_crowded_key(spark, monkeypatch, repeats):
+    monkeypatch.setattr(skew, "GROUP_LIMIT", 2 * TASK_ROWS)
+    first, last = hourly(100, temperature_2m=1.0), hourly(100, temperature_2m=3.0)
+    rows = fetched(spark, first + first[:1] * repeats + last)
+    impacts, tasks = with_task_metrics(spark, revisions.revision_impact(rows).collect)
+    assert impacts[0] == ("temperature_2m", 2400, 0, 0, 2400, 2.0, 2.0)
+    assert most_rows_held(tasks) < 3 * TASK_ROWS
