@@ -9,10 +9,11 @@ from obsflow.analysis import plausibility, revisions, wind
 from obsflow.models import regimes
 from obsflow.operators import sieve, skew
 from obsflow.plans import compaction, maintenance
+from obsflow.plans.load import first_arrivals
 from obsflow.sources import tables
 from obsflow.sources.tables import FileTable
 from tests.comparing import assert_same_rows
-from tests.making import at, fetched, reading, stored
+from tests.making import at, fetched, on, reading, stored
 
 TASK_ROWS = 200
 
@@ -109,3 +110,14 @@ def test_revisions_are_compared_in_small_tasks_even_beside_a_crowded_key(spark,
     impacts, tasks = with_task_metrics(spark, revisions.revision_impact(rows).collect)
     assert impacts[0] == ("temperature_2m", 2400, 0, 0, 2400, 2.0, 2.0)
     assert most_rows_held(tasks) < 3 * TASK_ROWS
+
+
+@pytest.mark.parametrize("repeats", [0, 2000])
+def test_first_arrivals_are_picked_in_small_tasks_even_beside_a_crowded_key(spark, monkeypatch, repeats):
+    monkeypatch.setattr(skew, "GROUP_LIMIT", 2 * TASK_ROWS)
+    first, last = hourly(100, temperature_2m=1.0), hourly(100, temperature_2m=3.0)
+    batch = first_arrivals(fetched(spark, first + last[:1] * repeats + last), ["reading_id"])
+    picked, tasks = with_task_metrics(spark, batch.rows.collect)
+    assert_same_rows(picked, fetched(spark, first).collect())
+    assert batch.days == [on("2026-06-07"), on("2026-06-08")]
+    assert most_rows_held(tasks) < 3 * TASK_ROWS
