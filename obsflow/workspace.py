@@ -29,8 +29,9 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling session that differs in ``settings``, so that jobs running beside it keep their own."""
-    session = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+    # A new session would lack what was set since the start, and Spark refuses to set some of that again.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 

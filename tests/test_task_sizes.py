@@ -4,6 +4,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import SparkSession
 
 from obsflow.analysis import plausibility, revisions, wind
 from obsflow.models import regimes
@@ -12,6 +13,7 @@ from obsflow.plans import compaction, maintenance
 from obsflow.plans.load import first_arrivals
 from obsflow.sources import tables
 from obsflow.sources.tables import FileTable
+from obsflow.workspace import CHECKPOINT_SETTING, session_with
 from tests.comparing import assert_same_rows
 from tests.making import at, fetched, on, reading, stored
 
@@ -121,3 +123,10 @@ def test_first_arrivals_are_picked_in_small_tasks_even_beside_a_crowded_key(spar
     assert_same_rows(picked, fetched(spark, first).collect())
     assert batch.days == [on("2026-06-07"), on("2026-06-08")]
     assert most_rows_held(tasks) < 3 * TASK_ROWS
+
+
+def test_a_sibling_session_inherits_settings_that_cannot_be_set_at_run_time(spark, tmp_path):
+    parent = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), {CHECKPOINT_SETTING: str(tmp_path)})
+    sibling = session_with(parent, {"spark.sql.shuffle.partitions": "3"})
+    assert sibling.conf.get(CHECKPOINT_SETTING) == str(tmp_path)
+    assert sibling.conf.get("spark.sql.shuffle.partitions") == "3" != parent.conf.get("spark.sql.shuffle.partitions")
